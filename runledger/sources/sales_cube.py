@@ -1,0 +1,95 @@
+"""The cubes over the sales star schema: line items and orders, with their parts, customers and places."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from runledger.functions.numbers import money, tier
+from runledger.operators.cube.model import Attribute, Cube, Dimension, Hierarchy, Measure
+from runledger.sources.tables import read_table
+
+TIER_BOUNDS = (0, 25_000, 50_000, 75_000, 100_000)
+TIER_LABELS = ("negative", "0-25k", "25-50k", "50-75k", "75-100k", "100k+")
+
+SHIP_CALENDAR = Hierarchy("Ship Date", "Calendar", {"Year": "ship_year", "Quarter": "ship_quarter"})
+PRICE_TIERS = Hierarchy("Price", "Tier", {"Tier": "price_tier"})
+REGIONS = Hierarchy("Customer", "Region", {"Region": "region_name"})
+SEGMENTS = Hierarchy("Customer", "Segment", {"Segment": "segment"})
+GEOGRAPHY = Hierarchy(
+    "Customer", "Geography", {"Region": "region_name", "Nation": "nation_name", "Customer": "customer_key"}
+)
+
+# Products of two amounts keep four places, with room left so that their differences and sums stay exact.
+_PRODUCT = "decimal(36,4)"
+
+
+def line_item_cube(spark: SparkSession, folder: str) -> Cube:
+    quantity, price, discount = money("l_quantity"), money("l_extendedprice"), money("l_discount")
+    cost = (money("p_retailprice") * quantity).cast(_PRODUCT)
+    profit = (price * (1 - discount)).cast(_PRODUCT) - cost
+    unit_profit = F.try_divide(profit.cast("double"), quantity.cast("double"))
+    return Cube(
+        facts=read_table(spark, folder, "lineitem"),
+        dimensions={
+            "part": Dimension(read_table(spark, folder, "part"), "p_partkey", "l_partkey"),
+            "orders": Dimension(read_table(spark, folder, "orders"), "o_orderkey", "l_orderkey"),
+            **_customer_dimensions(spark, folder, via="orders"),
+        },
+        attributes={
+            "line": Attribute(F.lit(1)),
+            "units": Attribute(quantity),
+            "price": Attribute(price),
+            "tax": Attribute(price * money("l_tax")),
+            "discount": Attribute(price * discount),
+            "cost": Attribute(cost, ["part"]),
+            "profit": Attribute(profit, ["part"]),
+            "unit_profit": Attribute(unit_profit, ["part"]),
+            "price_tier": Attribute(tier(price, TIER_BOUNDS, TIER_LABELS)),
+            "profit_tier": Attribute(tier(profit, TIER_BOUNDS, TIER_LABELS), ["part"]),
+            "ship_year": Attribute(F.year("l_shipdate")),
+            "ship_quarter": Attribute(F.quarter("l_shipdate")),
+            "product_name": Attribute(F.col("p_name"), ["part"]),
+            "priority": Attribute(F.col("o_orderpriority"), ["orders"]),
+            **_customer_attributes(),
+        },
+        measures={
+            "line_count": Measure("count", "line"),
+            "quantity": Measure("sum", "units"),
+            "avg_quantity": Measure("mean", "units"),
+            "total_price": Measure("sum", "price"),
+            "avg_price": Measure("mean", "price"),
+            "total_tax": Measure("sum", "tax"),
+            "total_discount": Measure("sum", "discount"),
+            "total_cost": Measure("sum", "cost"),
+            "avg_cost": Measure("mean", "cost"),
+            "total_profit": Measure("sum", "profit"),
+            "avg_unit_profit": Measure("mean", "unit_profit"),
+        },
+    )
+
+
+def order_cube(spark: SparkSession, folder: str) -> Cube:
+    return Cube(
+        facts=read_table(spark, folder, "orders"),
+        dimensions=_customer_dimensions(spark, folder, via=None),
+        attributes={"price": Attribute(money("o_totalprice")), **_customer_attributes()},
+        measures={"total_price": Measure("sum", "price")},
+    )
+
+
+def _customer_dimensions(spark: SparkSession, folder: str, via: str | None) -> dict[str, Dimension]:
+    return {
+        "customer": Dimension(read_table(spark, folder, "customer"), "c_custkey", "o_custkey", via),
+        "nation": Dimension(read_table(spark, folder, "nation"), "n_nationkey", "c_nationkey", "customer"),
+        "region": Dimension(read_table(spark, folder, "region"), "r_regionkey", "n_regionkey", "nation"),
+    }
+
+
+def _customer_attributes() -> dict[str, Attribute]:
+    return {
+        "customer_key": Attribute(F.col("c_custkey"), ["customer"]),
+        "segment": Attribute(F.col("c_mktsegment"), ["customer"]),
+        "nation_name": Attribute(F.col("n_name"), ["nation"]),
+        "region_name": Attribute(F.col("r_name"), ["region"]),
+    }
