@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.jobs.log_loading import add_records, parse_for_loading
+from runledger.operators.compare import counts, latency, results, statuses
 from runledger.operators.compare.latency import THRESHOLD
 from runledger.operators.compare.pairs import compared_run_ids, single_pair
 from runledger.operators.compare.verdict import regression_verdict, with_messages
 from runledger.operators.relational import union_all
-from runledger.schemas import PROTOCOLS
+from runledger.schemas import PROTOCOLS, SQL
 from runledger.scratch import stage
 from runledger.sources.archive import Archive
 from runledger.sources.runs import read_runs
@@ -27,6 +28,26 @@ def compare_runs(
     return with_messages(regression_verdict(runs, single_pair(spark, protocol, run_a, run_b), protocol, threshold))
 
 
+def list_differences(
+    spark: SparkSession, folder: str, protocol: str, run_a: str, run_b: str, threshold: float = THRESHOLD
+) -> dict[str, DataFrame]:
+    """The rows behind the checks of ``compare_runs``, by table name."""
+    runs, pair = read_runs(spark, folder, [run_a, run_b]), single_pair(spark, protocol, run_a, run_b)
+    if protocol == SQL:
+        changed = results.row_diff(runs.sql_details, pair)
+        shifted = latency.latency_regression(runs.sql_headers, pair, threshold)
+    else:
+        changed = results.response_diff(runs.xmla_responses, pair)
+        shifted = latency.session_latency_regression(runs.xmla_headers, pair, threshold)
+    return {
+        "failed_queries": statuses.failed_queries(runs, pair),
+        "status_changes": statuses.status_diff(runs, pair),
+        "record_counts": counts.count_parity(runs, pair),
+        "result_changes": changed,
+        "latency_changes": latency.largest_first(shifted),
+    }
+
+
 def logs_to_verdict(
     lines: DataFrame, pairs: DataFrame, output: str, threshold: float = THRESHOLD, keys: Mapping[str, str] | None = None
 ) -> DataFrame:

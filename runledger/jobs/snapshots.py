@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,6 +19,7 @@ from runledger.operators.compare.pairs import single_pair
 from runledger.operators.compare.results import unmatched_row_hashes
 from runledger.operators.fingerprints import fingerprint
 from runledger.operators.ordered import number_rows
+from runledger.operators.query_records import parse_query_files
 from runledger.operators.redaction import is_redacted
 from runledger.operators.relational import union_all
 from runledger.schemas import FAILED, INT, LONG, REDACTED, RESULT_ROW, SQL, SUCCEEDED, TEXT, schema_of
@@ -50,6 +51,14 @@ class NamedQuery:
     result: DataFrame | None = None
 
 
+def named_queries(files: DataFrame) -> Iterator[NamedQuery]:
+    """The queries of query files in order. A rejected record is an error, or the suite would silently shrink."""
+    for record in parse_query_files(files).orderBy("file_name", "position").toLocalIterator():
+        if record.reason:
+            raise ValueError(f"Record {record.position} of {record.file_name} is not a query: {record.reason}.")
+        yield NamedQuery(record.query_name, record.query_text, record.source_query_id)
+
+
 def sql_session(spark: SparkSession, folder: str, tables: Sequence[str]) -> SparkSession:
     """A separate session for replayed SQL, in which a data folder's tables are views.
 

@@ -48,7 +48,7 @@ def train_and_evaluate(history: History, cutoff: datetime, output: str) -> Evalu
         _log_error(F.log("predicted_ms")).alias("log_rmse"),
         _log_error(F.lit(typical)).alias("constant_log_rmse"),
     )
-    return Evaluation(predictions, quality)
+    return Evaluation(predictions, quality).store(output, "elapsed_time")
 
 
 def _log_error(predicted_log: Column) -> Column:

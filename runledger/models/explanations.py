@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+import operator
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.numbers import slower_by
 from runledger.functions.query_text import warehouse_tables
 from runledger.operators.compare.latency import THRESHOLD, baseline_medians
 from runledger.operators.compare.pairs import on_side
-from runledger.operators.relational import attach, union_all
+from runledger.operators.relational import attach, greatest_per_key, union_all
 from runledger.schemas import FAILED, SUCCEEDED
 from runledger.scratch import checkpoint
 from runledger.sources.runs import Runs
@@ -25,111 +26,94 @@ _EVIDENCE_PER_FACTOR = 2.0
 
 
 def explain_regressions(
-    runs: Runs, subqueries: DataFrame, pairs: DataFrame, top: int = 5, threshold: float = THRESHOLD
+    runs: Runs, subqueries: DataFrame, pairs: DataFrame, top: int = 3, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Per pair and ``symptom``, the ``top`` combinations of factors under which it is most concentrated.
+    """Per pair and ``symptom``, up to ``top`` combinations of factors under which it concentrates.
 
     The symptoms are a candidate execution's ``failure``, and its ``slowdown`` by ``threshold`` percent against
-    the baseline's median. A null factor means any value. ``evidence`` is the log-likelihood ratio of the
-    combination having a rate of its own. Of two nested combinations only the better is kept, and a row without
-    factors says that the symptom is spread over the whole run.
+    the baseline's median. A null factor means any value, and ``evidence`` is the log-likelihood ratio of the
+    combination having a rate of its own. Each explanation is chosen among the executions that the earlier ones
+    don't cover, so none restates another. A last row without factors holds what stays unexplained.
     """
-    cells = checkpoint(_symptoms(runs, pairs, threshold))
-    totals = cells.groupBy(*_CASE).agg(F.sum("executions").alias("run_executions"), F.sum("affected").alias("run_affected"))
-    scored = checkpoint(_scored(attach(_combinations(cells, subqueries), totals, _CASE)))
-    position = F.row_number().over(Window.partitionBy(*_CASE).orderBy(F.desc("score"), "factors"))
-    return (
-        scored.join(_outdone(scored), [*_CASE, "factors"], "left_anti")
-        .withColumn("position", position)
-        .where(F.col("position") <= top)
-        .select(
-            *_CASE,
-            "position",
-            "factors.*",
-            "executions",
-            "affected",
-            "rate",
-            "rate_elsewhere",
-            (F.col("affected") / F.col("run_affected")).alias("share_explained"),
-            "evidence",
-        )
+    remaining = cells = checkpoint(_cells(runs, subqueries, pairs, threshold))
+    found = []
+    for position in range(1, top + 1):
+        best = checkpoint(_best_combination(remaining))
+        found.append(best.withColumn("position", F.lit(position)))
+        remaining = _not_covered(remaining, best)
+    unexplained = _totals(remaining).where(F.col("affected") > 0)
+    return attach(union_all([*found, unexplained]), _totals(cells, "run_"), _CASE).select(
+        *_CASE,
+        "position",
+        *_FACTORS,
+        "executions",
+        "affected",
+        (F.col("affected") / F.col("executions")).alias("rate"),
+        "rate_elsewhere",
+        (F.col("affected") / F.col("run_affected")).alias("share_of_affected"),
+        "evidence",
     )
 
 
-def _symptoms(runs: Runs, pairs: DataFrame, threshold: float) -> DataFrame:
-    """Per symptom, settings and harvested query: the executions that could show it and the ``affected`` ones."""
+def _cells(runs: Runs, subqueries: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+    """Per symptom, settings and set of ``tables``: the executions that could show it and the ``affected`` ones."""
     status = F.col("status")
     symptoms = {
         "failure": F.when(status.isin(SUCCEEDED, FAILED), status == FAILED),
         "slowdown": F.when(status == SUCCEEDED, slower_by(F.col("baseline_ms"), F.col("duration_ms"), threshold)),
     }
+    tables = (
+        subqueries.withColumn("table", F.explode(warehouse_tables(F.col("subquery_text"))))
+        .groupBy(F.col("query_id").alias("source_query_id"))
+        .agg(F.sort_array(F.collect_set("table")).alias("tables"))
+    )
     described = [*_SETTINGS, "source_query_id"]
-    return (
-        on_side(runs.executions(*described, "query_hash", "status", "duration_ms"), pairs, "b")
-        .join(baseline_medians(runs, pairs), ["pair_id", "model", "query_hash"], "left")
+    candidates = on_side(runs.executions(*described, "query_hash", "status", "duration_ms"), pairs, "b")
+    per_query = (
+        attach(candidates, baseline_medians(runs, pairs), ["pair_id", "model", "query_hash"], "left")
         .withColumns(symptoms)
         .unpivot(["pair_id", *described], list(symptoms), "symptom", "shown")
-        .where(F.col("shown").isNotNull())
         .groupBy(*_CASE, *described)
-        .agg(F.count("*").alias("executions"), F.count_if("shown").alias("affected"))
+        .agg(F.count("shown").alias("executions"), F.count_if("shown").alias("affected"))
     )
+    return _totals(attach(per_query, tables, ["source_query_id"], "left"), per=(*_SETTINGS, "tables"))
 
 
-def _generalizations(optional: tuple[str, ...]) -> Column:
-    """A row's ``factors`` with every subset of the ``optional`` ones blanked, each distinct result once."""
-    subsets = (blanked for size in range(len(optional) + 1) for blanked in combinations(optional, size))
-    variants = (
-        F.struct(*(F.when(F.lit(name not in blanked), F.col("factors")[name]).alias(name) for name in _FACTORS))
-        for blanked in subsets
-    )
-    return F.explode(F.array_distinct(F.array(*variants)))
-
-
-def _combinations(cells: DataFrame, subqueries: DataFrame) -> DataFrame:
-    """Counts for each combination that occurs. A query counts once per table it reads, and once for any table."""
-    tables = subqueries.select(
-        F.col("query_id").alias("source_query_id"),
-        F.explode(warehouse_tables(F.col("subquery_text"))).alias("warehouse_table"),
-    ).distinct()
-    return (
-        union_all([cells, cells.join(tables, "source_query_id")])
-        .withColumn("factors", F.struct(*_FACTORS))
-        .withColumn("factors", _generalizations(_SETTINGS))
-        .groupBy(*_CASE, "factors")
-        .agg(F.sum("executions").alias("executions"), F.sum("affected").alias("affected"))
-    )
-
+def _totals(cells: DataFrame, prefix: str = "", per: tuple[str, ...] = ()) -> DataFrame:
+    return cells.groupBy(*_CASE, *per).agg(*(F.sum(name).alias(prefix + name) for name in ("executions", "affected")))
 
-def _log_likelihood(affected: Column, executions: Column) -> Column:
-    """Of a binomial sample at its own rate."""
-    outcomes = (affected, executions - affected)
-    return sum(F.when(count > 0, count * F.log(count / executions)).otherwise(0.0) for count in outcomes)
 
+def _best_combination(cells: DataFrame) -> DataFrame:
+    """The combination with a raised rate whose evidence most exceeds its price, where there is one."""
+    choices = {name: F.array(name) for name in _SETTINGS} | {"warehouse_table": F.coalesce("tables", F.array())}
+    combinations = cells
+    for name, own_values in choices.items():
+        combinations = combinations.withColumn(name, F.explode(F.array_union(own_values, F.array(F.lit(None)))))
 
-def _scored(counted: DataFrame) -> DataFrame:
-    """The whole run with a score of 0, and the combinations with a raised rate that score above it."""
     inside = (F.col("affected"), F.col("executions"))
-    overall = (F.col("run_affected"), F.col("run_executions"))
+    overall = (F.col("all_affected"), F.col("all_executions"))
     outside = tuple(whole - part for whole, part in zip(overall, inside))
-    size = sum(F.col("factors")[name].isNotNull().cast("int") for name in _FACTORS)
-    score = F.when(size == 0, 0.0).otherwise(F.col("evidence") - _MIN_EVIDENCE - size * _EVIDENCE_PER_FACTOR)
-    return (
-        counted.where(F.col("affected") > 0)
-        .withColumn("rate", F.try_divide(*inside))
+    price = _MIN_EVIDENCE + sum(F.when(F.col(name).isNull(), 0).otherwise(_EVIDENCE_PER_FACTOR) for name in _FACTORS)
+    scored = (
+        attach(_totals(combinations, per=_FACTORS), _totals(cells, "all_"), _CASE)
         .withColumn("rate_elsewhere", F.try_divide(*outside))
         .withColumn("evidence", _log_likelihood(*inside) + _log_likelihood(*outside) - _log_likelihood(*overall))
-        .withColumn("score", score)
-        .where((size == 0) | ((F.col("score") > 0) & (F.col("rate") > F.col("rate_elsewhere"))))
+        .withColumn("score", F.col("evidence") - price)
+        .where((F.col("score") > 0) & (F.try_divide(*inside) > F.col("rate_elsewhere")))
     )
+    return greatest_per_key(scored, _CASE, ["score", *_FACTORS])
 
 
-def _outdone(scored: DataFrame) -> DataFrame:
-    """The worse of every two nested combinations. Each is looked up against its at most 15 generalizations."""
-    broader = scored.select(*_CASE, F.col("factors").alias("broader"), F.col("score").alias("broader_score"))
-    worse = F.when(F.col("score") > F.col("broader_score"), F.col("broader")).otherwise(F.col("factors"))
-    return (
-        scored.withColumn("broader", _generalizations(_FACTORS))
-        .where(F.col("broader") != F.col("factors"))
-        .join(broader, [*_CASE, "broader"])
-        .select(*_CASE, worse.alias("factors"))
-    )
+def _log_likelihood(affected: Column, executions: Column) -> Column:
+    """Of a binomial sample at its own rate."""
+    outcomes = (affected, executions - affected)
+    return sum(F.when(count > 0, count * F.log(count / executions)).otherwise(0.0) for count in outcomes)
+
+
+def _not_covered(cells: DataFrame, best: DataFrame) -> DataFrame:
+    chosen = F.col("chosen")
+    fits = {name: chosen[name] == F.col(name) for name in _SETTINGS}
+    fits["warehouse_table"] = F.array_contains("tables", chosen["warehouse_table"])
+    covered = reduce(operator.and_, (chosen[name].isNull() | test for name, test in fits.items()), chosen.isNotNull())
+    explained = attach(cells, best.select(*_CASE, F.struct(*_FACTORS).alias("chosen")), _CASE, "left")
+    return explained.where(~covered.eqNullSafe(True)).drop("chosen")

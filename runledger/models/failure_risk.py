@@ -41,7 +41,7 @@ def train_and_evaluate(history: History, cutoff: datetime, output: str) -> Evalu
     learner = LogisticRegression(family="binomial")
     model = fit_and_store(training, QUERY_FEATURES, learner, _PRIOR_WEIGHT, f"{output}/failure_risk_model")
     predictions = predict(model, held_out).select("query_id", "failed", "risk")
-    return Evaluation(predictions, ranking_quality(predictions))
+    return Evaluation(predictions, ranking_quality(predictions)).store(output, "failure_risk")
 
 
 def ranking_quality(predictions: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 from runledger.functions.query_text import template
 from runledger.functions.times import epoch_hour, instant
 from runledger.operators.history import user_queries
+from runledger.session import concurrently
 from runledger.sources.history import History
+from runledger.sources.tables import write_table
 
 QUERY_FEATURES = ("cube_name", "project_id", "query_language", "hour", "template", "query_hash", "text_size")
 # Features are hashed, so a model's size is fixed however many distinct texts the history holds.
@@ -28,6 +31,11 @@ class Evaluation:
     predictions: DataFrame
     quality: DataFrame
 
+    def store(self, output: str, name: str) -> Evaluation:
+        """Write both as the tables ``NAME_predictions`` and ``NAME_quality``, and return the stored ones."""
+        writes = (partial(write_table, rows, output, f"{name}_{part}") for part, rows in vars(self).items())
+        return Evaluation(*concurrently(self.quality.sparkSession, *writes))
+
 
 def with_query_features(history: History) -> DataFrame:
     """``user_queries`` with the columns of ``QUERY_FEATURES``. The text itself is dropped before the joins."""

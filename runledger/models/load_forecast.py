@@ -21,7 +21,7 @@ _HOURS_PER_WEEK = 7 * _HOURS_PER_DAY
 
 
 def forecast_load(
-    history: History, cutoff: datetime, half_life_weeks: float = 4, prior_queries: int = 5_000
+    history: History, cutoff: datetime, output: str, half_life_weeks: float = 4, prior_queries: int = 5_000
 ) -> Evaluation:
     """Forecast the week from ``cutoff`` with earlier queries only, beside the ``actual`` arrivals.
 
@@ -52,7 +52,7 @@ def forecast_load(
         _squared_error(F.col("forecast")).alias("squared_error"),
         _squared_error(F.col("seen") / hours_observed).alias("flat_squared_error"),
     )
-    return Evaluation(week.select("cube_name", hour_start, "actual", "forecast"), quality)
+    return Evaluation(week.select("cube_name", hour_start, "actual", "forecast"), quality).store(output, "load_forecast")
 
 
 def _hourly_rates(past: DataFrame, hours_observed: float, half_life_weeks: float) -> DataFrame:

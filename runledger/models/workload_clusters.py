@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.digests import digest
@@ -59,23 +59,27 @@ def write_representatives(history: History, clustered: DataFrame, output: str) -
     return write_table(workload, output, "representative_workload")
 
 
+def _repeatable_mean(value: Column) -> Column:
+    """Aggregate: a mean in fixed point, which the order of summation cannot change."""
+    return F.avg(value.cast("decimal(28,16)")).cast("double")
+
+
 def _standardized(texts: DataFrame) -> DataFrame:
     """Add the standard score of each trait's logarithm, with rows in a layout that depends on the data alone.
 
     The first centres are drawn partition by partition, so a fixed layout is what makes a rerun repeat itself.
     """
-    logs = [F.log1p(trait) for trait in _TRAITS]
-    moments = (F.struct(F.avg(value), F.when(F.min(value) < F.max(value), F.stddev_pop(value))) for value in logs)
-    size, *scales = texts.agg(F.count("*"), *moments).first()
-    scores = {
-        axis: (value - mean) / spread if spread else F.lit(0.0) for axis, value, (mean, spread) in zip(_AXES, logs, scales)
-    }
+    logs = {axis: F.log1p(trait) for axis, trait in zip(_AXES, _TRAITS)}
+    size, *means = texts.agg(F.count("*"), *map(_repeatable_mean, logs.values())).first()
+    offsets = {axis: value - (mean or 0) for (axis, value), mean in zip(logs.items(), means)}
+    spreads = texts.agg(*(F.sqrt(_repeatable_mean(offset**2)).alias(axis) for axis, offset in offsets.items())).first()
+    scores = {axis: offset / spreads[axis] if spreads[axis] else F.lit(0.0) for axis, offset in offsets.items()}
     partitions = size // _TEXTS_PER_PARTITION + 1
     return texts.withColumns(scores).repartition(partitions, "query_hash").sortWithinPartitions("query_hash")
 
 
 def _assign(points: DataFrame, clusters: int, seed: int) -> DataFrame:
-    if points.isEmpty():
+    if points.select(*_AXES).distinct().limit(2).count() < 2:
         return points.withColumn("cluster_id", F.lit(0))
     vectors = points.withColumn("features", array_to_vector(F.array(*_AXES)))
     learner = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, predictionCol="cluster_id")
@@ -102,6 +106,7 @@ def _use_all_clusters(assigned: DataFrame, clusters: int) -> DataFrame:
 
 def _with_distance(assigned: DataFrame) -> DataFrame:
     """Add each point's squared ``distance`` to the mean of its cluster. One row per cluster is broadcast."""
-    means = assigned.groupBy("cluster_id").agg(F.struct(*(F.avg(axis).alias(axis) for axis in _AXES)).alias("mean"))
+    mean = F.struct(*(_repeatable_mean(F.col(axis)).alias(axis) for axis in _AXES))
+    means = assigned.groupBy("cluster_id").agg(mean.alias("mean"))
     distance = sum((F.col(axis) - F.col("mean")[axis]) ** 2 for axis in _AXES)
     return assigned.join(F.broadcast(means), "cluster_id").withColumn("distance", distance).drop("mean")

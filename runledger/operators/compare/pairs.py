@@ -13,10 +13,15 @@ from runledger.sources.tables import small_table
 _MAX_LISTED_PAIRS = 200
 
 
+def pair_table(spark: SparkSession, pairs: Sequence[Sequence[str]]) -> DataFrame:
+    """(protocol, baseline, candidate) triples as a table of pairs, numbered from 1."""
+    if unknown := {protocol for protocol, _, _ in pairs} - set(PROTOCOLS):
+        raise ValueError(f"The protocol must be one of {PROTOCOLS}, got {sorted(unknown)}.")
+    return small_table(spark, [(number, *pair) for number, pair in enumerate(pairs, start=1)], TABLES["run_pairs"])
+
+
 def single_pair(spark: SparkSession, protocol: str, run_a: str, run_b: str) -> DataFrame:
-    if protocol not in PROTOCOLS:
-        raise ValueError(f"The protocol must be one of {PROTOCOLS}, got {protocol!r}.")
-    return small_table(spark, [(1, protocol, run_a, run_b)], TABLES["run_pairs"])
+    return pair_table(spark, [(protocol, run_a, run_b)])
 
 
 def compared_run_ids(pairs: DataFrame) -> list[str] | None:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from runledger.operators.cube.model import Cube, Hierarchy
 from runledger.operators.ordered import number_rows
 from runledger.operators.relational import attach, union_all
-from runledger.scratch import checkpoint
 
 PAGE_SIZE = 50_000
 
@@ -58,13 +57,18 @@ def grand_total(cube: Cube, measures: Sequence[str]) -> DataFrame:
     return slice_measures(cube, measures)
 
 
-def _rolled_up(cube: Cube, cells: DataFrame, levels: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Measures for All (``depth`` 0) and for every member of each level. Levels below a member are null."""
-    depth = len(levels) - F.bit_count(F.grouping_id())
-    below_all = cells.groupingSets([levels[:size] for size in range(1, len(levels) + 1)], *levels)
-    # Aggregated apart, because All has a row even when there are no cells.
-    everything = cells.agg(F.lit(0).alias("depth"), *_values(cube, measures))
-    return union_all([below_all.agg(depth.alias("depth"), *_values(cube, measures)), everything])
+def _rolled_up(cube: Cube, parts: Sequence[DataFrame], levels: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Measures for All (``depth`` 0) and for the members in ``parts`` with their ancestors.
+
+    A part holds cells or bare members, as deep as its level columns go. Levels below a member come out null.
+    """
+    only_all = cube.facts.sparkSession.range(1).drop("id")
+    lineages = union_all(
+        part.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(set(levels) & set(part.columns))))))
+        for part in (*parts, only_all)
+    )
+    keys = (F.when(F.col("depth") > index, F.col(level)).alias(level) for index, level in enumerate(levels))
+    return lineages.groupBy("depth", *keys).agg(*_values(cube, measures))
 
 
 def _in_hierarchy_order(members: DataFrame, levels: Sequence[str]) -> DataFrame:
@@ -75,9 +79,9 @@ def _in_hierarchy_order(members: DataFrame, levels: Sequence[str]) -> DataFrame:
 
 def level_members(cube: Cube, level: str, measures: Sequence[str], start: int = 0, count: int = PAGE_SIZE) -> DataFrame:
     """One page of All and a level's members, those without facts included."""
-    cells = checkpoint(union_all([_cells(cube, [level], measures), cube.members([level])]))
+    parts = [_cells(cube, [level], measures), cube.members([level])]
     return (
-        _in_hierarchy_order(_rolled_up(cube, cells, [level], measures), [level])
+        _in_hierarchy_order(_rolled_up(cube, parts, [level], measures), [level])
         .where(F.col("position").between(start, start + count - 1))
         .select("position", (F.col("depth") == 0).alias("is_all"), F.col(level).alias("member_name"), *measures)
     )
@@ -86,7 +90,7 @@ def level_members(cube: Cube, level: str, measures: Sequence[str], start: int =
 def drill_down(cube: Cube, hierarchy: Hierarchy, expanded: Collection, measures: Sequence[str]) -> DataFrame:
     """All, the first level, and the children of its ``expanded`` members; members without values are dropped."""
     levels = hierarchy.attributes[:2]
-    members = _rolled_up(cube, checkpoint(_cells(cube, levels, measures)), levels, measures)
+    members = _rolled_up(cube, [_cells(cube, levels, measures)], levels, measures)
     shown = members.where((F.col("depth") <= 1) | F.col(levels[0]).isin(list(expanded)))
     numbered = _in_hierarchy_order(shown.dropna(how="all", subset=list(measures)), levels)
     return numbered.select("position", "depth", *levels, *measures)
@@ -114,7 +118,8 @@ def member_properties(cube: Cube, hierarchy: Hierarchy, measures: Sequence[str])
     Facts that fall under no member of the lowest level count nowhere.
     """
     levels = hierarchy.attributes
-    cells = checkpoint(attach(cube.members(levels), _cells(cube, levels, measures), levels, "left"))
+    *upper, lowest = (cube.members(levels[:depth]) for depth in range(1, len(levels) + 1))
+    cells = attach(lowest, _cells(cube, levels, measures), levels, "left")
     hierarchy_name = F.concat_ws(".", _bracketed(F.lit(hierarchy.dimension)), _bracketed(F.lit(hierarchy.name)))
     names_by_depth = F.array(
         F.concat(hierarchy_name, F.lit(".[All]")),
@@ -123,7 +128,7 @@ def member_properties(cube: Cube, hierarchy: Hierarchy, measures: Sequence[str])
             for level, attribute in hierarchy.levels.items()
         ),
     )
-    return _rolled_up(cube, cells, levels, measures).select(
+    return _rolled_up(cube, [cells, *upper], levels, measures).select(
         F.get(names_by_depth, "depth").alias("member_unique_name"),
         F.get(names_by_depth, F.col("depth") - 1).alias("parent_unique_name"),
         hierarchy_name.alias("hierarchy_unique_name"),

@@ -109,7 +109,7 @@ def name_queries(workload: DataFrame) -> DataFrame:
 
     A name derives from the text and the project, so a query keeps it from one extraction to the next.
     """
-    identity = digest(F.to_json(F.struct("inbound_text", "project_id")))
+    identity = digest(F.concat_ws(":", digest("inbound_text"), "project_id"))
     return workload.select(
         F.col("cube_name").alias("model"),
         language_protocol(F.col("query_language")).alias("protocol"),

@@ -11,7 +11,7 @@ from runledger.jobs.snapshots import NamedQuery, sql_session, take_snapshot
 from runledger.operators import archive_care, fingerprints
 from runledger.operators.log_records import joined_view
 from runledger.operators.relational import union_all
-from runledger.schemas import LINE_PLACE, RUN_TABLES, SQL, XMLA
+from runledger.schemas import LINE_PLACE, SQL, XMLA
 from runledger.scratch import new_folder
 from runledger.sources.archive import Archive
 from runledger.sources.run_logs import stored_log_lines

@@ -67,4 +67,4 @@ def failure_risk_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The last week's hourly arrivals per model, and their forecast from earlier history."""
-    return forecast_load(stored_history(spark, folder), FORECAST_START).predictions
+    return forecast_load(stored_history(spark, folder), FORECAST_START, new_folder(spark, "forecast")).predictions

@@ -19,11 +19,7 @@ def stream_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The records of arriving logs, with the archive table that each went into."""
     archive = Archive.open(spark, new_folder(spark, "archive"))
     wait_for(archive_line_table(archive, folder))
-    tables = {name: archive.table(name).read() for name in RUN_TABLES}
-    # A detail has no time of its own; its log record does.
-    times = archive.table("sql_logs").read().select(*LINE_PLACE.names, "ts")
-    tables["sql_details"] = tables["sql_details"].join(times, LINE_PLACE.names)
-    return union_all(rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items()).select(
+    return union_all(archive.table(name).read().withColumn("table_name", F.lit(name)) for name in RUN_TABLES).select(
         "table_name", *LINE_PLACE.names, "ts", "run_id", "run_key", "query_hash", "status", "rownumber"
     )
 
@@ -32,14 +28,14 @@ def stream_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's successes, failures and latency in five-second intervals."""
     output = new_folder(spark, "stream")
     wait_for(live_runs.start_run_summary(spark, folder, output))
-    return live_runs.summary_table(spark, output).read()
+    return live_runs.read_run_summary(spark, output)
 
 
 def stream_session_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Each simulated user's stretches of activity between stalls of over 30 seconds."""
     output = new_folder(spark, "stream")
     wait_for(live_runs.start_session_activity(spark, folder, output))
-    return live_runs.activity_table(spark, output).read().drop("last_key")
+    return live_runs.read_session_activity(spark, output)
 
 
 def stream_regression_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +56,7 @@ def stream_history_completions(spark: SparkSession, folder: str) -> DataFrame:
     """Each planned query's outcome, or that none came within the request timeout."""
     output = new_folder(spark, "stream")
     wait_for(live_history.start_completions(spark, folder, output))
-    return live_history.completions_table(spark, output).read().drop("settled")
+    return live_history.read_completions(spark, output).drop("settled")
 
 
 def stream_workload_upsert(spark: SparkSession, folder: str) -> DataFrame:

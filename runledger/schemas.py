@@ -25,9 +25,9 @@ LOCAL_TIME = TimestampNTZType()
 
 
 def schema_of(*bases: StructType, **columns: DataType) -> StructType:
-    """The columns of ``bases`` followed by the named ones, which are nullable."""
-    inherited = [field for base in bases for field in base]
-    return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
+    """The columns of ``bases`` followed by the named ones, each once and all nullable."""
+    inherited = {field.name: field.dataType for base in bases for field in base}
+    return StructType([StructField(name, kind) for name, kind in (inherited | columns).items()])
 
 
 # Values with a fixed meaning in the tables.

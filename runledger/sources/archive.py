@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger import filesystem
-from runledger.schemas import LINE_PLACE, RUN_TABLES, SQL, SQL_LOGS, TEXT, XMLA, schema_of
+from runledger.schemas import INSTANT, LINE_PLACE, RUN_TABLES, SQL, SQL_LOGS, TEXT, XMLA, schema_of
 from runledger.session import concurrently
 from runledger.sources.runs import Runs, read_runs
 from runledger.sources.split_table import SplitTable
 from runledger.sources.tables import table_path
 
-ARCHIVE_TABLES = {
-    name: schema_of(schema, LINE_PLACE) for name, schema in {**RUN_TABLES, "sql_logs": SQL_LOGS}.items()
-}
+_LOG_LINE = schema_of(LINE_PLACE, ts=INSTANT)
+
+ARCHIVE_TABLES = {name: schema_of(schema, _LOG_LINE) for name, schema in {**RUN_TABLES, "sql_logs": SQL_LOGS}.items()}
 PROTOCOL_TABLES = {SQL: ("sql_logs", "sql_headers", "sql_details"), XMLA: ("xmla_headers", "xmla_responses")}
 MALFORMED_LINES = schema_of(LINE_PLACE, protocol=TEXT, line=TEXT)
 
@@ -28,7 +28,7 @@ _RUN_IDS = schema_of(run_id=TEXT)
 
 @dataclass(frozen=True)
 class Archive:
-    """Archived runs. Rows that came from a log keep its ``log_file`` and ``line_no``.
+    """Archived runs. Rows that came from a log keep their line's ``log_file``, ``line_no`` and ``ts``.
 
     Plain Parquet has no locks: let one job at a time write to an archive.
     """
@@ -94,5 +94,5 @@ class Archive:
 
 def archive_columns(rows: DataFrame, name: str) -> DataFrame:
     """Rows in the layout of an archive table. Those that didn't come from a log get a null file and line."""
-    absent = {place.name: F.lit(None).cast(place.dataType) for place in LINE_PLACE if place.name not in rows.columns}
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in _LOG_LINE if field.name not in rows.columns}
     return rows.withColumns(absent).select(*ARCHIVE_TABLES[name].names)

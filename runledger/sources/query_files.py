@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions.csv_format import DOUBLE_QUOTE
 from runledger.schemas import QUERY_FILE_SETTINGS, TABLES
 from runledger.sources.split_table import folder_columns
+from runledger.sources.tables import small_table
 
 # A file with quoted line breaks cannot be split among tasks, so a large workload is written as many files.
 RECORDS_PER_FILE = 20_000
@@ -26,15 +29,23 @@ def read_file_settings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(QUERY_FILE_SETTINGS).option("mode", "FAILFAST").json(path)
 
 
-def read_query_files(spark: SparkSession, folder: str, settings: DataFrame) -> DataFrame:
-    """One row per ``.csv`` file of a folder, with its content and the settings given for its name.
+def read_query_files(spark: SparkSession, folder: str, settings: DataFrame, pattern: str = "*.csv") -> DataFrame:
+    """One row per matching file of a folder, with its content and the settings given for its name.
 
     A file without settings is kept, with null ones, so that validation reports its records.
     """
-    files = _whole_files(spark, folder).withColumn("file_name", F.substring_index("path", "/", -1))
+    files = _whole_files(spark, folder, pathGlobFilter=pattern).withColumn("file_name", F.substring_index("path", "/", -1))
     return files.join(settings, "file_name", "left").select(*TABLES["query_files"].names)
 
 
+def read_query_file(
+    spark: SparkSession, path: str, model: str, protocol: str, has_header: bool = False, escape: str = DOUBLE_QUOTE
+) -> DataFrame:
+    """The row of a single file, whatever its name."""
+    settings = small_table(spark, [(posixpath.basename(path), model, protocol, has_header, escape)], QUERY_FILE_SETTINGS)
+    return read_query_files(spark, path, settings, pattern="*")
+
+
 def write_query_files(workload: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Write (name, id, text) records under a header, in one subfolder per model and protocol.
 
@@ -65,7 +76,7 @@ def read_written_query_files(spark: SparkSession, folder: str, targets: DataFram
     """The files that ``write_query_files`` left for each distinct (model, protocol) of ``targets``."""
     folders = folder_columns(_TARGET)
     located = {name: F.regexp_extract("path", f".*/{name}=([^/]+)/", 1) for name in folders}
-    files = _whole_files(spark, folder, recursiveFileLookup=True).withColumns(located)
+    files = _whole_files(spark, folder, pathGlobFilter="*.csv", recursiveFileLookup=True).withColumns(located)
     return files.join(targets.withColumns(folders), list(folders)).select(
         F.substring_index("path", "/", -len(folders) - 1).alias("file_name"),
         *_TARGET,
@@ -75,8 +86,8 @@ def read_written_query_files(spark: SparkSession, folder: str, targets: DataFram
     )
 
 
-def _whole_files(spark: SparkSession, folder: str, **options: bool) -> DataFrame:
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv", **options)
+def _whole_files(spark: SparkSession, folder: str, **options: str | bool) -> DataFrame:
+    files = spark.read.text(folder, wholetext=True, **options)
     return files.select(
         decoded_path(F.col("_metadata.file_path")).alias("path"),
         F.regexp_replace("value", rf"\A{_BYTE_ORDER_MARK}", "").alias("content"),

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runledger import filesystem
-from runledger.schemas import TEXT, schema_of
 from runledger.sources.tables import small_table
 
 _READABLE_LENGTH = 48

@@ -35,15 +35,20 @@ _WORKLOAD = schema_of(
 )
 
 
-def completions_table(spark: SparkSession, output: str) -> IncrementalTable:
+def _completions_table(spark: SparkSession, output: str) -> IncrementalTable:
     best_informed = partial(greatest_per_key, keys=["query_id"], order=["elapsed_us", "settled"])
     return IncrementalTable(spark, f"{output}/completions", _COMPLETION, best_informed)
 
 
+def read_completions(spark: SparkSession, output: str) -> DataFrame:
+    """Each plan so far with its ``outcome``, taken from a result that came within the timeout."""
+    return _completions_table(spark, output).read()
+
+
 def start_completions(
     spark: SparkSession, folder: str, output: str, pace: Pace = Pace(), timeout_s: int = REQUEST_TIMEOUT_SECONDS
 ) -> StreamingQuery:
-    """Keep ``completions_table`` current: each plan's ``outcome``, from its result within the timeout.
+    """Keep the table behind ``read_completions`` current.
 
     A plan is listed as ``unanswered`` as soon as it arrives. It becomes ``settled`` when the join of the two
     streams finds its result, or when the watermark shows that none will come.
@@ -70,7 +75,7 @@ def start_completions(
     )
     changes = union_all([matched.withColumn("settled", F.lit(True)), plans.withColumn("settled", F.lit(False))])
     changes = changes.withColumns({"outcome": outcome, "elapsed_us": F.unix_micros(finished) - F.unix_micros(started)})
-    writer = changes.select(*_COMPLETION.names).writeStream.foreachBatch(completions_table(spark, output).upsert)
+    writer = changes.select(*_COMPLETION.names).writeStream.foreachBatch(_completions_table(spark, output).upsert)
     return start(spark, writer, output, "completions", pace)
 
 

@@ -25,15 +25,20 @@ _STRETCH = schema_of(
 )
 
 
-def summary_table(spark: SparkSession, output: str) -> IncrementalTable:
+def _summary_table(spark: SparkSession, output: str) -> IncrementalTable:
     newest = partial(greatest_per_key, keys=[*RUN, "window_start"], order=["batch"])
     return IncrementalTable(spark, f"{output}/run_summary", _SUMMARY, newest)
 
 
+def read_run_summary(spark: SparkSession, output: str) -> DataFrame:
+    """Per run and interval, the executions so far with their outcomes and durations."""
+    return _summary_table(spark, output).read()
+
+
 def start_run_summary(
     spark: SparkSession, folder: str, output: str, pace: Pace = Pace(), period: str = SUMMARY_PERIOD
 ) -> StreamingQuery:
-    """Keep ``summary_table`` current. An interval is stored whenever it changes, so the last ones never wait."""
+    """Keep the table behind ``read_run_summary`` current. An interval is stored whenever it changes, so the last ones never wait."""
     status = F.col("status")
     intervals = (
         execution_stream(spark, folder, pace, "status", "duration_ms")
@@ -47,18 +52,23 @@ def start_run_summary(
         )
         .withColumn("window_start", F.col("window.start"))
     )
-    writer = intervals.writeStream.outputMode("update").foreachBatch(summary_table(spark, output).upsert)
+    writer = intervals.writeStream.outputMode("update").foreachBatch(_summary_table(spark, output).upsert)
     return start(spark, writer, output, "run_summary", pace)
 
 
-def activity_table(spark: SparkSession, output: str, stall_s: int = STALL_SECONDS) -> IncrementalTable:
+def _activity_table(spark: SparkSession, output: str, stall_s: int) -> IncrementalTable:
     return IncrementalTable(spark, f"{output}/session_activity", _STRETCH, partial(merge_stretches, stall_s=stall_s))
 
 
+def read_session_activity(spark: SparkSession, output: str, stall_s: int = STALL_SECONDS) -> DataFrame:
+    """Each session's stretches of activity so far, between stalls of more than ``stall_s``."""
+    return _activity_table(spark, output, stall_s).read().drop("last_key")
+
+
 def start_session_activity(
     spark: SparkSession, folder: str, output: str, pace: Pace = Pace(), stall_s: int = STALL_SECONDS
 ) -> StreamingQuery:
-    """Keep ``activity_table`` current: each session's stretches between stalls of more than ``stall_s``.
+    """Keep the table behind ``read_session_activity`` current.
 
     A streaming session window would hold a stretch back until later rows close it. Here every batch stores its
     own stretches at once, and the table unites those that turn out to touch.
@@ -73,7 +83,7 @@ def start_session_activity(
         F.col("query_name").alias("last_query"),
         F.col("run_key").alias("last_key"),
     )
-    table = activity_table(spark, output, stall_s)
+    table = _activity_table(spark, output, stall_s)
     writer = instants.writeStream.foreachBatch(lambda batch, batch_id: table.upsert(table.merge(batch), batch_id))
     return start(spark, writer, output, "session_activity", pace)
 
