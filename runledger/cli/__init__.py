@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 import runledger
 from runledger.cli import analysis, archive, streams, workloads
+from runledger.scratch import scratch_scope
 from runledger.session import build_session
 
 
@@ -27,4 +28,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     session = spark or build_session(f"runledger {arguments.command}", arguments.master)
-    return arguments.run(session, arguments) or 0
+    with scratch_scope(session):
+        return arguments.run(session, arguments) or 0

@@ -52,7 +52,12 @@ def add_time(parser: ArgumentParser, flag: str, purpose: str, required: bool = F
 
 def add_log_keys(parser: ArgumentParser) -> None:
     parser.add_argument(
-        "--key", nargs=2, action="append", default=[], metavar=("COLUMN", "KEY"), help="a column logged under another key"
+        "--key",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("COLUMN", "KEY"),
+        help="a column logged under another key",
     )
 
 

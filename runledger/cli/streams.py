@@ -75,7 +75,9 @@ def _regressions(spark: SparkSession, arguments: Namespace) -> None:
     """Raise alerts on a candidate run's failed and slow executions."""
     pairs, output = options.pairs(spark, arguments), arguments.output
     wait_for(
-        live_comparison.start_regression_alerts(spark, arguments.data, pairs, output, _pace(arguments), arguments.threshold)
+        live_comparison.start_regression_alerts(
+            spark, arguments.data, pairs, output, _pace(arguments), arguments.threshold
+        )
     )
     options.present(live_comparison.read_alerts(spark, output), "alerts")
 

@@ -50,7 +50,9 @@ def register(commands) -> None:
     cluster = history_command("cluster-workload", _cluster_workload)
     cluster.add_argument("--clusters", type=int, default=8)
 
-    for name, run in (("train-elapsed-time", _train_time), ("train-failure-risk", _train_risk), ("forecast-load", _forecast)):
+    for name, run in (
+        ("train-elapsed-time", _train_time), ("train-failure-risk", _train_risk), ("forecast-load", _forecast)
+    ):
         options.add_time(history_command(name, run), "--cutoff", "the end of the training period", required=True)
 
 

@@ -12,12 +12,14 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from runledger.functions.text import strip_bytes
+
 BACKSLASH = "\\"
 DOUBLE_QUOTE = '"'
 
 # What may stand between a field's quotes under each escape character.
-_INSIDE_BACKSLASHED = r'(?:[^"\\]++|\\["\\]?+)*+'
-_INSIDE_DOUBLED = r'(?:[^"]++|"")*+'
+_INSIDE_BACKSLASHED = r'(?:[^"\\]+|\\["\\]?+)*+'
+_INSIDE_DOUBLED = r'(?:[^"]+|"")*+'
 
 
 def _by_escape(escape: Column, build: Callable[[str], Column]) -> Column:
@@ -28,7 +30,7 @@ def records(content: Column, escape: Column) -> Column:
     """A file's non-empty records, in order. An unclosed quote takes the rest of the file."""
 
     def split(inside: str) -> Column:
-        return F.regexp_extract_all(content, F.lit(rf'(?:"{inside}"?+|[^"\r\n]++|\r(?!\n))++'), 0)
+        return F.regexp_extract_all(content, F.lit(rf'(?:"{inside}"?+|[^"\r\n]+|\r(?!\n))++'), 0)
 
     return _by_escape(escape, split)
 
@@ -46,7 +48,7 @@ def written_fields(record: Column, escape: Column) -> Column:
 
 def unquote(field: Column, escape: Column) -> Column:
     """The text that a written field stands for; null if it is empty."""
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
+    inner = strip_bytes(field, 1, 1)
     return (
         F.when(field.isin("", '""'), F.lit(None))
         .when(~field.startswith(DOUBLE_QUOTE), field)

@@ -5,16 +5,20 @@ list of ``key=value`` fields, each value bare or in single quotes with backslash
 
     2024-04-01 02:00:07 INFO  SqlLogger:104 - run_key='r 1:21' run_id='r 1' rownumber=1 row_text='O\'Hara|3'
 
-Every pattern is possessive, so a payload of any length is matched in one pass and on a flat stack.
+Every repeated group in the patterns is possessive, so a payload of any length is matched on a flat stack.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+import re
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from runledger.functions.text import strip_bytes
 from runledger.functions.times import format_utc
 from runledger.schemas import LONG, RUN_TABLES, SQL, XMLA
 
@@ -31,11 +35,12 @@ RECORD_FIELDS = {
     if field.name not in ("ts", "body_hash")
 }
 
-_TIME = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
-_FRAME = rf"\A{_TIME} ([A-Z]++) ++([A-Za-z0-9]++):([0-9]{{1,9}}) - "
-_KEY = " [A-Za-z0-9_]++="
-_VALUE = r"(?:'(?:[^'\\]++|\\.)*+'|[^ ']++)"
-_NUMBER = r"\A-?[0-9]{1,18}\z"
+_IDENTIFIERS = ("run_id", "run_key")
+
+_FRAME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d ([A-Z]+) +([A-Za-z0-9]+):(\d{1,9}) - "
+_KEY = r" \w+="
+_VALUE = r"(?:'(?:[^'\\]+|\\.)*+'|[^ ']+)"
+_NUMBER = r"-?\d{1,18}"
 
 
 def frame(line: Column) -> Column:
@@ -51,12 +56,11 @@ def frame_time(prefix: Column) -> Column:
 
 def frame_parts(line: Column, prefix: Column) -> dict[str, Column]:
     """Level, logger, source line and message of a framed line. The layout adds a space after the message."""
-    message_length = F.length(line) - F.length(prefix) - line.endswith(" ").cast("int")
     return {
         "level": F.regexp_extract(prefix, _FRAME, 1),
         "logger": F.regexp_extract(prefix, _FRAME, 2),
         "source_line": F.regexp_extract(prefix, _FRAME, 3).try_cast("int"),
-        "message": F.substring(line, F.length(prefix) + 1, message_length),
+        "message": strip_bytes(line, F.octet_length(prefix), line.endswith(" ").cast("int")),
     }
 
 
@@ -64,28 +68,65 @@ def logger_protocol(logger: Column) -> Column:
     return F.when(logger == LOGGERS[SQL], SQL).when(logger == LOGGERS[XMLA], XMLA)
 
 
-def tokens(message: Column) -> Column:
-    """A message as alternating `` key=`` and value tokens; null unless it consists of fields only.
+def record_values(message: Column, renamed: Mapping[str, str] | None = None) -> Column:
+    """The texts of a message's ``RECORD_FIELDS`` as an array, with null for an absent one.
 
-    Key tokens keep their leading space. No value starts with one, so no payload is ever taken for a key.
+    The array itself is null unless the message has only fields, both identifiers and valid numbers.
+    ``renamed`` maps a column to the key under which it is logged, where the two differ.
     """
+    keys = {name: name for name in RECORD_FIELDS} | dict(renamed or {})
+    for name, key in keys.items():
+        if name not in RECORD_FIELDS or not re.fullmatch(r"\w+", key, re.ASCII):
+            raise ValueError(f"A record has no column {name!r} that could be logged as {key!r}.")
     spaced = F.concat(F.lit(" "), message)
-    only_fields = spaced.rlike(rf"(?s)\A(?:{_KEY}{_VALUE})++\z")
-    return F.when(only_fields, F.regexp_extract_all(spaced, F.lit(f"(?s){_KEY}|{_VALUE}"), 0))
+    return F.coalesce(_plain_record(spaced, keys), _any_record(spaced, keys))
+
+
+def _plain_record(spaced: Column, keys: Mapping[str, str]) -> Column:
+    """Read, by a single match, the usual record: known keys only, in column order, no value empty or escaped."""
+    pattern = ""
+    for name, kind in RECORD_FIELDS.items():
+        value = f"({_NUMBER})" if kind == LONG else r"'([^'\\]+)'"
+        pattern += f" {keys[name]}={value}" if name in _IDENTIFIERS else f"(?: {keys[name]}={value})?+"
+    # No plain value holds a quote, so one is put before each. An unmatched message still starts with its space.
+    separated = "".join(f"'${group}" for group in range(1, len(keys) + 1))
+
+    def values(parts: Column) -> Column:
+        return F.when(parts[0] == "", F.transform(F.slice(parts, 2, len(keys)), lambda part: F.when(part != "", part)))
+
+    return _using(F.split(F.regexp_replace(spaced, rf"\A{pattern}\z", separated), "'"), values)
+
+
+def _any_record(spaced: Column, keys: Mapping[str, str]) -> Column:
+    """Read a record as alternating key and value tokens, taking each key's first value.
 
+    Key tokens keep their leading space. No value starts with one, so no payload is ever taken for a key.
+    """
+
+    def first_values(tokens: Column) -> Column:
+        wanted = F.lit([f" {key}=" for key in keys.values()])
+        places = F.transform(wanted, lambda key: F.array_position(tokens, key).cast("int"))
+        return F.transform(places, lambda place: F.when(place > 0, _unquote(F.get(tokens, place))))
+
+    def if_valid(values: Column) -> Column:
+        fields = [(name, kind, values[index]) for index, (name, kind) in enumerate(RECORD_FIELDS.items())]
+        identified = [value != "" for name, _, value in fields if name in _IDENTIFIERS]
+        numeric = [value.isNull() | value.rlike(rf"\A{_NUMBER}\z") for _, kind, value in fields if kind == LONG]
+        return F.when(reduce(operator.and_, identified + numeric), values)
 
-def written_value(message_tokens: Column, key: str) -> Column:
-    """The first value of ``key`` as it is written, quotes and escapes included; null if it is absent."""
-    position = F.array_position(message_tokens, f" {key}=").cast("int")
-    return F.get(message_tokens, F.nullif(position, F.lit(0)))
+    tokens = F.regexp_extract_all(spaced, F.lit(f"(?s){_KEY}|{_VALUE}"), 0)
+    return F.when(spaced.rlike(rf"(?s)\A(?:{_KEY}{_VALUE})++\z"), _using(_using(tokens, first_values), if_valid))
 
 
-def unquote(value: Column) -> Column:
-    """The text that a written value stands for."""
-    inner = F.substring(value, F.lit(2), F.length(value) - 2)
+def _using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the costly ``value`` evaluated once however often ``body`` mentions it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _unquote(value: Column) -> Column:
+    inner = strip_bytes(value, 1, 1)
     open_escape = r"(?<!\\)((?:\\\\)*+)\\"
-    with_breaks = F.regexp_replace(inner, open_escape + "n", "$1\n")
-    with_breaks = F.regexp_replace(with_breaks, open_escape + "r", "$1\r")
+    with_breaks = F.regexp_replace(F.regexp_replace(inner, open_escape + "n", "$1\n"), open_escape + "r", "$1\r")
     return (
         F.when(~value.startswith("'"), value)
         .when(value.contains("\\"), F.regexp_replace(with_breaks, r"(?s)\\(.)", "$1"))
@@ -93,10 +134,6 @@ def unquote(value: Column) -> Column:
     )
 
 
-def is_number(text: Column) -> Column:
-    return text.rlike(_NUMBER)
-
-
 def quote(text: Column) -> Column:
     """A text as a written value that stays on one line."""
     for character, escaped in (("\\", r"\\"), ("'", r"\'"), ("\n", r"\n"), ("\r", r"\r")):

@@ -11,7 +11,7 @@ from runledger.operators.reports.latency import Bands, run_summary
 from runledger.operators.reports.timelines import concurrency_profile, throughput_series
 from runledger.session import concurrently
 from runledger.sources.runs import RUN, read_runs
-from runledger.sources.split_table import SplitTable
+from runledger.sources.split_table import SplitTable, by_folder
 from runledger.sources.tables import table_path
 
 
@@ -29,7 +29,7 @@ def write_run_reports(
     def write(name: str, compute: Callable[[], DataFrame]) -> SplitTable:
         figures = compute()
         table = SplitTable(spark, table_path(output, name), figures.schema, RUN)
-        table.replace(figures, reported)
+        table.replace(by_folder(figures, RUN), reported)
         return table
 
     summary, *_ = concurrently(

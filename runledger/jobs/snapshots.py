@@ -18,7 +18,7 @@ from runledger.functions.times import MILLIS_PER_SECOND
 from runledger.operators.compare.pairs import single_pair
 from runledger.operators.compare.results import unmatched_row_hashes
 from runledger.operators.fingerprints import fingerprint
-from runledger.operators.ordered import number_rows
+from runledger.operators.ordered import number_and_count
 from runledger.operators.query_records import parse_query_files
 from runledger.operators.redaction import is_redacted
 from runledger.operators.relational import union_all
@@ -29,6 +29,8 @@ from runledger.sources.tables import small_table, table_path
 
 TEST_NAME = "regression snapshot"
 
+_MIN_ROWS_PER_TASK = 50_000
+_ROWS_PER_FILE = 2_000_000
 _OUTCOME = schema_of(
     position=INT,
     query_name=TEXT,
@@ -93,14 +95,14 @@ def take_snapshot(
     outcomes, results = [], [small_table(spark, [], schema_of(RESULT_ROW, position=INT))]
     for position, query in enumerate(queries, start=1):
         start_ms, began = time.time_ns() // 1_000_000, time.perf_counter()
-        rows, error = _evaluate(session or spark, query, redacted)
-        duration_ms = int((time.perf_counter() - began) * MILLIS_PER_SECOND)
-        rows_returned = 0 if rows is None else rows.count()
-        outcomes.append(
-            (position, query.name, query.source_query_id, query.text, start_ms, duration_ms, error, rows_returned)
-        )
-        if rows_returned:
+        try:
+            rows, size = _evaluate(session or spark, query, redacted)
             results.append(rows.withColumn("position", F.lit(position)))
+            error = None
+        except (PySparkException, Py4JJavaError) as failure:
+            size, error = 0, str(failure).strip() or type(failure).__name__
+        duration_ms = int((time.perf_counter() - began) * MILLIS_PER_SECOND)
+        outcomes.append((position, query.name, query.source_query_id, query.text, start_ms, duration_ms, error, size))
 
     headers = _headers(small_table(spark, outcomes, _OUTCOME), run_id, model)
     details = union_all(results).join(headers.drop("query_text", "error"), "position")
@@ -114,14 +116,15 @@ def take_snapshot(
     return _summary(archive, run_id)
 
 
-def _evaluate(spark: SparkSession, query: NamedQuery, redacted: bool) -> tuple[DataFrame | None, str | None]:
-    """A query's numbered fingerprints, or its error. Redacted values are dropped before anything is stored."""
-    try:
-        rows = fingerprint(spark.sql(query.text) if query.result is None else query.result)
-        row_text = F.lit(REDACTED) if redacted else F.col("row_text")
-        return number_rows(rows.select("row_hash", row_text.alias("row_text")), "rownumber"), None
-    except (PySparkException, Py4JJavaError) as failure:
-        return None, str(failure).strip() or type(failure).__name__
+def _evaluate(spark: SparkSession, query: NamedQuery, redacted: bool) -> tuple[DataFrame, int]:
+    """A query's numbered fingerprints and their count. Redacted values are dropped before anything is stored."""
+    rows = fingerprint(spark.sql(query.text) if query.result is None else query.result)
+    numbered, size = number_and_count(rows.select("row_hash") if redacted else rows.drop("row"), "rownumber")
+    if redacted:
+        numbered = numbered.withColumn("row_text", F.lit(REDACTED))
+    # A query decides its own partitions, and after a LIMIT or a global window there is only one.
+    tasks = max(size // _ROWS_PER_FILE, min(size // _MIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism))
+    return numbered.repartition(tasks, "rownumber") if tasks > 1 else numbered, size
 
 
 def _headers(outcomes: DataFrame, run_id: str, model: str) -> DataFrame:

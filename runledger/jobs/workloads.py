@@ -84,5 +84,5 @@ def draw_workload_sample(
     """Store the drawn texts with their ``slots`` as ``sampled_workload``, and return the draw for all texts."""
     sample = stage(traffic.sample_workload(recent_traffic(history, as_of, days), slots, seed))
     drawn = sample.where(F.col("slots") > 0)
-    write_split(drawn, table_path(output, "sampled_workload"), ["cube_name", "query_language"])
+    write_split(drawn, table_path(output, "sampled_workload"), ["cube_name", "query_language"], ["query_text"])
     return sample.drop("query_text")

@@ -52,7 +52,8 @@ def forecast_load(
         _squared_error(F.col("forecast")).alias("squared_error"),
         _squared_error(F.col("seen") / hours_observed).alias("flat_squared_error"),
     )
-    return Evaluation(week.select("cube_name", hour_start, "actual", "forecast"), quality).store(output, "load_forecast")
+    predictions = week.select("cube_name", hour_start, "actual", "forecast")
+    return Evaluation(predictions, quality).store(output, "load_forecast")
 
 
 def _hourly_rates(past: DataFrame, hours_observed: float, half_life_weeks: float) -> DataFrame:

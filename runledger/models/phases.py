@@ -46,7 +46,11 @@ def latency_phases(runs: Runs, depth: int = 3, min_z: float = 4.0) -> DataFrame:
     )
     shift = 100 * (level / F.lag(level).over(run.orderBy("start_ms")) - 1)
     return phases.select(
-        *RUN, phase.alias("phase"), label.alias("label"), *phases.drop(*RUN, "segment").columns, shift.alias("shift_pct")
+        *RUN,
+        phase.alias("phase"),
+        label.alias("label"),
+        *phases.drop(*RUN, "segment").columns,
+        shift.alias("shift_pct"),
     )
 
 

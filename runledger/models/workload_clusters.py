@@ -40,7 +40,9 @@ def cluster_workload(history: History, clusters: int = 8, seed: int = 0) -> Data
         )
     )
     placed = _with_distance(_use_all_clusters(_assign(_standardized(texts), clusters, seed), clusters))
-    nearest = placed.groupBy("cluster_id").agg(F.min_by("query_hash", F.struct("distance", "query_hash")).alias("nearest"))
+    nearest = placed.groupBy("cluster_id").agg(
+        F.min_by("query_hash", F.struct("distance", "query_hash")).alias("nearest")
+    )
     return placed.join(F.broadcast(nearest), "cluster_id").select(
         "query_hash", *_TRAITS, "cluster_id", (F.col("query_hash") == F.col("nearest")).alias("representative")
     )

@@ -90,7 +90,14 @@ def response_diff(responses: DataFrame, pairs: DataFrame) -> DataFrame:
         attach(paired, _unmatched(paired, "compared_hash"), ["pair_id", "compared_hash"])
         .withColumnRenamed("model", "model_name")
         .select(
-            "pair_id", "hash_kind", "model_name", "query_name", "source_query_id", "query_hash", "status", "compared_hash"
+            "pair_id",
+            "hash_kind",
+            "model_name",
+            "query_name",
+            "source_query_id",
+            "query_hash",
+            "status",
+            "compared_hash",
         )
         .distinct()
     )

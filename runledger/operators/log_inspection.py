@@ -116,7 +116,11 @@ def file_health(lines: DataFrame, late_after_s: int = LATE_AFTER_SECONDS) -> Dat
     lag = F.col("latest") - F.col("second")
     lags = (
         running_max(
-            records, {"latest": F.col("second")}, by=["log_file", "run_id"], order=["line_no"], block=block_of("line_no")
+            records,
+            {"latest": F.col("second")},
+            by=["log_file", "run_id"],
+            order=["line_no"],
+            block=block_of("line_no"),
         )
         .groupBy("log_file")
         .agg(F.count_if(lag > late_after_s).alias("late"), F.max(lag).alias("max_lag_s"))

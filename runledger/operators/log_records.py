@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +12,12 @@ from runledger.functions.digests import digest
 from runledger.functions.log_format import RECORD_FIELDS
 from runledger.operators.redaction import with_redaction_flag
 from runledger.operators.relational import attach, union_all, with_columns_once
-from runledger.schemas import LONG, REDACTED, RUN_TABLES, SQL, XMLA
+from runledger.schemas import REDACTED, RUN_TABLES, SQL, XMLA
 from runledger.sources.archive import ARCHIVE_TABLES, Archive
 from runledger.sources.runs import Runs
 
 RECORD, MALFORMED, OTHER, UNFRAMED = "record", "malformed", "other", "unframed"
 
-_IDENTIFIERS = ("run_id", "run_key")
-_NUMBERS = tuple(name for name, kind in RECORD_FIELDS.items() if kind == LONG)
 # The source line under which each kind of record is exported.
 _HEADER_LINE, _DETAIL_LINE = 1, 2
 
@@ -39,30 +35,17 @@ def split_frames(lines: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame, keys: Mapping[str, str] | None = None) -> DataFrame:
     """Add to every line its frame, ``protocol`` and ``kind``, and a typed column per field of a record.
 
-    ``keys`` maps a column to the key under which it is logged, where the two differ. A line of either logger is
-    a record if its message has only fields, both identifiers and valid numbers; otherwise it is malformed.
+    A line of either protocol's logger is a record or else malformed. ``keys`` maps a column to the key under
+    which it is logged, where the two differ.
     """
-    logged_as = {name: name for name in RECORD_FIELDS} | dict(keys or {})
-    if unknown := logged_as.keys() - RECORD_FIELDS.keys():
-        raise ValueError(f"Not columns of a log record: {sorted(unknown)}.")
     framed = split_frames(lines).withColumn("protocol", log_format.logger_protocol(F.col("logger")))
-    ours = F.col("protocol").isNotNull()
-    tokenized = with_columns_once(framed, _tokens=F.when(ours, log_format.tokens(F.col("message"))))
-    texts = tokenized.withColumns(
-        {name: log_format.written_value(F.col("_tokens"), key) for name, key in logged_as.items()}
-    ).withColumns({name: log_format.unquote(F.col(name)) for name in RECORD_FIELDS})
-
-    requirements = [F.col(name) != "" for name in _IDENTIFIERS]
-    requirements += [F.col(name).isNull() | log_format.is_number(F.col(name)) for name in _NUMBERS]
+    ours, values = F.col("protocol").isNotNull(), F.col("_values")
     kind = (
-        F.when(F.col("ts").isNull(), UNFRAMED)
-        .when(~ours, OTHER)
-        .when(reduce(operator.and_, requirements), RECORD)
-        .otherwise(MALFORMED)
+        F.when(F.col("ts").isNull(), UNFRAMED).when(~ours, OTHER).when(values.isNull(), MALFORMED).otherwise(RECORD)
     )
-    is_record = F.col("kind") == RECORD
-    typed = {name: F.when(is_record, F.col(name).try_cast(field_type)) for name, field_type in RECORD_FIELDS.items()}
-    return with_columns_once(texts.drop("_tokens"), kind=kind).withColumns(typed)
+    fields = (F.get(values, index).cast(RECORD_FIELDS[name]).alias(name) for index, name in enumerate(RECORD_FIELDS))
+    valued = with_columns_once(framed, _values=F.when(ours, log_format.record_values(F.col("message"), keys)))
+    return valued.select(*framed.columns, kind.alias("kind"), *fields)
 
 
 def archive_rows(parsed: DataFrame) -> dict[str, DataFrame]:
@@ -88,8 +71,13 @@ def archive_rows(parsed: DataFrame) -> dict[str, DataFrame]:
 
 
 def joined_view(headers: DataFrame, details: DataFrame) -> DataFrame:
-    """Each SQL execution with its result rows, or with nulls if it has none."""
-    return headers.join(details.select("run_key", "rownumber", "row_hash"), "run_key", "left").select(
+    """Each SQL execution with its result rows, or with nulls if it has none.
+
+    This is a left join in two parts, because only an inner join can share one huge result among tasks.
+    """
+    with_rows = headers.join(details.select("run_key", "rownumber", "row_hash"), "run_key")
+    without_rows = headers.join(details.select("run_key").distinct(), "run_key", "left_anti")
+    return union_all([with_rows, without_rows]).select(
         "run_key",
         "run_id",
         "model",

@@ -85,23 +85,28 @@ def _scan(
 
 
 def number_rows(rows: DataFrame, name: str, order: Order = (), start: int = 1) -> DataFrame:
-    """Number all rows without gaps, by ``order`` or else in the order they have.
+    """Number all rows without gaps, by ``order`` or else in the order they have."""
+    numbered, _ = number_and_count(in_order(rows, order) if order else rows, name, start)
+    return numbered
+
+
+def number_and_count(ordered: DataFrame, name: str, start: int = 1) -> tuple[DataFrame, int]:
+    """The rows numbered in the order they have, and how many they are.
 
     The rows are evaluated here, once, so their numbers stay fixed when a task is retried.
     """
-    ordered = in_order(rows, order) if order else rows
     place = {"_partition": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     placed = checkpoint(ordered.withColumns(place))
     # One row per partition is collected and broadcast, however many rows the partitions hold.
     extents = sorted(placed.groupBy("_partition").agg(F.min("_id"), F.count("*")).collect())
     first_numbers = accumulate((size for _, _, size in extents), initial=start)
     shifts = small_table(
-        rows.sparkSession,
+        ordered.sparkSession,
         [(partition, number - first_id) for (partition, first_id, _), number in zip(extents, first_numbers)],
         schema_of(_partition=INT, _shift=LONG),
     )
     numbered = placed.join(F.broadcast(shifts), "_partition").withColumn(name, F.col("_id") + F.col("_shift"))
-    return numbered.drop(*place, "_shift")
+    return numbered.drop(*place, "_shift"), sum(size for _, _, size in extents)
 
 
 def join_in_order(text: Column | str, order: Sequence[str], separator: str) -> Column:

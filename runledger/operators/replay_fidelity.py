@@ -12,17 +12,17 @@ from runledger.functions.times import MICROS_PER_MILLI
 from runledger.operators.extraction import language_protocol
 from runledger.operators.history import LOOKBACK_DAYS, recent_traffic, successful, user_queries
 from runledger.operators.relational import attach, zero_if_null
+from runledger.scratch import checkpoint
 from runledger.sources.history import History
 from runledger.sources.runs import RUN, Runs
 
 
 def replay_coverage(history: History, runs: Runs, as_of: datetime, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Per run and model, how many recent production texts it executed and their share of the traffic."""
-    production = (
+    production = checkpoint(
         recent_traffic(history, as_of, days)
-        .groupBy(
-            language_protocol(F.col("query_language")).alias("protocol"), F.col("cube_name").alias("model"), "query_hash"
-        )
+        .withColumns({"protocol": language_protocol(F.col("query_language")), "model": F.col("cube_name")})
+        .groupBy("protocol", "model", "query_hash")
         .agg(F.count("*").alias("queries"))
     )
     totals = production.groupBy("protocol", "model").agg(
@@ -53,7 +53,9 @@ def replay_vs_production(history: History, runs: Runs) -> DataFrame:
         .groupBy(*RUN, "source_query_id")
         .agg(F.count("*").alias("replays"), F.avg("duration_ms").alias("replay_ms"))
     )
-    origins = history.queries.select(F.col("query_id").alias("source_query_id"), digest("query_text").alias("query_hash"))
+    origins = history.queries.select(
+        F.col("query_id").alias("source_query_id"), digest("query_text").alias("query_hash")
+    )
     peers = (
         user_queries(successful(history))
         .where(F.col("elapsed_us") > 0)

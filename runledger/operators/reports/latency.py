@@ -100,7 +100,8 @@ def latency_stats(runs: Runs, percentiles: Sequence[float] = REPORT_PERCENTILES)
     )
     keys = [*RUN, "scope", "query_name"]
     executions = runs.executions("query_name", "status", "duration_ms")
-    counted = histogram(executions.select(*RUN, "status", "duration_ms", F.inline(scopes)), keys, "duration_ms", _failed())
+    scoped = executions.select(*RUN, "status", "duration_ms", F.inline(scopes))
+    counted = histogram(scoped, keys, "duration_ms", _failed())
     return with_ranks(counted, keys, "duration_ms").groupBy(*keys).agg(
         _total("frequency", "executions"),
         _total("failed"),

@@ -87,5 +87,6 @@ def _buckets(axes: DataFrame) -> DataFrame:
 def per_bucket(events: DataFrame, axes: DataFrame, *aggregates: Column) -> DataFrame:
     """Aggregate events by the bucket of their instant ``at``. Idle buckets get nulls."""
     into_bucket = (F.col("at") - F.col("first_ms")) % (F.col("bucket_s") * MILLIS_PER_SECOND)
-    busy = attach(events, axes, RUN).groupBy(*RUN, (F.col("at") - into_bucket).alias("bucket_start_ms")).agg(*aggregates)
+    bucket = (F.col("at") - into_bucket).alias("bucket_start_ms")
+    busy = attach(events, axes, RUN).groupBy(*RUN, bucket).agg(*aggregates)
     return _buckets(axes).join(busy, [*RUN, "bucket_start_ms"], "left")

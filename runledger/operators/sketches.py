@@ -28,7 +28,9 @@ def approx_latency_percentiles(
 ) -> DataFrame:
     """Percentiles per model and run, and per model over all runs (with a null ``run_id``)."""
     model = ["protocol", "model"]
-    estimates = F.percentile_approx("duration_ms", [percent / 100 for percent in percentiles], math.ceil(1 / rank_error))
+    estimates = F.percentile_approx(
+        "duration_ms", [percent / 100 for percent in percentiles], math.ceil(1 / rank_error)
+    )
     return (
         runs.executions("model", "duration_ms")
         .where(F.col("duration_ms").isNotNull())

@@ -1,6 +1,7 @@
 -- uses: header_rows, executions
 WITH results AS (
-    SELECT 'sql' AS protocol, run_key, count(*) AS stored, count(DISTINCT d) AS different FROM sql_details d GROUP BY ALL
+    SELECT 'sql' AS protocol, run_key, count(*) AS stored, count(DISTINCT d) AS different
+    FROM sql_details d GROUP BY ALL
     UNION ALL
     SELECT 'xmla', run_key, count(*), count(DISTINCT r) FROM xmla_responses r GROUP BY ALL
 ), issues AS (

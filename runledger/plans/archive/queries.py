@@ -51,7 +51,9 @@ def archive_sql_logs(spark: SparkSession, folder: str) -> DataFrame:
 def archive_xmla_logs(spark: SparkSession, folder: str) -> DataFrame:
     """The XMLA records of the logs with their response hashes, as stored in a new archive."""
     runs = _archived_logs(spark, folder, XMLA).runs()
-    hashes = runs.xmla_responses.select(*LINE_PLACE.names, F.lit(True).alias("has_response"), "response_hash", "body_hash")
+    hashes = runs.xmla_responses.select(
+        *LINE_PLACE.names, F.lit(True).alias("has_response"), "response_hash", "body_hash"
+    )
     records = runs.xmla_headers.join(hashes, LINE_PLACE.names, "left").fillna({"has_response": False})
     return _leading(records, *LINE_PLACE.names, "ts")
 

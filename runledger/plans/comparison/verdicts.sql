@@ -1,4 +1,5 @@
--- uses: failed_queries, status_diff, count_parity, row_diff, response_diff, latency_regression, session_latency_regression
+-- uses: failed_queries, status_diff, count_parity, row_diff, response_diff
+-- uses: latency_regression, session_latency_regression
 WITH checks(protocol, check_name, table_name) AS (VALUES
     ('sql', 'failed', NULL), ('sql', 'status', NULL), ('sql', 'results', NULL), ('sql', 'latency', NULL),
     ('sql', 'log_counts', 'sql_logs'), ('sql', 'header_counts', 'sql_headers'), ('sql', 'detail_counts', 'sql_details'),

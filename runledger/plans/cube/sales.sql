@@ -16,7 +16,9 @@ WITH amounts AS (
 )
 SELECT *,
        CASE WHEN price >= 100000 THEN '100k+' WHEN price >= 75000 THEN '75-100k' WHEN price >= 50000 THEN '50-75k'
-            WHEN price >= 25000 THEN '25-50k' WHEN price >= 0 THEN '0-25k' WHEN price < 0 THEN 'negative' END AS price_tier,
+            WHEN price >= 25000 THEN '25-50k' WHEN price >= 0 THEN '0-25k'
+            WHEN price < 0 THEN 'negative' END AS price_tier,
        CASE WHEN profit >= 100000 THEN '100k+' WHEN profit >= 75000 THEN '75-100k' WHEN profit >= 50000 THEN '50-75k'
-            WHEN profit >= 25000 THEN '25-50k' WHEN profit >= 0 THEN '0-25k' WHEN profit < 0 THEN 'negative' END AS profit_tier
+            WHEN profit >= 25000 THEN '25-50k' WHEN profit >= 0 THEN '0-25k'
+            WHEN profit < 0 THEN 'negative' END AS profit_tier
 FROM amounts

@@ -2,7 +2,8 @@
 WITH judged AS (
     SELECT log_file, kind,
            row_number() OVER (PARTITION BY line ORDER BY log_file, line_no) > 1 AS seen_before,
-           (epoch_ms(max(ts) OVER (PARTITION BY log_file, fields['run_id'] ORDER BY line_no)) - epoch_ms(ts)) // 1000 AS lag_s
+           (epoch_ms(max(ts) OVER (PARTITION BY log_file, fields['run_id'] ORDER BY line_no))
+               - epoch_ms(ts)) // 1000 AS lag_s
     FROM parsed_lines
 )
 SELECT log_file, count(*) AS lines,

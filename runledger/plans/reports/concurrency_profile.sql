@@ -12,6 +12,7 @@ WITH buckets AS (
 )
 SELECT protocol, run_id, bucket_start_ms, bucket_s,
        max((SELECT count(*) FROM session_spans s
-            WHERE s.protocol = i.protocol AND s.run_id = i.run_id AND began <= instant AND instant < ended)) AS peak_sessions
+            WHERE s.protocol = i.protocol AND s.run_id = i.run_id
+              AND began <= instant AND instant < ended)) AS peak_sessions
 FROM instants i
 GROUP BY ALL

@@ -6,6 +6,7 @@ WITH centred AS (
     WINDOW alike AS (PARTITION BY protocol, run_id, query_hash)
     QUALIFY count(*) OVER alike >= 5
 )
-SELECT *, quantile_disc(abs(duration_ms - median_ms), 0.5) OVER (PARTITION BY protocol, run_id, query_hash) AS deviation_ms
+SELECT *,
+       quantile_disc(abs(duration_ms - median_ms), 0.5) OVER (PARTITION BY protocol, run_id, query_hash) AS deviation_ms
 FROM centred
 QUALIFY duration_ms - median_ms > 5 * greatest(deviation_ms, 1)

@@ -13,10 +13,10 @@ def statement_files() -> dict[str, Path]:
 
 
 def statement(name: str) -> str:
-    """The statement in ``name.sql``. Those that its ``-- uses:`` line lists are put before it under their names."""
+    """The statement in ``name.sql``. Those that its ``-- uses:`` lines list are put before it under their names."""
     text = statement_files()[name].read_text(encoding="utf-8")
-    uses = _USES.search(text)
+    uses = [used for line in _USES.findall(text) for used in line.split(", ")]
     if not uses:
         return text
-    definitions = ",\n".join(f"{used} AS (\n{statement(used)})" for used in uses.group(1).split(", "))
+    definitions = ",\n".join(f"{used} AS (\n{statement(used)})" for used in uses)
     return f"WITH {definitions}\nSELECT * FROM (\n{text})\n"

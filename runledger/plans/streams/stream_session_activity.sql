@@ -4,7 +4,8 @@ WITH gaps AS (
     FROM executions
     WHERE session_id IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (gap_us > 30000000) OVER (PARTITION BY protocol, run_id, session_id ORDER BY ts) AS stretch
+    SELECT *, count(*) FILTER (gap_us > 30000000)
+                  OVER (PARTITION BY protocol, run_id, session_id ORDER BY ts) AS stretch
     FROM gaps
 )
 SELECT protocol, run_id, session_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS executions,

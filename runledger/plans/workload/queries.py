@@ -13,7 +13,7 @@ from runledger.operators.history import recent_traffic
 from runledger.plans.periods import AS_OF
 from runledger.scratch import new_folder
 from runledger.sources.history import FolderSource, read_history, stored_history
-from runledger.sources.tables import model_list, read_table
+from runledger.sources.tables import model_list, read_table, spread
 
 CUSTOM_XMLA_MODELS = ("retail_orders",)
 
@@ -50,7 +50,8 @@ def extract_workload_custom(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_query_files(spark: SparkSession, folder: str) -> DataFrame:
     """The usable records of the hand-kept query files, numbered and hashed."""
-    return workloads.ingest_query_files(read_table(spark, folder, "query_files"), new_folder(spark, "ingest")).workload
+    files = spread(read_table(spark, folder, "query_files"))
+    return workloads.ingest_query_files(files, new_folder(spark, "ingest")).workload
 
 
 def hash_queries(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,11 +9,18 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runledger import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without; it gets a temporary one."""
@@ -30,9 +37,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, grouped by application so that old ones are easy to expire."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/runledger-{application}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder: within the current ``scratch_scope``, or else under the application's id."""
+    parent = _SCOPE.get() or f"{shared_folder(spark)}/runledger-{spark.sparkContext.applicationId}"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that a ``with`` block stages once it has succeeded. They must not be read afterwards."""
+    folder = new_folder(spark, "scope")
+    with filesystem.own_folder(spark, folder):
+        outer = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
 
 
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

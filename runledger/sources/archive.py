@@ -14,7 +14,7 @@ from runledger import filesystem
 from runledger.schemas import INSTANT, LINE_PLACE, RUN_TABLES, SQL, SQL_LOGS, TEXT, XMLA, schema_of
 from runledger.session import concurrently
 from runledger.sources.runs import Runs, read_runs
-from runledger.sources.split_table import SplitTable
+from runledger.sources.split_table import SplitTable, by_folder
 from runledger.sources.tables import table_path
 
 _LOG_LINE = schema_of(LINE_PLACE, ts=INSTANT)
@@ -71,7 +71,7 @@ class Archive:
         """
         entry = f"{self._journal(name)}/{uuid.uuid4().hex}"
         with filesystem.own_folder(self.spark, entry):
-            archive_columns(rows, name).write.parquet(f"{entry}/rows")
+            by_folder(archive_columns(rows, name), ["run_id"]).write.parquet(f"{entry}/rows")
             run_ids.select("run_id").distinct().write.parquet(f"{entry}/run_ids")
             filesystem.touch(self.spark, f"{entry}/_READY")
             self._apply(name, entry)

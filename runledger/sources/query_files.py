@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions.csv_format import DOUBLE_QUOTE
+from runledger.functions.text import decoded_path
 from runledger.schemas import QUERY_FILE_SETTINGS, TABLES
 from runledger.sources.split_table import folder_columns
 from runledger.sources.tables import small_table
@@ -19,11 +20,6 @@ _TARGET = ("model", "protocol")
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def decoded_path(uri: Column) -> Column:
-    """A path from Spark's file metadata without its percent escapes."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-
-
 def read_file_settings(spark: SparkSession, path: str) -> DataFrame:
     """Per-file settings from JSON lines: file_name, model, protocol, has_header and escape_char."""
     return spark.read.schema(QUERY_FILE_SETTINGS).option("mode", "FAILFAST").json(path)
@@ -34,7 +30,9 @@ def read_query_files(spark: SparkSession, folder: str, settings: DataFrame, patt
 
     A file without settings is kept, with null ones, so that validation reports its records.
     """
-    files = _whole_files(spark, folder, pathGlobFilter=pattern).withColumn("file_name", F.substring_index("path", "/", -1))
+    files = _whole_files(spark, folder, pathGlobFilter=pattern).withColumn(
+        "file_name", F.substring_index("path", "/", -1)
+    )
     return files.join(settings, "file_name", "left").select(*TABLES["query_files"].names)
 
 
@@ -42,7 +40,9 @@ def read_query_file(
     spark: SparkSession, path: str, model: str, protocol: str, has_header: bool = False, escape: str = DOUBLE_QUOTE
 ) -> DataFrame:
     """The row of a single file, whatever its name."""
-    settings = small_table(spark, [(posixpath.basename(path), model, protocol, has_header, escape)], QUERY_FILE_SETTINGS)
+    settings = small_table(
+        spark, [(posixpath.basename(path), model, protocol, has_header, escape)], QUERY_FILE_SETTINGS
+    )
     return read_query_files(spark, path, settings, pattern="*")
 
 

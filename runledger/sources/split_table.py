@@ -30,20 +30,18 @@ def folder_columns(split_by: Sequence[str]) -> dict[str, Column]:
     return {f"{name}_dir": folder_name(F.col(name)) for name in split_by}
 
 
-def split_writer(rows: DataFrame, split_by: Sequence[str], order_by: Sequence[str] = ()) -> DataFrameWriter:
-    """A writer of evenly sized files per folder. With ``order_by``, files in name order are sorted."""
-    folders = folder_columns(split_by)
-    placed = rows.withColumns(folders)
-    if order_by:
-        placed = placed.repartitionByRange(*folders, *order_by).sortWithinPartitions(*folders, *order_by)
-    else:
-        placed = placed.hint("rebalance", *folders)
-    return placed.write.partitionBy(*folders)
+def by_folder(rows: DataFrame, split_by: Sequence[str]) -> DataFrame:
+    """Bring each folder's rows together, in tasks of even size: a large folder is shared among many."""
+    return rows.hint("rebalance", *split_by)
 
 
 @dataclass(frozen=True)
 class SplitTable:
-    """A table split into folders by some of its text columns, whose exact values stay in the files."""
+    """A table split into folders by some of its text columns, whose exact values stay in the files.
+
+    Rows are written by the tasks that hold them. That suits logs and archives, where a task has few runs; pass
+    shuffled rows through ``by_folder`` first, or every task writes a small file into every folder.
+    """
 
     spark: SparkSession
     path: str
@@ -65,7 +63,7 @@ class SplitTable:
         self._writer(rows).mode("append").parquet(self.path)
 
     def overwrite(self, rows: DataFrame, order_by: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole table."""
+        """Make ``rows`` the whole table. With ``order_by``, each folder's files are sorted in name order."""
         writer = self._writer(rows, order_by).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.path)
 
@@ -91,7 +89,11 @@ class SplitTable:
         return small_table(self.spark, [], self.schema)
 
     def _writer(self, rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrameWriter:
-        return split_writer(rows.select(*self.schema.names), self.split_by, order_by)
+        folders = folder_columns(self.split_by)
+        placed = rows.select(*self.schema.names).withColumns(folders)
+        if order_by:
+            placed = placed.repartitionByRange(*folders, *order_by).sortWithinPartitions(*folders, *order_by)
+        return placed.write.partitionBy(*folders)
 
     def _folders(self, rows: DataFrame) -> DataFrame:
         """One name per folder: few enough to collect, since any listing of the table holds as many."""
@@ -99,8 +101,8 @@ class SplitTable:
         return rows.select(*self.split_by).distinct().select(F.concat_ws("/", *levels))
 
 
-def write_split(rows: DataFrame, path: str, split_by: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
-    """Store ``rows`` as a split table, in place of an earlier one, and return the stored rows."""
+def write_split(rows: DataFrame, path: str, split_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Store ``rows`` as a sorted split table, in place of an earlier one, and return the stored rows."""
     table = SplitTable(rows.sparkSession, path, rows.schema, split_by)
     table.overwrite(rows, order_by)
     return table.read()

@@ -15,7 +15,7 @@ from runledger.operators.compare.latency import THRESHOLD, baseline_medians
 from runledger.operators.compare.pairs import compared_run_ids, of_protocol
 from runledger.operators.relational import attach
 from runledger.schemas import FAILED, FLAG, INSTANT, LONG, SQL, SUCCEEDED, TEXT, schema_of
-from runledger.scratch import stage
+from runledger.scratch import scratch_scope, stage
 from runledger.sources.runs import RUN, read_runs
 from runledger.sources.tables import table_path
 from runledger.streaming.incremental_table import IncrementalTable
@@ -92,6 +92,7 @@ def start_result_drift(
     known_queries = stage(known_rows.drop("row_hash").distinct())
     table = _drift_table(spark, output)
 
+    @scratch_scope(spark)
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         # Read back in the caller's session, the batch is joined with adaptive execution, which splits hot keys.
         rows = stage(batch, spark).join(pairs, "run_b")

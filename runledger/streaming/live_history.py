@@ -13,7 +13,7 @@ from pyspark.sql.types import DecimalType
 from runledger.operators.history import successful, user_queries
 from runledger.operators.relational import greatest_per_key, union_all
 from runledger.schemas import FLAG, INSTANT, LONG, TEXT, schema_of
-from runledger.scratch import stage
+from runledger.scratch import scratch_scope, stage
 from runledger.sources.history import stored_history
 from runledger.streaming.incremental_table import IncrementalTable
 from runledger.streaming.runner import Pace, start, table_stream
@@ -21,7 +21,9 @@ from runledger.streaming.runner import Pace, start, table_stream
 # The time after which clients give up on a request.
 REQUEST_TIMEOUT_SECONDS = 120
 
-_COMPLETION = schema_of(query_id=TEXT, cube_name=TEXT, planning_started=INSTANT, outcome=TEXT, elapsed_us=LONG, settled=FLAG)
+_COMPLETION = schema_of(
+    query_id=TEXT, cube_name=TEXT, planning_started=INSTANT, outcome=TEXT, elapsed_us=LONG, settled=FLAG
+)
 _EXACT_TOTAL = DecimalType(38, 0)
 _WORKLOAD_KEY = schema_of(cube_name=TEXT, query_language=TEXT, query_hash=TEXT, query_text=TEXT)
 _WORKLOAD = schema_of(
@@ -107,6 +109,7 @@ def start_workload_upsert(spark: SparkSession, folder: str, output: str, pace: P
     """
     table = _workload_table(spark, output)
 
+    @scratch_scope(spark)
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = stage(batch, spark)
         history = stored_history(spark, folder)

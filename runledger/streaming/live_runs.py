@@ -19,9 +19,18 @@ SUMMARY_PERIOD = "5 seconds"
 STALL_SECONDS = 30
 
 _RUN = schema_of(protocol=TEXT, run_id=TEXT)
-_SUMMARY = schema_of(_RUN, window_start=INSTANT, executions=LONG, succeeded=LONG, failed=LONG, total_ms=LONG, max_ms=LONG)
+_SUMMARY = schema_of(
+    _RUN, window_start=INSTANT, executions=LONG, succeeded=LONG, failed=LONG, total_ms=LONG, max_ms=LONG
+)
 _STRETCH = schema_of(
-    _RUN, session_id=LONG, first_ts=INSTANT, last_ts=INSTANT, executions=LONG, failed=LONG, last_query=TEXT, last_key=TEXT
+    _RUN,
+    session_id=LONG,
+    first_ts=INSTANT,
+    last_ts=INSTANT,
+    executions=LONG,
+    failed=LONG,
+    last_query=TEXT,
+    last_key=TEXT,
 )
 
 
@@ -38,7 +47,7 @@ def read_run_summary(spark: SparkSession, output: str) -> DataFrame:
 def start_run_summary(
     spark: SparkSession, folder: str, output: str, pace: Pace = Pace(), period: str = SUMMARY_PERIOD
 ) -> StreamingQuery:
-    """Keep the table behind ``read_run_summary`` current. An interval is stored whenever it changes, so the last ones never wait."""
+    """Keep the table behind ``read_run_summary`` current, storing an interval whenever it changes."""
     status = F.col("status")
     intervals = (
         execution_stream(spark, folder, pace, "status", "duration_ms")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from runledger.jobs.log_loading import add_records, parse_for_loading
+from runledger.scratch import scratch_scope
 from runledger.sources.archive import Archive
 from runledger.sources.run_logs import number_lines, with_split
 from runledger.sources.tables import spread
@@ -36,6 +37,7 @@ def _archive(
     keys: Mapping[str, str] | None,
 ) -> StreamingQuery:
     # The checkpoint skips finished files, and add_records makes a replayed batch harmless. No row can be late.
+    @scratch_scope(archive.spark)
     def load(batch: DataFrame, _batch_id: int) -> None:
         add_records(archive, parse_for_loading(to_lines(batch), keys=keys))
 

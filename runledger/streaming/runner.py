@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from runledger.schemas import TABLES
 from runledger.session import session_settings
-from runledger.sources.runs import HEADER_TABLE
+from runledger.sources.runs import HEADER_TABLE, RUN
 from runledger.sources.tables import table_path
 
 _LOG = logging.getLogger(__name__)
@@ -56,10 +56,10 @@ def table_stream(spark: SparkSession, folder: str, name: str, pace: Pace) -> Dat
 def header_stream(spark: SparkSession, folder: str, pace: Pace, *columns: str) -> DataFrame:
     """Both header tables as one stream, with ``protocol``, ``run_id``, ``run_key``, ``ts`` and ``columns``."""
     sql, xmla = (
-        table_stream(spark, folder, name, pace).select(F.lit(protocol).alias("protocol"), "run_id", "run_key", "ts", *columns)
+        table_stream(spark, folder, name, pace).withColumn("protocol", F.lit(protocol))
         for protocol, name in HEADER_TABLE.items()
     )
-    return sql.unionByName(xmla)
+    return sql.unionByName(xmla, allowMissingColumns=True).select(*RUN, "run_key", "ts", *columns)
 
 
 def execution_stream(spark: SparkSession, folder: str, pace: Pace, *columns: str) -> DataFrame:

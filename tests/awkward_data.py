@@ -197,12 +197,17 @@ def _log_lines(dice: _Dice, runs: dict[str, list[dict]]) -> list[dict]:
     lines = []
     for name, rows in runs.items():
         for row in rows:
-            fields = " ".join(f"{key}={written(value)}" for key, value in row.items() if key != "ts" and value is not None)
+            fields = " ".join(
+                f"{key}={written(value)}" for key, value in row.items() if key != "ts" and value is not None
+            )
             origin = f"{dice.choice(['INFO ', 'ERROR'])} {name.split('_')[0].title()}Logger:{dice.randrange(999)}"
             line = f"{row.get('ts', AS_OF):%Y-%m-%d %H:%M:%S} {origin} - {fields} "
             lines += [line, dice.choice(DAMAGE)(line)] if dice.random() < 0.4 else [line]
     dice.shuffle(lines)
-    return [{"log_file": dice.choice(["a.log", "B.log", "é.log"]), "line_no": n * 500 + 1, "line": line} for n, line in enumerate(lines)]
+    return [
+        {"log_file": dice.choice(["a.log", "B.log", "é.log"]), "line_no": n * 500 + 1, "line": line}
+        for n, line in enumerate(lines)
+    ]
 
 
 def _query_files(dice: _Dice) -> list[dict]:
@@ -217,7 +222,10 @@ def _query_files(dice: _Dice) -> list[dict]:
             return f'"{escaped}"'
 
         records = [
-            ",".join(field(dice.choice([*TEXTS, "007", "a\n\nb", "end\\"])) for _ in range(dice.choice([0, 1, 2, 2, 3, 3, 4])))
+            ",".join(
+                field(dice.choice([*TEXTS, "007", "a\n\nb", "end\\"]))
+                for _ in range(dice.choice([0, 1, 2, 2, 3, 3, 4]))
+            )
             for _ in range(dice.randrange(8))
         ]
         settings = {"model": dice.choice(MODELS), "protocol": dice.choice(["sql", "xmla"]), "escape_char": escape}
@@ -272,7 +280,11 @@ def _star(dice: _Dice) -> dict[str, list[dict]]:
             for key in range(1, 16)
         ],
         "part": [
-            {"p_partkey": key, "p_name": dice.choice(names) if key < 11 else "unsold", "p_retailprice": dice.maybe([0.0, 900.005])}
+            {
+                "p_partkey": key,
+                "p_name": dice.choice(names) if key < 11 else "unsold",
+                "p_retailprice": dice.maybe([0.0, 900.005]),
+            }
             for key in range(1, 12)
         ],
     }

@@ -15,7 +15,18 @@ from runledger.sources.run_logs import read_log_lines
 from runledger.sources.runs import read_runs
 from runledger.sources.split_table import SplitTable
 from runledger.sources.tables import read_table
-from tests.support import assert_same_rows, execution, files_under, lines_of, log_line, md5, runs_of, sha256, table_of, values
+from tests.support import (
+    assert_same_rows,
+    execution,
+    files_under,
+    lines_of,
+    log_line,
+    md5,
+    runs_of,
+    sha256,
+    table_of,
+    values,
+)
 
 
 class Stop(Exception):
@@ -31,7 +42,9 @@ def parsed(spark, **files):
     return log_loading.parse_for_loading(lines_of(spark, **files))
 
 
-def record(run_id: str, run_key: str, fields: str = "status=SUCCEEDED", second: int = 0, logger: str = "SqlLogger") -> str:
+def record(
+    run_id: str, run_key: str, fields: str = "status=SUCCEEDED", second: int = 0, logger: str = "SqlLogger"
+) -> str:
     return log_line(f"run_id='{run_id}' run_key='{run_key}' {fields}", second, logger)
 
 
@@ -67,7 +80,8 @@ def test_interrupted_load_is_completed_by_the_next(spark, archive, monkeypatch):
         patch.setattr(SplitTable, "append", stop_at_details)
         log_loading.add_records(archive, logs)
     log_loading.add_records(archive, logs)
-    assert [stored(archive, name, "line_no") for name in ("sql_logs", "sql_headers", "sql_details")] == [[1, 2], [1], [2]]
+    loaded = [stored(archive, name, "line_no") for name in ("sql_logs", "sql_headers", "sql_details")]
+    assert loaded == [[1, 2], [1], [2]]
 
 
 def test_replacing_a_run_empties_its_other_tables_and_spares_other_runs(spark, archive):

@@ -98,7 +98,8 @@ def test_smallest_change_is_the_edge_of_the_threshold(spark, threshold):
 
 
 def test_floor_div_goes_down_below_zero(spark):
-    assert values(spark.range(-4, 4).select(floor_div(F.col("id"), 3).alias("q")), "q") == [n // 3 for n in range(-4, 4)]
+    thirds = spark.range(-4, 4).withColumn("third", floor_div(F.col("id"), 3))
+    assert values(thirds, "third") == [n // 3 for n in range(-4, 4)]
 
 
 def test_split_table_keeps_any_name_and_replaces_only_named_parts(spark, tmp_path):

@@ -36,7 +36,10 @@ def log_file(tmp_path) -> str:
     [
         ("import-history --history {data}", "subqueries"),
         ("extract-workload --history {data} --as-of 2024-03-10 --edition installer --models retail_orders", "workload"),
-        ("extract-query-files --history {data} --as-of 2024-03-10 --sql-models web_funnel --xmla-models", "query_files"),
+        (
+            "extract-query-files --history {data} --as-of 2024-03-10 --sql-models web_funnel --xmla-models",
+            "query_files",
+        ),
         ("hash-queries --history {data}", "query_catalog"),
         ("sample-workload --history {data} --as-of 2024-03-10 --slots 10", "sampled_workload"),
         ("cluster-workload --history {data} --clusters 3", "representative_workload"),

@@ -18,17 +18,22 @@ def pair(spark, protocol="sql"):
 
 
 def result(run_id: str, number: int, hashes, step: int = 1, **columns) -> list[dict]:
-    return [execution(run_id, number, rownumber=n * step + 1, row_hash=value, **columns) for n, value in enumerate(hashes)]
+    return [
+        execution(run_id, number, rownumber=n * step + 1, row_hash=value, **columns) for n, value in enumerate(hashes)
+    ]
 
 
 def test_latency_threshold_applies_after_exact_rounding(spark):
-    cases = [(100, 170), (100, 169), (100, 30), (100, 31), (0, 50), (20_000, 33_999), (20_000, 33_998), (-10, 10), (1, None)]
+    cases = [
+        (100, 170), (100, 169), (100, 30), (100, 31), (0, 50), (20_000, 33_999), (20_000, 33_998), (-10, 10), (1, None)
+    ]
     headers = [
         execution(run_id, number, query_hash=str(number), duration_ms=duration)
         for number, durations in enumerate(cases)
         for run_id, duration in zip("ab", durations)
     ]
-    changes = latency.largest_first(latency.latency_regression(runs_of(spark, sql_headers=headers).sql_headers, pair(spark)))
+    runs = runs_of(spark, sql_headers=headers)
+    changes = latency.largest_first(latency.latency_regression(runs.sql_headers, pair(spark)))
     assert [(row.duration_b, row.pct_diff, row.perf_change) for row in changes.collect()] == [
         (10, -200.0, "FASTER"),
         (170, 70.0, "SLOWER"),
@@ -100,7 +105,8 @@ def test_verdict_on_two_equal_runs(spark, columns, failing):
         for run_id in "ab"
         for number, special in enumerate([{}, columns])
     ]
-    verdict = regression_verdict(runs_of(spark, xmla_headers=rows, xmla_responses=rows), pair(spark, "xmla"), "xmla").collect()
+    runs = runs_of(spark, xmla_headers=rows, xmla_responses=rows)
+    verdict = regression_verdict(runs, pair(spark, "xmla"), "xmla").collect()
     assert sorted(check.check_name for check in verdict if not check.passed) == failing
     assert [check.all_passed for check in verdict] == [not failing] * 6
 

@@ -117,5 +117,6 @@ def test_traces_and_lag_carry_across_blocks_but_not_files(spark):
             ("b", 1, "in another file"),
         ],
     )
-    assert in_line_order(log_inspection.error_traces(lines), "trace_lines", "trace") == [(2, " first\nsecond "), (0, None)]
+    traces = log_inspection.error_traces(lines)
+    assert in_line_order(traces, "trace_lines", "trace") == [(2, " first\nsecond "), (0, None)]
     assert values(log_inspection.file_health(lines), "log_file", "late", "max_lag_s") == [("a", 1, 121), ("b", 0, None)]

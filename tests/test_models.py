@@ -45,9 +45,14 @@ def test_speed_effects_equal_ten_plain_sweeps(spark, folders, data):
 def test_clusters_are_tight_repeatable_and_represented(spark, folders, data, tmp_path):
     history = stored_history(spark, folders[data])
     clustered = cluster_workload(history)
-    expected = user_queries(folders[data]).filter("succeeded AND query_text IS NOT NULL AND result_size >= 0 AND elapsed_us > 0")
+    expected = user_queries(folders[data]).filter(
+        "succeeded AND query_text IS NOT NULL AND result_size >= 0 AND elapsed_us > 0"
+    )
     traits = "count(*) AS num_queries, avg(elapsed_us) / 1000 AS mean_ms, avg(result_size) AS mean_size"
-    assert_same_rows(clustered.drop("cluster_id", "representative"), expected.aggregate(f"sha256(query_text) AS query_hash, {traits}"))
+    assert_same_rows(
+        clustered.drop("cluster_id", "representative"),
+        expected.aggregate(f"sha256(query_text) AS query_hash, {traits}"),
+    )
 
     rows = clustered.toPandas()
     logs, cluster = np.log1p(rows[["num_queries", "mean_ms", "mean_size"]].to_numpy()), rows.cluster_id.to_numpy()
@@ -65,7 +70,9 @@ def test_clusters_are_tight_repeatable_and_represented(spark, folders, data, tmp
     assert {sha256(text) for text in values(written, "query_text")} == set(rows.query_hash[rows.representative])
 
 
-@pytest.mark.parametrize(("sizes", "clusters"), [([], 0), ([5, 5], 1), ([1, 2, 3] * 9, 3), ([0] * 300 + [*range(900, 907)], 8)])
+@pytest.mark.parametrize(
+    ("sizes", "clusters"), [([], 0), ([5, 5], 1), ([1, 2, 3] * 9, 3), ([0] * 300 + [*range(900, 907)], 8)]
+)
 def test_as_many_clusters_are_used_as_there_are_distinct_points(spark, tmp_path, sizes, clusters):
     common = {"service": "user-query", "succeeded": True, "planning_started": at(0), "finished": at(1)}
     rows = [{"query_id": str(n), "query_text": str(n), "result_size": size, **common} for n, size in enumerate(sizes)]
@@ -77,18 +84,24 @@ def test_as_many_clusters_are_used_as_there_are_distinct_points(spark, tmp_path,
 @pytest.mark.parametrize(("data", "allowed"), [("sf0.01", 0.9), ("sf0.1", 0.9), ("awkward", 1.5)])
 def test_elapsed_time_model_on_the_held_out_period(spark, folders, tmp_path, data, allowed):
     trained = elapsed_time.train_and_evaluate(stored_history(spark, folders[data]), TRAINING_CUTOFF, str(tmp_path))
-    timed = user_queries(folders[data]).filter("succeeded AND elapsed_us > 0").select("*, elapsed_us / 1000 AS actual_ms")
+    timed = user_queries(folders[data]).filter("succeeded AND elapsed_us > 0")
+    timed = timed.select("*, elapsed_us / 1000 AS actual_ms")
     held_out = timed.filter(f"({IN_TRAINING}) IS NOT TRUE").select("query_id, actual_ms")
     assert_same_rows(trained.predictions.drop("predicted_ms"), held_out)
 
     rows, quality = trained.predictions.toPandas(), trained.quality.first()
     (typical,) = timed.filter(IN_TRAINING).aggregate("geomean(actual_ms)").fetchall()[0]
-    errors = [np.sqrt(np.mean(np.log(guess / rows.actual_ms.to_numpy()) ** 2)) for guess in (rows.predicted_ms.to_numpy(), typical)]
+    errors = [
+        np.sqrt(np.mean(np.log(guess / rows.actual_ms.to_numpy()) ** 2))
+        for guess in (rows.predicted_ms.to_numpy(), typical)
+    ]
     assert [quality.log_rmse, quality.constant_log_rmse] == pytest.approx(errors)
     assert quality.log_rmse <= allowed * quality.constant_log_rmse
 
 
-@pytest.mark.parametrize(("data", "least_auc", "bias"), [("sf0.01", 0.55, 0.05), ("sf0.1", 0.65, 0.03), ("awkward", 0, 1)])
+@pytest.mark.parametrize(
+    ("data", "least_auc", "bias"), [("sf0.01", 0.55, 0.05), ("sf0.1", 0.65, 0.03), ("awkward", 0, 1)]
+)
 def test_failure_risk_model_on_the_held_out_period(spark, folders, tmp_path, data, least_auc, bias):
     trained = failure_risk.train_and_evaluate(stored_history(spark, folders[data]), TRAINING_CUTOFF, str(tmp_path))
     held_out = user_queries(folders[data]).filter(f"succeeded IS NOT NULL AND NOT {IN_TRAINING}")
@@ -148,7 +161,9 @@ def test_explanations_name_exactly_the_planted_causes(spark):
             query, users, test = dice.randrange(10), dice.choice([1, 50]), dice.choice(["smoke", "soak"])
             slow = run_id == "all slower" or (run_id == "b" and query < 3 and users == 50)
             failed = run_id == "b" and dice.random() < (0.3 if test == "soak" else 0.01)
-            case = {"query_hash": str(query), "source_query_id": str(query), "concurrent_users": users, "test_name": test}
+            case = {
+                "query_hash": str(query), "source_query_id": str(query), "concurrent_users": users, "test_name": test
+            }
             outcome = {"duration_ms": 300 if slow else 100, "status": "FAILED" if failed else "SUCCEEDED"}
             rows.append(execution(run_id, number, **case, **outcome))
     subqueries = [(str(n), f"SELECT 1 FROM wh.own_{n} JOIN {'wh.stale' if n < 3 else 'wh.fresh'}") for n in range(10)]

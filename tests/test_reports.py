@@ -21,7 +21,8 @@ def sessions(spark, *spans):
 
 def test_touching_sessions_do_not_overlap_and_idle_buckets_appear(spark):
     runs = sessions(spark, (0, 500), (500, 2_000), (1_999, 2_000), (3_000, 5_000), (9_000, 9_000))
-    assert [peak for _, peak in values(timelines.concurrency_profile(runs), "bucket_start_ms", "peak_sessions")] == [1, 2, 0, 1, 1]
+    peaks = values(timelines.concurrency_profile(runs), "bucket_start_ms", "peak_sessions")
+    assert [peak for _, peak in peaks] == [1, 2, 0, 1, 1]
     arrivals = timelines.arrival_profile(runs, min_bucket_s=3)
     assert values(arrivals, "bucket_start_ms", "arrived_so_far") == [(0, 3), (3_000, 4), (6_000, 4), (9_000, 5)]
 

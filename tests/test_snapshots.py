@@ -27,7 +27,8 @@ def archive(spark, tmp_path) -> Archive:
         "(named_struct('x', 1)), (named_struct('x', NULL)), (NULL)",
         "(map('a', array(1), 'b', array())), (map('a', array(), 'b', array(1))), (map())",
         "(X''), (X'00'), (NULL)",
-        "(TIMESTAMP '2024-11-03 03:45:00Z'), (TIMESTAMP '2024-11-03 04:45:00Z'), (TIMESTAMP '2024-11-03 04:45:00.000001Z')",
+        "(TIMESTAMP '2024-11-03 03:45:00Z'), (TIMESTAMP '2024-11-03 04:45:00Z')",
+        "(timestamp_micros(0)), (timestamp_micros(1))",
     ],
 )
 def test_different_rows_get_different_hashes(spark, rows):
@@ -47,7 +48,10 @@ def test_hashes_ignore_names_map_order_the_sign_of_zero_and_the_zone(spark):
 def test_line_items_are_numbered_in_order_and_hashed_by_value(spark, folders, data):
     hashed, db = hash_result_rows(spark, folders[data]), database(folders[data])
     order = ", ".join(f"{name} NULLS FIRST" for name in db.table("lineitem").columns)
-    expected = db.sql(f"SELECT row_number() OVER w AS rownumber, rank() OVER w AS same, * FROM lineitem WINDOW w AS (ORDER BY {order})")
+    expected = db.sql(
+        f"SELECT row_number() OVER w AS rownumber, rank() OVER w AS same, * FROM lineitem "
+        f"WINDOW w AS (ORDER BY {order})"
+    )
     shown = hashed.drop("row_text", "row_hash")
     assert_same_rows(shown, expected.select(*shown.columns))
 
@@ -75,7 +79,9 @@ def test_late_error_stores_no_rows_and_a_rerun_replaces_the_run(spark, archive):
         NamedQuery("sorted", "SELECT id FROM range(0, 3, 1, 3) ORDER BY id DESC"),
     ]
     summary = take_snapshot(archive, suite, "r", "open", table_of(spark, "model_settings", [("open", False)]))
-    assert values(summary, "query_name", "status", "rows_returned") == [("late", "FAILED", 0), ("sorted", "SUCCEEDED", 3)]
+    assert values(summary, "query_name", "status", "rows_returned") == [
+        ("late", "FAILED", 0), ("sorted", "SUCCEEDED", 3)
+    ]
     assert values(archive.runs().sql_details, "rownumber", "row_text") == [(1, "2"), (2, "1"), (3, "0")]
 
     take_snapshot(archive, suite[1:], "other", "unlisted", table_of(spark, "model_settings", []))

@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from runledger.plans.catalog import ready_made_queries
 from runledger.plans.comparison.queries import logs_to_verdict
 from runledger.plans.statements import statement, statement_files
 from runledger.schemas import RUN_TABLES
+from runledger.session import concurrently
 from tests.support import assert_same_rows, database
 
 QUERIES = {name: query for name, query in ready_made_queries().items() if name in statement_files()}
 DATA = ["sf0.01", "awkward", "empty"]
 
 
-@pytest.mark.parametrize("data", DATA)
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_statement(spark, folders, name, data):
-    assert_same_rows(QUERIES[name](spark, folders[data]), database(folders[data]).sql(statement(name)))
+def test_query_matches_its_statement(spark, folders, name):
+    def compare(data: str) -> None:
+        try:
+            assert_same_rows(QUERIES[name](spark, folders[data]), database(folders[data]).sql(statement(name)))
+        except Exception as failure:
+            failure.add_note(f"on the {data} tables")
+            raise
+
+    concurrently(spark, *(partial(compare, data) for data in DATA))
 
 
 @pytest.mark.parametrize("data", DATA)

@@ -31,8 +31,12 @@ def with_pairs(start):
 JOBS = {
     "stream_run_summary": (HEADERS, live_runs.start_run_summary, live_runs.read_run_summary),
     "stream_session_activity": (HEADERS, live_runs.start_session_activity, live_runs.read_session_activity),
-    "stream_regression_alerts": (HEADERS, with_pairs(live_comparison.start_regression_alerts), live_comparison.read_alerts),
-    "stream_result_drift": (["sql_details"], with_pairs(live_comparison.start_result_drift), live_comparison.read_drift),
+    "stream_regression_alerts": (
+        HEADERS, with_pairs(live_comparison.start_regression_alerts), live_comparison.read_alerts
+    ),
+    "stream_result_drift": (
+        ["sql_details"], with_pairs(live_comparison.start_result_drift), live_comparison.read_drift
+    ),
     "stream_history_completions": (
         ["queries_planned", "query_results"],
         live_history.start_completions,

@@ -17,7 +17,14 @@ from runledger.plans.statements import statement
 from runledger.plans.workload.queries import ingest_query_files
 from runledger.schemas import HISTORY_TABLES, QUERY_FILE_SETTINGS, TEXT, schema_of
 from runledger.sources import query_files
-from runledger.sources.history import CatalogSource, DatabaseSource, FolderSource, SchemaMismatch, read_history, stored_history
+from runledger.sources.history import (
+    CatalogSource,
+    DatabaseSource,
+    FolderSource,
+    SchemaMismatch,
+    read_history,
+    stored_history,
+)
 from runledger.sources.tables import model_list, read_table, small_table
 from tests.support import assert_same_rows, at, database, files_under, sha256, table_of, values
 
@@ -122,7 +129,8 @@ def test_import_is_repeatable_and_refuses_a_wrong_schema(spark, folders, tmp_pat
     for name in HISTORY_TABLES:
         assert_same_rows(read_table(spark, copy, name), read_table(spark, folders["awkward"], name))
 
-    wrong = read_table(spark, folders["awkward"], "query_results").drop("finished").withColumn("result_size", F.lit(0.5))
+    results = read_table(spark, folders["awkward"], "query_results")
+    wrong = results.drop("finished").withColumn("result_size", F.lit(0.5))
     wrong.write.mode("overwrite").parquet(f"{copy}/query_results.parquet")
     with pytest.raises(SchemaMismatch, match="finished is missing; result_size is double"):
         workloads.import_history(spark, FolderSource(str(tmp_path)), "copy", str(tmp_path / "second"))
