@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runledger.cli import options
 from runledger.jobs import release_gate
+from runledger.jobs.log_loading import register_views
 from runledger.jobs.reports import write_run_reports
 from runledger.operators import log_inspection
-from runledger.operators.log_records import parse_lines, register_views
+from runledger.operators.log_records import parse_lines
 from runledger.operators.reports.latency import Bands
 from runledger.plans.catalog import ready_made_queries
 from runledger.schemas import PROTOCOLS

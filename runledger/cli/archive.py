@@ -6,6 +6,7 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
+from runledger import filesystem
 from runledger.cli import options
 from runledger.functions.csv_format import BACKSLASH, DOUBLE_QUOTE
 from runledger.jobs import archive_copies, log_loading, snapshots
@@ -13,7 +14,7 @@ from runledger.schemas import PROTOCOLS, SQL
 from runledger.sources.archive import Archive
 from runledger.sources.query_files import read_query_file
 from runledger.sources.run_logs import read_log_lines
-from runledger.sources.runs import read_runs
+from runledger.sources.runs import Runs, read_runs
 
 
 def register(commands) -> None:
@@ -87,15 +88,20 @@ def _snapshot(spark: SparkSession, arguments: Namespace) -> None:
     options.present(summary.orderBy("position"), "snapshot")
 
 
+def _runs_to_copy(spark: SparkSession, arguments: Namespace) -> Runs:
+    filesystem.require_different(spark, arguments.archive, arguments.output)
+    return read_runs(spark, arguments.archive, arguments.runs)
+
+
 def _upgrade_hashes(spark: SparkSession, arguments: Namespace) -> None:
     """Copy SQL runs into another archive with MD5 digests upgraded to SHA-256."""
-    runs, queries = read_runs(spark, arguments.archive, arguments.runs), options.history(spark, arguments).queries
+    runs, queries = _runs_to_copy(spark, arguments), options.history(spark, arguments).queries
     options.present(archive_copies.upgrade_hashes(runs, queries, Archive.open(spark, arguments.output)), "still_old")
 
 
 def _redact(spark: SparkSession, arguments: Namespace) -> None:
     """Write a shareable copy of the archived results."""
-    runs = read_runs(spark, arguments.archive, arguments.runs)
+    runs = _runs_to_copy(spark, arguments)
     archive_copies.redact_results(runs, options.model_settings(spark, arguments), arguments.output)
 
 

@@ -26,6 +26,13 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location) if entry.isDirectory())
 
 
+def require_different(spark: SparkSession, source: str, output: str) -> None:
+    """Refuse to copy a folder onto itself: Spark would empty the target before reading it."""
+    one, other = (system.makeQualified(path) for system, path in (_resolve(spark, source), _resolve(spark, output)))
+    if one.equals(other):
+        raise ValueError(f"The output must not be the folder that is read: {output}.")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _resolve(spark, path)
     system.mkdirs(location)

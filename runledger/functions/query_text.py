@@ -47,6 +47,6 @@ def template(text: Column, language: Column) -> Column:
         language == XMLA, F.regexp_replace(text, r'&\[[^\]]*+\]|"[^"]*+"', "?")
     ).otherwise(F.regexp_replace(text, "'[^']*+'", "?"))
     without_numbers = F.regexp_replace(without_strings, "(?<![A-Za-z0-9_])[0-9]++", "?")
-    one_line = F.trim(F.regexp_replace(without_numbers, r"[ \t\r\n]++", " "))
+    one_line = F.trim(F.regexp_replace(without_numbers, r"[ \t\r\n]{2,}|[\t\r\n]", " "))
     without_lists = F.regexp_replace(one_line, r"\?(?:[,. ]*+\?)++", "?")
     return F.translate(without_lists, string.ascii_uppercase, string.ascii_lowercase)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.operators.archive_care import inventory
-from runledger.operators.log_records import MALFORMED, RECORD, archive_rows, parse_lines
+from runledger.operators.log_records import MALFORMED, RECORD, archive_rows, joined_view, parse_lines
 from runledger.operators.relational import greatest_per_key, union_all
-from runledger.schemas import LINE_PLACE, PROTOCOLS
+from runledger.schemas import ARCHIVE_TABLES, LINE_PLACE, PROTOCOLS
 from runledger.scratch import checkpoint, stage
 from runledger.session import concurrently
 from runledger.sources.archive import PROTOCOL_TABLES, Archive
@@ -90,6 +90,14 @@ def upsert_executions(archive: Archive, parsed: DataFrame) -> DataFrame:
     return union_all(merged)
 
 
+def register_views(archive: Archive) -> None:
+    """Offer the archive's tables to ``spark.sql``, with ``sql_joined``, the view of headers with their details."""
+    tables = {name: archive.table(name).read() for name in ARCHIVE_TABLES}
+    tables["sql_joined"] = joined_view(tables["sql_headers"], tables["sql_details"])
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+
+
 def _upsert_headers(archive: Archive, protocol: str, logged: DataFrame) -> DataFrame:
     name = HEADER_TABLE[protocol]
     table, version = archive.table(name), F.struct(*_VERSION_ORDER)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -21,10 +20,10 @@ from runledger.operators.fingerprints import fingerprint
 from runledger.operators.ordered import number_and_count
 from runledger.operators.query_records import parse_query_files
 from runledger.operators.redaction import is_redacted
-from runledger.operators.relational import union_all
+from runledger.operators.relational import union_all, zero_if_null
 from runledger.schemas import FAILED, INT, LONG, REDACTED, RESULT_ROW, SQL, SUCCEEDED, TEXT, schema_of
-from runledger.session import concurrently
 from runledger.sources.archive import Archive
+from runledger.sources.split_table import by_folder
 from runledger.sources.tables import small_table, table_path
 
 TEST_NAME = "regression snapshot"
@@ -107,12 +106,9 @@ def take_snapshot(
     headers = _headers(small_table(spark, outcomes, _OUTCOME), run_id, model)
     details = union_all(results).join(headers.drop("query_text", "error"), "position")
     run = small_table(spark, [(run_id,)], schema_of(run_id=TEXT))
-    concurrently(
-        spark,
-        partial(archive.replace_runs, "sql_details", details, run),
-        partial(archive.replace_runs, "sql_logs", archive.table("sql_logs").read_parts(run).limit(0), run),
-    )
-    archive.replace_runs("sql_headers", headers, run)
+    archive.replace_runs("sql_details", details, run)
+    archive.table("sql_logs").clear(run)
+    archive.replace_runs("sql_headers", by_folder(headers, ["run_id"]), run)
     return _summary(archive, run_id)
 
 
@@ -148,8 +144,11 @@ def _headers(outcomes: DataFrame, run_id: str, model: str) -> DataFrame:
 
 def _summary(archive: Archive, run_id: str) -> DataFrame:
     run = archive.runs([run_id])
-    variety = run.sql_details.groupBy("run_key").agg(F.count_distinct("row_hash").alias("distinct_row_hashes"))
-    return run.sql_headers.join(variety, "run_key", "left").select(
+    stored = run.sql_details.groupBy("run_key").agg(
+        F.count("*").alias("rows_returned"), F.count_distinct("row_hash").alias("distinct_row_hashes")
+    )
+    summary = run.sql_headers.drop("rows_returned").join(stored, "run_key", "left")
+    return summary.withColumns(zero_if_null("rows_returned", "distinct_row_hashes")).select(
         "query_name",
         "run_id",
         F.substring_index("run_key", ":", -1).cast("int").alias("position"),
@@ -157,7 +156,7 @@ def _summary(archive: Archive, run_id: str) -> DataFrame:
         "status",
         "error",
         "rows_returned",
-        F.coalesce("distinct_row_hashes", F.lit(0)).alias("distinct_row_hashes"),
+        "distinct_row_hashes",
         "duration_ms",
     )
 

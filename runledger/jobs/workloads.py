@@ -9,13 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runledger import filesystem
 from runledger.operators import extraction, query_records, traffic
 from runledger.operators.extraction import ReplayRules
 from runledger.operators.history import LOOKBACK_DAYS, query_catalog, recent_traffic, reconcile
 from runledger.schemas import HISTORY_TABLES, SQL, XMLA
 from runledger.scratch import stage
 from runledger.session import concurrently
-from runledger.sources.history import History, HistorySource, read_history, stored_history
+from runledger.sources.history import FolderSource, History, HistorySource, read_history, stored_history
 from runledger.sources.query_files import read_written_query_files, write_query_files
 from runledger.sources.split_table import write_split
 from runledger.sources.tables import table_path, write_table
@@ -32,6 +33,8 @@ def import_history(spark: SparkSession, source: HistorySource, namespace: str |
 
     All four schemas are checked before anything is written. Each copy replaces the last, so reruns are safe.
     """
+    if isinstance(source, FolderSource):
+        filesystem.require_different(spark, source.location(namespace), output)
     history = read_history(spark, source, namespace)
     concurrently(spark, *(partial(write_table, getattr(history, name), output, name) for name in HISTORY_TABLES))
     return reconcile(stored_history(spark, output))
@@ -46,17 +49,18 @@ def extract_workload(history: History, models: DataFrame, rules: ReplayRules, ou
 def extract_query_files(
     history: History, sql_models: DataFrame, xmla_models: DataFrame, rules: ReplayRules, output: str
 ) -> DataFrame:
-    """Write each protocol's models as editable CSV files under ``query_files``, and read those back."""
+    """Write each protocol's models as editable CSV files under ``extracted_queries``, and read those back."""
     targets = (
         sql_models.select("model", F.lit(SQL).alias("protocol"))
         .unionByName(xmla_models.select("model", F.lit(XMLA).alias("protocol")))
         .distinct()
     )
     named = extraction.name_queries(extraction.extract_workload(history, targets, rules))
-    folder = f"{output}/query_files"
+    folder = f"{output}/extracted_queries"
     write_query_files(named.join(targets, ["model", "protocol"], "left_semi"), folder)
     files = read_written_query_files(targets.sparkSession, folder, targets)
-    return query_records.in_replay_order(stage(query_records.accepted_queries(query_records.parse_query_files(files))))
+    queries = query_records.accepted_queries(query_records.parse_query_files(files))
+    return query_records.in_replay_order(stage(queries))
 
 
 def ingest_query_files(files: DataFrame, output: str) -> Ingested:

@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.models.features import QUERY_FEATURES, Evaluation, fit_and_store, split_at, with_query_features
-from runledger.operators.ordered import running_sum
+from runledger.operators.ordered import running_total
 from runledger.scratch import stage
 from runledger.sources.history import History
 
 # The inverse variance of a feature's effect on the log-odds, before any query is seen.
 _PRIOR_WEIGHT = 4.0
-_RISK_BLOCKS = 10_000
 
 
 def labelled_examples(history: History) -> DataFrame:
@@ -50,8 +49,7 @@ def ranking_quality(predictions: DataFrame) -> DataFrame:
         F.count_if("failed").alias("failures"), F.count_if(~F.col("failed")).alias("successes")
     )
     failures, successes = F.col("failures"), F.col("successes")
-    block = F.floor(F.col("risk") * _RISK_BLOCKS)
-    ranked = running_sum(levels, {"up_to_here": successes}, by=[], order=["risk"], block=block)
+    ranked = running_total(levels, "up_to_here", successes, order=["risk"])
     wins = F.sum(failures * (F.col("up_to_here") - successes / 2))
     queries = F.sum(failures + successes)
     return ranked.agg(

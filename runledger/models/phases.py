@@ -12,6 +12,8 @@ from runledger.scratch import checkpoint
 from runledger.sources.runs import RUN, Runs
 
 _BUCKETS = 200
+# Fewer executions than this are outliers rather than a phase.
+_MIN_EXECUTIONS = 10
 # How much a bucket's level wanders even with unlimited executions. Without it, a huge run would split anywhere.
 _LEVEL_NOISE = 0.05
 # A phase within this factor of the run's main one counts as steady too.
@@ -97,6 +99,7 @@ def _split_once(buckets: DataFrame, min_z: float) -> DataFrame:
         F.try_divide(F.sum(F.col("weight") * F.col("level")).over(side), weight) for side, weight in zip(sides, weights)
     )
     z = F.abs(after - before) / F.sqrt(sum(F.try_divide(F.lit(1), weight) for weight in weights))
+    z = F.when(F.least(*(F.sum("compared").over(side) for side in sides)) >= _MIN_EXECUTIONS, z)
     significant = F.when(F.col("z") >= min_z, F.struct("z", "bucket_start_ms"))
     cut = F.max(significant).over(segment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     is_later = (F.col("bucket_start_ms") >= cut["bucket_start_ms"]).eqNullSafe(True)

@@ -63,7 +63,7 @@ def dependency_groups(history: History) -> DataFrame:
         "query_id", F.explode(aggregate_names(F.col("subquery_text"))).alias("aggregate_name")
     )
     texts = history.queries.where(F.col("query_text").isNotNull())
-    uses = named.join(texts.select("query_id", digest("query_text").alias("text")), "query_id")
+    uses = named.distinct().join(texts.select("query_id", digest("query_text").alias("text")), "query_id")
     uses = uses.select("text", "aggregate_name").distinct()
 
     # Linking a text's aggregates to its least one connects them all, with one link each instead of all pairs.

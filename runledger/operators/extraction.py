@@ -23,6 +23,7 @@ from runledger.operators.history import (
 from runledger.schemas import SQL, USER_SERVICE, XMLA
 from runledger.sources.history import History
 
+_DISTINCT_QUERY = ("query_language", "inbound_text", "cube_name", "project_id")
 _NAME_DIGITS = 20
 
 
@@ -70,26 +71,37 @@ def filter_replayable(history: History, models: DataFrame, rules: ReplayRules) -
     return join_history(replace(narrowed, queries_planned=plans), rules.aggregate_pattern)
 
 
-def extract_workload(history: History, models: DataFrame, rules: ReplayRules) -> DataFrame:
-    """One row per distinct replayable query, for all models and both protocols in one pass.
+def summarize_workload(replayable: DataFrame, min_count: int = 1) -> DataFrame:
+    """Collapse equal queries into one row each.
 
     A query counts, and weighs in the means, once per combination of its history rows, so mostly once per
-    subquery. The id and the outbound text are independent maxima, and only that text decides ``used_agg``.
-    ``summarize_per_execution`` gives the unweighted view.
+    subquery; ``summarize_per_execution`` gives the unweighted view. The id and the outbound text are
+    independent maxima and may come from different executions.
     """
     weight = F.col("combinations")
-    workload = (
-        filter_replayable(history, models, rules)
-        .groupBy("service", "query_language", F.col("query_text").alias("inbound_text"), "cube_name", "project_id")
+    return (
+        replayable.withColumnRenamed("query_text", "inbound_text")
+        .groupBy("service", *_DISTINCT_QUERY)
         .agg(
             F.max("query_id").alias("source_query_id"),
             F.max("outbound_text").alias("outbound_text"),
             F.sum(weight).alias("num_times"),
-            weighted_mean(F.col("elapsed_us"), weight).alias("elapsed_us"),
+            (weighted_mean(F.col("elapsed_us"), weight) / MICROS_PER_SECOND).alias("elapsed_time_in_seconds"),
             weighted_mean(F.col("result_size"), weight).alias("avg_result_size"),
         )
+        .where(F.col("num_times") >= min_count)
     )
-    return workload.where(F.col("num_times") >= rules.min_count).select(
+
+
+def flag_aggregate_use(workload: DataFrame, pattern: str = AGGREGATE_PATTERN) -> DataFrame:
+    """Add ``used_agg``: whether the one outbound text that was kept names a pre-aggregated table."""
+    return workload.withColumn("used_agg", uses_aggregate(F.col("outbound_text"), pattern))
+
+
+def extract_workload(history: History, models: DataFrame, rules: ReplayRules) -> DataFrame:
+    """One row per distinct replayable query, for all models and both protocols in one pass."""
+    workload = summarize_workload(filter_replayable(history, models, rules), rules.min_count)
+    return flag_aggregate_use(workload, rules.aggregate_pattern).select(
         "service",
         "query_language",
         "inbound_text",
@@ -97,9 +109,9 @@ def extract_workload(history: History, models: DataFrame, rules: ReplayRules) ->
         "outbound_text",
         "cube_name",
         "project_id",
-        uses_aggregate(F.col("outbound_text"), rules.aggregate_pattern).alias("used_agg"),
+        "used_agg",
         "num_times",
-        (F.col("elapsed_us") / MICROS_PER_SECOND).alias("elapsed_time_in_seconds"),
+        "elapsed_time_in_seconds",
         "avg_result_size",
     )
 
@@ -127,11 +139,10 @@ def language_protocol(language: Column) -> Column:
 
 def summarize_per_execution(history: History, models: DataFrame, rules: ReplayRules) -> DataFrame:
     """The workload with each execution weighing once, beside the subquery-inflated ``num_times``."""
-    keys = ("query_language", "inbound_text", "cube_name", "project_id")
     summary = (
         filter_replayable(history, models, rules)
         .withColumnRenamed("query_text", "inbound_text")
-        .groupBy(*keys)
+        .groupBy(*_DISTINCT_QUERY)
         .agg(
             F.count("*").alias("num_executions"),
             F.sum("combinations").alias("num_times"),

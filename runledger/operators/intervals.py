@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runledger.operators.ordered import BLOCK_BITS, block_of, running_sum
+from runledger.operators.ordered import BLOCK_BITS, block_of, running_sum, running_total
 
 
 def active_counts(
@@ -26,5 +26,8 @@ def active_counts(
     if probes is not None:
         changes = changes.unionByName(probes.select(*by, "at", F.lit(0).alias("change")))
     net = changes.groupBy(*by, "at").agg(F.sum("change").alias("change"))
-    swept = running_sum(net, {"active": F.col("change")}, by=by, order=["at"], block=block_of("at", block_bits))
+    if by:
+        swept = running_sum(net, {"active": F.col("change")}, by=by, order=["at"], block=block_of("at", block_bits))
+    else:
+        swept = running_total(net, "active", F.col("change"), order=["at"])
     return swept.drop("change")

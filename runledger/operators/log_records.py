@@ -12,8 +12,7 @@ from runledger.functions.digests import digest
 from runledger.functions.log_format import RECORD_FIELDS
 from runledger.operators.redaction import with_redaction_flag
 from runledger.operators.relational import attach, union_all, with_columns_once
-from runledger.schemas import REDACTED, RUN_TABLES, SQL, XMLA
-from runledger.sources.archive import ARCHIVE_TABLES, Archive
+from runledger.schemas import ARCHIVE_TABLES, REDACTED, RUN_TABLES, SQL, XMLA
 from runledger.sources.runs import Runs
 
 RECORD, MALFORMED, OTHER, UNFRAMED = "record", "malformed", "other", "unframed"
@@ -95,14 +94,6 @@ def joined_view(headers: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
-def register_views(archive: Archive) -> None:
-    """Make the archive's tables, and ``joined_view`` as ``sql_joined``, available to ``spark.sql``."""
-    tables = {name: archive.table(name).read() for name in ARCHIVE_TABLES}
-    tables["sql_joined"] = joined_view(tables["sql_headers"], tables["sql_details"])
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-
-
 def format_run_logs(runs: Runs, model_settings: DataFrame) -> DataFrame:
     """A log ``line`` for each distinct header and detail, with the raw values of redacted models hidden.
 

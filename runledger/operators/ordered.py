@@ -97,16 +97,26 @@ def number_and_count(ordered: DataFrame, name: str, start: int = 1) -> tuple[Dat
     """
     place = {"_partition": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     placed = checkpoint(ordered.withColumns(place))
-    # One row per partition is collected and broadcast, however many rows the partitions hold.
     extents = sorted(placed.groupBy("_partition").agg(F.min("_id"), F.count("*")).collect())
-    first_numbers = accumulate((size for _, _, size in extents), initial=start)
-    shifts = small_table(
-        ordered.sparkSession,
-        [(partition, number - first_id) for (partition, first_id, _), number in zip(extents, first_numbers)],
-        schema_of(_partition=INT, _shift=LONG),
-    )
-    numbered = placed.join(F.broadcast(shifts), "_partition").withColumn(name, F.col("_id") + F.col("_shift"))
-    return numbered.drop(*place, "_shift"), sum(size for _, _, size in extents)
+    *first_numbers, end = accumulate((size for _, _, size in extents), initial=start)
+    shifts = {partition: number - first_id for (partition, first_id, _), number in zip(extents, first_numbers)}
+    return _shifted(placed.withColumnRenamed("_id", name), name, shifts), end - start
+
+
+def running_total(rows: DataFrame, name: str, count: Column, order: Order) -> DataFrame:
+    """``running_sum`` of a non-null whole number over the entire table, with sorted partitions as the blocks."""
+    placed = checkpoint(rows.repartitionByRange(*order).withColumn("_partition", F.spark_partition_id()))
+    totals = dict(sorted(placed.groupBy("_partition").agg(F.sum(count)).collect()))
+    so_far = Window.partitionBy("_partition").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    shifts = dict(zip(totals, accumulate(totals.values(), initial=0)))
+    return _shifted(placed.withColumn(name, F.sum(count).over(so_far)), name, shifts)
+
+
+def _shifted(placed: DataFrame, name: str, shifts: Mapping[int, int]) -> DataFrame:
+    """Add each partition's shift to a column. One row per partition is broadcast, however many rows it holds."""
+    table = small_table(placed.sparkSession, shifts.items(), schema_of(_partition=INT, _shift=LONG))
+    joined = placed.join(F.broadcast(table), "_partition")
+    return joined.withColumn(name, F.col(name) + F.col("_shift")).drop("_partition", "_shift")
 
 
 def join_in_order(text: Column | str, order: Sequence[str], separator: str) -> Column:

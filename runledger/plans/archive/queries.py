@@ -10,7 +10,7 @@ from runledger.jobs import archive_copies, log_loading
 from runledger.jobs.snapshots import NamedQuery, sql_session, take_snapshot
 from runledger.operators import archive_care, fingerprints
 from runledger.operators.log_records import joined_view
-from runledger.operators.relational import union_all
+from runledger.operators.relational import attach, union_all
 from runledger.schemas import LINE_PLACE, SQL, XMLA
 from runledger.scratch import new_folder
 from runledger.sources.archive import Archive
@@ -80,10 +80,9 @@ def archive_upgrade_hashes(spark: SparkSession, folder: str) -> DataFrame:
     runs, upgraded = read_runs(spark, folder), _new_archive(spark)
     archive_copies.upgrade_hashes(runs, read_table(spark, folder, "queries"), upgraded)
     old = is_legacy("query_hash") | is_legacy("row_hash")
-    row = ["run_key", "rownumber"]
+    row, were_old = ["run_key", "rownumber"], runs.sql_details.where(old)
     return (
-        upgraded.runs()
-        .sql_details.join(runs.sql_details.where(old).select(*row).distinct(), row, "left_semi")
+        attach(upgraded.table("sql_details").read_parts(were_old), were_old.select(*row).distinct(), row)
         .select(*row, "run_id", "query_hash", "row_hash", (~old).alias("complete"))
         .distinct()
     )

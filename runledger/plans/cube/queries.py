@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger.operators.cube import queries as cube_queries
-from runledger.sources.sales_cube import (
+from runledger.plans.cube.sales_cube import (
     GEOGRAPHY,
     PRICE_TIERS,
     REGIONS,

@@ -63,9 +63,15 @@ RUN_TABLES = {
     "xmla_headers": _HEADER,
     "xmla_responses": schema_of(_EXECUTION, response_hash=TEXT, body_hash=TEXT, response=TEXT),
 }
-SQL_LOGS = schema_of(RUN_TABLES["sql_headers"], RESULT_ROW, kind=TEXT)
 
 LINE_PLACE = schema_of(log_file=TEXT, line_no=LONG)
+# What an archived row remembers of its log line. These are null for a row that didn't come from a log.
+LINE_ORIGIN = schema_of(LINE_PLACE, ts=INSTANT)
+ARCHIVE_TABLES = {
+    **{name: schema_of(schema, LINE_ORIGIN) for name, schema in RUN_TABLES.items()},
+    "sql_logs": schema_of(RUN_TABLES["sql_headers"], RESULT_ROW, LINE_ORIGIN, kind=TEXT),
+}
+
 QUERY_FILE_SETTINGS = schema_of(file_name=TEXT, model=TEXT, protocol=TEXT, has_header=FLAG, escape_char=TEXT)
 
 FILE_TABLES = {

@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the INT96 default, this type has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A verdict or a micro-batch generates more classes than the default cache of 100 keeps for the next one.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

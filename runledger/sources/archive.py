@@ -11,15 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger import filesystem
-from runledger.schemas import INSTANT, LINE_PLACE, RUN_TABLES, SQL, SQL_LOGS, TEXT, XMLA, schema_of
+from runledger.schemas import ARCHIVE_TABLES, LINE_ORIGIN, LINE_PLACE, RUN_TABLES, SQL, TEXT, XMLA, schema_of
 from runledger.session import concurrently
 from runledger.sources.runs import Runs, read_runs
 from runledger.sources.split_table import SplitTable, by_folder
 from runledger.sources.tables import table_path
 
-_LOG_LINE = schema_of(LINE_PLACE, ts=INSTANT)
-
-ARCHIVE_TABLES = {name: schema_of(schema, _LOG_LINE) for name, schema in {**RUN_TABLES, "sql_logs": SQL_LOGS}.items()}
 PROTOCOL_TABLES = {SQL: ("sql_logs", "sql_headers", "sql_details"), XMLA: ("xmla_headers", "xmla_responses")}
 MALFORMED_LINES = schema_of(LINE_PLACE, protocol=TEXT, line=TEXT)
 
@@ -61,7 +58,7 @@ class Archive:
 
     def replace_runs(self, name: str, rows: DataFrame, run_ids: DataFrame | None = None) -> None:
         """Replace the runs that ``rows`` holds, and empty the further ones that ``run_ids`` names."""
-        self.table(name).replace(archive_columns(rows, name), run_ids)
+        self.table(name).replace(_archive_columns(rows, name), run_ids)
 
     def rewrite_runs(self, name: str, rows: DataFrame, run_ids: DataFrame) -> None:
         """Like ``replace_runs``, for rows that are computed from the very runs they replace.
@@ -71,7 +68,7 @@ class Archive:
         """
         entry = f"{self._journal(name)}/{uuid.uuid4().hex}"
         with filesystem.own_folder(self.spark, entry):
-            by_folder(archive_columns(rows, name), ["run_id"]).write.parquet(f"{entry}/rows")
+            by_folder(_archive_columns(rows, name), ["run_id"]).write.parquet(f"{entry}/rows")
             run_ids.select("run_id").distinct().write.parquet(f"{entry}/run_ids")
             filesystem.touch(self.spark, f"{entry}/_READY")
             self._apply(name, entry)
@@ -92,7 +89,7 @@ class Archive:
                 self._apply(name, entry)
 
 
-def archive_columns(rows: DataFrame, name: str) -> DataFrame:
+def _archive_columns(rows: DataFrame, name: str) -> DataFrame:
     """Rows in the layout of an archive table. Those that didn't come from a log get a null file and line."""
-    absent = {field.name: F.lit(None).cast(field.dataType) for field in _LOG_LINE if field.name not in rows.columns}
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in LINE_ORIGIN if field.name not in rows.columns}
     return rows.withColumns(absent).select(*ARCHIVE_TABLES[name].names)

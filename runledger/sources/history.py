@@ -46,8 +46,10 @@ class FolderSource:
     folder: str
 
     def table(self, spark: SparkSession, namespace: str | None, name: str) -> DataFrame:
-        folder = f"{self.folder}/{namespace}" if namespace else self.folder
-        return spark.read.parquet(table_path(folder, name))
+        return spark.read.parquet(table_path(self.location(namespace), name))
+
+    def location(self, namespace: str | None) -> str:
+        return f"{self.folder}/{namespace}" if namespace else str(self.folder)
 
 
 @dataclass(frozen=True)

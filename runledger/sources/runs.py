@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.schemas import LINE_PLACE, RUN_TABLES, SQL, SUCCEEDED, XMLA, schema_of
+from runledger.schemas import ARCHIVE_TABLES, RUN_TABLES, SQL, SUCCEEDED, XMLA
 from runledger.sources.split_table import folder_name
 from runledger.sources.tables import table_path
 
@@ -23,8 +23,8 @@ RESULT_TABLE = {SQL: "sql_details", XMLA: "xmla_responses"}
 class Runs:
     """A header per execution, a detail per SQL result row and a response per XMLA result.
 
-    ``run_key`` identifies an execution within its protocol. Rows may be exactly repeated. Every table also has
-    ``log_file`` and ``line_no``, which are null for rows that didn't come from a log.
+    ``run_key`` identifies an execution within its protocol. Rows may be exactly repeated. The tables have the
+    columns of ``ARCHIVE_TABLES``.
     """
 
     sql_headers: DataFrame
@@ -65,15 +65,15 @@ class Runs:
 
 
 def read_runs(spark: SparkSession, folder: str, run_ids: Sequence[str] | None = None) -> Runs:
-    """The run tables of a data folder or an archive, optionally for some runs only."""
-    return Runs(**{name: _read_run_table(spark, folder, name, run_ids) for name in RUN_TABLES})
+    """The run tables of a data folder or an archive. Given ``run_ids``, other runs' folders are never opened."""
+    tables = {name: spark.read.schema(ARCHIVE_TABLES[name]).parquet(table_path(folder, name)) for name in RUN_TABLES}
+    if run_ids is not None:
+        wanted = F.col("run_id").isin(list(run_ids))
+        tables = {name: _in_folders_of(rows, run_ids).where(wanted) for name, rows in tables.items()}
+    return Runs(**{name: rows.drop("run_id_dir") for name, rows in tables.items()})
 
 
-def _read_run_table(spark: SparkSession, folder: str, name: str, run_ids: Sequence[str] | None) -> DataFrame:
-    schema = schema_of(RUN_TABLES[name], LINE_PLACE)
-    rows = spark.read.schema(schema).parquet(table_path(folder, name))
-    if run_ids is not None:
-        rows = rows.where(F.col("run_id").isin(list(run_ids)))
-        if "run_id_dir" in rows.columns:
-            rows = rows.where(F.col("run_id_dir").isin([folder_name(F.lit(run_id)) for run_id in run_ids]))
-    return rows.select(*schema.names)
+def _in_folders_of(rows: DataFrame, run_ids: Sequence[str]) -> DataFrame:
+    if "run_id_dir" not in rows.columns:
+        return rows
+    return rows.where(F.col("run_id_dir").isin([folder_name(F.lit(run_id)) for run_id in run_ids]))

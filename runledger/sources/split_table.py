@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runledger import filesystem
-from runledger.sources.tables import small_table
+from runledger.sources.tables import read_declared, small_table
 
 _READABLE_LENGTH = 48
 
@@ -53,11 +53,11 @@ class SplitTable:
         return not filesystem.subfolders(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        return self._scan([self.path])
+        return self._scan([self.path] if filesystem.exists(self.spark, self.path) else [])
 
     def read_parts(self, parts: DataFrame) -> DataFrame:
         """The rows of the folders that ``parts`` names. No other folder is listed or opened."""
-        return self._scan([f"{self.path}/{folder}" for (folder,) in self._folders(parts).collect()])
+        return self._scan(self._folders(parts))
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.path)
@@ -69,21 +69,20 @@ class SplitTable:
 
     def replace(self, rows: DataFrame, parts: DataFrame | None = None) -> None:
         """Replace the folders that ``rows`` falls into, empty those that only ``parts`` names, keep the rest."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite")
-        if parts is None or self.is_empty():
-            writer.parquet(self.path)
-            return
-        without_rows = self._folders(parts).subtract(self._folders(rows)).collect()
-        writer.parquet(self.path)
-        for (folder,) in without_rows:
-            if filesystem.exists(self.spark, f"{self.path}/{folder}"):
-                self._no_rows().write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        had_content = not self.is_empty()
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+        if parts is not None and had_content:
+            named, written = (frame.select(*self.split_by).distinct() for frame in (parts, rows))
+            self.clear(named.subtract(written))
+
+    def clear(self, parts: DataFrame) -> None:
+        """Leave no rows in the folders that ``parts`` names."""
+        if not self.is_empty():
+            for folder in self._folders(parts):
+                self._no_rows().write.mode("overwrite").parquet(folder)
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
-        present = [path for path in paths if filesystem.exists(self.spark, path)]
-        if not present:
-            return self._no_rows()
-        return self.spark.read.schema(self.schema).parquet(*present).select(*self.schema.names)
+        return read_declared(self.spark, self.schema, *paths) if paths else self._no_rows()
 
     def _no_rows(self) -> DataFrame:
         return small_table(self.spark, [], self.schema)
@@ -95,10 +94,11 @@ class SplitTable:
             placed = placed.repartitionByRange(*folders, *order_by).sortWithinPartitions(*folders, *order_by)
         return placed.write.partitionBy(*folders)
 
-    def _folders(self, rows: DataFrame) -> DataFrame:
-        """One name per folder: few enough to collect, since any listing of the table holds as many."""
+    def _folders(self, parts: DataFrame) -> list[str]:
+        """The existing folders of ``parts``. One name per folder is collected, as in any listing of the table."""
         levels = (F.concat(F.lit(f"{name}="), value) for name, value in folder_columns(self.split_by).items())
-        return rows.select(*self.split_by).distinct().select(F.concat_ws("/", *levels))
+        names = parts.select(*self.split_by).distinct().select(F.concat_ws("/", *levels)).collect()
+        return [path for (name,) in names if filesystem.exists(self.spark, path := f"{self.path}/{name}")]
 
 
 def write_split(rows: DataFrame, path: str, split_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:

@@ -18,8 +18,13 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table with its declared schema. Columns that older files lack are read as null."""
-    schema = TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(folder, name)).select(*schema.names)
+    return read_declared(spark, TABLES[name], table_path(folder, name))
+
+
+def read_declared(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
+    """Exactly the columns of ``schema``, without those that Spark derives from folder names."""
+    rows = spark.read.schema(schema).parquet(*paths)
+    return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:

@@ -41,7 +41,8 @@ class Pace:
     lateness: str | None = "1 day"
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
-        reader = spark.readStream.option("recursiveFileLookup", True)
+        # By default, Spark skips a new file that was last modified a week before the newest one it has seen.
+        reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
         return reader.option("maxFilesPerTrigger", self.max_files) if self.max_files else reader
 
     def watermarked(self, rows: DataFrame, event_time: str) -> DataFrame:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import io
 import math
+import re
 import uuid
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -15,7 +18,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from runledger.schemas import LINE_PLACE, RUN_TABLES, TABLES, schema_of
+from runledger.schemas import ARCHIVE_TABLES, RUN_TABLES, TABLES
 from runledger.sources.runs import Runs
 from runledger.sources.tables import small_table
 
@@ -48,7 +51,7 @@ def table_of(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame
 
 def runs_of(spark: SparkSession, **tables: Iterable[Mapping]) -> Runs:
     """Run tables from dictionaries. Tables and columns that aren't given are empty and null."""
-    schemas = {name: schema_of(schema, LINE_PLACE) for name, schema in RUN_TABLES.items()}
+    schemas = {name: ARCHIVE_TABLES[name] for name in RUN_TABLES}
     return Runs(
         **{
             name: small_table(spark, [[row.get(key) for key in schema.names] for row in tables.get(name, ())], schema)
@@ -83,6 +86,18 @@ def files_under(folder: Path | str) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def assert_scalable_plan(rows: DataFrame) -> None:
+    """No cross join, no Python evaluation, and no window over a single partition."""
+    unwanted = r"CartesianProduct|NestedLoopJoin|Python|Pandas|Window .*\n.*Sort .*\n.*Exchange SinglePartition"
+    assert not re.findall(unwanted, physical_plan(rows))
+
+
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view of each table in a data folder."""
     connection = duckdb.connect()

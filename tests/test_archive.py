@@ -8,7 +8,6 @@ from dataclasses import replace
 import pytest
 
 from runledger.jobs import archive_copies, log_loading
-from runledger.operators.log_records import register_views
 from runledger.schemas import RUN_TABLES
 from runledger.sources.archive import Archive
 from runledger.sources.run_logs import read_log_lines
@@ -63,7 +62,7 @@ def test_files_of_one_run_accumulate_and_reloads_add_nothing(spark, archive):
     assert stored(archive, "xmla_responses", "run_id", "response_hash") == [("42", sha256("x"))]
     assert values(archive.quarantine().read(), "log_file", "line_no") == [("a", 4)]
     assert values(report, "log_file", "run_id", "records") == [("a", "0042", 3), ("b", "0042", 1), ("b", "42", 1)]
-    register_views(archive)
+    log_loading.register_views(archive)
     assert values(spark.table("sql_joined"), "run_key", "rownumber") == [("k1", 1), ("k1", 1), ("k2", None)]
 
 
@@ -156,7 +155,8 @@ def test_exported_logs_load_back_into_the_same_runs(spark, folders, archive, tmp
     runs = read_runs(spark, folders["awkward"], ["007", "7"])
     settings = read_table(spark, folders["awkward"], "model_settings")
     archive_copies.export_run_logs(runs, settings, str(tmp_path))
-    log_loading.add_records(archive, log_loading.parse_for_loading(read_log_lines(spark, [str(tmp_path / "run_logs")])))
+    lines = read_log_lines(spark, [str(tmp_path / "exported_logs")])
+    log_loading.add_records(archive, log_loading.parse_for_loading(lines))
     expected = {
         "sql_headers": runs.sql_headers,
         "xmla_headers": runs.xmla_headers,

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from runledger import filesystem
 from runledger.functions.numbers import floor_div, percent_change, smallest_change
 from runledger.operators.components import connected_components
 from runledger.operators.intervals import active_counts
@@ -18,7 +19,8 @@ from runledger.operators.ordered import block_of, number_rows, running_max, runn
 from runledger.operators.percentiles import histogram, percentile, with_ranks
 from runledger.operators.relational import repeat_rows
 from runledger.schemas import LONG, TEXT, schema_of
-from runledger.scratch import shared_folder, stage
+from runledger.scratch import scratch_scope, shared_folder, stage
+from runledger.session import concurrently, session_settings
 from runledger.sources.split_table import SplitTable
 from runledger.sources.tables import small_table
 from tests.support import assert_same_rows, files_under, values
@@ -45,12 +47,14 @@ def test_rows_are_numbered_across_uneven_partitions(spark):
     assert values(number_rows(rows, "n", [F.desc("id")], start=0), "n", "id") == list(enumerate(reversed(ids)))
 
 
-def test_active_counts_equal_brute_force(spark):
+@pytest.mark.parametrize("by", [[], ["key"]])
+def test_active_counts_equal_brute_force(spark, by):
     dice = random.Random(2)
-    spans = [(dice.randrange(-30, 30), dice.choice([None, *range(-30, 40)])) for _ in range(150)]
-    probes = numbers(spark, [(instant,) for instant in range(-35, 45)], "at")
-    swept = active_counts(numbers(spark, spans, "start", "end"), [], probes, block_bits=2)
-    expected = [(t, sum(end is not None and start <= t < end for start, end in spans)) for t in range(-35, 45)]
+    spans = [(None, dice.randrange(-30, 30), dice.choice([None, *range(-30, 40)])) for _ in range(150)]
+    probes = numbers(spark, [(None, instant) for instant in range(-35, 45)], "key", "at")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        swept = active_counts(numbers(spark, spans, "key", "start", "end"), by, probes, block_bits=2)
+    expected = [(t, sum(end is not None and start <= t < end for _, start, end in spans)) for t in range(-35, 45)]
     assert values(swept, "at", "active") == expected
 
 
@@ -119,6 +123,13 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stage(spark.range(3)).inputFiles())
 
 
+def test_scope_removes_only_what_was_staged_in_it(spark):
+    kept = stage(spark.range(3))
+    with scratch_scope(spark):
+        (inner,) = concurrently(spark, lambda: stage(spark.range(3)).inputFiles())
+    assert kept.count() == 3 and not any(filesystem.exists(spark, path) for path in inner)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -38,7 +38,7 @@ def log_file(tmp_path) -> str:
         ("extract-workload --history {data} --as-of 2024-03-10 --edition installer --models retail_orders", "workload"),
         (
             "extract-query-files --history {data} --as-of 2024-03-10 --sql-models web_funnel --xmla-models",
-            "query_files",
+            "extracted_queries",
         ),
         ("hash-queries --history {data}", "query_catalog"),
         ("sample-workload --history {data} --as-of 2024-03-10 --slots 10", "sampled_workload"),
@@ -48,7 +48,7 @@ def log_file(tmp_path) -> str:
         ("forecast-load --history {data} --cutoff 2024-03-03T01:00+01:00", "load_forecast_predictions"),
         ("upgrade-hashes --archive {data} --history {data}", "sql_details"),
         ("redact --archive {data} --settings {data}", "xmla_responses"),
-        ("export-logs --archive {data} --unredacted retail_orders --runs 007", "run_logs"),
+        ("export-logs --archive {data} --unredacted retail_orders --runs 007", "exported_logs"),
         ("report --archive {data} --runs 'rc 2/hotfix' --bands 500 900", "throughput"),
         ("query flaky_queries --data {data}", "flaky_queries"),
         ("sql 'SELECT count(*) AS n FROM sql_joined' --archive {data}", "result"),
@@ -65,6 +65,12 @@ def test_command_stores_its_table(run, tmp_path, command, table):
     assert any(path.startswith(f"{tmp_path}/{table}") for path in files_under(tmp_path))
 
 
+@pytest.mark.parametrize("command", ["import-history --history", "redact --archive"])
+def test_a_folder_is_never_copied_onto_itself(run, command):
+    with pytest.raises(ValueError, match="must not be the folder that is read"):
+        run(command + " {tmp} --output file:{tmp}/")
+
+
 def test_compare_signals_a_regression_and_shows_it(spark, run, log_file, tmp_path, capsys):
     for mode in ("add", "replace", "upsert"):
         assert run(f"archive-logs {log_file} --archive {{tmp}}/archive --mode {mode}") == 0

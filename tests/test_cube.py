@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from runledger.functions.numbers import tier
 from runledger.operators.cube.model import Hierarchy
 from runledger.operators.cube.queries import drill_down, grand_total, level_members, slice_measures
+from runledger.plans.cube.sales_cube import line_item_cube
 from runledger.plans.statements import statement
-from runledger.sources.sales_cube import line_item_cube
 from tests.support import assert_same_rows, database, values
 
 

@@ -11,7 +11,7 @@ from runledger.plans.comparison.queries import logs_to_verdict
 from runledger.plans.statements import statement, statement_files
 from runledger.schemas import RUN_TABLES
 from runledger.session import concurrently
-from tests.support import assert_same_rows, database
+from tests.support import assert_same_rows, assert_scalable_plan, database
 
 QUERIES = {name: query for name, query in ready_made_queries().items() if name in statement_files()}
 DATA = ["sf0.01", "awkward", "empty"]
@@ -19,14 +19,17 @@ DATA = ["sf0.01", "awkward", "empty"]
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_statement(spark, folders, name):
-    def compare(data: str) -> None:
+    def compared(data: str):
+        result = QUERIES[name](spark, folders[data])
         try:
-            assert_same_rows(QUERIES[name](spark, folders[data]), database(folders[data]).sql(statement(name)))
-        except Exception as failure:
+            assert_same_rows(result, database(folders[data]).sql(statement(name)))
+        except AssertionError as failure:
             failure.add_note(f"on the {data} tables")
             raise
+        return result
 
-    concurrently(spark, *(partial(compare, data) for data in DATA))
+    results = concurrently(spark, *(partial(compared, data) for data in DATA))
+    assert_scalable_plan(results[0])
 
 
 @pytest.mark.parametrize("data", DATA)

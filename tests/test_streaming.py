@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 from pathlib import Path
 
@@ -120,6 +121,7 @@ def test_watched_log_files_are_archived_once_and_feed_the_live_summary(spark, tm
     wait_for(archive_log_files(archive, str(logs), Pace(max_files=1)))
     forget_last_commit(Path(archive.root))
     (logs / "c.log").write_text(log_line("run_id=s run_key=j", logger="XmlaLogger"))
+    os.utime(logs / "c.log", (0, at(0).timestamp()))
     wait_for(archive_log_files(archive, str(logs)))
 
     assert values(archive.table("sql_logs").read(), "line_no") == [1, 1, 3, 3]
