@@ -30,6 +30,10 @@ def register(commands) -> None:
     )
     options.add_log_keys(load)
 
+    compact = options.add_command(commands, "compact", _compact)
+    compact.add_argument("runs", nargs="+", metavar="RUN_ID")
+    options.add_archive(compact)
+
     snapshot = options.add_command(commands, "snapshot", _snapshot)
     suite = snapshot.add_mutually_exclusive_group(required=True)
     suite.add_argument("--query-file", metavar="FILE", help="a CSV file of named queries")
@@ -70,6 +74,11 @@ def _archive_logs(spark: SparkSession, arguments: Namespace) -> None:
     options.present(log_loading.runs_per_file(parsed).orderBy("log_file", "first_line_no"), "runs_per_file")
 
 
+def _compact(spark: SparkSession, arguments: Namespace) -> None:
+    """Rewrite archived runs in few, large files."""
+    Archive.open(spark, arguments.archive).compact(arguments.runs)
+
+
 def _snapshot(spark: SparkSession, arguments: Namespace) -> None:
     """Evaluate named SQL queries once and archive their hashed results as a run."""
     if arguments.query_file:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from runledger.functions.numbers import wide
 from runledger.functions.query_text import AGGREGATE_PREFIX, aggregate_names
 from runledger.functions.times import MICROS_PER_SECOND, utc_date
 from runledger.operators.components import connected_components
-from runledger.operators.history import join_history, successful
+from runledger.operators.history import in_two_periods, join_history, started_within, successful
 from runledger.operators.relational import attach
 from runledger.scratch import checkpoint
 from runledger.sources.history import History
@@ -57,6 +59,25 @@ def candidates(history: History, top: int = 20) -> DataFrame:
     )
 
 
+def lost_aggregates(history: History, as_of: datetime, days: int = 30, min_drop: float = 0.25) -> DataFrame:
+    """The texts whose hit rate fell by ``min_drop`` or more from one period to the next, and the time that cost."""
+    recent = started_within(as_of, days)
+    figures = []
+    for period, within in (("earlier", ~recent), ("recent", recent)):
+        figures += [
+            F.count_if(within).alias(f"{period}_queries"),
+            F.avg(F.when(within, F.col("any_aggregate").cast("int"))).alias(f"{period}_hit_rate"),
+            (F.avg(F.when(within, F.col("elapsed_us"))) / MICROS_PER_SECOND).alias(f"{period}_seconds"),
+        ]
+    return (
+        join_history(in_two_periods(successful(history), as_of, days))
+        .groupBy("cube_name", "query_hash")
+        .agg(*figures)
+        .where(F.col("earlier_hit_rate") - F.col("recent_hit_rate") >= min_drop)
+        .withColumn("extra_seconds", (F.col("recent_seconds") - F.col("earlier_seconds")) * F.col("recent_queries"))
+    )
+
+
 def dependency_groups(history: History) -> DataFrame:
     """Group the aggregates that are tied together, directly or not, by texts that use several of them."""
     named = history.subqueries.where(F.col("subquery_text").contains(AGGREGATE_PREFIX)).select(

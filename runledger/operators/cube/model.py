@@ -22,10 +22,11 @@ class Dimension:
 
 @dataclass(frozen=True)
 class Attribute:
-    """A value per fact, and the dimensions that it is computed from."""
+    """A value per fact and the dimensions that it comes from. A ``costly`` one is never pushed into a scan."""
 
     value: Column
     dimensions: Sequence[str] = ()
+    costly: bool = False
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from runledger.operators.cube.model import Cube, Hierarchy
 from runledger.operators.ordered import number_rows
-from runledger.operators.relational import attach, union_all
+from runledger.operators.relational import attach, union_all, with_columns_once
 
 PAGE_SIZE = 50_000
 
@@ -19,13 +19,25 @@ PAGE_SIZE = 50_000
 Filter = Sequence[Mapping[str, Collection]]
 
 
+def _passing(facts: DataFrame, where: Sequence[Filter], ignoring: Collection[str] = ()) -> DataFrame:
+    def holds(option: Mapping[str, Collection]) -> Column:
+        tests = (F.col(name).isin(list(values)) for name, values in option.items() if name not in ignoring)
+        return reduce(operator.and_, tests, F.lit(True))
+
+    for options in where:
+        facts = facts.where(reduce(operator.or_, map(holds, options), F.lit(False)))
+    return facts
+
+
 def _cells(cube: Cube, by: Sequence[str], measures: Sequence[str], where: Sequence[Filter] = ()) -> DataFrame:
     """The sum and count behind each measure at the finest grain. All totals are rolled up from these."""
     inputs = dict.fromkeys(cube.measures[name].attribute for name in measures)
-    facts = cube.select([*by, *inputs, *(name for options in where for option in options for name in option)])
-    for options in where:
-        tests = ([F.col(name).isin(list(values)) for name, values in option.items()] for option in options)
-        facts = facts.where(reduce(operator.or_, (reduce(operator.and_, test) for test in tests)))
+    tested = sorted({name for options in where for option in options for name in option})
+    costly = {name: F.col(name) for name in tested if cube.attributes[name].costly}
+    # The cheap tests reach the scans, so that costly attributes are computed only for the facts that pass them.
+    facts = _passing(cube.select([*by, *inputs, *tested]), where, ignoring=costly)
+    if costly:
+        facts = _passing(with_columns_once(facts, **costly), where)
     return facts.groupBy(*by).agg(
         *(F.sum(name).alias(f"_sum_{name}") for name in inputs),
         *(F.count(name).alias(f"_count_{name}") for name in inputs),

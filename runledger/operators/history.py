@@ -76,6 +76,12 @@ def started_within(as_of: datetime, days: int) -> Column:
     return F.col("planning_started") > instant(as_of - timedelta(days=days))
 
 
+def in_two_periods(history: History, as_of: datetime, days: int) -> History:
+    """The history of the ``days`` up to ``as_of`` and of as many days before them."""
+    not_later = F.col("planning_started") <= instant(as_of)
+    return history.where(queries_planned=started_within(as_of, 2 * days) & not_later)
+
+
 def successful(history: History) -> History:
     """The history of the queries that succeeded and whose text is known."""
     return history.where(queries=F.col("query_text").isNotNull(), query_results=F.col("succeeded"))

@@ -12,18 +12,21 @@ from runledger.functions.times import MICROS_PER_MILLI
 from runledger.operators.extraction import language_protocol
 from runledger.operators.history import LOOKBACK_DAYS, recent_traffic, successful, user_queries
 from runledger.operators.relational import attach, zero_if_null
-from runledger.scratch import checkpoint
+from runledger.scratch import checkpoint, stage
 from runledger.sources.history import History
 from runledger.sources.runs import RUN, Runs
 
 
+def _production(history: History, as_of: datetime, days: int) -> DataFrame:
+    """Recent traffic with the ``protocol`` and ``model`` under which a run would replay it."""
+    replayed_as = {"protocol": language_protocol(F.col("query_language")), "model": F.col("cube_name")}
+    return recent_traffic(history, as_of, days).withColumns(replayed_as).where(F.col("protocol").isNotNull())
+
+
 def replay_coverage(history: History, runs: Runs, as_of: datetime, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Per run and model, how many recent production texts it executed and their share of the traffic."""
     production = checkpoint(
-        recent_traffic(history, as_of, days)
-        .withColumns({"protocol": language_protocol(F.col("query_language")), "model": F.col("cube_name")})
-        .groupBy("protocol", "model", "query_hash")
-        .agg(F.count("*").alias("queries"))
+        _production(history, as_of, days).groupBy("protocol", "model", "query_hash").agg(F.count("*").alias("queries"))
     )
     totals = production.groupBy("protocol", "model").agg(
         F.count("*").alias("production_texts"), F.sum("queries").alias("production_queries")
@@ -45,6 +48,23 @@ def replay_coverage(history: History, runs: Runs, as_of: datetime, days: int = L
     )
 
 
+def untested_queries(history: History, runs: Runs, as_of: datetime, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The recent production texts that no run has executed, each with its share of its model's traffic."""
+    target = ["protocol", "model"]
+    texts = stage(
+        _production(history, as_of, days)
+        .groupBy(*target, "query_text")
+        .agg(F.max("query_id").alias("source_query_id"), F.count("*").alias("num_queries"))
+        .withColumn("query_hash", digest("query_text"))
+    )
+    totals = texts.groupBy(*target).agg(F.sum("num_queries").alias("total"))
+    tested = runs.headers().select(*target, "query_hash").distinct()
+    share = (F.col("num_queries") / F.col("total")).alias("traffic_share")
+    return attach(texts.join(tested, tested.columns, "left_anti"), totals, target).select(
+        *target, "query_text", "query_hash", "source_query_id", "num_queries", share
+    )
+
+
 def replay_vs_production(history: History, runs: Runs) -> DataFrame:
     """Per run and harvested query, its mean test latency beside that of all production queries with its text."""
     replays = (

@@ -13,7 +13,7 @@ from runledger.functions.times import MILLIS_PER_SECOND
 from runledger.operators.intervals import active_counts
 from runledger.operators.percentiles import REPORT_PERCENTILES, histogram, percentile, percentile_name, with_ranks
 from runledger.operators.relational import attach
-from runledger.schemas import FAILED, SUCCEEDED
+from runledger.schemas import FAILED, SQL, SUCCEEDED
 from runledger.scratch import checkpoint
 from runledger.sources.runs import RUN, Runs
 
@@ -150,6 +150,33 @@ def latency_outliers(runs: Runs, deviations: float = 5, min_executions: int = 5)
     )
 
 
+def load_capacity(runs: Runs, p95_below_ms: int = Bands.upper_ms, max_failure_share: float = 0.05) -> DataFrame:
+    """Each configured load level of an SQL test, and whether it stayed within a latency and failure budget.
+
+    ``sustained_users`` is the test's highest level up to which all did; null if even the lowest didn't.
+    """
+    test = ["run_id", "test_name", "model"]
+    step = [*test, "concurrent_users"]
+    executions = runs.of_protocol(SQL).executions(*step[1:], "status", "duration_ms")
+    counted = histogram(executions.where(F.col("concurrent_users").isNotNull()), step, "duration_ms", _failed())
+    within_budget = (F.col("p95_ms") < p95_below_ms) & (F.col("failure_share") <= max_failure_share)
+    # These windows span one row per load level.
+    levels = Window.partitionBy(*test)
+    return (
+        with_ranks(counted, step, "duration_ms")
+        .groupBy(*step)
+        .agg(
+            _total("frequency", "executions"),
+            (F.sum("failed") / F.sum("frequency")).alias("failure_share"),
+            percentile("duration_ms", 95).alias("p95_ms"),
+        )
+        .withColumn("within_budget", within_budget.eqNullSafe(True))
+        .withColumn("held", F.bool_and("within_budget").over(levels.orderBy("concurrent_users")))
+        .withColumn("sustained_users", F.max(F.when(F.col("held"), F.col("concurrent_users"))).over(levels))
+        .drop("held")
+    )
+
+
 def latency_under_load(runs: Runs) -> DataFrame:
     """Latency and failures by ``load_level``: the executions in flight at the start, down to a power of two.
 

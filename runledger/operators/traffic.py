@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from runledger.functions.digests import digest
 from runledger.functions.numbers import floor_div
 from runledger.functions.query_text import template
-from runledger.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, instant
-from runledger.operators.history import started_within, successful, user_queries
+from runledger.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND
+from runledger.operators.history import in_two_periods, started_within, successful, user_queries
 from runledger.operators.intervals import active_counts
 from runledger.operators.ordered import block_of, running_sum, with_sorted_blocks
 from runledger.operators.relational import attach
@@ -43,10 +43,9 @@ def query_templates(queries: DataFrame) -> DataFrame:
 
 def workload_drift(history: History, as_of: datetime, days: int = 30) -> DataFrame:
     """Each text's traffic in the ``days`` up to ``as_of`` and in as many days before them."""
-    in_periods = started_within(as_of, 2 * days) & (F.col("planning_started") <= instant(as_of))
     recent = started_within(as_of, days)
     counts = checkpoint(
-        user_queries(successful(history).where(queries_planned=in_periods))
+        user_queries(in_two_periods(successful(history), as_of, days))
         .groupBy(*_WORKLOAD, "query_hash")
         .agg(F.count_if(~recent).alias("earlier_count"), F.count_if(recent).alias("recent_count"))
     )

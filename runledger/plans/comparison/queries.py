@@ -152,6 +152,11 @@ def replay_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return replay_fidelity.replay_coverage(stored_history(spark, folder), read_runs(spark, folder), AS_OF)
 
 
+def untested_queries(spark: SparkSession, folder: str) -> DataFrame:
+    """The recent production texts that no run has replayed, which are the ones to add to the workload."""
+    return replay_fidelity.untested_queries(stored_history(spark, folder), read_runs(spark, folder), AS_OF)
+
+
 def replay_vs_production(spark: SparkSession, folder: str) -> DataFrame:
     """Each replayed query's test latency against its production latency."""
     return replay_fidelity.replay_vs_production(stored_history(spark, folder), read_runs(spark, folder))

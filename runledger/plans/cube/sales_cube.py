@@ -45,8 +45,8 @@ def line_item_cube(spark: SparkSession, folder: str) -> Cube:
             "cost": Attribute(cost, ["part"]),
             "profit": Attribute(profit, ["part"]),
             "unit_profit": Attribute(unit_profit, ["part"]),
-            "price_tier": Attribute(tier(price, TIER_BOUNDS, TIER_LABELS)),
-            "profit_tier": Attribute(tier(profit, TIER_BOUNDS, TIER_LABELS), ["part"]),
+            "price_tier": Attribute(tier(price, TIER_BOUNDS, TIER_LABELS), costly=True),
+            "profit_tier": Attribute(tier(profit, TIER_BOUNDS, TIER_LABELS), ["part"], costly=True),
             "ship_year": Attribute(F.year("l_shipdate")),
             "ship_quarter": Attribute(F.quarter("l_shipdate")),
             "product_name": Attribute(F.col("p_name"), ["part"]),

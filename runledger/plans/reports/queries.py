@@ -36,6 +36,11 @@ def latency_under_load(spark: SparkSession, folder: str) -> DataFrame:
     return latency.latency_under_load(read_runs(spark, folder))
 
 
+def load_capacity(spark: SparkSession, folder: str) -> DataFrame:
+    """How many concurrent users each SQL test sustained with a 95th percentile under 6 s and few failures."""
+    return latency.load_capacity(read_runs(spark, folder))
+
+
 def latency_change_points(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's phases, such as warm-up, steady state and saturation."""
     return latency_phases(read_runs(spark, folder))

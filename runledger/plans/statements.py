@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import re
+from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+@cache
 def statement_files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 
 
 def statement(name: str) -> str:
-    """The statement in ``name.sql``. Those that its ``-- uses:`` lines list are put before it under their names."""
+    """The statement in ``name.sql``, with those that its ``-- uses: other [AS alias]`` lines list as tables."""
     text = statement_files()[name].read_text(encoding="utf-8")
-    uses = [used for line in _USES.findall(text) for used in line.split(", ")]
+    uses = [used.split(" AS ") for line in _USES.findall(text) for used in line.split(", ")]
     if not uses:
         return text
-    definitions = ",\n".join(f"{used} AS (\n{statement(used)})" for used in uses)
+    definitions = ",\n".join(f"{names[-1]} AS (\n{statement(names[0])})" for names in uses)
     return f"WITH {definitions}\nSELECT * FROM (\n{text})\n"

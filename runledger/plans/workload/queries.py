@@ -99,6 +99,11 @@ def aggregate_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return aggregate_use.candidates(stored_history(spark, folder))
 
 
+def lost_aggregates(spark: SparkSession, folder: str) -> DataFrame:
+    """The texts that pre-aggregated tables served much less often in the last 30 days than before."""
+    return aggregate_use.lost_aggregates(stored_history(spark, folder), AS_OF)
+
+
 def aggregate_dependency_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Pre-aggregated tables grouped by the queries that they share, to be retested together."""
     return aggregate_use.dependency_groups(stored_history(spark, folder))

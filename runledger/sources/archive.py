@@ -15,7 +15,7 @@ from runledger.schemas import ARCHIVE_TABLES, LINE_ORIGIN, LINE_PLACE, RUN_TABLE
 from runledger.session import concurrently
 from runledger.sources.runs import Runs, read_runs
 from runledger.sources.split_table import SplitTable, by_folder
-from runledger.sources.tables import table_path
+from runledger.sources.tables import small_table, table_path
 
 PROTOCOL_TABLES = {SQL: ("sql_logs", "sql_headers", "sql_details"), XMLA: ("xmla_headers", "xmla_responses")}
 MALFORMED_LINES = schema_of(LINE_PLACE, protocol=TEXT, line=TEXT)
@@ -73,6 +73,12 @@ class Archive:
             filesystem.touch(self.spark, f"{entry}/_READY")
             self._apply(name, entry)
 
+    def compact(self, run_ids: Sequence[str]) -> None:
+        """Rewrite finished runs in few, large files. A watched folder leaves some small ones per micro-batch."""
+        runs = small_table(self.spark, [(run_id,) for run_id in run_ids], _RUN_IDS)
+        tables = {name: self.table(name).read_parts(runs) for name in ARCHIVE_TABLES}
+        concurrently(self.spark, *(partial(self.rewrite_runs, name, rows, runs) for name, rows in tables.items()))
+
     def _journal(self, name: str) -> str:
         return f"{self.root}/_journal/{name}"
 

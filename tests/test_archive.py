@@ -135,6 +135,15 @@ def test_stop_in_the_middle_of_an_upsert_loses_nothing(spark, archive, monkeypat
     assert stored(Archive.open(spark, archive.root), "sql_headers", "run_key") == ["archived", "logged", "more"]
 
 
+def test_compaction_merges_a_runs_files_and_keeps_its_rows(spark, archive):
+    for lines in (4, 8):
+        log_loading.add_records(archive, parsed(spark, a=[record("r", "same")] * lines), ["sql"])
+    before = len(files_under(archive.table("sql_headers").path))
+    archive.compact(["r", "absent"])
+    assert stored(archive, "sql_headers", "line_no") == list(range(1, 9))
+    assert before > len(files_under(archive.table("sql_headers").path)) == 1
+
+
 def test_upgrade_rewrites_both_tables_and_reports_what_stays_old(spark, archive, tmp_path):
     rows = [
         execution("old", 1, query_hash=md5("known"), rownumber=1, row_hash=md5("v"), row_text="v"),

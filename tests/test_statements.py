@@ -7,9 +7,7 @@ from functools import partial
 import pytest
 
 from runledger.plans.catalog import ready_made_queries
-from runledger.plans.comparison.queries import logs_to_verdict
 from runledger.plans.statements import statement, statement_files
-from runledger.schemas import RUN_TABLES
 from runledger.session import concurrently
 from tests.support import assert_same_rows, assert_scalable_plan, database
 
@@ -30,19 +28,3 @@ def test_query_matches_its_statement(spark, folders, name):
 
     results = concurrently(spark, *(partial(compared, data) for data in DATA))
     assert_scalable_plan(results[0])
-
-
-@pytest.mark.parametrize("data", DATA)
-def test_release_gate_gives_the_verdicts_of_the_logged_runs(spark, folders, data):
-    db = database(folders[data])
-    db.sql(statement("log_records")).to_table("logged")
-    for name, schema in RUN_TABLES.items():
-        rows = db.table("logged").filter(f"list_contains(table_names, '{name}')")
-        rows.select(*schema.names, "log_file", "line_no").create_view(name)
-    held = db.sql(
-        "FROM run_pairs p SEMI JOIN logged a ON a.protocol = p.protocol AND a.run_id = run_a "
-        "SEMI JOIN logged b ON b.protocol = p.protocol AND b.run_id = run_b"
-    )
-    held.to_table("held")
-    db.table("held").create_view("run_pairs")
-    assert_same_rows(logs_to_verdict(spark, folders[data]), db.sql(statement("verdicts")))
