@@ -26,6 +26,11 @@ def register(commands) -> None:
 
     history_command("import-history", _import_history)
 
+    bucket = options.add_command(commands, "bucket-history", _bucket_history)
+    options.add_history(bucket)
+    bucket.add_argument("--into", required=True, metavar="NAMESPACE", help="an existing namespace of the catalog")
+    bucket.add_argument("--buckets", type=int, required=True, help="about one per 256 MB of the queries table")
+
     extract = history_command("extract-workload", _extract_workload)
     extract.add_argument("--models", nargs="+", required=True, metavar="MODEL")
     _add_rules(extract)
@@ -78,6 +83,11 @@ def _import_history(spark: SparkSession, arguments: Namespace) -> None:
     options.present(reconciled.groupBy("state").count(), "queries_by_state")
 
 
+def _bucket_history(spark: SparkSession, arguments: Namespace) -> None:
+    """Copy the history tables into the Spark catalog, laid out for joins without a shuffle."""
+    workloads.bucket_history(options.history(spark, arguments), arguments.into, arguments.buckets)
+
+
 def _extract_workload(spark: SparkSession, arguments: Namespace) -> None:
     """Mine recent history into one workload per model and protocol."""
     history, models = options.history(spark, arguments), model_list(spark, arguments.models)

@@ -17,29 +17,24 @@ from runledger.functions.times import MILLIS_PER_SECOND
 from runledger.operators.compare.pairs import single_pair
 from runledger.operators.compare.results import unmatched_row_hashes
 from runledger.operators.fingerprints import fingerprint
-from runledger.operators.ordered import number_and_count
+from runledger.operators.ordered import number_staged
 from runledger.operators.query_records import parse_query_files
 from runledger.operators.redaction import is_redacted
 from runledger.operators.relational import union_all, zero_if_null
-from runledger.schemas import FAILED, INT, LONG, REDACTED, RESULT_ROW, SQL, SUCCEEDED, TEXT, schema_of
+from runledger.schemas import FAILED, INT, LONG, REDACTED, SQL, SUCCEEDED, TEXT, schema_of
+from runledger.scratch import new_folder
 from runledger.sources.archive import Archive
 from runledger.sources.split_table import by_folder
 from runledger.sources.tables import small_table, table_path
 
 TEST_NAME = "regression snapshot"
 
-_MIN_ROWS_PER_TASK = 50_000
-_ROWS_PER_FILE = 2_000_000
 _OUTCOME = schema_of(
-    position=INT,
-    query_name=TEXT,
-    source_query_id=TEXT,
-    query_text=TEXT,
-    start_ms=LONG,
-    duration_ms=LONG,
-    error=TEXT,
-    rows_returned=LONG,
+    position=INT, query_name=TEXT, source_query_id=TEXT, query_text=TEXT, start_ms=LONG, duration_ms=LONG, error=TEXT
 )
+_CAPTURED = schema_of(row_hash=TEXT, row_text=TEXT, task=INT, id=LONG, position=INT)
+# A query that ends in a single task writes a single file. Small row groups let many tasks read it back.
+_ROW_GROUP_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -91,20 +86,18 @@ def take_snapshot(
     """
     spark = archive.spark
     redacted = model_settings is None or is_redacted(model, model_settings)
-    outcomes, results = [], [small_table(spark, [], schema_of(RESULT_ROW, position=INT))]
+    folder, outcomes = new_folder(spark, "results"), []
     for position, query in enumerate(queries, start=1):
-        start_ms, began = time.time_ns() // 1_000_000, time.perf_counter()
-        try:
-            rows, size = _evaluate(session or spark, query, redacted)
-            results.append(rows.withColumn("position", F.lit(position)))
-            error = None
-        except (PySparkException, Py4JJavaError) as failure:
-            size, error = 0, str(failure).strip() or type(failure).__name__
+        start_ms, began = int(time.time() * MILLIS_PER_SECOND), time.perf_counter()
+        error = _capture(session or spark, query, redacted, f"{folder}/position={position}")
         duration_ms = int((time.perf_counter() - began) * MILLIS_PER_SECOND)
-        outcomes.append((position, query.name, query.source_query_id, query.text, start_ms, duration_ms, error, size))
+        outcomes.append((position, query.name, query.source_query_id, query.text, start_ms, duration_ms, error))
 
-    headers = _headers(small_table(spark, outcomes, _OUTCOME), run_id, model)
-    details = union_all(results).join(headers.drop("query_text", "error"), "position")
+    captured = _read_captured(spark, folder, [position for position, *_, error in outcomes if error is None])
+    sizes = captured.groupBy("position").agg(F.count("*").alias("rows_returned"))
+    executions = _executions(small_table(spark, outcomes, _OUTCOME), run_id, model)
+    headers = executions.join(sizes, "position", "left").withColumns(zero_if_null("rows_returned"))
+    details = number_staged(captured, "rownumber", by="position", block="task").join(executions, "position")
     run = small_table(spark, [(run_id,)], schema_of(run_id=TEXT))
     archive.replace_runs("sql_details", details, run)
     archive.table("sql_logs").clear(run)
@@ -112,18 +105,27 @@ def take_snapshot(
     return _summary(archive, run_id)
 
 
-def _evaluate(spark: SparkSession, query: NamedQuery, redacted: bool) -> tuple[DataFrame, int]:
-    """A query's numbered fingerprints and their count. Redacted values are dropped before anything is stored."""
-    rows = fingerprint(spark.sql(query.text) if query.result is None else query.result)
-    numbered, size = number_and_count(rows.select("row_hash") if redacted else rows.drop("row"), "rownumber")
-    if redacted:
-        numbered = numbered.withColumn("row_text", F.lit(REDACTED))
-    # A query decides its own partitions, and after a LIMIT or a global window there is only one.
-    tasks = max(size // _ROWS_PER_FILE, min(size // _MIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism))
-    return numbered.repartition(tasks, "rownumber") if tasks > 1 else numbered, size
+def _capture(spark: SparkSession, query: NamedQuery, redacted: bool, path: str) -> str | None:
+    """Evaluate a query into fingerprints at ``path``, or return its error. Redacted values are never stored."""
+    place = {"task": F.spark_partition_id(), "id": F.monotonically_increasing_id()}
+    hidden = {"row_text": F.lit(REDACTED)} if redacted else {}
+    try:
+        rows = fingerprint(spark.sql(query.text) if query.result is None else query.result)
+        rows.withColumns(place | hidden).drop("row").write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    except (PySparkException, Py4JJavaError) as failure:
+        return str(failure).strip() or type(failure).__name__
+    return None
 
 
-def _headers(outcomes: DataFrame, run_id: str, model: str) -> DataFrame:
+def _read_captured(spark: SparkSession, folder: str, positions: Sequence[int]) -> DataFrame:
+    if not positions:
+        return small_table(spark, [], _CAPTURED)
+    paths = (f"{folder}/position={position}" for position in positions)
+    return spark.read.schema(_CAPTURED).option("basePath", folder).parquet(*paths)
+
+
+def _executions(outcomes: DataFrame, run_id: str, model: str) -> DataFrame:
+    """The outcomes as the steps of a single simulated user."""
     end_ms = F.col("start_ms") + F.col("duration_ms")
     one_user = F.lit(1).cast("long")
     return outcomes.withColumns(

@@ -16,7 +16,7 @@ from runledger.operators.history import LOOKBACK_DAYS, query_catalog, recent_tra
 from runledger.schemas import HISTORY_TABLES, SQL, XMLA
 from runledger.scratch import stage
 from runledger.session import concurrently
-from runledger.sources.history import FolderSource, History, HistorySource, read_history, stored_history
+from runledger.sources.history import CatalogSource, FolderSource, History, HistorySource, read_history, stored_history
 from runledger.sources.query_files import read_written_query_files, write_query_files
 from runledger.sources.split_table import write_split
 from runledger.sources.tables import table_path, write_table
@@ -40,6 +40,18 @@ def import_history(spark: SparkSession, source: HistorySource, namespace: str |
     return reconcile(stored_history(spark, output))
 
 
+def bucket_history(history: History, namespace: str, buckets: int) -> History:
+    """Store history as catalog tables bucketed by ``query_id``, which all later jobs join without a shuffle."""
+    spark = history.queries.sparkSession
+
+    def store(name: str) -> None:
+        writer = getattr(history, name).hint("rebalance", buckets, "query_id").write.mode("overwrite")
+        writer.bucketBy(buckets, "query_id").sortBy("query_id").saveAsTable(f"{namespace}.{name}", "parquet")
+
+    concurrently(spark, *(partial(store, name) for name in HISTORY_TABLES))
+    return read_history(spark, CatalogSource(), namespace)
+
+
 def extract_workload(history: History, models: DataFrame, rules: ReplayRules, output: str) -> DataFrame:
     """Store the table ``workload``: an extract per model and protocol, sorted by text, in place of earlier ones."""
     workload = extraction.extract_workload(history, models, rules)

@@ -82,7 +82,10 @@ def classify_status(runs: Runs) -> DataFrame:
         .when((logged == FAILED) & (F.col("rows_returned") == 0), "empty_result")
         .otherwise("other")
     )
-    return attach(executions, first_errors, SESSION, "left").select(
+    # Only a failure without an error of its own needs to look at its session.
+    suspect = logged.eqNullSafe(FAILED) & ~has_error
+    suspects = attach(executions.where(suspect), first_errors, SESSION, "left")
+    return union_all([suspects, executions.where(~suspect)]).select(
         "protocol",
         "run_key",
         "run_id",

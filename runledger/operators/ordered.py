@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger.schemas import INT, LONG, schema_of
-from runledger.scratch import checkpoint
+from runledger.scratch import checkpoint, stage
 from runledger.sources.tables import small_table
 
 Order = Sequence[Column | str]
@@ -85,22 +85,30 @@ def _scan(
 
 
 def number_rows(rows: DataFrame, name: str, order: Order = (), start: int = 1) -> DataFrame:
-    """Number all rows without gaps, by ``order`` or else in the order they have."""
-    numbered, _ = number_and_count(in_order(rows, order) if order else rows, name, start)
-    return numbered
-
-
-def number_and_count(ordered: DataFrame, name: str, start: int = 1) -> tuple[DataFrame, int]:
-    """The rows numbered in the order they have, and how many they are.
+    """Number all rows without gaps, by ``order`` or else in the order they have.
 
     The rows are evaluated here, once, so their numbers stay fixed when a task is retried.
     """
+    ordered = in_order(rows, order) if order else rows
     place = {"_partition": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     placed = checkpoint(ordered.withColumns(place))
     extents = sorted(placed.groupBy("_partition").agg(F.min("_id"), F.count("*")).collect())
-    *first_numbers, end = accumulate((size for _, _, size in extents), initial=start)
+    first_numbers = accumulate((size for _, _, size in extents), initial=start)
     shifts = {partition: number - first_id for (partition, first_id, _), number in zip(extents, first_numbers)}
-    return _shifted(placed.withColumnRenamed("_id", name), name, shifts), end - start
+    return _shifted(placed.withColumnRenamed("_id", name), name, shifts)
+
+
+def number_staged(staged: DataFrame, name: str, by: str, block: str) -> DataFrame:
+    """Number each group's rows from 1 without shuffling them, given the ``id`` under which they were stored.
+
+    Ids must be consecutive within a block, as those of ``monotonically_increasing_id`` are within a task.
+    """
+    blocks = staged.groupBy(by, block).agg(F.min("id").alias("first_id"), F.count("*").alias("size"))
+    rows_before = F.sum("size").over(Window.partitionBy(by).orderBy(block)) - F.col("size")
+    shifts = blocks.select(by, block, (rows_before + 1 - F.col("first_id")).alias("_shift"))
+    # Staged, the one row per block has a known size, by which the planner decides whether to broadcast it.
+    numbered = staged.join(stage(shifts), [by, block]).withColumn(name, F.col("id") + F.col("_shift"))
+    return numbered.drop(block, "id", "_shift")
 
 
 def running_total(rows: DataFrame, name: str, count: Column, order: Order) -> DataFrame:

@@ -143,10 +143,12 @@ def latency_outliers(runs: Runs, deviations: float = 5, min_executions: int = 5)
         .agg(_total("frequency"), percentile("distance", 50).alias("deviation_ms"))
         .where(F.col("frequency") >= min_executions)
     )
+    # Copies are removed from the few outliers here, rather than from all executions a second time.
     return (
-        attach(timed, usual, keys)
+        attach(runs.headers().where(F.col("status") == SUCCEEDED), usual, keys)
         .where(F.col("duration_ms") - F.col("median_ms") > deviations * F.greatest("deviation_ms", F.lit(1)))
         .select("protocol", "run_key", "run_id", "query_hash", "duration_ms", "median_ms", "deviation_ms")
+        .distinct()
     )
 
 

@@ -11,9 +11,11 @@ from runledger.operators.ordered import block_of, running_sum
 from runledger.operators.percentiles import median_durations
 from runledger.operators.relational import attach
 from runledger.schemas import FAILED, SUCCEEDED
+from runledger.scratch import checkpoint, stage
 from runledger.sources.runs import RUN, Runs
 
 _QUERY = ("protocol", "model", "query_hash")
+_RESULT = ("run_id", "model", "query_hash", "run_key")
 
 
 def unstable_results(details: DataFrame) -> DataFrame:
@@ -22,26 +24,19 @@ def unstable_results(details: DataFrame) -> DataFrame:
     No result is gathered. It is represented by 128-bit sums over its rows: one of hashes that include the row's
     place, and one of hashes that don't. Results with a null row hash are left out.
     """
-    query = ("run_id", "model", "query_hash")
-    rows = (
-        details.where((F.col("status") == SUCCEEDED) & F.col("query_hash").isNotNull())
-        .select(*query, "run_key", "rownumber", "row_hash")
-        .distinct()
-    )
-    placed = running_sum(
-        rows, {"place": F.lit(1)}, by=(*query, "run_key"), order=["rownumber"], block=block_of("rownumber")
-    )
-    results = (
-        placed.groupBy(*query, "run_key")
-        .agg(
-            _checksum("place", "row_hash").alias("sequence"),
-            _checksum("row_hash").alias("content"),
-            F.bool_and(F.col("row_hash").isNotNull()).alias("hashed"),
-        )
-        .where("hashed")
+    rows = details.where((F.col("status") == SUCCEEDED) & F.col("query_hash").isNotNull())
+    rows = rows.select(*_RESULT, "rownumber", "row_hash")
+    # A row's number is its place unless rows were lost. Only the results with such gaps are numbered anew.
+    as_numbered = stage(_checksums(rows.distinct().withColumnRenamed("rownumber", "place")))
+    with_gaps = attach(rows, as_numbered.where(~F.col("gapless")).select(*_RESULT), _RESULT).distinct()
+    renumbered = running_sum(
+        checkpoint(with_gaps), {"place": F.lit(1)}, by=_RESULT, order=["rownumber"], block=block_of("rownumber")
     )
     return (
-        results.groupBy(*query)
+        as_numbered.where("gapless")
+        .unionByName(_checksums(renumbered))
+        .where("hashed")
+        .groupBy("run_id", "model", "query_hash")
         .agg(
             F.count("*").alias("executions"),
             F.count_distinct("sequence").alias("ordered_variants"),
@@ -52,8 +47,16 @@ def unstable_results(details: DataFrame) -> DataFrame:
     )
 
 
-def _checksum(*columns: str) -> Column:
-    return F.array(*(F.sum(wide(F.xxhash64(F.lit(half), *columns))) for half in (1, 2)))
+def _checksums(placed: DataFrame) -> DataFrame:
+    def checksum(*columns: str) -> Column:
+        return F.array(*(F.sum(wide(F.xxhash64(F.lit(half), *columns))) for half in (1, 2)))
+
+    return placed.groupBy(*_RESULT).agg(
+        checksum("place", "row_hash").alias("sequence"),
+        checksum("row_hash").alias("content"),
+        F.bool_and(F.col("row_hash").isNotNull()).alias("hashed"),
+        ((F.min("place") == 1) & (F.max("place") == F.count("*"))).alias("gapless"),
+    )
 
 
 def _in_run_order(cells: DataFrame, runs: Runs) -> DataFrame:

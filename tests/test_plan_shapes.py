@@ -8,17 +8,20 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from runledger.jobs.workloads import bucket_history
 from runledger.operators.compare.latency import count_latency_changes, session_latency_regression
 from runledger.operators.compare.pairs import single_pair
 from runledger.operators.compare.statuses import status_diff
+from runledger.operators.history import join_history
 from runledger.operators.log_records import joined_view, parse_lines
 from runledger.operators.relational import attach
 from runledger.plans.reports.queries import latency_stats
 from runledger.plans.workload.queries import aggregate_candidates, replayable_queries
 from runledger.session import session_settings
 from runledger.sources.archive import Archive
+from runledger.sources.history import stored_history
 from runledger.sources.tables import read_table
-from tests.support import execution, files_under, physical_plan, runs_of, values
+from tests.support import assert_same_rows, execution, files_under, physical_plan, runs_of, values
 
 SMALL_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -51,6 +54,15 @@ def test_extraction_filters_reach_the_scans_and_each_table_is_shuffled_once(spar
     assert plan.count("Exchange hashpartitioning") == 4
 
 
+def test_bucketed_history_is_joined_without_a_shuffle(spark, folders):
+    plain = stored_history(spark, folders["awkward"])
+    spark.sql("CREATE NAMESPACE bucketed")
+    with session_settings(spark, SMALL_CLUSTER):
+        joined = join_history(bucket_history(plain, "bucketed", 4))
+        assert "Exchange" not in physical_plan(joined)
+        assert_same_rows(joined, join_history(plain))
+
+
 def test_reports_read_only_their_columns(spark, folders):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         schemas = re.findall(r"ReadSchema: struct<(.*?)>", physical_plan(latency_stats(spark, folders["sf0.01"])))
