@@ -35,8 +35,8 @@ def exact_mean(value: Column | str) -> Column:
 
 
 def weighted_mean(value: Column, weight: Column) -> Column:
-    """Aggregate: the mean of the non-null values, each counted ``weight`` times."""
-    return F.try_divide(F.sum(value.cast("double") * weight), F.sum(F.when(value.isNotNull(), weight)))
+    """Aggregate: ``exact_mean`` with each value counted ``weight`` times."""
+    return F.try_divide(F.sum(wide(value) * weight).cast("double"), F.sum(F.when(value.isNotNull(), weight)))
 
 
 def percent_change(before: Column, after: Column) -> Column:

@@ -36,16 +36,17 @@ def import_history(spark: SparkSession, source: HistorySource, namespace: str |
     if isinstance(source, FolderSource):
         filesystem.require_different(spark, source.location(namespace), output)
     history = read_history(spark, source, namespace)
-    concurrently(spark, *(partial(write_table, getattr(history, name), output, name) for name in HISTORY_TABLES))
+    checked = {name: history.table(name) for name in HISTORY_TABLES}
+    concurrently(spark, *(partial(write_table, rows, output, name) for name, rows in checked.items()))
     return reconcile(stored_history(spark, output))
 
 
 def bucket_history(history: History, namespace: str, buckets: int) -> History:
     """Store history as catalog tables bucketed by ``query_id``, which all later jobs join without a shuffle."""
-    spark = history.queries.sparkSession
+    spark = history.spark
 
     def store(name: str) -> None:
-        writer = getattr(history, name).hint("rebalance", buckets, "query_id").write.mode("overwrite")
+        writer = history.table(name).hint("rebalance", buckets, "query_id").write.mode("overwrite")
         writer.bucketBy(buckets, "query_id").sortBy("query_id").saveAsTable(f"{namespace}.{name}", "parquet")
 
     concurrently(spark, *(partial(store, name) for name in HISTORY_TABLES))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
@@ -47,7 +47,7 @@ def with_query_features(history: History) -> DataFrame:
         }
     )
     hour_of_day = F.pmod(epoch_hour("planning_started"), F.lit(24)).cast("string")
-    return user_queries(replace(history, queries=described)).withColumn("hour", hour_of_day)
+    return user_queries(history.with_tables(queries=described)).withColumn("hour", hour_of_day)
 
 
 def split_at(examples: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -54,7 +52,7 @@ def write_representatives(history: History, clustered: DataFrame, output: str) -
     # There is one representative per cluster, so the broadcast side is as small as the number of clusters.
     queries = history.queries.withColumn("query_hash", digest("query_text")).join(F.broadcast(chosen), "query_hash")
     workload = (
-        user_queries(successful(replace(history, queries=queries)))
+        user_queries(successful(history.with_tables(queries=queries)))
         .groupBy("cluster_id", "cube_name", "query_language", "query_hash", "query_text")
         .agg(F.max("query_id").alias("source_query_id"))
     )

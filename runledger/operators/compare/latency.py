@@ -166,7 +166,7 @@ def baseline_medians(runs: Runs, pairs: DataFrame) -> DataFrame:
 
 def matched_load_regression(runs: Runs, pairs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Median SQL latency in both runs, per query under the same test and concurrency level."""
-    timed = runs.timed_successes(*_LOAD_CASE).where(F.col("protocol") == SQL).dropna(subset=list(_LOAD_CASE))
+    timed = runs.of_protocol(SQL).timed_successes(*_LOAD_CASE).dropna(subset=list(_LOAD_CASE))
     medians = median_durations(timed, ["run_id", *_LOAD_CASE])
     medians = medians.withColumnsRenamed({"executions": "count", "median_ms": "median"})
     a, b = (on_side(medians, of_protocol(pairs, SQL), side, ("count", "median")) for side in "ab")

@@ -9,12 +9,13 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runledger.sources.tables import TableSet
+
 
 @dataclass(frozen=True)
 class Dimension:
     """A table whose unique ``key`` is named by ``foreign_key`` in the facts, or in the dimension ``via``."""
 
-    rows: DataFrame
     key: str
     foreign_key: str
     via: str | None = None
@@ -52,7 +53,10 @@ class Hierarchy:
 
 @dataclass(frozen=True)
 class Cube:
-    facts: DataFrame
+    """``facts`` and the keys of ``dimensions`` name tables of ``tables``."""
+
+    tables: TableSet
+    facts: str
     dimensions: Mapping[str, Dimension]
     attributes: Mapping[str, Attribute]
     measures: Mapping[str, Measure]
@@ -61,7 +65,7 @@ class Cube:
         """The attributes of every fact. Only the dimensions they need are joined; a missing row gives nulls."""
         wanted = {name: self.attributes[name] for name in attributes}
         needed = {step for attribute in wanted.values() for name in attribute.dimensions for step in self._path(name)}
-        joined = self._with_dimensions(self.facts, None, needed, "left")
+        joined = self._with_dimensions(self.tables.table(self.facts), None, needed, "left")
         return joined.select(*(attribute.value.alias(name) for name, attribute in wanted.items()))
 
     def members(self, attributes: Sequence[str]) -> DataFrame:
@@ -71,7 +75,7 @@ class Cube:
             return self.select(attributes).distinct()
         finest = min(paths, key=len)[0]
         needed = {step for path in paths for step in path}
-        joined = self._with_dimensions(self.dimensions[finest].rows, finest, needed, "inner")
+        joined = self._with_dimensions(self.tables.table(finest), finest, needed, "inner")
         return joined.select(*(self.attributes[name].value.alias(name) for name in attributes)).distinct()
 
     def _path(self, name: str) -> list[str]:
@@ -83,6 +87,6 @@ class Cube:
         # Outer dimensions are joined to inner ones first, so the facts take part in one join per branch.
         for name, dimension in self.dimensions.items():
             if name in needed and dimension.via == owner:
-                branch = self._with_dimensions(dimension.rows, name, needed, how)
+                branch = self._with_dimensions(self.tables.table(name), name, needed, how)
                 rows = rows.join(branch, F.col(dimension.foreign_key) == F.col(dimension.key), how)
         return rows

@@ -74,7 +74,7 @@ def _rolled_up(cube: Cube, parts: Sequence[DataFrame], levels: Sequence[str], me
 
     A part holds cells or bare members, as deep as its level columns go. Levels below a member come out null.
     """
-    only_all = cube.facts.sparkSession.range(1).drop("id")
+    only_all = cube.tables.spark.range(1).drop("id")
     lineages = union_all(
         part.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(set(levels) & set(part.columns))))))
         for part in (*parts, only_all)

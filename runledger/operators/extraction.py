@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -68,7 +68,7 @@ def filter_replayable(history: History, models: DataFrame, rules: ReplayRules) -
         queries_planned=rules.recent(),
     )
     plans = narrowed.queries_planned.join(models, F.col("cube_name") == F.col("model"), "left_semi")
-    return join_history(replace(narrowed, queries_planned=plans), rules.aggregate_pattern)
+    return join_history(narrowed.with_tables(queries_planned=plans), rules.aggregate_pattern)
 
 
 def summarize_workload(replayable: DataFrame, min_count: int = 1) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions.numbers import money, tier
 from runledger.operators.cube.model import Attribute, Cube, Dimension, Hierarchy, Measure
-from runledger.sources.tables import read_table
+from runledger.sources.tables import TableSet, read_table
 
 TIER_BOUNDS = (0, 25_000, 50_000, 75_000, 100_000)
 TIER_LABELS = ("negative", "0-25k", "25-50k", "50-75k", "75-100k", "100k+")
@@ -30,11 +32,12 @@ def line_item_cube(spark: SparkSession, folder: str) -> Cube:
     profit = (price * (1 - discount)).cast(_PRODUCT) - cost
     unit_profit = F.try_divide(profit.cast("double"), quantity.cast("double"))
     return Cube(
-        facts=read_table(spark, folder, "lineitem"),
+        tables=TableSet(spark, partial(read_table, spark, folder)),
+        facts="lineitem",
         dimensions={
-            "part": Dimension(read_table(spark, folder, "part"), "p_partkey", "l_partkey"),
-            "orders": Dimension(read_table(spark, folder, "orders"), "o_orderkey", "l_orderkey"),
-            **_customer_dimensions(spark, folder, via="orders"),
+            "part": Dimension("p_partkey", "l_partkey"),
+            "orders": Dimension("o_orderkey", "l_orderkey"),
+            **_customer_dimensions(via="orders"),
         },
         attributes={
             "line": Attribute(F.lit(1)),
@@ -71,18 +74,19 @@ def line_item_cube(spark: SparkSession, folder: str) -> Cube:
 
 def order_cube(spark: SparkSession, folder: str) -> Cube:
     return Cube(
-        facts=read_table(spark, folder, "orders"),
-        dimensions=_customer_dimensions(spark, folder, via=None),
+        tables=TableSet(spark, partial(read_table, spark, folder)),
+        facts="orders",
+        dimensions=_customer_dimensions(via=None),
         attributes={"price": Attribute(money("o_totalprice")), **_customer_attributes()},
         measures={"total_price": Measure("sum", "price")},
     )
 
 
-def _customer_dimensions(spark: SparkSession, folder: str, via: str | None) -> dict[str, Dimension]:
+def _customer_dimensions(via: str | None) -> dict[str, Dimension]:
     return {
-        "customer": Dimension(read_table(spark, folder, "customer"), "c_custkey", "o_custkey", via),
-        "nation": Dimension(read_table(spark, folder, "nation"), "n_nationkey", "c_nationkey", "customer"),
-        "region": Dimension(read_table(spark, folder, "region"), "r_regionkey", "n_regionkey", "nation"),
+        "customer": Dimension("c_custkey", "o_custkey", via),
+        "nation": Dimension("n_nationkey", "c_nationkey", "customer"),
+        "region": Dimension("r_regionkey", "n_regionkey", "nation"),
     }
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
+from functools import partial
 from itertools import pairwise
 from typing import Protocol
 
@@ -13,25 +14,35 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runledger.schemas import HISTORY_TABLES, INSTANT, LOCAL_TIME, LONG, TEXT
-from runledger.sources.tables import read_table, table_path
+from runledger.sources.tables import TableSet, read_table, table_path
 
 
 class SchemaMismatch(ValueError):
     """A source table lacks a declared column or holds it in a type that would lose information."""
 
 
-@dataclass(frozen=True)
-class History:
+class History(TableSet):
     """Query history. The tables are linked by ``query_id``; plan and result rows may be repeated."""
 
-    queries: DataFrame
-    query_results: DataFrame
-    queries_planned: DataFrame
-    subqueries: DataFrame
+    @property
+    def queries(self) -> DataFrame:
+        return self.table("queries")
+
+    @property
+    def query_results(self) -> DataFrame:
+        return self.table("query_results")
+
+    @property
+    def queries_planned(self) -> DataFrame:
+        return self.table("queries_planned")
+
+    @property
+    def subqueries(self) -> DataFrame:
+        return self.table("subqueries")
 
     def where(self, **conditions: Column) -> History:
         """Filter tables by name before they are joined, so that the conditions reach the scans."""
-        return replace(self, **{name: getattr(self, name).where(test) for name, test in conditions.items()})
+        return self.with_tables(**{name: self.table(name).where(test) for name, test in conditions.items()})
 
 
 class HistorySource(Protocol):
@@ -86,13 +97,12 @@ class DatabaseSource:
 
 def read_history(spark: SparkSession, source: HistorySource, namespace: str | None = None) -> History:
     """The history tables of an outside source, checked against their declared schemas and cast to them."""
-    tables = {name: _conform(source.table(spark, namespace, name), name) for name in HISTORY_TABLES}
-    return History(**tables)
+    return History(spark, lambda name: _conform(source.table(spark, namespace, name), name))
 
 
 def stored_history(spark: SparkSession, folder: str) -> History:
     """The history tables of a data folder, which already have the declared schemas."""
-    return History(**{name: read_table(spark, folder, name) for name in HISTORY_TABLES})
+    return History(spark, partial(read_table, spark, folder))
 
 
 def _conform(table: DataFrame, name: str) -> DataFrame:

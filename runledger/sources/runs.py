@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,34 +10,43 @@ from pyspark.sql import functions as F
 
 from runledger.schemas import ARCHIVE_TABLES, RUN_TABLES, SQL, SUCCEEDED, XMLA
 from runledger.sources.split_table import folder_name
-from runledger.sources.tables import table_path
+from runledger.sources.tables import TableSet, small_table, table_path
 
 RUN = ("protocol", "run_id")
 SESSION = (*RUN, "session_id")
 HEADER_TABLE = {SQL: "sql_headers", XMLA: "xmla_headers"}
 RESULT_TABLE = {SQL: "sql_details", XMLA: "xmla_responses"}
 
+_RUN_FOLDER = "run_id_dir"
 
-@dataclass(frozen=True)
-class Runs:
+
+class Runs(TableSet):
     """A header per execution, a detail per SQL result row and a response per XMLA result.
 
     ``run_key`` identifies an execution within its protocol. Rows may be exactly repeated. The tables have the
     columns of ``ARCHIVE_TABLES``.
     """
 
-    sql_headers: DataFrame
-    sql_details: DataFrame
-    xmla_headers: DataFrame
-    xmla_responses: DataFrame
+    @property
+    def sql_headers(self) -> DataFrame:
+        return self.table("sql_headers")
+
+    @property
+    def sql_details(self) -> DataFrame:
+        return self.table("sql_details")
+
+    @property
+    def xmla_headers(self) -> DataFrame:
+        return self.table("xmla_headers")
 
-    def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+    @property
+    def xmla_responses(self) -> DataFrame:
+        return self.table("xmla_responses")
 
     def of_protocol(self, protocol: str) -> Runs:
         """These runs with the other protocol's tables empty, so that plans over them skip those scans."""
-        own = (HEADER_TABLE[protocol], RESULT_TABLE[protocol])
-        return replace(self, **{name: self.table(name).limit(0) for name in RUN_TABLES if name not in own})
+        others = RUN_TABLES.keys() - {HEADER_TABLE[protocol], RESULT_TABLE[protocol]}
+        return self.with_tables(**{name: small_table(self.spark, [], ARCHIVE_TABLES[name]) for name in others})
 
     def headers(self) -> DataFrame:
         """Both header tables with their ``protocol``, repeats included. SQL-only columns are null for XMLA."""
@@ -66,14 +74,13 @@ class Runs:
 
 def read_runs(spark: SparkSession, folder: str, run_ids: Sequence[str] | None = None) -> Runs:
     """The run tables of a data folder or an archive. Given ``run_ids``, other runs' folders are never opened."""
-    tables = {name: spark.read.schema(ARCHIVE_TABLES[name]).parquet(table_path(folder, name)) for name in RUN_TABLES}
-    if run_ids is not None:
-        wanted = F.col("run_id").isin(list(run_ids))
-        tables = {name: _in_folders_of(rows, run_ids).where(wanted) for name, rows in tables.items()}
-    return Runs(**{name: rows.drop("run_id_dir") for name, rows in tables.items()})
 
+    def open_table(name: str) -> DataFrame:
+        rows = spark.read.schema(ARCHIVE_TABLES[name]).parquet(table_path(folder, name))
+        if run_ids is not None:
+            rows = rows.where(F.col("run_id").isin(list(run_ids)))
+            if _RUN_FOLDER in rows.columns:
+                rows = rows.where(F.col(_RUN_FOLDER).isin([folder_name(F.lit(run_id)) for run_id in run_ids]))
+        return rows.drop(_RUN_FOLDER)
 
-def _in_folders_of(rows: DataFrame, run_ids: Sequence[str]) -> DataFrame:
-    if "run_id_dir" not in rows.columns:
-        return rows
-    return rows.where(F.col("run_id_dir").isin([folder_name(F.lit(run_id)) for run_id in run_ids]))
+    return Runs(spark, open_table)

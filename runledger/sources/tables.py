@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import cache
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,21 @@ from pyspark.sql.types import StructType
 from runledger.schemas import TABLES, TEXT, schema_of
 
 
+class TableSet:
+    """Named tables that are opened on first use, so a job neither lists nor needs those it doesn't read."""
+
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]) -> None:
+        self.spark = spark
+        self._open_table = cache(open_table)
+
+    def table(self, name: str) -> DataFrame:
+        return self._open_table(name)
+
+    def with_tables(self, **tables: DataFrame) -> Self:
+        """The same set with some tables replaced."""
+        return type(self)(self.spark, lambda name: tables[name] if name in tables else self.table(name))
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 

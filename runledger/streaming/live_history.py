@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,10 +113,10 @@ def start_workload_upsert(spark: SparkSession, folder: str, output: str, pace: P
         arrived = stage(batch, spark)
         history = stored_history(spark, folder)
         theirs = {
-            name: getattr(history, name).join(arrived, "query_id", "left_semi")
+            name: history.table(name).join(arrived, "query_id", "left_semi")
             for name in ("queries_planned", "query_results")
         }
-        queries = user_queries(successful(replace(history, queries=arrived, **theirs)))
+        queries = user_queries(successful(history.with_tables(queries=arrived, **theirs)))
         entries = queries.dropna(subset=["cube_name", "query_language"]).withColumns(
             {
                 "num_queries": F.lit(1),

@@ -18,7 +18,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from runledger.schemas import ARCHIVE_TABLES, RUN_TABLES, TABLES
+from runledger.schemas import ARCHIVE_TABLES, TABLES
 from runledger.sources.runs import Runs
 from runledger.sources.tables import small_table
 
@@ -51,13 +51,12 @@ def table_of(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame
 
 def runs_of(spark: SparkSession, **tables: Iterable[Mapping]) -> Runs:
     """Run tables from dictionaries. Tables and columns that aren't given are empty and null."""
-    schemas = {name: ARCHIVE_TABLES[name] for name in RUN_TABLES}
-    return Runs(
-        **{
-            name: small_table(spark, [[row.get(key) for key in schema.names] for row in tables.get(name, ())], schema)
-            for name, schema in schemas.items()
-        }
-    )
+
+    def open_table(name: str) -> DataFrame:
+        schema = ARCHIVE_TABLES[name]
+        return small_table(spark, [[row.get(key) for key in schema.names] for row in tables.get(name, ())], schema)
+
+    return Runs(spark, open_table)
 
 
 def execution(run_id: str, number: int, **columns) -> dict:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import shutil
-from dataclasses import replace
 
 import pytest
 
@@ -189,7 +188,7 @@ def test_export_appends_or_replaces_and_hides_redacted_values(spark, tmp_path):
 def test_redacted_copy_has_all_columns_and_redacting_twice_changes_nothing(spark, folders, tmp_path):
     runs, settings = read_runs(spark, folders["awkward"]), read_table(spark, folders["awkward"], "model_settings")
     once = archive_copies.redact_results(runs, settings, str(tmp_path / "once"))
-    twice = archive_copies.redact_results(replace(runs, **once), settings, str(tmp_path / "twice"))
+    twice = archive_copies.redact_results(runs.with_tables(**once), settings, str(tmp_path / "twice"))
     for name, copy in once.items():
         assert set(RUN_TABLES[name].names) <= set(copy.columns)
         assert_same_rows(twice[name], copy)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import pytest
 
+from runledger.jobs.release_gate import compare_runs
 from runledger.operators.compare import latency, results, statuses
 from runledger.operators.compare.pairs import compared_run_ids, pair_table, single_pair
 from runledger.operators.compare.verdict import regression_verdict
 from runledger.operators.stability import unstable_results
 from runledger.sources.runs import read_runs
 from runledger.sources.tables import read_table
-from tests.support import execution, runs_of, values
+from tests.support import deliver, execution, runs_of, values
 
 
 def pair(spark, protocol="sql"):
@@ -117,6 +118,13 @@ def test_long_results_are_compared_by_sequence_whatever_their_row_numbers(spark)
     assert values(found, "executions", "ordered_variants", "content_variants", "instability") == [(3, 2, 1, "order")]
 
 
+def test_sql_runs_are_compared_without_any_xmla_table(spark, tmp_path):
+    rows = [*result("a", 1, "x"), *result("b", 1, "x")]
+    for name in ("sql_headers", "sql_details"):
+        deliver(tmp_path, name, rows)
+    assert values(compare_runs(spark, str(tmp_path), "sql", "a", "b"), "passed") == [True] * 7
+
+
 def test_runs_are_listed_for_pruning_only_while_they_are_few(spark):
     assert compared_run_ids(pair(spark)) == ["a", "b"]
     assert compared_run_ids(pair_table(spark, [("sql", "a", str(number)) for number in range(500)])) is None

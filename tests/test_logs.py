@@ -74,6 +74,37 @@ def test_values_are_unescaped_and_payloads_are_not_fields(spark):
     assert in_line_order(parsed, "error", "status") == [(text, None) for text in written.values()]
 
 
+def scan_fields(message: str) -> dict[str, str] | None:
+    """A field-by-field reader to compare with: each key's first value, or None for a message with anything else."""
+    fields, rest = {}, " " + message
+    while rest:
+        field = re.match(r" ([A-Za-z0-9_]+)=(?:'((?:[^'\\]|\\.)*)'|([^ ']+))", rest, re.DOTALL)
+        if not field:
+            return None
+        key, quoted, bare = field.groups()
+        breaks = {"n": "\n", "r": "\r"}
+        fields.setdefault(key, bare or re.sub(r"(?s)\\(.)", lambda escape: breaks.get(escape[1], escape[1]), quoted))
+        rest = rest[field.end() :]
+    return fields
+
+
+def test_random_messages_are_read_as_a_plain_reader_does(spark):
+    dice = random.Random(6)
+    pieces = [" error=", " error='", " rownumber=", " x=", *"''''\\\\ =nr1-", " ", "\x00", "$1", "\U0001f600"]
+    messages = [
+        "run_key='k' run_id='r'" + "".join(dice.choices(pieces[:4]) + dice.choices(pieces, k=n % 7))
+        for n in range(20_000)
+    ]
+    expected = []
+    for fields in map(scan_fields, messages):
+        number = fields and fields.get("rownumber")
+        valid = fields and (number is None or re.fullmatch("-?[0-9]+", number))
+        expected.append(("record", fields.get("error"), number and int(number)) if valid else ("malformed", None, None))
+    parsed = parse_lines(lines_of(spark, a=map(log_line, messages)))
+    assert in_line_order(parsed, "kind", "error", "rownumber") == expected
+    assert 2_000 < expected.count(("malformed", None, None)) < 18_000
+
+
 def test_keys_can_be_mapped(spark):
     lines = lines_of(spark, a=[log_line("testRun='0042' run_key=k run_id=ignored")])
     assert values(parse_lines(lines, {"run_id": "testRun"}), "run_id") == ["0042"]

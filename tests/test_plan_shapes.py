@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,7 +114,7 @@ def test_forty_billion_matches_of_one_query_are_never_formed(spark, factor, chan
         query_hash=F.lit("h"),
         session_id=F.lit(1),
     )
-    runs, pair = replace(runs_of(spark), xmla_headers=headers), single_pair(spark, "xmla", "a", "b")
+    runs, pair = runs_of(spark).with_tables(xmla_headers=headers), single_pair(spark, "xmla", "a", "b")
     assert values(status_diff(runs, pair), "pair_count") == [200_000**2]
     assert values(count_latency_changes(runs, pair, "xmla"), "violations") == [changes]
     assert changes or session_latency_regression(headers, pair).isEmpty()

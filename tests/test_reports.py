@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import functions as F
 
 from runledger.jobs.reports import write_run_reports
@@ -46,7 +44,7 @@ def test_journey_of_a_session_that_spans_many_blocks(spark):
         F.lit(7).alias("duration_ms"),
     )
     runs = runs_of(spark)
-    (journey,) = session_journeys(replace(runs, sql_headers=runs.sql_headers.unionByName(steps, True))).collect()
+    (journey,) = session_journeys(runs.with_tables(sql_headers=runs.sql_headers.unionByName(steps, True))).collect()
     assert journey.journey.split(" > ") == [str(number) for number in range(size)]
     assert (journey.num_steps, journey.busy_ms, journey.pause_ms) == (size, size * 7, 99_999 * 3)
     assert (journey.failures, journey.first_failed_step, journey.first_failed_query) == (2, 70_001, "70000")
