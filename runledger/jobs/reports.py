@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runledger.operators.reports.latency import Bands, run_summary
 from runledger.operators.reports.timelines import concurrency_profile, throughput_series
+from runledger.scratch import checkpoint
 from runledger.session import concurrently
 from runledger.sources.runs import RUN, read_runs
 from runledger.sources.split_table import SplitTable, by_folder
@@ -27,9 +28,9 @@ def write_run_reports(
     reported = runs.headers().select(*RUN)
 
     def write(name: str, compute: Callable[[], DataFrame]) -> SplitTable:
-        figures = compute()
+        figures = checkpoint(by_folder(compute(), RUN))
         table = SplitTable(spark, table_path(output, name), figures.schema, RUN)
-        table.replace(by_folder(figures, RUN), reported)
+        table.replace(figures, reported)
         return table
 
     summary, *_ = concurrently(

@@ -17,6 +17,7 @@ from runledger.sources.tables import write_table
 
 _TRAITS = ("num_queries", "mean_ms", "mean_size")
 _AXES = tuple(f"{trait}_score" for trait in _TRAITS)
+_MIN_PARTITIONS = 8
 _TEXTS_PER_PARTITION = 500_000
 _MAX_ITERATIONS = 100
 # Fitting ends when no centre moves by more than this many standard deviations.
@@ -74,7 +75,7 @@ def _standardized(texts: DataFrame) -> DataFrame:
     offsets = {axis: value - (mean or 0) for (axis, value), mean in zip(logs.items(), means)}
     spreads = texts.agg(*(F.sqrt(_repeatable_mean(offset**2)).alias(axis) for axis, offset in offsets.items())).first()
     scores = {axis: offset / spreads[axis] if spreads[axis] else F.lit(0.0) for axis, offset in offsets.items()}
-    partitions = size // _TEXTS_PER_PARTITION + 1
+    partitions = max(size // _TEXTS_PER_PARTITION, _MIN_PARTITIONS)
     return texts.withColumns(scores).repartition(partitions, "query_hash").sortWithinPartitions("query_hash")
 
 

@@ -76,10 +76,7 @@ def _scan(
     )
     carried = F.struct(*(aggregate(name).over(earlier_blocks).alias(name) for name in values))
     so_far = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    scanned = {
-        name: combine(F.col("_carried")[name], aggregate(value).over(so_far))
-        for name, value in values.items()
-    }
+    scanned = {name: combine(F.col("_carried")[name], aggregate(value).over(so_far)) for name, value in values.items()}
     joined = keyed.join(totals.select("_block", carried.alias("_carried")), "_block")
     return joined.withColumns(scanned).drop("_block", "_carried")
 

@@ -2,63 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runledger.functions.numbers import slower_by, wide
+from runledger.functions.numbers import slower_by
+from runledger.functions.sequence_hash import item_summary, joined_summary
 from runledger.operators.compare.latency import THRESHOLD
-from runledger.operators.ordered import block_of, running_sum
+from runledger.operators.ordered import block_of
 from runledger.operators.percentiles import median_durations
 from runledger.operators.relational import attach
 from runledger.schemas import FAILED, SUCCEEDED
-from runledger.scratch import checkpoint, stage
 from runledger.sources.runs import RUN, Runs
 
 _QUERY = ("protocol", "model", "query_hash")
-_RESULT = ("run_id", "model", "query_hash", "run_key")
 
 
 def unstable_results(details: DataFrame) -> DataFrame:
     """The SQL queries whose executions returned different results within one run, in content or only in order.
 
-    No result is gathered. It is represented by 128-bit sums over its rows: one of hashes that include the row's
-    place, and one of hashes that don't. Results with a null row hash are left out.
+    A result is hashed in blocks of row numbers, in parallel, and only the blocks' hashes are brought together.
+    Results with a null row hash are left out.
     """
-    rows = details.where((F.col("status") == SUCCEEDED) & F.col("query_hash").isNotNull())
-    rows = rows.select(*_RESULT, "rownumber", "row_hash")
-    # A row's number is its place unless rows were lost. Only the results with such gaps are numbered anew.
-    as_numbered = stage(_checksums(rows.distinct().withColumnRenamed("rownumber", "place")))
-    with_gaps = attach(rows, as_numbered.where(~F.col("gapless")).select(*_RESULT), _RESULT).distinct()
-    renumbered = running_sum(
-        checkpoint(with_gaps), {"place": F.lit(1)}, by=_RESULT, order=["rownumber"], block=block_of("rownumber")
-    )
+    query = ("run_id", "model", "query_hash")
     return (
-        as_numbered.where("gapless")
-        .unionByName(_checksums(renumbered))
+        details.where((F.col("status") == SUCCEEDED) & F.col("query_hash").isNotNull())
+        .groupBy("run_key", *query, block_of("rownumber").alias("block"))
+        .agg(
+            joined_summary(item_summary(F.col("row_hash")), "rownumber").alias("rows"),
+            F.bool_and(F.col("row_hash").isNotNull()).alias("hashed"),
+        )
+        .groupBy("run_key", *query)
+        .agg(joined_summary(F.col("rows"), "block").alias("rows"), F.bool_and("hashed").alias("hashed"))
         .where("hashed")
-        .groupBy("run_id", "model", "query_hash")
+        .groupBy(*query)
         .agg(
             F.count("*").alias("executions"),
-            F.count_distinct("sequence").alias("ordered_variants"),
-            F.count_distinct("content").alias("content_variants"),
+            F.count_distinct("rows.sequence").alias("ordered_variants"),
+            F.count_distinct("rows.content").alias("content_variants"),
         )
         .where(F.col("ordered_variants") > 1)
         .withColumn("instability", F.when(F.col("content_variants") == 1, "order").otherwise("content"))
     )
 
 
-def _checksums(placed: DataFrame) -> DataFrame:
-    def checksum(*columns: str) -> Column:
-        return F.array(*(F.sum(wide(F.xxhash64(F.lit(half), *columns))) for half in (1, 2)))
-
-    return placed.groupBy(*_RESULT).agg(
-        checksum("place", "row_hash").alias("sequence"),
-        checksum("row_hash").alias("content"),
-        F.bool_and(F.col("row_hash").isNotNull()).alias("hashed"),
-        ((F.min("place") == 1) & (F.max("place") == F.count("*"))).alias("gapless"),
-    )
-
-
 def _in_run_order(cells: DataFrame, runs: Runs) -> DataFrame:
     """Add ``run_order`` to one row per query and run. A query's rows are then as few as the runs."""
     starts = runs.headers().groupBy(*RUN).agg(F.struct(F.min("ts"), "run_id").alias("run_order"))

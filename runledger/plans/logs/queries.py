@@ -8,6 +8,7 @@ from runledger.functions.log_format import RECORD_FIELDS
 from runledger.operators import log_inspection
 from runledger.operators.log_records import parse_lines
 from runledger.sources.run_logs import stored_log_lines
+from runledger.sources.tables import read_table
 
 
 def split_log_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,12 +26,12 @@ def parse_log_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_run_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The run ids that each file mentions, in order of first mention."""
-    return log_inspection.list_run_ids(stored_log_lines(spark, folder))
+    return log_inspection.list_run_ids(read_table(spark, folder, "run_log_lines"))
 
 
 def truncate_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Messages with those of 2,000 characters or more shortened, for a file and for a console."""
-    return log_inspection.truncate_payloads(stored_log_lines(spark, folder))
+    return log_inspection.truncate_payloads(read_table(spark, folder, "run_log_lines"))
 
 
 def log_error_traces(spark: SparkSession, folder: str) -> DataFrame:

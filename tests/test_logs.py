@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import gzip
+import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,7 +92,7 @@ def scan_fields(message: str) -> dict[str, str] | None:
 
 def test_random_messages_are_read_as_a_plain_reader_does(spark):
     dice = random.Random(6)
-    pieces = [" error=", " error='", " rownumber=", " x=", *"''''\\\\ =nr1-", " ", "\x00", "$1", "\U0001f600"]
+    pieces = [" error=", " error='", " rownumber=", " x=", *"''''\\\\ =nr1-", "\u2028", "\x00", "$1", "\U0001f600"]
     messages = [
         "run_key='k' run_id='r'" + "".join(dice.choices(pieces[:4]) + dice.choices(pieces, k=n % 7))
         for n in range(20_000)
