@@ -12,6 +12,7 @@ from runledger.functions.numbers import slower_by
 from runledger.functions.query_text import warehouse_tables
 from runledger.operators.compare.latency import THRESHOLD, baseline_medians
 from runledger.operators.compare.pairs import on_side
+from runledger.operators.percentiles import histogram
 from runledger.operators.relational import attach, greatest_per_key, union_all
 from runledger.schemas import FAILED, SUCCEEDED
 from runledger.scratch import checkpoint
@@ -68,13 +69,19 @@ def _cells(runs: Runs, subqueries: DataFrame, pairs: DataFrame, threshold: float
         .agg(F.sort_array(F.collect_set("table")).alias("tables"))
     )
     described = [*_SETTINGS, "source_query_id"]
-    candidates = on_side(runs.executions(*described, "query_hash", "status", "duration_ms"), pairs, "b")
+    alike = [*described, "query_hash", "status"]
+    executions = on_side(runs.executions(*alike, "duration_ms"), pairs, "b")
+    candidates = histogram(executions, ["pair_id", *alike], "duration_ms")
     per_query = (
         attach(candidates, baseline_medians(runs, pairs), ["pair_id", "model", "query_hash"], "left")
         .withColumns(symptoms)
-        .unpivot(["pair_id", *described], list(symptoms), "symptom", "shown")
+        .unpivot(["pair_id", *described, "frequency"], list(symptoms), "symptom", "shown")
+        .where(F.col("shown").isNotNull())
         .groupBy(*_CASE, *described)
-        .agg(F.count("shown").alias("executions"), F.count_if("shown").alias("affected"))
+        .agg(
+            F.sum("frequency").alias("executions"),
+            F.sum(F.col("frequency") * F.col("shown").cast("int")).alias("affected"),
+        )
     )
     return _totals(attach(per_query, tables, ["source_query_id"], "left"), per=(*_SETTINGS, "tables"))
 

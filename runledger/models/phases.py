@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runledger.functions.numbers import floor_div
 from runledger.functions.times import MILLIS_PER_SECOND
 from runledger.operators.relational import attach, zero_if_null
 from runledger.operators.reports.timelines import per_bucket, time_axes
@@ -58,27 +59,36 @@ def latency_phases(runs: Runs, depth: int = 3, min_z: float = 4.0) -> DataFrame:
 
 def _levels(runs: Runs) -> DataFrame:
     """Per time bucket, the mean ``level`` of log latency above the usual, and its precision as ``weight``."""
-    query = ["protocol", "query_hash"]
-    timed = (
+    query, log_ms = ["protocol", "query_hash"], F.log("duration_ms")
+    start_ms = F.coalesce("start_ms", F.unix_millis("ts") - F.col("duration_ms"))
+    seconds = checkpoint(
         runs.timed_successes("query_hash", "start_ms", "ts")
-        .withColumn("at", F.coalesce("start_ms", F.unix_millis("ts") - F.col("duration_ms")))
-        .withColumn("log_ms", F.log("duration_ms"))
+        .groupBy(*RUN, "query_hash", (floor_div(start_ms, MILLIS_PER_SECOND) * MILLIS_PER_SECOND).alias("at"))
+        .agg(
+            F.count("*").alias("count"),
+            F.sum(F.col("duration_ms").cast("double")).alias("total_ms"),
+            F.avg(log_ms).alias("log_mean"),
+            F.var_pop(log_ms).alias("log_variance"),
+        )
     )
-    usual = timed.groupBy(*query).agg(F.count("*").alias("seen"), F.sum("log_ms").alias("log_total"))
-    # An execution is compared with the query's other executions; an only one says nothing about the level.
-    excess = F.col("log_ms") - F.try_divide(F.col("log_total") - F.col("log_ms"), F.col("seen") - 1)
+    count, seen = F.col("count"), F.col("seen")
+    usual = seconds.groupBy(*query).agg(
+        F.sum(count).alias("seen"), (F.sum(count * F.col("log_mean")) / F.sum(count)).alias("usual")
+    )
+    # An execution is compared with the query's other executions, which stretches its distance from the mean of
+    # all. An only one says nothing about the level.
+    stretch = F.try_divide(seen, seen - 1)
+    excess = (F.col("log_mean") - F.col("usual")) * stretch
     sums = {
-        "executions": F.count("*"),
-        "total_ms": F.sum(F.col("duration_ms").cast("double")),
-        "compared": F.count(excess),
-        "excess": F.sum(excess),
-        "squares": F.sum(excess**2),
+        "executions": count,
+        "total_ms": F.col("total_ms"),
+        "compared": F.when(seen > 1, count),
+        "excess": count * excess,
+        "squares": count * (excess**2 + F.col("log_variance") * stretch**2),
     }
-    instants = checkpoint(
-        attach(timed, usual, query).groupBy(*RUN, "at").agg(*(total.alias(name) for name, total in sums.items()))
-    )
-    axes = time_axes(instants, F.col("at"), F.col("at"), _BUCKETS)
-    buckets = per_bucket(instants, axes, *(F.sum(name).alias(name) for name in sums)).withColumns(zero_if_null(*sums))
+    axes = time_axes(seconds, F.col("at"), F.col("at"), _BUCKETS)
+    totals = (F.sum(term).alias(name) for name, term in sums.items())
+    buckets = per_bucket(attach(seconds, usual, query), axes, *totals).withColumns(zero_if_null(*sums))
 
     def run_mean(total: str) -> Column:
         run = Window.partitionBy(*RUN)

@@ -80,7 +80,8 @@ def read_runs(spark: SparkSession, folder: str, run_ids: Sequence[str] | None =
         if run_ids is not None:
             rows = rows.where(F.col("run_id").isin(list(run_ids)))
             if _RUN_FOLDER in rows.columns:
-                rows = rows.where(F.col(_RUN_FOLDER).isin([folder_name(F.lit(run_id)) for run_id in run_ids]))
+                folders = F.transform(F.lit(list(run_ids)).cast("array<string>"), folder_name)
+                rows = rows.where(F.array_contains(folders, F.col(_RUN_FOLDER)))
         return rows.drop(_RUN_FOLDER)
 
     return Runs(spark, open_table)

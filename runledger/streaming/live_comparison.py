@@ -96,9 +96,14 @@ def start_result_drift(
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         # Read back in the caller's session, the batch is joined with adaptive execution, which splits hot keys.
         rows = stage(batch, spark).join(pairs, "run_b")
-        flagged = _flag_known(_flag_known(rows, rows, known_rows, "seen"), rows, known_queries, "in_baseline")
-        drifted_key = F.when(~F.col("seen"), F.col("run_key"))
-        table.upsert(table.merge(flagged.withColumns({"drifted_key": drifted_key, "rows": F.lit(1)})), batch_id)
+        drifted_key = F.when(F.col("seen").isNull(), F.col("run_key")).alias("drifted_key")
+        counts = (
+            attach(rows, _met_in(known_rows, rows, "seen"), known_rows.columns, "left")
+            .groupBy("pair_id", "run_a", "query_hash", drifted_key)
+            .agg(F.count("*").alias("rows"))
+        )
+        counts = attach(counts, _met_in(known_queries, rows, "in_baseline"), known_queries.columns, "left")
+        table.upsert(counts.fillna({"in_baseline": False}), batch_id)
 
     arriving = (
         table_stream(spark, folder, "sql_details", pace)
@@ -111,7 +116,7 @@ def start_result_drift(
     return start(spark, arriving.writeStream.foreachBatch(count_batch), output, "result_drift", pace)
 
 
-def _flag_known(rows: DataFrame, batch: DataFrame, known: DataFrame, flag: str) -> DataFrame:
-    """Mark the rows that occur in ``known``, which is first cut down to the batch so that it needs no shuffle."""
-    relevant = known.join(batch.select(*known.columns).distinct(), known.columns, "left_semi")
-    return attach(rows, relevant.withColumn(flag, F.lit(True)), known.columns, "left").fillna({flag: False})
+def _met_in(known: DataFrame, batch: DataFrame, flag: str) -> DataFrame:
+    """The baseline's rows that a batch has too, with ``flag`` set. A small batch thus never shuffles a baseline."""
+    met = known.join(batch.select(*known.columns).distinct(), known.columns, "left_semi")
+    return met.withColumn(flag, F.lit(True))
