@@ -38,6 +38,10 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a ``with`` block."""

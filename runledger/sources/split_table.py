@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runledger import filesystem
-from runledger.sources.tables import read_declared, small_table
+from runledger.sources.tables import appending, read_declared, small_table
 
 _READABLE_LENGTH = 48
 
@@ -60,7 +60,7 @@ class SplitTable:
         return self._scan(self._folders(parts))
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+        appending(self._writer(rows)).parquet(self.path)
 
     def overwrite(self, rows: DataFrame, order_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table. With ``order_by``, each folder's files are sorted in name order."""

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Iterable, Sequence
 from functools import cache
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -51,6 +52,15 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """Append mode that commits only its own files.
+
+    Hadoop keeps finished task output under a job's attempt number, which Spark leaves at 0. With that default, an
+    append would also commit whatever a killed one had left there.
+    """
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """Job arguments as a table. Passed through Arrow, it has a size that the planner can see."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

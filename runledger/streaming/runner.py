@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from runledger.schemas import TABLES
-from runledger.session import session_settings
+from runledger.session import runs_on_one_machine, session_settings
 from runledger.sources.runs import HEADER_TABLE, RUN
 from runledger.sources.tables import table_path
 
@@ -24,6 +24,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _PROGRESS_POLL_SECONDS = 10
 
 
@@ -73,11 +74,19 @@ def execution_stream(spark: SparkSession, folder: str, pace: Pace, *columns: str
 def start(spark: SparkSession, writer: DataStreamWriter, output: str, name: str, pace: Pace) -> StreamingQuery:
     """Start a stream, or resume it. Its checkpoint lies beside its output, since each is void without the other."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    unset = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
-    with session_settings(spark, unset):
+    with session_settings(spark, _stream_settings(spark)):
         return writer.option("checkpointLocation", f"{output}/_checkpoints/{name}").trigger(**trigger).start()
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    settings = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+    if runs_on_one_machine(spark):
+        # Every state partition is a store that commits in every batch; more of them than cores only cost time.
+        partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+        settings[_PARTITIONS] = str(partitions)
+    return settings
+
+
 def wait_for(query: StreamingQuery) -> int:
     """Block until a stream ends, warning of rows that came too late, and return how many there were."""
     dropped, last_batch, ended = 0, -1, False

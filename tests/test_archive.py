@@ -82,6 +82,18 @@ def test_interrupted_load_is_completed_by_the_next(spark, archive, monkeypatch):
     assert loaded == [[1, 2], [1], [2]]
 
 
+def test_task_output_of_a_killed_load_is_not_committed_by_the_next(spark, archive, tmp_path):
+    logs = parsed(spark, a=[record("r", "k")])
+    killed = Archive.open(spark, str(tmp_path / "killed"))
+    log_loading.add_records(killed, logs, ["sql"])
+    # This is where a finished task's files wait for a job commit that never comes.
+    waiting = f"{archive.table('sql_headers').path}/_temporary/0/task_202403010000_0001_m_000000"
+    shutil.copytree(killed.table("sql_headers").path, waiting)
+
+    log_loading.add_records(archive, logs, ["sql"])
+    assert stored(archive, "sql_headers", "run_key") == ["k"]
+
+
 def test_replacing_a_run_empties_its_other_tables_and_spares_other_runs(spark, archive):
     old = [execution("007", 1, rownumber=1), execution("7", 2, rownumber=1)]
     archive.import_runs(runs_of(spark, sql_headers=old, sql_details=old, xmla_headers=old))
