@@ -7,17 +7,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runledger.llm.chat import format_chats
 from runledger.llm.curriculum import Budget, plan_curriculum, rotating_schedules
 from runledger.llm.decontamination import find_contamination
 from runledger.llm.language_id import identify_languages, train_language_model
 from runledger.llm.near_duplicates import Similarity, group_near_duplicates
+from runledger.llm.quality import judge_quality
+from runledger.llm.repeated_text import remove_repeats
 from runledger.llm.token_files import read_documents, write_token_files
+from runledger.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
+from runledger.llm.warc_archive import read_archive, write_archive
+from runledger.llm.warc_records import describe_pages, page_records
 from runledger.scratch import new_folder
 from runledger.sources.tables import table_path
 
 # Overall weights 5, 2 and 1: heavy sources fade, middling ones peak half-way and light ones come in late.
 SCHEDULES = ((7, 5, 3), (1, 3, 1), (0.25, 0.75, 2.25))
 BUDGET = Budget(share=1.5, max_epochs=2)
+URL_RULES = ((BLOCK, "net", "/"), (ALLOW, "example.net", "/en/"), (BLOCK, "example.com", "/de/"), (ALLOW, "org", "/fr/"))
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -48,6 +55,13 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts, and whether it passes the base rules and the thresholds of its language and source."""
+    judged = judge_quality(read_corpus_table(spark, folder))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_signals", ",").alias("failed"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language by a network that never saw the ``held_out`` quarter of them."""
     documents = read_corpus_table(spark, folder)
@@ -56,6 +70,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return languages.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """The conversations that no longer one continues, rendered for training."""
+    return format_chats(read_corpus_table(spark, folder, "conversations"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near-duplicates, by three-word shingles and a similarity of 85%."""
     return group_near_duplicates(read_corpus_table(spark, folder), Similarity(words=3, percent=85))
@@ -68,6 +87,25 @@ def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return token_checksums(spark, path)
 
 
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that an earlier document has."""
+    return remove_repeats(read_corpus_table(spark, folder), length=50).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all pages as WARC records in a content-addressed archive, and describe the records rebuilt from it."""
+    path = new_folder(spark, "warc")
+    write_archive(page_records(read_corpus_table(spark, folder, "pages")), path)
+    pages = describe_pages(read_archive(spark, path))
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def source_curriculum(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of one and a half corpora takes from each document, and where it first and last does."""
     documents = read_corpus_table(spark, folder)
@@ -81,3 +119,8 @@ def source_curriculum(spark: SparkSession, folder: str) -> DataFrame:
         F.array_min("positions").alias("first_position"),
         F.array_max("positions").alias("last_position"),
     )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's host and path, the longest rule that fits them and its verdict; without a rule it is allowed."""
+    return judge_urls(read_corpus_table(spark, folder, "pages"), rule_table(spark, URL_RULES))
