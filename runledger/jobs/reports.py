@@ -11,10 +11,12 @@ from runledger.operators.reports.latency import Bands, run_summary
 from runledger.operators.reports.timelines import concurrency_profile, throughput_series
 from runledger.scratch import checkpoint
 from runledger.session import concurrently
-from runledger.sources.runs import RUN, read_runs
+from runledger.sources.runs import RUN, read_runs, with_staged_executions
 from runledger.sources.split_table import SplitTable, by_folder
 from runledger.sources.tables import table_path
 
+_REPORTED_COLUMNS = ("session_id", "query_name", "status", "duration_ms", "start_ms", "end_ms")
+
 
 def write_run_reports(
     spark: SparkSession, folder: str, output: str, run_ids: Sequence[str] | None = None, bands: Bands = Bands()
@@ -24,7 +26,7 @@ def write_run_reports(
     The tables ``summary``, ``per_query``, ``throughput`` and ``active_sessions`` have a folder for each run.
     Only the folders of the reported runs are replaced.
     """
-    runs = read_runs(spark, folder, run_ids)
+    runs = with_staged_executions(read_runs(spark, folder, run_ids), *_REPORTED_COLUMNS)
     reported = runs.headers().select(*RUN)
 
     def write(name: str, compute: Callable[[], DataFrame]) -> SplitTable:

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from runledger.schemas import PROTOCOLS, TABLES
 from runledger.sources.tables import small_table
 
-_MAX_LISTED_PAIRS = 200
-
 
 def pair_table(spark: SparkSession, pairs: Sequence[Sequence[str]]) -> DataFrame:
     """(protocol, baseline, candidate) triples as a table of pairs, numbered from 1."""
@@ -24,10 +22,9 @@ def single_pair(spark: SparkSession, protocol: str, run_a: str, run_b: str) -> D
     return pair_table(spark, [(protocol, run_a, run_b)])
 
 
-def compared_run_ids(pairs: DataFrame) -> list[str] | None:
-    """The runs that the pairs name, for pruning scans. With too many pairs it is None, and the joins filter."""
-    listed = pairs.select("run_a", "run_b").take(_MAX_LISTED_PAIRS + 1)
-    return None if len(listed) > _MAX_LISTED_PAIRS else sorted({run_id for pair in listed for run_id in pair})
+def compared_run_ids(pairs: DataFrame) -> list[str]:
+    """The runs that the pairs name, for pruning scans. Pairs are settings, which don't grow with the archive."""
+    return sorted({run_id for pair in pairs.select("run_a", "run_b").collect() for run_id in pair})
 
 
 def of_protocol(pairs: DataFrame, protocol: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.schemas import ARCHIVE_TABLES, RUN_TABLES, SQL, SUCCEEDED, XMLA
-from runledger.sources.split_table import folder_name
+from runledger.scratch import stage
+from runledger.sources.split_table import folder_names
 from runledger.sources.tables import TableSet, small_table, table_path
 
 RUN = ("protocol", "run_id")
@@ -72,6 +73,21 @@ class Runs(TableSet):
         return reduce(DataFrame.unionByName, labelled)
 
 
+class _StagedExecutions(Runs):
+    """Runs whose table ``executions`` stands in for both header tables."""
+
+    def headers(self) -> DataFrame:
+        return self.table("executions")
+
+    def executions(self, *columns: str) -> DataFrame:
+        return self.headers().select("protocol", "run_id", "run_key", *columns)
+
+
+def with_staged_executions(runs: Runs, *columns: str) -> Runs:
+    """The runs with their ``executions`` computed once, for several reports that need only ``columns`` of them."""
+    return _StagedExecutions(runs.spark, runs.table).with_tables(executions=stage(runs.executions(*columns)))
+
+
 def read_runs(spark: SparkSession, folder: str, run_ids: Sequence[str] | None = None) -> Runs:
     """The run tables of a data folder or an archive. Given ``run_ids``, other runs' folders are never opened."""
 
@@ -80,8 +96,8 @@ def read_runs(spark: SparkSession, folder: str, run_ids: Sequence[str] | None =
         if run_ids is not None:
             rows = rows.where(F.col("run_id").isin(list(run_ids)))
             if _RUN_FOLDER in rows.columns:
-                folders = F.transform(F.lit(list(run_ids)).cast("array<string>"), folder_name)
-                rows = rows.where(F.array_contains(folders, F.col(_RUN_FOLDER)))
+                # Scans are planned in parallel threads, which would share the variable of a higher-order function.
+                rows = rows.where(F.col(_RUN_FOLDER).isin(folder_names(spark, run_ids)))
         return rows.drop(_RUN_FOLDER)
 
     return Runs(spark, open_table)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runledger import filesystem
+from runledger.schemas import TEXT, schema_of
 from runledger.sources.tables import appending, read_declared, small_table
 
 _READABLE_LENGTH = 48
@@ -22,7 +23,14 @@ def folder_name(value: Column) -> Column:
     accented or differently cased names would depend on the file system.
     """
     readable = F.regexp_replace(F.substring(value, 1, _READABLE_LENGTH), "[^A-Za-z0-9_-]", "_")
-    return F.concat_ws("-", readable, F.lower(F.hex(F.xxhash64(value))))
+    # The first call of ``lower`` in a JVM takes seconds to load its case tables.
+    return F.concat_ws("-", readable, F.translate(F.hex(F.xxhash64(value)), "ABCDEF", "abcdef"))
+
+
+def folder_names(spark: SparkSession, values: Sequence[str]) -> list[str]:
+    """The ``folder_name`` of each of a job's arguments, for a partition filter made of plain literals."""
+    table = small_table(spark, [(value,) for value in values], schema_of(value=TEXT))
+    return [name for (name,) in table.select(folder_name(F.col("value"))).collect()]
 
 
 def folder_columns(split_by: Sequence[str]) -> dict[str, Column]:
