@@ -10,21 +10,32 @@ from runledger.schemas import SQL
 from runledger.sources.runs import Runs
 
 
+def record_counts(runs: Runs, *keys: str) -> DataFrame:
+    """The ``records`` of each table, run, model and further ``keys``, and how many of them are ``named``."""
+    return (
+        runs.records("run_id", "model", "query_name", *keys)
+        .groupBy("protocol", "table_name", "run_id", "model", *keys)
+        .agg(F.count("*").alias("records"), F.count("query_name").alias("named"))
+    )
+
+
 def count_parity(runs: Runs, pairs: DataFrame) -> DataFrame:
     """Named records per pair, table, run and model, with two judgements.
 
     ``passed`` is the strict one: the table has exactly two such groups and they are equal, so runs of several
     models never pass. ``model_matches`` compares the row's model alone.
     """
+    return parity_of(record_counts(runs), pairs)
+
+
+def parity_of(counted: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``count_parity`` from ``record_counts`` of any grain."""
     # The SQL log is its headers and details together, so their counts give its count without another scan.
     counted_in = F.array_compact(F.array("table_name", F.when(F.col("protocol") == SQL, "sql_logs")))
     counts = (
-        runs.records("run_id", "model", "query_name")
-        .groupBy("protocol", "table_name", "run_id", "model")
-        .agg(F.count("query_name").alias("num_queries"))
-        .withColumn("table_name", F.explode(counted_in))
+        counted.withColumn("table_name", F.explode(counted_in))
         .groupBy("protocol", "table_name", "run_id", "model")
-        .agg(F.sum("num_queries").alias("num_queries"))
+        .agg(F.sum("named").alias("num_queries"))
     )
     table = Window.partitionBy("pair_id", "table_name")
     model = Window.partitionBy("pair_id", "table_name", "model")

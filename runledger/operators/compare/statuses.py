@@ -9,7 +9,7 @@ from runledger.operators.compare.pairs import in_pairs, on_side
 from runledger.operators.relational import attach, union_all
 from runledger.schemas import FAILED, SQL, XMLA
 from runledger.scratch import checkpoint
-from runledger.sources.runs import Runs
+from runledger.sources.runs import HEADER_TABLE, Runs
 
 # The labels of a status difference.
 MISSING_FROM_A = "Failed in B only (Query missing from A)"
@@ -73,10 +73,17 @@ def status_diff(runs: Runs, pairs: DataFrame) -> DataFrame:
     )
 
 
-def count_status_differences(runs: Runs, pairs: DataFrame) -> DataFrame:
-    """Per pair with differences, the total ``pair_count`` of ``status_diff`` as ``violations``."""
-    counted = _records(runs).groupBy(*_STATUS).agg(F.count("*").alias("records"))
-    return _clashes(counted, pairs).groupBy("pair_id").agg(F.sum(_matches("records")).alias("violations"))
+def count_failures(counted: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per pair with any, the rows of ``failed_queries`` as ``violations``, from ``record_counts`` by status."""
+    failed = counted.where(F.col("table_name").isin(*HEADER_TABLE.values()) & (F.col("status") == FAILED))
+    return in_pairs(failed, pairs).groupBy("pair_id").agg(F.sum("records").alias("violations"))
+
+
+def count_status_differences(counted: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per pair with any, the total ``pair_count`` of ``status_diff``, from ``record_counts`` by query and status."""
+    compared = counted.where(F.col("table_name").isin(*_COMPARED_TABLE.values()))
+    compared = compared.groupBy(*_STATUS).agg(F.sum("records").alias("records"))
+    return _clashes(compared, pairs).groupBy("pair_id").agg(F.sum(_matches("records")).alias("violations"))
 
 
 def _records(runs: Runs) -> DataFrame:

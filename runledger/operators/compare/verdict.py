@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runledger.operators.compare.counts import count_parity
+from runledger.operators.compare.counts import parity_of, record_counts
 from runledger.operators.compare.latency import THRESHOLD, count_latency_changes
 from runledger.operators.compare.pairs import of_protocol
 from runledger.operators.compare.results import response_diff, row_diff
-from runledger.operators.compare.statuses import count_status_differences, failed_queries
+from runledger.operators.compare.statuses import count_failures, count_status_differences
 from runledger.operators.relational import union_all
 from runledger.schemas import SQL, XMLA
+from runledger.scratch import stage
 from runledger.sources.runs import Runs
 
 # The check that each table's record counts feed, per protocol.
-_COUNT_CHECKS = {
+COUNT_CHECKS = {
     SQL: {"sql_logs": "log_counts", "sql_headers": "header_counts", "sql_details": "detail_counts"},
     XMLA: {"xmla_headers": "header_counts", "xmla_responses": "response_counts"},
 }
@@ -36,15 +37,16 @@ def regression_verdict(runs: Runs, pairs: DataFrame, protocol: str, threshold: f
     """One row per pair of ``protocol`` and check: seven for SQL, six for XMLA, even if the runs are absent."""
     runs, pairs = runs.of_protocol(protocol), of_protocol(pairs, protocol)
     changed = row_diff(runs.sql_details, pairs) if protocol == SQL else response_diff(runs.xmla_responses, pairs)
-    one_each = F.lit(1).alias("violations")
+    # All checks but those of results and latency are answered from one pass over each table.
+    counted = stage(record_counts(runs, "query_hash", "status"))
     findings = {
-        "failed": failed_queries(runs, pairs).select("pair_id", one_each),
-        "status": count_status_differences(runs, pairs),
-        "results": changed.select("pair_id", one_each),
+        "failed": count_failures(counted, pairs),
+        "status": count_status_differences(counted, pairs),
+        "results": changed.select("pair_id", F.lit(1).alias("violations")),
         "latency": count_latency_changes(runs, pairs, protocol, threshold),
     }
-    count_checks = _COUNT_CHECKS[protocol]
-    parities = count_parity(runs, pairs).select(
+    count_checks = COUNT_CHECKS[protocol]
+    parities = parity_of(counted, pairs).select(
         "pair_id", F.col("table_name").alias("check_name"), F.col("passed").alias("counts_agree")
     )
     every_check = pairs.select("pair_id", F.explode(F.lit([*findings, *count_checks.values()])).alias("check_name"))
