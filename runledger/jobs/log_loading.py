@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from runledger.operators.archive_care import inventory
 from runledger.operators.log_records import MALFORMED, RECORD, archive_rows, joined_view, parse_lines
 from runledger.operators.relational import greatest_per_key, union_all
-from runledger.schemas import ARCHIVE_TABLES, LINE_PLACE, PROTOCOLS
+from runledger.schemas import ARCHIVE_TABLES, LINE_PLACE, PROTOCOLS, SQL
 from runledger.scratch import checkpoint, stage
 from runledger.session import concurrently
 from runledger.sources.archive import PROTOCOL_TABLES, Archive
@@ -23,6 +23,10 @@ _RECORD_IDENTITY = ["run_id", "run_key", *LINE_PLACE.names]
 _VERSION_ORDER = ["ts", *LINE_PLACE.names]
 
 
+class ChangedRecords(ValueError):
+    """A log was rewritten after it had been archived."""
+
+
 def parse_for_loading(
     lines: DataFrame, protocols: Sequence[str] = PROTOCOLS, keys: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -45,30 +49,40 @@ def add_records(archive: Archive, parsed: DataFrame, protocols: Sequence[str] =
     """Add the records that the archive doesn't have yet, and report the runs found in each file.
 
     Nothing is overwritten: a run's files may be loaded one by one, and a repeated or interrupted load adds
-    exactly what is missing.
+    exactly what is missing. If a log was rewritten, so that a record differs from the one archived from its place,
+    ``ChangedRecords`` is raised before anything is stored.
     """
-    rows = archive_rows(parsed)
-    names = [name for protocol in protocols for name in PROTOCOL_TABLES[protocol]]
-    additions = (partial(_add_missing, archive.table(name), rows[name], _RECORD_IDENTITY) for name in names)
-    concurrently(archive.spark, partial(_quarantine, archive, parsed), *additions)
+    tables = _tables_fed(archive, parsed, protocols)
+    concurrently(archive.spark, *(partial(_refuse_changes, table, rows) for table, rows in tables))
+    _store(archive, parsed, tables, _add_missing)
     return runs_per_file(parsed)
 
 
-def replace_runs(archive: Archive, parsed: DataFrame) -> DataFrame:
-    """Make the logged records the whole content of their runs, so load all of a run's files together.
+def append_records(archive: Archive, parsed: DataFrame, maybe_stored: bool) -> None:
+    """Add all records. The archive isn't read unless some are ``maybe_stored`` and must not be added twice."""
+    _store(archive, parsed, _tables_fed(archive, parsed, PROTOCOLS), _add_missing if maybe_stored else SplitTable.append)
 
-    Returns the archive's inventory, with each run's ``origin``: kept, replaced or added.
-    """
-    logged = parsed.where(F.col("kind") == RECORD).select(*RUN).distinct()
-    archived = archive.runs().records("run_id").select(*RUN, F.lit("replaced").alias("origin")).distinct()
-    origins = checkpoint(logged.join(archived, list(RUN), "left").fillna({"origin": "added"}))
-    rows = archive_rows(parsed)
+
+def overwrite_runs(archive: Archive, parsed: DataFrame) -> DataFrame:
+    """Make the logged records the whole content of their runs, and return those runs."""
+    logged, rows = checkpoint(_logged_runs(parsed)), archive_rows(parsed)
     replacements = (
-        partial(archive.replace_runs, name, rows[name], origins.where(F.col("protocol") == protocol))
+        partial(archive.replace_runs, name, rows[name], logged.where(F.col("protocol") == protocol))
         for protocol, names in PROTOCOL_TABLES.items()
         for name in names
     )
     concurrently(archive.spark, partial(_quarantine, archive, parsed), *replacements)
+    return logged
+
+
+def replace_runs(archive: Archive, parsed: DataFrame) -> DataFrame:
+    """Make the logged records the whole content of their runs, so load all of a run's files together.
+
+    Returns the archive's inventory, with each run's ``origin``: kept, replaced or added.
+    """
+    archived = archive.runs().records("run_id").select(*RUN, F.lit("replaced").alias("origin")).distinct()
+    origins = checkpoint(_logged_runs(parsed).join(archived, list(RUN), "left").fillna({"origin": "added"}))
+    overwrite_runs(archive, parsed)
     return (
         inventory(archive.runs())
         .join(origins, list(RUN), "left")
@@ -116,6 +130,8 @@ def _upsert_headers(archive: Archive, protocol: str, logged: DataFrame) -> DataF
     affected = checkpoint(winners.select(F.explode(touched).alias("run_id")).distinct())
     unchanged = table.read_parts(affected).join(winners, "run_key", "left_anti")
     archive.rewrite_runs(name, unchanged.unionByName(winners.select(*unchanged.columns)), affected)
+    if protocol == SQL:
+        archive.rebuild_sql_log(affected)
     return (
         greatest_per_key(table.read(), ["run_key"], _VERSION_ORDER)
         .join(winners.select("run_key", "action"), "run_key", "left")
@@ -124,9 +140,55 @@ def _upsert_headers(archive: Archive, protocol: str, logged: DataFrame) -> DataF
     )
 
 
-def _quarantine(archive: Archive, parsed: DataFrame) -> None:
-    _add_missing(archive.quarantine(), parsed.where(F.col("kind") == MALFORMED), [*LINE_PLACE.names, "line"])
+def _logged_runs(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("kind") == RECORD).select(*RUN).distinct()
+
 
+def _tables_fed(archive: Archive, parsed: DataFrame, protocols: Sequence[str]) -> list[tuple[SplitTable, DataFrame]]:
+    rows = archive_rows(parsed)
+    return [(archive.table(name), rows[name]) for protocol in protocols for name in PROTOCOL_TABLES[protocol]]
 
-def _add_missing(table: SplitTable, rows: DataFrame, identity: list[str]) -> None:
-    table.append(rows if table.is_empty() else rows.join(table.read_parts(rows), identity, "left_anti"))
+
+def _store(
+    archive: Archive,
+    parsed: DataFrame,
+    tables: Sequence[tuple[SplitTable, DataFrame]],
+    add: Callable[[SplitTable, DataFrame], None],
+) -> None:
+    targets = [(archive.quarantine(), _malformed(parsed)), *tables]
+    concurrently(archive.spark, *(partial(add, table, rows) for table, rows in targets))
+
+
+def _malformed(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("kind") == MALFORMED)
+
+
+def _quarantine(archive: Archive, parsed: DataFrame) -> None:
+    _add_missing(archive.quarantine(), _malformed(parsed))
+
+
+def _with_content(table: SplitTable, rows: DataFrame) -> DataFrame:
+    """The table's columns and a hash of all of them, in which nulls count too."""
+    parts = (part for name in table.schema.names for part in (F.col(name).isNull(), name))
+    return rows.select(*table.schema.names, F.xxhash64(*parts).alias("content"))
+
+
+def _add_missing(table: SplitTable, rows: DataFrame) -> None:
+    if not table.is_empty():
+        stored = _with_content(table, table.read_parts(rows))
+        rows = _with_content(table, rows).join(stored, [*LINE_PLACE.names, "content"], "left_anti")
+    table.append(rows)
+
+
+def _refuse_changes(table: SplitTable, rows: DataFrame) -> None:
+    if table.is_empty():
+        return
+    versions = _with_content(table, table.read_parts(rows)).groupBy(_RECORD_IDENTITY)
+    known = _with_content(table, rows).join(versions.agg(F.collect_set("content").alias("stored")), _RECORD_IDENTITY)
+    changed = known.where(~F.array_contains("stored", F.col("content")))
+    count, first = changed.agg(F.count("*"), F.min(F.struct(*LINE_PLACE.names, "run_id"))).first()
+    if count:
+        raise ChangedRecords(
+            f"{count} records differ from those archived from the same lines, the first at {first.log_file}:"
+            f"{first.line_no} in run {first.run_id!r}. Replace the runs, or merge their executions, instead of adding."
+        )

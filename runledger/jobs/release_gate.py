@@ -7,11 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.jobs.log_loading import add_records, parse_for_loading
+from runledger.jobs.log_loading import overwrite_runs, parse_for_loading
 from runledger.operators.compare import counts, latency, results, statuses
+from runledger.operators.compare.differences import run_differences
 from runledger.operators.compare.latency import THRESHOLD
 from runledger.operators.compare.pairs import compared_run_ids, single_pair
 from runledger.operators.compare.verdict import regression_verdict, with_messages
+from runledger.operators.ordered import in_order
 from runledger.operators.relational import union_all
 from runledger.schemas import PROTOCOLS, SQL
 from runledger.scratch import stage
@@ -48,15 +50,22 @@ def list_differences(
     }
 
 
+def write_differences(folder: str, pairs: DataFrame, output: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Store the rows behind the failed checks of archived runs as ``differences``, sorted by pair, check and position."""
+    differences = run_differences(read_runs(pairs.sparkSession, folder, compared_run_ids(pairs)), pairs, threshold)
+    return write_table(in_order(differences, ["pair_id", "check_name", "position", "detail"]), output, "differences")
+
+
 def logs_to_verdict(
     lines: DataFrame, pairs: DataFrame, output: str, threshold: float = THRESHOLD, keys: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Archive logs of both protocols in ``output``, and store the ``verdict`` on each pair that they hold.
 
-    A pair is held if both of its runs have a record. Each step is repeatable, so a restart gives the same result.
+    A pair is held if both of its runs have a record. The logged runs replace any that ``output`` has under their
+    ids, so only the given logs are judged and a restart gives the same result.
     """
     archive = Archive.open(lines.sparkSession, output)
-    logged = add_records(archive, parse_for_loading(lines, keys=keys))
+    logged = overwrite_runs(archive, parse_for_loading(lines, keys=keys))
     for side in ("run_a", "run_b"):
         pairs = pairs.join(logged.withColumnRenamed("run_id", side), ["protocol", side], "left_semi")
     pairs = stage(pairs)

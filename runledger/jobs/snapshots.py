@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -23,7 +24,8 @@ from runledger.operators.redaction import is_redacted
 from runledger.operators.relational import union_all, zero_if_null
 from runledger.schemas import FAILED, INT, LONG, REDACTED, SQL, SUCCEEDED, TEXT, schema_of
 from runledger.scratch import new_folder
-from runledger.sources.archive import Archive
+from runledger.session import concurrently
+from runledger.sources.archive import Archive, sql_log_of
 from runledger.sources.split_table import by_folder
 from runledger.sources.tables import small_table, table_path
 
@@ -35,6 +37,19 @@ _OUTCOME = schema_of(
 _CAPTURED = schema_of(row_hash=TEXT, row_text=TEXT, task=INT, id=LONG, position=INT)
 # A query that ends in a single task writes a single file. Small row groups let many tasks read it back.
 _ROW_GROUP_BYTES = 8 * 2**20
+# The parsed forms of commands, inserts, scripts, procedure calls and dynamic statements.
+_EFFECTS = (
+    "plans.logical.Command",
+    "plans.logical.ParsedStatement",
+    "plans.logical.InsertIntoDir",
+    "plans.logical.CompoundBody",
+    "plans.logical.ExecutableDuringAnalysis",
+    "analysis.UnresolvedExecuteImmediate",
+)
+
+
+class NotAQuery(ValueError):
+    """A text would change data or the session if it were run."""
 
 
 @dataclass(frozen=True)
@@ -82,7 +97,8 @@ def take_snapshot(
     """Evaluate the queries in order and store them as a run, in place of any earlier SQL run of that id.
 
     Texts are run in ``session``, by default the archive's. A query fails only if it raises an error, and never
-    affects the later ones. Returns a summary per query, read from the stored run.
+    affects the later ones: a text that is not a query, such as DROP or INSERT, fails without being run. Returns a
+    summary per query, read from the stored run.
     """
     spark = archive.spark
     redacted = model_settings is None or is_redacted(model, model_settings)
@@ -99,8 +115,8 @@ def take_snapshot(
     headers = executions.join(sizes, "position", "left").withColumns(zero_if_null("rows_returned"))
     details = number_staged(captured, "rownumber", by="position", block="task").join(executions, "position")
     run = small_table(spark, [(run_id,)], schema_of(run_id=TEXT))
-    archive.replace_runs("sql_details", details, run)
-    archive.table("sql_logs").clear(run)
+    records = {"sql_details": details, "sql_logs": sql_log_of(headers, details)}
+    concurrently(spark, *(partial(archive.replace_runs, name, rows, run) for name, rows in records.items()))
     archive.replace_runs("sql_headers", by_folder(headers, ["run_id"]), run)
     return _summary(archive, run_id)
 
@@ -110,13 +126,25 @@ def _capture(spark: SparkSession, query: NamedQuery, redacted: bool, path: str)
     place = {"task": F.spark_partition_id(), "id": F.monotonically_increasing_id()}
     hidden = {"row_text": F.lit(REDACTED)} if redacted else {}
     try:
-        rows = fingerprint(spark.sql(query.text) if query.result is None else query.result)
+        rows = fingerprint(_query_only(spark, query.text) if query.result is None else query.result)
         rows.withColumns(place | hidden).drop("row").write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
-    except (PySparkException, Py4JJavaError) as failure:
+    except (PySparkException, Py4JJavaError, NotAQuery) as failure:
         return str(failure).strip() or type(failure).__name__
     return None
 
 
+def _query_only(spark: SparkSession, text: str) -> DataFrame:
+    """``spark.sql`` runs a command at once, so Spark's parser is first asked what the text is."""
+    plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(text)
+    effects = [spark._jvm.java.lang.Class.forName(f"org.apache.spark.sql.catalyst.{name}") for name in _EFFECTS]
+    nodes = [plan]
+    for node in nodes:
+        if any(effect.isInstance(node) for effect in effects):
+            raise NotAQuery(f"Only queries are evaluated, and this text holds a {node.nodeName()}.")
+        nodes += (node.children().apply(index) for index in range(node.children().size()))
+    return spark.sql(text)
+
+
 def _read_captured(spark: SparkSession, folder: str, positions: Sequence[int]) -> DataFrame:
     if not positions:
         return small_table(spark, [], _CAPTURED)

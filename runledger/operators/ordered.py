@@ -81,6 +81,12 @@ def _scan(
     return joined.withColumns(scanned).drop("_block", "_carried")
 
 
+def sum_in_groups(rows: DataFrame, name: str, count: Column, by: Sequence[str], order: Order) -> DataFrame:
+    """``running_sum`` for an order that has no numeric position. A ``count`` of 1 numbers each group's rows."""
+    blocks = checkpoint(with_sorted_blocks(rows, [*by, *order], "_sorted"))
+    return running_sum(blocks, {name: count}, by=by, order=order, block=F.col("_sorted")).drop("_sorted")
+
+
 def number_rows(rows: DataFrame, name: str, order: Order = (), start: int = 1) -> DataFrame:
     """Number all rows without gaps, by ``order`` or else in the order they have.
 

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runledger.functions.numbers import slower_by
+from runledger.functions.numbers import slower_by, wide
 from runledger.functions.sequence_hash import item_summary, joined_summary
 from runledger.operators.compare.latency import THRESHOLD
 from runledger.operators.ordered import block_of
 from runledger.operators.percentiles import median_durations
-from runledger.operators.relational import attach
-from runledger.schemas import FAILED, SUCCEEDED
+from runledger.operators.relational import attach, greatest_per_key, union_all
+from runledger.schemas import FAILED, REDACTED, SQL, SUCCEEDED, XMLA
 from runledger.sources.runs import RUN, Runs
 
 _QUERY = ("protocol", "model", "query_hash")
+_SHA256_DIGITS = 64
 
 
 def unstable_results(details: DataFrame) -> DataFrame:
@@ -51,6 +52,55 @@ def _in_run_order(cells: DataFrame, runs: Runs) -> DataFrame:
     return attach(cells, starts, RUN)
 
 
+def result_history(runs: Runs) -> DataFrame:
+    """Each query's last complete, successful result in every run, as ``first``, ``same``, ``new`` or ``reverted``.
+
+    XMLA results are compared by their bodies, or as whole responses if any of the query's lacks a body hash.
+    """
+    successes = runs.executions(*_QUERY[1:], "status", "rows_returned").where(F.col("status") == SUCCEEDED)
+    complete = successes.dropna(subset=list(_QUERY)).join(_whole_results(runs), ["protocol", "run_key"])
+    complete = complete.where((F.col("protocol") == XMLA) | (F.col("rows") == F.col("rows_returned")))
+    chosen = greatest_per_key(complete.select(*_QUERY, "run_id", "run_key", "whole", "body"), [*_QUERY, "run_id"], ["run_key"])
+
+    query, number, result = Window.partitionBy(*_QUERY), F.col("run_number"), F.col("result")
+    by_body = F.bool_and(F.col("body").isNotNull()).over(query)
+    change = (
+        F.when(number == 1, "first")
+        .when(result == F.lag(result).over(query.orderBy(number)), "same")
+        .when(number == F.col("first_seen"), "new")
+        .otherwise("reverted")
+    )
+    return (
+        _in_run_order(chosen, runs)
+        .withColumn("run_number", F.row_number().over(query.orderBy("run_order")).cast("long"))
+        .withColumn("result", F.when(by_body, F.col("body")).otherwise(F.col("whole")))
+        .withColumn("first_seen", F.min(number).over(Window.partitionBy(*_QUERY, "result")))
+        .withColumn("result_version", F.dense_rank().over(query.orderBy("first_seen")).cast("long"))
+        .select(*_QUERY, "run_id", "run_key", "run_number", "result_version", change.alias("change"))
+    )
+
+
+def _whole_results(runs: Runs) -> DataFrame:
+    """A hash of each execution's ``whole`` result. That of SQL ``rows`` is a 128-bit sum, which ignores their order."""
+    row_hash = F.col("row_hash")
+    sums = (F.sum(F.when(row_hash.isNotNull(), wide(F.xxhash64(F.lit(seed), row_hash)))) for seed in (1, 2))
+    # A row for each header gives the empty results a group too.
+    details = union_all([runs.sql_details.select("run_key", "rownumber", "row_hash"), runs.sql_headers.select("run_key")])
+    sql = (
+        details.distinct()
+        .groupBy("run_key")
+        .agg(
+            F.count("rownumber").alias("rows"),
+            F.count_if(F.length(row_hash) == _SHA256_DIGITS).alias("hashed"),
+            F.concat_ws(":", *sums).alias("whole"),
+        )
+        .where(F.col("hashed") == F.col("rows"))
+    )
+    hashes = F.col("response_hash").alias("whole"), F.nullif("body_hash", F.lit(REDACTED)).alias("body")
+    xmla = runs.xmla_responses.select("run_key", *hashes).dropna(subset="whole")
+    return union_all([sql.withColumn("protocol", F.lit(SQL)), xmla.withColumn("protocol", F.lit(XMLA))])
+
+
 def flaky_queries(runs: Runs) -> DataFrame:
     """Every query that ever failed, as ``broken`` (no success in its last run), ``flaky`` or ``recovered``."""
     status = F.col("status")

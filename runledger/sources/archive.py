@@ -5,13 +5,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger import filesystem
 from runledger.schemas import ARCHIVE_TABLES, LINE_ORIGIN, LINE_PLACE, RUN_TABLES, SQL, TEXT, XMLA, schema_of
+from runledger.scratch import checkpoint
 from runledger.session import concurrently
 from runledger.sources.runs import Runs, read_runs
 from runledger.sources.split_table import SplitTable, by_folder
@@ -55,6 +56,13 @@ class Archive:
     def import_runs(self, runs: Runs, names: Sequence[str] = tuple(RUN_TABLES)) -> None:
         """Copy run tables in. In each table, the runs that it brings replace those of the same id."""
         concurrently(self.spark, *(partial(self.replace_runs, name, runs.table(name)) for name in names))
+        if imported := [runs.table(name).select("run_id") for name in names if name in PROTOCOL_TABLES[SQL]]:
+            self.rebuild_sql_log(checkpoint(reduce(DataFrame.union, imported).distinct()))
+
+    def rebuild_sql_log(self, run_ids: DataFrame) -> None:
+        """Make the log table of these runs agree with their stored headers and details."""
+        headers, details = (self.table(name).read_parts(run_ids) for name in ("sql_headers", "sql_details"))
+        self.replace_runs("sql_logs", sql_log_of(headers, details), run_ids)
 
     def replace_runs(self, name: str, rows: DataFrame, run_ids: DataFrame | None = None) -> None:
         """Replace the runs that ``rows`` holds, and empty the further ones that ``run_ids`` names."""
@@ -95,6 +103,13 @@ class Archive:
                 self._apply(name, entry)
 
 
+def sql_log_of(headers: DataFrame, details: DataFrame) -> DataFrame:
+    """Headers and details together, in the layout of ``sql_logs``."""
+    headers = _archive_columns(headers, "sql_headers").withColumn("kind", F.lit("header"))
+    details = _archive_columns(details, "sql_details").withColumn("kind", F.lit("detail"))
+    return headers.unionByName(details, allowMissingColumns=True)
+
+
 def _archive_columns(rows: DataFrame, name: str) -> DataFrame:
     """Rows in the layout of an archive table. Those that didn't come from a log get a null file and line."""
     absent = {field.name: F.lit(None).cast(field.dataType) for field in LINE_ORIGIN if field.name not in rows.columns}

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import shutil
+from itertools import groupby
+from operator import itemgetter
 
 import pytest
+from pyspark.sql import functions as F
 
 from runledger.jobs import archive_copies, log_loading
+from runledger.jobs.snapshots import NamedQuery, take_snapshot
+from runledger.operators.log_records import archive_rows
 from runledger.schemas import RUN_TABLES
 from runledger.sources.archive import Archive
 from runledger.sources.run_logs import read_log_lines
@@ -107,7 +112,7 @@ def test_replacing_a_run_empties_its_other_tables_and_spares_other_runs(spark, a
             ("xmla_headers", "007", "kept", 1),
             ("xmla_headers", "7", "kept", 1),
         ]
-    assert len(spared) == 4 and spared.items() <= files_under(archive.root).items()
+    assert len(spared) == 6 and spared.items() <= files_under(archive.root).items()
 
 
 @pytest.mark.parametrize("order", ["aba", "ba"])
@@ -204,3 +209,37 @@ def test_redacted_copy_has_all_columns_and_redacting_twice_changes_nothing(spark
     for name, copy in once.items():
         assert set(RUN_TABLES[name].names) <= set(copy.columns)
         assert_same_rows(twice[name], copy)
+
+
+def test_a_rewritten_record_is_refused_before_anything_is_added(spark, archive):
+    log_loading.add_records(archive, parsed(spark, a=[record("r", "k")]))
+    with pytest.raises(log_loading.ChangedRecords, match="a:1 in run 'r'"):
+        log_loading.add_records(archive, parsed(spark, a=[record("r", "k", "status=FAILED"), record("r", "j")]))
+    assert stored(archive, "sql_headers", "run_key", "status") == [("k", "SUCCEEDED")]
+
+
+def test_sql_log_agrees_with_its_two_tables_after_every_kind_of_load(spark, archive):
+    rows = [execution("r", 1, rownumber=1), execution("s", 2, rownumber=1)]
+    loads = [
+        lambda: archive.import_runs(runs_of(spark, sql_headers=rows, sql_details=rows)),
+        lambda: log_loading.add_records(archive, parsed(spark, a=[record("r", "k"), record("r", "k", "rownumber=1")])),
+        lambda: log_loading.upsert_executions(archive, parsed(spark, b=[record("t", "k", "status=FAILED", second=9)])),
+        lambda: log_loading.replace_runs(archive, parsed(spark, c=[record("r", "j")])),
+        lambda: take_snapshot(archive, [NamedQuery("q", "VALUES 1, 2")], "s", "m"),
+    ]
+    columns = ("run_id", "run_key", "status", "line_no")
+    for load in loads:
+        load()
+        parts = [(kind, *row) for kind in ("detail", "header") for row in stored(archive, f"sql_{kind}s", *columns)]
+        assert stored(archive, "sql_logs", "kind", *columns) == parts
+
+
+def test_supplied_lines_written_as_text_files_give_the_same_archive(spark, folders, archive, tmp_path):
+    lines, logs = read_table(spark, folders["sf0.01"], "run_log_lines"), tmp_path / "logs"
+    for name, own in groupby(values(lines, "log_file", "line_no", "line"), key=itemgetter(0)):
+        (logs / name).parent.mkdir(parents=True, exist_ok=True)
+        (logs / name).write_bytes("".join(f"{line}\n" for *_, line in own).encode())
+    log_loading.add_records(archive, log_loading.parse_for_loading(read_log_lines(spark, [str(logs)])))
+    for name, expected in archive_rows(log_loading.parse_for_loading(lines)).items():
+        own_names = archive.table(name).read().withColumn("log_file", F.substring_index("log_file", f"{logs}/", -1))
+        assert_same_rows(own_names, expected)

@@ -6,9 +6,12 @@ import pytest
 
 from runledger.jobs.release_gate import compare_runs
 from runledger.operators.compare import latency, results, statuses
+from runledger.operators.compare.differences import findings
 from runledger.operators.compare.pairs import compared_run_ids, pair_table, single_pair
 from runledger.operators.compare.verdict import regression_verdict
-from runledger.operators.stability import unstable_results
+from runledger.operators.stability import result_history, unstable_results
+from runledger.session import concurrently
+from runledger.sources.archive import Archive
 from runledger.sources.runs import read_runs
 from runledger.sources.tables import read_table
 from tests.support import deliver, execution, runs_of, values
@@ -125,6 +128,31 @@ def test_sql_runs_are_compared_without_any_xmla_table(spark, tmp_path):
     assert values(compare_runs(spark, str(tmp_path), "sql", "a", "b"), "passed") == [True] * 7
 
 
-def test_runs_are_listed_for_pruning_only_while_they_are_few(spark):
-    assert compared_run_ids(pair(spark)) == ["a", "b"]
-    assert compared_run_ids(pair_table(spark, [("sql", "a", str(number)) for number in range(500)])) is None
+def test_runs_are_listed_for_pruning_however_many_pairs_there_are(spark):
+    candidates = [str(number) for number in range(500)]
+    assert compared_run_ids(pair_table(spark, [("sql", "a", run_id) for run_id in candidates])) == [*sorted(candidates), "a"]
+
+
+def test_verdicts_on_an_archive_always_equal_those_on_flat_tables_and_the_sum_of_the_differences(spark, folders, tmp_path):
+    flat, pairs = read_runs(spark, folders["sf0.01"]), read_table(spark, folders["sf0.01"], "run_pairs")
+    archive = Archive.open(spark, str(tmp_path))
+    archive.import_runs(flat)
+
+    def violations(runs) -> list:
+        verdicts = regression_verdict(runs, pairs, "sql").union(regression_verdict(runs, pairs, "xmla"))
+        return values(verdicts, "pair_id", "check_name", "violations")
+
+    expected = violations(flat)
+    assert concurrently(spark, *[lambda: violations(archive.runs(compared_run_ids(pairs)))] * 10) == [expected] * 10
+    totals = findings(archive.runs(compared_run_ids(pairs)), pairs).groupBy("pair_id", "check_name").sum("violations")
+    assert values(totals, *totals.columns) == [row for row in expected if row[-1]]
+
+
+def test_results_are_versioned_as_multisets_and_incomplete_ones_are_skipped(spark):
+    versions = {"r1": "xy", "r2": "yx", "r3": "xyy", "r4": "", "r5": "x", "r6": "xy"}
+    details = [row for run_id, rows in versions.items() for row in result(run_id, 1, (name * 64 for name in rows))]
+    headers = [execution(run_id, 1, rows_returned=2 if run_id == "r5" else len(rows)) for run_id, rows in versions.items()]
+    history = result_history(runs_of(spark, sql_headers=headers, sql_details=details * 2))
+    assert values(history, "run_id", "result_version", "change") == [
+        ("r1", 1, "first"), ("r2", 1, "same"), ("r3", 2, "new"), ("r4", 3, "new"), ("r6", 1, "reverted")
+    ]

@@ -97,3 +97,20 @@ def test_changed_rows_are_found_from_redacted_snapshots(spark, archive):
     assert values(changed, "side", "row.id") == [("after", 2), ("before", 2), ("before", 3)]
     verdict = dict(values(compare_runs(spark, archive.root, "sql", "before", "after"), "check_name", "violations"))
     assert (verdict["results"], verdict["detail_counts"], verdict["header_counts"]) == (3, 1, 0)
+
+
+def test_texts_that_are_not_queries_fail_without_being_run(spark, archive, tmp_path):
+    spark.range(3).createOrReplaceTempView("numbers")
+    target = f"DIRECTORY '{tmp_path}/written' USING parquet"
+    commands = [
+        "DROP VIEW numbers",
+        "SET spark.sql.ansi.enabled = false",
+        f"WITH one AS (SELECT 1) INSERT OVERWRITE {target} SELECT * FROM one",
+        f"FROM numbers INSERT OVERWRITE {target} SELECT id",
+        "EXECUTE IMMEDIATE 'DROP VIEW numbers'",
+        "BEGIN DROP VIEW numbers; END",
+    ]
+    suite = [NamedQuery("q", text) for text in (*commands, "WITH n AS (SELECT * FROM numbers) SELECT 'DROP' FROM n;")]
+    summary = take_snapshot(archive, suite, "r", "m").orderBy("position").collect()
+    assert all(row.status == "FAILED" and "Only queries" in row.error for row in summary[:-1])
+    assert summary[-1].rows_returned == 3 and not (tmp_path / "written").exists()
