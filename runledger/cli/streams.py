@@ -9,13 +9,14 @@ from pyspark.sql import SparkSession
 from runledger.cli import options
 from runledger.sources.archive import Archive
 from runledger.streaming import live_comparison, live_history, live_runs
-from runledger.streaming.log_archive import archive_log_files
+from runledger.streaming.log_archive import archive_log_files, follow_log_files, read_progress
 from runledger.streaming.runner import Pace, wait_for
 
 
 def register(commands) -> None:
     logs = options.add_command(commands, "watch-logs", _watch_logs)
-    logs.add_argument("logs", help="the folder into which complete log files are moved")
+    logs.add_argument("logs", help="the folder of the log files")
+    logs.add_argument("--closed-files", action="store_true", help="files arrive complete, perhaps compressed")
     options.add_archive(logs)
     options.add_log_keys(logs)
     _add_triggers(logs)
@@ -29,7 +30,7 @@ def register(commands) -> None:
 
     for name, run in (("watch-runs", _runs), ("watch-sessions", _sessions), ("watch-completions", _completions)):
         table_command(name, run).add_argument(
-            "--lateness", default=Pace.lateness, help="how late a row may arrive, or '' for no limit (%(default)s)"
+            "--lateness", help="expire state, and drop rows that are later than this, e.g. '1 day'"
         )
     alerts = table_command("watch-regressions", _regressions)
     options.add_pairs(alerts)
@@ -44,13 +45,16 @@ def _add_triggers(parser: ArgumentParser) -> None:
 
 
 def _pace(arguments: Namespace) -> Pace:
-    return Pace(arguments.every, arguments.max_files, getattr(arguments, "lateness", None) or None)
+    return Pace(arguments.every, arguments.max_files, getattr(arguments, "lateness", None))
 
 
 def _watch_logs(spark: SparkSession, arguments: Namespace) -> None:
-    """Archive log files as they arrive."""
+    """Archive log files as they arrive and grow."""
     archive = Archive.open(spark, arguments.archive)
-    wait_for(archive_log_files(archive, arguments.logs, _pace(arguments), dict(arguments.key)))
+    watch = archive_log_files if arguments.closed_files else follow_log_files
+    wait_for(watch(archive, arguments.logs, _pace(arguments), dict(arguments.key)))
+    if not arguments.closed_files:
+        options.present(read_progress(archive), "log_progress")
 
 
 def _runs(spark: SparkSession, arguments: Namespace) -> None:

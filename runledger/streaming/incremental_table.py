@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -20,8 +21,9 @@ _PREFIX = "batch="
 class IncrementalTable:
     """Each micro-batch stores its changes in a folder of its own, and readers ``merge`` them by key.
 
-    A batch thus costs what it changes, and a replayed batch is recognized by its folder. Every
-    ``compact_every``-th folder holds the whole table, so readers need no earlier one and those may be expired.
+    A batch thus costs what it changes, and a replayed batch is recognized by its folder. Folders are compacted in
+    tiers: every ``compact_every``-th also holds the batches since the last such one, every ``compact_every ** 2``-th
+    those since the last of its own tier, and so on. A change is rewritten once per tier, not once per compaction.
     ``merge`` gets rows of ``schema`` with their ``batch`` and returns rows of ``schema``.
     """
 
@@ -29,17 +31,21 @@ class IncrementalTable:
     path: str
     schema: StructType
     merge: Callable[[DataFrame], DataFrame]
-    compact_every: int = 50
+    compact_every: int = 20
+
+    def __post_init__(self) -> None:
+        if self.compact_every < 2:
+            raise ValueError("A compaction needs at least two batches.")
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store one micro-batch; this is a ``foreachBatch`` function."""
-        if self._is_complete(batch_id):
+        if self.has_batch(batch_id):
             # A replayed batch must still be computed, or the state of its stream would miss it.
             changes.write.format("noop").mode("overwrite").save()
             return
         rows = changes.select(*self.schema.names)
-        if batch_id > 0 and batch_id % self.compact_every == 0:
-            rows = self.merge(self._versions().unionByName(rows.withColumn("batch", F.lit(batch_id))))
+        if (span := self._span(batch_id)) > 1:
+            rows = self.merge(self._versions(after=batch_id - span).unionByName(rows.withColumn("batch", F.lit(batch_id))))
         rows.select(*self.schema.names).write.mode("overwrite").parquet(self._folder(batch_id))
         filesystem.touch(self.spark, f"{self._folder(batch_id)}/_COMPLETE")
 
@@ -47,13 +53,23 @@ class IncrementalTable:
         """The table as of the last completed micro-batch."""
         return self.merge(self._versions()).select(*self.schema.names)
 
-    def _versions(self) -> DataFrame:
+    def has_batch(self, batch_id: int) -> bool:
+        return filesystem.exists(self.spark, f"{self._folder(batch_id)}/_COMPLETE")
+
+    def _span(self, batch_id: int) -> int:
+        """The number of batches that a folder holds."""
+        span = 1
+        while batch_id and batch_id % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        return span
+
+    def _versions(self, after: int = -1) -> DataFrame:
         stored = (int(name.removeprefix(_PREFIX)) for name in filesystem.subfolders(self.spark, self.path))
-        folders = []
-        for batch_id in filter(self._is_complete, sorted(stored, reverse=True)):
-            folders.append(self._folder(batch_id))
-            if batch_id % self.compact_every == 0:
-                break
+        folders, wanted = [], math.inf
+        for batch_id in sorted(stored, reverse=True):
+            if after < batch_id <= wanted and self.has_batch(batch_id):
+                folders.append(self._folder(batch_id))
+                wanted = batch_id - self._span(batch_id)
         schema = schema_of(self.schema, batch=LONG)
         if not folders:
             return small_table(self.spark, [], schema)
@@ -61,6 +77,3 @@ class IncrementalTable:
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/{_PREFIX}{batch_id}"
-
-    def _is_complete(self, batch_id: int) -> bool:
-        return filesystem.exists(self.spark, f"{self._folder(batch_id)}/_COMPLETE")

@@ -6,6 +6,8 @@ the comparison.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +21,7 @@ from runledger.scratch import scratch_scope, stage
 from runledger.sources.runs import RUN, read_runs
 from runledger.sources.tables import table_path
 from runledger.streaming.incremental_table import IncrementalTable
+from runledger.streaming.lookup_table import LookupTable
 from runledger.streaming.runner import Pace, header_stream, start, table_stream
 
 # A stateful stream gets no adaptive skew handling, so a busy query's rows are spread over this many tasks.
@@ -50,7 +53,7 @@ def start_regression_alerts(
     status = F.col("status")
     slower = (status == SUCCEEDED) & slower_by(F.col("baseline_ms"), F.col("duration_ms"), threshold)
     alerts = (
-        header_stream(spark, folder, pace, "model", "query_hash", "status", "duration_ms")
+        header_stream(spark, folder, replace(pace, lateness=None), "model", "query_hash", "status", "duration_ms")
         .withColumn("salt", F.pmod(F.hash("run_key"), F.lit(_SALTS)))
         .join(baseline, [*RUN, "model", "query_hash", "salt"])
         .withColumn("alert", F.when(status == FAILED, FAILED).when(slower, "SLOWER"))
@@ -88,14 +91,15 @@ def start_result_drift(
     hashes = ["query_hash", "row_hash"]
     details = read_runs(spark, folder, compared_run_ids(pairs)).sql_details
     stored = details.select(F.col("run_id").alias("run_a"), *hashes).dropna().join(pairs, "run_a", "left_semi")
-    known_rows = stage(stored.distinct())
-    known_queries = stage(known_rows.drop("row_hash").distinct())
+    baselines = LookupTable(stored.distinct(), ["run_a", "query_hash"])
     table = _drift_table(spark, output)
 
     @scratch_scope(spark)
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         # Read back in the caller's session, the batch is joined with adaptive execution, which splits hot keys.
         rows = stage(batch, spark).join(pairs, "run_b")
+        known_rows = baselines.near(rows)
+        known_queries = known_rows.drop("row_hash").distinct()
         drifted_key = F.when(F.col("seen").isNull(), F.col("run_key")).alias("drifted_key")
         counts = (
             attach(rows, _met_in(known_rows, rows, "seen"), known_rows.columns, "left")

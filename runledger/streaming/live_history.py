@@ -15,6 +15,7 @@ from runledger.schemas import FLAG, INSTANT, LONG, TEXT, schema_of
 from runledger.scratch import scratch_scope, stage
 from runledger.sources.history import stored_history
 from runledger.streaming.incremental_table import IncrementalTable
+from runledger.streaming.lookup_table import FolderLookup
 from runledger.streaming.runner import Pace, start, table_stream
 
 # The time after which clients give up on a request.
@@ -104,19 +105,17 @@ def read_workload(spark: SparkSession, output: str) -> DataFrame:
 def start_workload_upsert(spark: SparkSession, folder: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep the table behind ``read_workload`` current. A query's plan and result must be stored before it arrives.
 
-    Query ids are unique and all figures add up, so the stream needs no state and no row is ever late.
+    Query ids are unique and all figures add up, so the stream needs no state and no row is ever late. Plans and
+    results are laid out by query once per file, and a batch reads only the parts that can hold its queries.
     """
     table = _workload_table(spark, output)
+    lookups = {name: FolderLookup(spark, folder, name, ["query_id"]) for name in ("queries_planned", "query_results")}
 
     @scratch_scope(spark)
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = stage(batch, spark)
-        history = stored_history(spark, folder)
-        theirs = {
-            name: history.table(name).join(arrived, "query_id", "left_semi")
-            for name in ("queries_planned", "query_results")
-        }
-        queries = user_queries(successful(history.with_tables(queries=arrived, **theirs)))
+        theirs = {name: lookup.near(arrived).join(arrived, "query_id", "left_semi") for name, lookup in lookups.items()}
+        queries = user_queries(successful(stored_history(spark, folder).with_tables(queries=arrived, **theirs)))
         entries = queries.dropna(subset=["cube_name", "query_language"]).withColumns(
             {
                 "num_queries": F.lit(1),

@@ -1,31 +1,104 @@
-"""Archiving run logs as they arrive."""
+"""Archiving run logs as they arrive. A new batch only appends: it opens none of the archive's files."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from runledger.jobs.log_loading import add_records, parse_for_loading
-from runledger.scratch import scratch_scope
+from runledger import filesystem
+from runledger.jobs.log_loading import append_records, parse_for_loading
+from runledger.operators.log_records import split_frames
+from runledger.operators.ordered import number_staged
+from runledger.operators.relational import greatest_per_key, union_all, zero_if_null
+from runledger.schemas import FAILED, LONG, RUN_TABLES, TEXT, schema_of
+from runledger.scratch import scratch_scope, stage
 from runledger.sources.archive import Archive
+from runledger.sources.growing_files import SPLIT_BYTES, appended_lines
 from runledger.sources.run_logs import number_lines, with_split
 from runledger.sources.tables import spread
+from runledger.streaming.incremental_table import IncrementalTable
 from runledger.streaming.runner import Pace, start, table_stream
 
+_LOG = logging.getLogger(__name__)
+
+_PROGRESS = schema_of(log_file=TEXT, lines=LONG, rewrites=LONG)
+
+
+def follow_log_files(
+    archive: Archive,
+    log_folder: str,
+    pace: Pace = Pace(),
+    keys: Mapping[str, str] | None = None,
+    split_bytes: int = SPLIT_BYTES,
+) -> StreamingQuery:
+    """Watch a folder of text logs that are still being written, and archive each line once it is complete.
+
+    A file that was overwritten or shortened is reported, by a warning and in ``read_progress``, and is read again
+    from its first line. What was archived from it stays, and a line that is the same as before isn't added twice.
+    """
+    progress = _progress_table(archive)
+
+    @scratch_scope(archive.spark)
+    def load(batch: DataFrame, batch_id: int) -> None:
+        if progress.has_batch(batch_id):
+            return
+        arrived = stage(batch.withColumn("id", F.monotonically_increasing_id()), archive.spark)
+        files = stage(_advanced(progress.read(), arrived))
+        rewritten, example = files.where("rewritten").agg(F.count("*"), F.min("log_file")).first()
+        if rewritten:
+            _LOG.warning("%d log files were overwritten or shortened and are read again, such as %s.", rewritten, example)
+        lines = number_staged(arrived.dropna(), "line_no", by="log_file", block="split").join(files, "log_file").select(
+            "log_file",
+            (F.col("line_no") + F.col("lines_before")).alias("line_no"),
+            F.make_valid_utf8(F.col("line").cast("string")).alias("line"),
+        )
+        repeated = _tried_before(archive, "growing_logs", batch_id) or rewritten > 0
+        append_records(archive, parse_for_loading(lines, keys=keys), maybe_stored=repeated)
+        progress.upsert(files, batch_id)
+
+    writer = appended_lines(archive.spark, log_folder, split_bytes).writeStream.foreachBatch(load)
+    return start(archive.spark, writer, archive.root, "growing_logs", pace)
+
+
+def read_progress(archive: Archive) -> DataFrame:
+    """Per followed file, the ``lines`` read from its present content and the number of its ``rewrites``."""
+    return _progress_table(archive).read()
+
+
+def deliveries(archive: Archive) -> DataFrame:
+    """What each log file has put into each run table and into the quarantine, per run."""
+    tables = {name: archive.table(name).read() for name in RUN_TABLES}
+    tables["quarantine"] = split_frames(archive.quarantine().read())
+    return (
+        union_all(rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items())
+        .groupBy("log_file", "table_name", "run_id")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("line_no").alias("first_line_no"),
+            F.max("line_no").alias("last_line_no"),
+            F.max("ts").alias("last_ts"),
+            F.count_distinct("run_key").alias("run_keys"),
+            F.count_if(F.col("status") == FAILED).alias("failed_rows"),
+        )
+    )
+
 
 def archive_log_files(
     archive: Archive, log_folder: str, pace: Pace = Pace(), keys: Mapping[str, str] | None = None
 ) -> StreamingQuery:
-    """Watch a folder for text logs. A file is read once, so move it there only when it is complete."""
+    """Watch a folder into which complete text logs, compressed or not, are moved. A file is read once."""
     return _archive(archive, with_split(pace.reader(archive.spark).text(log_folder)), number_lines, pace, keys)
 
 
 def archive_line_table(
     archive: Archive, folder: str, pace: Pace = Pace(), keys: Mapping[str, str] | None = None
 ) -> StreamingQuery:
-    """Watch a data folder's ``run_log_lines``, where a log shipper delivers numbered lines as Parquet."""
+    """Watch a data folder's ``run_log_lines``, where a log shipper delivers each numbered line once, as Parquet."""
     return _archive(archive, table_stream(archive.spark, folder, "run_log_lines", pace), spread, pace, keys)
 
 
@@ -36,9 +109,41 @@ def _archive(
     pace: Pace,
     keys: Mapping[str, str] | None,
 ) -> StreamingQuery:
-    # The checkpoint skips finished files, and add_records makes a replayed batch harmless. No row can be late.
     @scratch_scope(archive.spark)
-    def load(batch: DataFrame, _batch_id: int) -> None:
-        add_records(archive, parse_for_loading(to_lines(batch), keys=keys))
+    def load(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_for_loading(to_lines(batch), keys=keys)
+        append_records(archive, parsed, maybe_stored=_tried_before(archive, "log_archive", batch_id))
 
     return start(archive.spark, arriving.writeStream.foreachBatch(load), archive.root, "log_archive", pace)
+
+
+def _tried_before(archive: Archive, stream: str, batch_id: int) -> bool:
+    """Note that a batch begins, and tell whether it is a replay, or the first, whose files another job may have loaded."""
+    marker = f"{archive.root}/_checkpoints/{stream}/begun/{batch_id}"
+    tried = filesystem.exists(archive.spark, marker)
+    filesystem.touch(archive.spark, marker)
+    return tried or batch_id == 0
+
+
+def _progress_table(archive: Archive) -> IncrementalTable:
+    newest = partial(greatest_per_key, keys=["log_file"], order=["batch"])
+    return IncrementalTable(archive.spark, f"{archive.root}/log_progress", _PROGRESS, newest)
+
+
+def _advanced(progress: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The progress of a batch's files after it, with their ``lines_before`` it and whether they were ``rewritten``."""
+    rewritten = (F.col("first_split") == 0) & (F.col("lines") > 0)
+    before = F.when(rewritten, 0).otherwise(F.col("lines"))
+    return (
+        arrived.groupBy("log_file")
+        .agg(F.min("split").alias("first_split"), F.count("line").alias("arrived"))
+        .join(progress, "log_file", "left")
+        .withColumns(zero_if_null("lines", "rewrites"))
+        .select(
+            "log_file",
+            (before + F.col("arrived")).alias("lines"),
+            (F.col("rewrites") + rewritten.cast("long")).alias("rewrites"),
+            before.alias("lines_before"),
+            rewritten.alias("rewritten"),
+        )
+    )

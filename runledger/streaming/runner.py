@@ -33,14 +33,14 @@ class Pace:
     """How a stream takes its input.
 
     ``interval`` is the time between triggers; without one, the stream takes what has arrived and stops.
-    ``max_files`` limits a trigger; without a limit the first takes every waiting file, so none of it is late.
-    ``lateness`` bounds the state of the jobs that work in event time: a row that arrives in a later trigger and
-    further behind than this is dropped, with a warning. With None, no row is ever late and no state expires.
+    ``max_files`` limits a trigger. By default no row is ever late, and state, which lies on disk, never expires.
+    ``lateness`` opts into expiry for the jobs that work in event time: a row that arrives in a later trigger and
+    further than this behind all of the job's tables is then dropped, with a warning.
     """
 
     interval: str | None = None
     max_files: int | None = None
-    lateness: str | None = "1 day"
+    lateness: str | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         # By default, Spark skips a new file that was last modified a week before the newest one it has seen.
@@ -57,18 +57,20 @@ def table_stream(spark: SparkSession, folder: str, name: str, pace: Pace) -> Dat
 
 
 def header_stream(spark: SparkSession, folder: str, pace: Pace, *columns: str) -> DataFrame:
-    """Both header tables as one stream, with ``protocol``, ``run_id``, ``run_key``, ``ts`` and ``columns``."""
+    """Both header tables as one stream, with ``protocol``, ``run_id``, ``run_key``, ``ts`` and ``columns``.
+
+    Each table has a watermark of its own, if there is any, so the faster never expires the rows of the slower.
+    """
     sql, xmla = (
-        table_stream(spark, folder, name, pace).withColumn("protocol", F.lit(protocol))
+        pace.watermarked(table_stream(spark, folder, name, pace), "ts").withColumn("protocol", F.lit(protocol))
         for protocol, name in HEADER_TABLE.items()
     )
     return sql.unionByName(xmla, allowMissingColumns=True).select(*RUN, "run_key", "ts", *columns)
 
 
 def execution_stream(spark: SparkSession, folder: str, pace: Pace, *columns: str) -> DataFrame:
-    """``header_stream`` with each execution once. Copies share their time, by which they are later forgotten."""
-    headers = pace.watermarked(header_stream(spark, folder, pace, *columns), "ts")
-    return headers.dropDuplicates(["protocol", "run_key", "ts"])
+    """``header_stream`` with each execution once. Copies share their time, by which they can be forgotten."""
+    return header_stream(spark, folder, pace, *columns).dropDuplicates(["protocol", "run_key", "ts"])
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, output: str, name: str, pace: Pace) -> StreamingQuery:

@@ -17,9 +17,20 @@ from runledger.sources.archive import Archive
 from runledger.sources.tables import read_table, small_table
 from runledger.streaming import live_comparison, live_history, live_runs
 from runledger.streaming.incremental_table import IncrementalTable
-from runledger.streaming.log_archive import archive_log_files
+from runledger.streaming.log_archive import archive_log_files, follow_log_files, read_progress
+from runledger.streaming.lookup_table import FolderLookup
 from runledger.streaming.runner import Pace, wait_for
-from tests.support import assert_same_rows, at, database, deliver, execution, log_line, values
+from tests.support import (
+    assert_same_rows,
+    at,
+    database,
+    deliver,
+    execution,
+    files_under,
+    log_line,
+    physical_plan,
+    values,
+)
 
 HEADERS = ("sql_headers", "xmla_headers")
 
@@ -77,20 +88,42 @@ def test_shuffled_deliveries_with_restarts_give_the_batch_result(spark, folders,
     for delivery in range(3):
         for table in streamed:
             deliver(folder, table, [row for row in tables[table] if row.get("run_id") != "7"][delivery::3])
-        assert wait_for(start(spark, str(folder), str(output), Pace(lateness=None))) == 0
+        assert wait_for(start(spark, str(folder), str(output), Pace())) == 0
         if delivery == 1:
             forget_last_commit(output)
     assert_same_rows(read(spark, str(output)), database(str(folder)).sql(statement(name)))
 
 
+@pytest.mark.parametrize("name", ["stream_run_summary", "stream_session_activity", "stream_history_completions"])
+def test_a_table_that_arrives_wholly_after_the_other_loses_nothing(spark, folders, tmp_path, name):
+    streamed, start, read = JOBS[name]
+    folder, output = tmp_path / "data", str(tmp_path / "output")
+    deliver(folder, streamed[1], [])
+    for table, pace in zip(streamed, (Pace(), Pace(max_files=1))):
+        rows = pq.read_table(f"{folders['sf0.01']}/{table}.parquet")
+        for part in (rows[len(rows) // 2 :], rows[: len(rows) // 2]):
+            deliver(folder, table, part)
+        assert wait_for(start(spark, str(folder), output, pace)) == 0
+    assert_same_rows(read(spark, output), database(folders["sf0.01"]).sql(statement(name)))
+
+
+def test_one_protocol_never_expires_the_rows_of_the_other(spark, tmp_path):
+    output = str(tmp_path / "output")
+    for sql_second, xmla_seconds in ((90_000, []), (90_001, [0]), (90_002, [1])):
+        deliver(tmp_path, "sql_headers", [execution("s", sql_second)])
+        deliver(tmp_path, "xmla_headers", [execution("x", second) for second in xmla_seconds])
+        assert wait_for(live_runs.start_run_summary(spark, str(tmp_path), output, Pace(lateness="1 hour"))) == 0
+    assert values(live_runs.read_run_summary(spark, output), "run_id", "executions") == [("s", 3), ("x", 2)]
+
+
 def test_late_row_unites_stretches_until_the_watermark_passes(spark, tmp_path):
     def arrive(*seconds: int) -> tuple[int, list]:
         deliver(tmp_path, "sql_headers", [execution("r", second) for second in seconds])
+        deliver(tmp_path, "xmla_headers", [execution("r", max(seconds) + 9, session_id=None)] * (max(seconds) > 90))
         dropped = wait_for(live_runs.start_session_activity(spark, str(tmp_path), output, Pace(lateness="1 hour")))
         return dropped, values(live_runs.read_session_activity(spark, output), "first_ts", "executions")
 
     output = str(tmp_path / "output")
-    deliver(tmp_path, "xmla_headers", [])
     assert arrive(0, 60, 91) == (0, [(at(0), 1), (at(60), 1), (at(91), 1)])
     assert arrive(30, 60, 9_000) == (0, [(at(0), 3), (at(91), 1), (at(9_000), 1)])
     arrive(9_001)
@@ -130,6 +163,57 @@ def test_watched_log_files_are_archived_once_and_feed_the_live_summary(spark, tm
     assert values(live_runs.read_run_summary(spark, output), "run_id", "executions") == [("r", 1), ("s", 1)]
 
 
+def test_appended_lines_are_archived_once_and_rewritten_files_are_reported(spark, tmp_path, caplog):
+    log, archive = tmp_path / "logs" / "a b.log", Archive.open(spark, str(tmp_path / "archive"))
+    log.parent.mkdir()
+
+    def follow(content: bytes) -> list:
+        log.write_bytes(content)
+        wait_for(follow_log_files(archive, str(log.parent), split_bytes=50))
+        return values(archive.table("sql_headers").read(), "line_no", "run_key")
+
+    # The lines are made up. The first append stops inside a character.
+    one, two, three, other = (log_line(f"run_id=r run_key={key}").encode() + b"\r\n" for key in ("a", "é", "c", "z"))
+    assert follow(one + two[:-4]) == [(1, "a")]
+    assert follow(one + two + b"\n" + one) == [(1, "a"), (2, "é"), (4, "a")]
+    forget_last_commit(Path(archive.root))
+    (tmp_path / "archive/log_progress/batch=1/_COMPLETE").unlink()
+    assert follow(one + two + b"\n" + one + three) == [(1, "a"), (2, "é"), (4, "a"), (5, "c")]
+    assert "overwritten" not in caplog.text
+    assert follow(one + other) == [(1, "a"), (2, "z"), (2, "é"), (4, "a"), (5, "c")]
+    assert values(read_progress(archive), "log_file", "lines", "rewrites") == [(f"file:{log}", 2, 1)]
+    assert "overwritten" in caplog.text
+
+
+def test_a_new_batch_opens_no_file_of_the_archive(spark, tmp_path):
+    log, archive = tmp_path / "logs" / "a.log", Archive.open(spark, str(tmp_path / "archive"))
+    log.parent.mkdir()
+    for count in (1, 2):
+        log.write_text(f"{log_line('run_id=r run_key=k')}\n" * count)
+        wait_for(follow_log_files(archive, str(log.parent)))
+        # The files are ruined on purpose, so that reading any of them would fail.
+        for path in files_under(archive.table("sql_headers").path):
+            Path(path).write_text("ruined")
+    assert len(files_under(archive.table("sql_headers").path)) == 2
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_batch_and_sees_new_files(spark, tmp_path):
+    deliver(tmp_path, "queries_planned", [{"query_id": str(number)} for number in range(1_000)])
+    lookup = FolderLookup(spark, str(tmp_path), "queries_planned", ["query_id"])
+    deliver(tmp_path, "queries_planned", [{"query_id": "late"}])
+    near = lookup.near(spark.sql("VALUES '7', 'late' AS batch(query_id)"))
+    assert values(near, "query_id") == ["7", "late"] and "PushedFilters: [In(_bucket" in physical_plan(near)
+
+
+def test_compaction_rewrites_only_the_batches_of_its_tier(spark, tmp_path):
+    table = IncrementalTable(spark, str(tmp_path), schema_of(id=LONG), lambda rows: rows, compact_every=3)
+    for batch_id in range(14):
+        table.upsert(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    held = {batch_id: values(spark.read.parquet(f"{tmp_path}/batch={batch_id}"), "id") for batch_id in (6, 9, 12)}
+    assert held == {6: [4, 5, 6], 9: [*range(1, 10)], 12: [10, 11, 12]}
+    assert values(table.read(), "id") == [*range(14)]
+
+
 def test_incremental_table_ignores_replays_and_unfinished_or_compacted_batches(spark, tmp_path):
     schema = schema_of(key=LONG, total=LONG)
 
