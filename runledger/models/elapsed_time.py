@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.times import MICROS_PER_MILLI
-from runledger.models.features import QUERY_FEATURES, Evaluation, fit_and_store, split_at, with_query_features
+from runledger.models.features import (
+    MAX_ITERATIONS,
+    QUERY_FEATURES,
+    Evaluation,
+    fit_and_store,
+    split_at,
+    with_convergence,
+    with_query_features,
+)
 from runledger.operators.history import subqueries_by_query
 from runledger.scratch import stage
 from runledger.sources.history import History
@@ -36,11 +44,14 @@ def predict(model: PipelineModel, queries: DataFrame) -> DataFrame:
     return model.transform(queries).select(*queries.columns, F.exp("prediction").alias("predicted_ms"))
 
 
-def train_and_evaluate(history: History, cutoff: datetime, output: str) -> Evaluation:
+def train_and_evaluate(
+    history: History, cutoff: datetime, output: str, max_iterations: int = MAX_ITERATIONS
+) -> Evaluation:
     """Learn from the queries before ``cutoff``, store ``elapsed_time_model`` and predict the rest with it."""
     training, held_out = split_at(stage(timed_examples(history)), cutoff)
     training = training.withColumn("label", F.log("actual_ms"))
-    model = fit_and_store(training, FEATURES, LinearRegression(), _PRIOR_WEIGHT, f"{output}/elapsed_time_model")
+    learner = LinearRegression(maxIter=max_iterations)
+    model = fit_and_store(training, FEATURES, learner, _PRIOR_WEIGHT, f"{output}/elapsed_time_model")
     predictions = predict(model, held_out).select("query_id", "actual_ms", "predicted_ms")
     (typical,) = training.agg(F.avg("label")).first()
     quality = predictions.agg(
@@ -48,7 +59,7 @@ def train_and_evaluate(history: History, cutoff: datetime, output: str) -> Evalu
         _log_error(F.log("predicted_ms")).alias("log_rmse"),
         _log_error(F.lit(typical)).alias("constant_log_rmse"),
     )
-    return Evaluation(predictions, quality).store(output, "elapsed_time")
+    return Evaluation(predictions, with_convergence(quality, model)).store(output, "elapsed_time")
 
 
 def _log_error(predicted_log: Column) -> Column:

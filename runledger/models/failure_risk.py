@@ -10,7 +10,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runledger.models.features import QUERY_FEATURES, Evaluation, fit_and_store, split_at, with_query_features
+from runledger.models.features import (
+    MAX_ITERATIONS,
+    QUERY_FEATURES,
+    Evaluation,
+    fit_and_store,
+    split_at,
+    with_convergence,
+    with_query_features,
+)
 from runledger.operators.ordered import running_total
 from runledger.scratch import stage
 from runledger.sources.history import History
@@ -33,14 +41,16 @@ def predict(model: PipelineModel, queries: DataFrame) -> DataFrame:
     return model.transform(queries).select(*queries.columns, vector_to_array("probability")[1].alias("risk"))
 
 
-def train_and_evaluate(history: History, cutoff: datetime, output: str) -> Evaluation:
+def train_and_evaluate(
+    history: History, cutoff: datetime, output: str, max_iterations: int = MAX_ITERATIONS
+) -> Evaluation:
     """Learn from the queries before ``cutoff``, store ``failure_risk_model`` and score the rest with it."""
     training, held_out = split_at(stage(labelled_examples(history)), cutoff)
     training = training.withColumn("label", F.col("failed").cast("double"))
-    learner = LogisticRegression(family="binomial")
+    learner = LogisticRegression(family="binomial", maxIter=max_iterations)
     model = fit_and_store(training, QUERY_FEATURES, learner, _PRIOR_WEIGHT, f"{output}/failure_risk_model")
     predictions = predict(model, held_out).select("query_id", "failed", "risk")
-    return Evaluation(predictions, ranking_quality(predictions)).store(output, "failure_risk")
+    return Evaluation(predictions, with_convergence(ranking_quality(predictions), model)).store(output, "failure_risk")
 
 
 def ranking_quality(predictions: DataFrame) -> DataFrame:

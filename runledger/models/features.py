@@ -22,6 +22,7 @@ from runledger.sources.tables import write_table
 QUERY_FEATURES = ("cube_name", "project_id", "query_language", "hour", "template", "query_hash", "text_size")
 # Features are hashed, so a model's size is fixed however many distinct texts the history holds.
 HASHED_FEATURES = 2**16
+MAX_ITERATIONS = 500
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ def split_at(examples: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFram
 def fit_and_store(
     training: DataFrame, features: Sequence[str], learner: Estimator, prior_weight: float, path: str
 ) -> PipelineModel:
-    """Fit a linear learner on hashed features, save it at ``path`` and return the saved copy.
+    """Fit a linear learner on hashed features, and save it at ``path``.
 
     The ridge penalty is a fixed prior on each coefficient: a rare text stays close to its template and model,
     while a frequent one gets an effect of its own.
@@ -68,6 +69,14 @@ def fit_and_store(
     if examples == 0:
         raise ValueError("No query before the cutoff is fit for training.")
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    learner = learner.copy().setParams(regParam=prior_weight / examples, standardization=False, maxIter=50, tol=1e-4)
-    Pipeline(stages=[hasher, learner]).fit(training).write().overwrite().save(path)
-    return PipelineModel.load(path)
+    learner = learner.copy().setParams(regParam=prior_weight / examples, standardization=False, tol=1e-4)
+    model = Pipeline(stages=[hasher, learner]).fit(training)
+    model.write().overwrite().save(path)
+    return model
+
+
+def with_convergence(quality: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add the ``iterations`` that a fit took, and whether it ``converged`` before their limit."""
+    learned = model.stages[-1]
+    iterations = learned.summary.totalIterations
+    return quality.withColumns({"iterations": F.lit(iterations), "converged": F.lit(iterations < learned.getMaxIter())})

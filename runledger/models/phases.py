@@ -8,30 +8,31 @@ from pyspark.sql import functions as F
 from runledger.functions.numbers import floor_div
 from runledger.functions.times import MILLIS_PER_SECOND
 from runledger.operators.relational import attach, zero_if_null
-from runledger.operators.reports.timelines import per_bucket, time_axes
+from runledger.operators.reports.timelines import time_axes
 from runledger.scratch import checkpoint
 from runledger.sources.runs import RUN, Runs
 
-_BUCKETS = 200
-# Fewer executions than this are outliers rather than a phase.
-_MIN_EXECUTIONS = 10
+# A short run is looked at in about this many buckets.
+_SHORT_RUN_BUCKETS = 200
+# Less than this is outliers, or the bucket in which a shift happens, rather than a phase.
+_MIN_EXECUTIONS, _MIN_BUCKETS = 10, 3
 # How much a bucket's level wanders even with unlimited executions. Without it, a huge run would split anywhere.
 _LEVEL_NOISE = 0.05
 # A phase within this factor of the run's main one counts as steady too.
 _STEADY_FACTOR = 1.15
 
 
-def latency_phases(runs: Runs, depth: int = 3, min_z: float = 4.0) -> DataFrame:
-    """Split each run into at most ``2 ** depth`` phases by binary segmentation of its latency over time.
+def latency_phases(runs: Runs, min_z: float = 4.0, max_bucket_s: int = 20) -> DataFrame:
+    """Split each run into phases by binary segmentation of its latency over time, in buckets of up to ``max_bucket_s``.
 
     Latency is measured against each query's usual time, so a change in the mix of queries is not a shift. A
-    phase is cut where its two parts differ most, if they differ by ``min_z`` standard errors. Phases are
+    phase is cut where its two parts differ most, until none has parts ``min_z`` standard errors apart. Phases are
     labelled against the one with the most executions: ``steady`` if alike, ``light_load`` if faster, and if
     slower ``warm_up`` at the start of the run and ``saturation`` later.
     """
-    buckets = _levels(runs).withColumn("segment", F.lit(0))
-    for _ in range(depth):
-        buckets = _split_once(buckets, min_z)
+    buckets = checkpoint(_split_once(_buckets(runs, max_bucket_s), min_z))
+    while not buckets.where("moved").isEmpty():
+        buckets = checkpoint(_split_once(buckets, min_z))
     phases = buckets.groupBy(*RUN, "segment").agg(
         F.min("bucket_start_ms").alias("start_ms"),
         F.max(F.col("bucket_start_ms") + F.col("bucket_s") * MILLIS_PER_SECOND).alias("end_ms"),
@@ -48,6 +49,7 @@ def latency_phases(runs: Runs, depth: int = 3, min_z: float = 4.0) -> DataFrame:
         .otherwise("steady")
     )
     shift = 100 * (level / F.lag(level).over(run.orderBy("start_ms")) - 1)
+    phases = phases.withColumn("end_ms", F.coalesce(F.lead("start_ms").over(run.orderBy("start_ms")), "end_ms"))
     return phases.select(
         *RUN,
         phase.alias("phase"),
@@ -57,8 +59,8 @@ def latency_phases(runs: Runs, depth: int = 3, min_z: float = 4.0) -> DataFrame:
     )
 
 
-def _levels(runs: Runs) -> DataFrame:
-    """Per time bucket, the mean ``level`` of log latency above the usual, and its precision as ``weight``."""
+def _buckets(runs: Runs, max_bucket_s: int) -> DataFrame:
+    """Per busy time bucket, the sum and the squares of log latency above the usual. Each run is one ``segment``."""
     query, log_ms = ["protocol", "query_hash"], F.log("duration_ms")
     start_ms = F.coalesce("start_ms", F.unix_millis("ts") - F.col("duration_ms"))
     seconds = checkpoint(
@@ -86,31 +88,43 @@ def _levels(runs: Runs) -> DataFrame:
         "excess": count * excess,
         "squares": count * (excess**2 + F.col("log_variance") * stretch**2),
     }
-    axes = time_axes(seconds, F.col("at"), F.col("at"), _BUCKETS)
-    totals = (F.sum(term).alias(name) for name, term in sums.items())
-    buckets = per_bucket(attach(seconds, usual, query), axes, *totals).withColumns(zero_if_null(*sums))
-
-    def run_mean(total: str) -> Column:
-        run = Window.partitionBy(*RUN)
-        return F.try_divide(F.sum(total).over(run), F.sum("compared").over(run))
-
-    variance = F.greatest(run_mean("squares") - run_mean("excess") ** 2, F.lit(0))
-    weight = 1 / (F.try_divide(variance, F.col("compared")) + _LEVEL_NOISE**2)
-    estimates = {"level": F.try_divide("excess", "compared"), "weight": weight}
-    return buckets.withColumns(estimates).withColumns(zero_if_null(*estimates))
+    axes = time_axes(seconds, F.col("at"), F.col("at"), _SHORT_RUN_BUCKETS)
+    axes = axes.withColumn("bucket_s", F.least("bucket_s", F.lit(max_bucket_s)))
+    into_bucket = (F.col("at") - F.col("first_ms")) % (F.col("bucket_s") * MILLIS_PER_SECOND)
+    return (
+        attach(attach(seconds, usual, query), axes, RUN)
+        .groupBy(*RUN, F.col("first_ms").alias("segment"), "bucket_s", (F.col("at") - into_bucket).alias("bucket_start_ms"))
+        .agg(*(F.sum(term).alias(name) for name, term in sums.items()))
+        .withColumns(zero_if_null(*sums))
+    )
 
 
 def _split_once(buckets: DataFrame, min_z: float) -> DataFrame:
-    """Cut every segment in two at its most significant bucket, if it has one."""
+    """Cut every segment at its most significant bucket, if it has one. The later buckets are ``moved`` to a new one."""
     segment = Window.partitionBy(*RUN, "segment").orderBy("bucket_start_ms")
-    sides = (segment.rowsBetween(Window.unboundedPreceding, -1), segment.rowsBetween(0, Window.unboundedFollowing))
-    weights = [F.sum("weight").over(side) for side in sides]
-    before, after = (
-        F.try_divide(F.sum(F.col("weight") * F.col("level")).over(side), weight) for side, weight in zip(sides, weights)
-    )
+    whole = segment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def mean(total: str) -> Column:
+        return F.try_divide(F.sum(total).over(whole), F.sum("compared").over(whole))
+
+    def sides(term: Column) -> tuple[Column, Column]:
+        before = F.sum(term).over(segment.rowsBetween(Window.unboundedPreceding, -1))
+        return before, F.sum(term).over(whole) - before
+
+    # The scatter is that of the segment, so the shifts that were already found don't hide the smaller ones.
+    variance = F.greatest(mean("squares") - mean("excess") ** 2, F.lit(0))
+    estimates = {
+        "level": F.try_divide("excess", "compared"),
+        "weight": 1 / (F.try_divide(variance, F.col("compared")) + _LEVEL_NOISE**2),
+    }
+    weights, totals = sides(F.col("weight")), sides(F.col("weight") * F.col("level"))
+    before, after = map(F.try_divide, totals, weights)
     z = F.abs(after - before) / F.sqrt(sum(F.try_divide(F.lit(1), weight) for weight in weights))
-    z = F.when(F.least(*(F.sum("compared").over(side) for side in sides)) >= _MIN_EXECUTIONS, z)
-    significant = F.when(F.col("z") >= min_z, F.struct("z", "bucket_start_ms"))
-    cut = F.max(significant).over(segment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    is_later = (F.col("bucket_start_ms") >= cut["bucket_start_ms"]).eqNullSafe(True)
-    return buckets.withColumn("z", z).withColumn("segment", F.col("segment") * 2 + is_later.cast("int"))
+    long_enough = (F.least(*sides(F.col("compared"))) >= _MIN_EXECUTIONS) & (F.least(*sides(F.lit(1))) >= _MIN_BUCKETS)
+    cut = F.max(F.when(F.col("z") >= min_z, F.struct("z", "bucket_start_ms"))).over(whole)["bucket_start_ms"]
+    moved = (F.col("bucket_start_ms") >= cut).eqNullSafe(True)
+    return (
+        buckets.withColumns(estimates)
+        .withColumn("z", F.when(long_enough, z))
+        .withColumns({"moved": moved, "segment": F.when(moved, cut).otherwise(F.col("segment"))})
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -15,17 +17,22 @@ from runledger.scratch import checkpoint
 from runledger.sources.history import History
 from runledger.sources.tables import write_table
 
+_LOG = logging.getLogger(__name__)
+
 _TRAITS = ("num_queries", "mean_ms", "mean_size")
 _AXES = tuple(f"{trait}_score" for trait in _TRAITS)
-_MIN_PARTITIONS = 8
-_TEXTS_PER_PARTITION = 500_000
-_MAX_ITERATIONS = 100
 # Fitting ends when no centre moves by more than this many standard deviations.
 _TOLERANCE = 0.01
 
 
-def cluster_workload(history: History, clusters: int = 8, seed: int = 0) -> DataFrame:
-    """Assign every successful text a ``cluster_id`` by k-means, and mark the one nearest each cluster's mean."""
+def cluster_workload(
+    history: History, clusters: int = 8, seed: int = 0, max_iterations: int = 300, partitions: int = 8
+) -> DataFrame:
+    """Assign every successful text a ``cluster_id`` by k-means, and mark the one nearest each cluster's mean.
+
+    The same ``seed`` and ``partitions`` (about one per million distinct texts) give the same clusters. A fit that
+    ``max_iterations`` stops before it has converged logs a warning.
+    """
     if clusters < 2:
         raise ValueError(f"At least two clusters are needed, got {clusters}.")
     texts = checkpoint(
@@ -38,7 +45,8 @@ def cluster_workload(history: History, clusters: int = 8, seed: int = 0) -> Data
             exact_mean("result_size").alias("mean_size"),
         )
     )
-    placed = _with_distance(_use_all_clusters(_assign(_standardized(texts), clusters, seed), clusters))
+    learner = KMeans(k=clusters, seed=seed, maxIter=max_iterations, tol=_TOLERANCE, predictionCol="cluster_id")
+    placed = _with_distance(_use_all_clusters(_assign(_standardized(texts, partitions), learner), clusters))
     nearest = placed.groupBy("cluster_id").agg(
         F.min_by("query_hash", F.struct("distance", "query_hash")).alias("nearest")
     )
@@ -65,26 +73,27 @@ def _repeatable_mean(value: Column) -> Column:
     return F.avg(value.cast("decimal(28,16)")).cast("double")
 
 
-def _standardized(texts: DataFrame) -> DataFrame:
+def _standardized(texts: DataFrame, partitions: int) -> DataFrame:
     """Add the standard score of each trait's logarithm, with rows in a layout that depends on the data alone.
 
     The first centres are drawn partition by partition, so a fixed layout is what makes a rerun repeat itself.
     """
     logs = {axis: F.log1p(trait) for axis, trait in zip(_AXES, _TRAITS)}
-    size, *means = texts.agg(F.count("*"), *map(_repeatable_mean, logs.values())).first()
+    means = texts.agg(*map(_repeatable_mean, logs.values())).first()
     offsets = {axis: value - (mean or 0) for (axis, value), mean in zip(logs.items(), means)}
     spreads = texts.agg(*(F.sqrt(_repeatable_mean(offset**2)).alias(axis) for axis, offset in offsets.items())).first()
     scores = {axis: offset / spreads[axis] if spreads[axis] else F.lit(0.0) for axis, offset in offsets.items()}
-    partitions = max(size // _TEXTS_PER_PARTITION, _MIN_PARTITIONS)
     return texts.withColumns(scores).repartition(partitions, "query_hash").sortWithinPartitions("query_hash")
 
 
-def _assign(points: DataFrame, clusters: int, seed: int) -> DataFrame:
+def _assign(points: DataFrame, learner: KMeans) -> DataFrame:
     if points.select(*_AXES).distinct().limit(2).count() < 2:
         return points.withColumn("cluster_id", F.lit(0))
     vectors = points.withColumn("features", array_to_vector(F.array(*_AXES)))
-    learner = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, predictionCol="cluster_id")
-    return checkpoint(learner.fit(vectors).transform(vectors).drop("features"))
+    model = learner.fit(vectors)
+    if model.summary.numIter >= learner.getMaxIter():
+        _LOG.warning("The clusters had not converged after %d iterations.", learner.getMaxIter())
+    return checkpoint(model.transform(vectors).drop("features"))
 
 
 def _use_all_clusters(assigned: DataFrame, clusters: int) -> DataFrame:
