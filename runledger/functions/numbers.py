@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 _HUNDREDTHS_OF_PERCENT = 10_000
 _EXACT_CENTS_BELOW = 1e12
+_MONEY = "decimal(30,2)"
 
 
 def wide(value: Column | str) -> Column:
@@ -66,13 +67,13 @@ def slower_by(before: Column, after: Column, threshold: float) -> Column:
 
 
 def money(column: str) -> Column:
-    """A floating-point amount as an exact two-place decimal; NaN and infinities become null."""
+    """A floating-point amount below 1e28 as an exact two-place decimal; NaN and infinities become null."""
     amount = F.col(column)
     cents = F.rint(amount * 100)
     # The general cast formats the number as text. Whole cents, the usual case, can do without that.
     whole_cents = (F.abs(amount) < _EXACT_CENTS_BELOW) & (cents / 100 == amount)
-    exact = (cents.cast("long").cast("decimal(15,0)") * F.lit(Decimal("0.01"))).cast("decimal(18,2)")
-    return F.when(whole_cents, exact).when(F.abs(amount) < math.inf, amount.cast("decimal(18,2)"))
+    exact = (cents.cast("long").cast("decimal(15,0)") * F.lit(Decimal("0.01"))).cast(_MONEY)
+    return F.when(whole_cents, exact).when(F.abs(amount) < math.inf, amount.cast(_MONEY))
 
 
 def tier(value: Column, bounds: Sequence[float], labels: Sequence[str]) -> Column:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Literal
+from functools import reduce
+from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +24,15 @@ class Dimension:
 
 @dataclass(frozen=True)
 class Attribute:
-    """A value per fact and the dimensions that it comes from. A ``costly`` one is never pushed into a scan."""
+    """A value per fact and the dimensions that it comes from. A ``costly`` one is never pushed into a scan.
+
+    ``on_facts`` turns one of its values into an equivalent test of a plain fact column, which a scan can use.
+    """
 
     value: Column
     dimensions: Sequence[str] = ()
     costly: bool = False
+    on_facts: Callable[[Any], Column] | None = None
 
 
 @dataclass(frozen=True)
@@ -61,11 +66,12 @@ class Cube:
     attributes: Mapping[str, Attribute]
     measures: Mapping[str, Measure]
 
-    def select(self, attributes: Iterable[str]) -> DataFrame:
-        """The attributes of every fact. Only the dimensions they need are joined; a missing row gives nulls."""
+    def select(self, attributes: Iterable[str], tests: Iterable[Column] = ()) -> DataFrame:
+        """The attributes of the facts that pass ``tests``, joining only the dimensions needed; no row gives nulls."""
         wanted = {name: self.attributes[name] for name in attributes}
         needed = {step for attribute in wanted.values() for name in attribute.dimensions for step in self._path(name)}
-        joined = self._with_dimensions(self.tables.table(self.facts), None, needed, "left")
+        facts = reduce(lambda rows, test: rows.where(test), tests, self.tables.table(self.facts))
+        joined = self._with_dimensions(facts, None, needed, "left")
         return joined.select(*(attribute.value.alias(name) for name, attribute in wanted.items()))
 
     def members(self, attributes: Sequence[str]) -> DataFrame:

@@ -29,13 +29,28 @@ def _passing(facts: DataFrame, where: Sequence[Filter], ignoring: Collection[str
     return facts
 
 
+def _on_facts(cube: Cube, options: Filter) -> Column:
+    """What a filter asks of the plain fact columns."""
+
+    def holds(option: Mapping[str, Collection]) -> Column:
+        tests = (
+            reduce(operator.or_, map(test, values), F.lit(False))
+            for name, values in option.items()
+            if (test := cube.attributes[name].on_facts)
+        )
+        return reduce(operator.and_, tests, F.lit(True))
+
+    return reduce(operator.or_, map(holds, options), F.lit(False))
+
+
 def _cells(cube: Cube, by: Sequence[str], measures: Sequence[str], where: Sequence[Filter] = ()) -> DataFrame:
     """The sum and count behind each measure at the finest grain. All totals are rolled up from these."""
     inputs = dict.fromkeys(cube.measures[name].attribute for name in measures)
     tested = sorted({name for options in where for option in options for name in option})
     costly = {name: F.col(name) for name in tested if cube.attributes[name].costly}
     # The cheap tests reach the scans, so that costly attributes are computed only for the facts that pass them.
-    facts = _passing(cube.select([*by, *inputs, *tested]), where, ignoring=costly)
+    facts = cube.select([*by, *inputs, *tested], [_on_facts(cube, options) for options in where])
+    facts = _passing(facts, where, ignoring=costly)
     if costly:
         facts = _passing(with_columns_once(facts, **costly), where)
     return facts.groupBy(*by).agg(
@@ -83,10 +98,13 @@ def _rolled_up(cube: Cube, parts: Sequence[DataFrame], levels: Sequence[str], me
     return lineages.groupBy("depth", *keys).agg(*_values(cube, measures))
 
 
+def _hierarchy_order(levels: Sequence[str], depth: str) -> list[Column]:
+    """Every member before its children, and a null member last among its siblings."""
+    return [key for index, level in enumerate(levels) for key in (F.col(depth) > index, F.asc_nulls_last(level))]
+
+
 def _in_hierarchy_order(members: DataFrame, levels: Sequence[str]) -> DataFrame:
-    """Add ``position`` from 0: every member before its children, and a null member last among its siblings."""
-    order = [key for index, level in enumerate(levels) for key in (F.col("depth") > index, F.asc_nulls_last(level))]
-    return number_rows(members, "position", order, start=0)
+    return number_rows(members, "position", _hierarchy_order(levels, "depth"), start=0)
 
 
 def level_members(cube: Cube, level: str, measures: Sequence[str], start: int = 0, count: int = PAGE_SIZE) -> DataFrame:
@@ -124,6 +142,45 @@ def cross_hierarchies(cube: Cube, hierarchies: Sequence[Hierarchy], measures: Se
     )
 
 
+def pivot(cube: Cube, axis: Sequence[tuple[Hierarchy, Collection]], measures: Sequence[str]) -> DataFrame:
+    """The non-empty tuples of crossed hierarchies, each drilled into the first-level members that are listed with it.
+
+    Tuples get a ``position`` from 0 in axis order, and per hierarchy a ``NAME_depth`` and the columns of its levels.
+    """
+    levels = {depth_column(each): each.attributes[: 2 if expanded else 1] for each, expanded in axis}
+    keys = [name for depth, shown in levels.items() for name in (depth, *shown)]
+    cells = _cells(cube, [name for name in keys if name not in levels], measures)
+    for (depth, shown), (_, expanded) in zip(levels.items(), axis):
+        deepest = F.when(F.col(shown[0]).isin(list(expanded)), len(shown)).otherwise(1)
+        below = {level: F.when(F.col(depth) > index, F.col(level)) for index, level in enumerate(shown)}
+        cells = cells.withColumn(depth, F.explode(F.sequence(F.lit(0), deepest))).withColumns(below)
+    tuples = cells.groupBy(*keys).agg(*_values(cube, measures)).dropna(how="all", subset=list(measures))
+    order = [key for depth, shown in levels.items() for key in _hierarchy_order(shown, depth)]
+    return number_rows(tuples, "position", order, start=0).select("position", *keys, *measures)
+
+
+def depth_column(hierarchy: Hierarchy) -> str:
+    return f"{hierarchy.name.lower()}_depth"
+
+
+def unique_names(hierarchy: Hierarchy, depth: Column, columns: Collection[str]) -> dict[str, Column]:
+    """The unique names of the ``member`` at ``depth`` (0 for All), of its ``parent`` and of its ``hierarchy``.
+
+    They suit any result whose ``columns`` include the levels that it shows: ``depth`` is a drill-down's or a pivot's
+    own column, and 0 or 1 by a cross product's ``NAME_all``.
+    """
+    own = F.concat_ws(".", _bracketed(F.lit(hierarchy.dimension)), _bracketed(F.lit(hierarchy.name)))
+    by_depth = F.array(
+        F.concat(own, F.lit(".[All]")),
+        *(
+            F.concat(own, F.lit("."), _bracketed(F.lit(level)), F.lit(".&"), _bracketed(F.col(attribute)))
+            for level, attribute in hierarchy.levels.items()
+            if attribute in columns
+        ),
+    )
+    return {"member": F.get(by_depth, depth), "parent": F.get(by_depth, depth - 1), "hierarchy": own}
+
+
 def member_properties(cube: Cube, hierarchy: Hierarchy, measures: Sequence[str]) -> DataFrame:
     """Every member of a hierarchy with the unique names that BI clients ask for.
 
@@ -132,20 +189,9 @@ def member_properties(cube: Cube, hierarchy: Hierarchy, measures: Sequence[str])
     levels = hierarchy.attributes
     *upper, lowest = (cube.members(levels[:depth]) for depth in range(1, len(levels) + 1))
     cells = attach(lowest, _cells(cube, levels, measures), levels, "left")
-    hierarchy_name = F.concat_ws(".", _bracketed(F.lit(hierarchy.dimension)), _bracketed(F.lit(hierarchy.name)))
-    names_by_depth = F.array(
-        F.concat(hierarchy_name, F.lit(".[All]")),
-        *(
-            F.concat(hierarchy_name, F.lit("."), _bracketed(F.lit(level)), F.lit(".&"), _bracketed(F.col(attribute)))
-            for level, attribute in hierarchy.levels.items()
-        ),
-    )
+    names = unique_names(hierarchy, F.col("depth"), levels)
     return _rolled_up(cube, [cells, *upper], levels, measures).select(
-        F.get(names_by_depth, "depth").alias("member_unique_name"),
-        F.get(names_by_depth, F.col("depth") - 1).alias("parent_unique_name"),
-        hierarchy_name.alias("hierarchy_unique_name"),
-        "depth",
-        *measures,
+        *(name.alias(f"{kind}_unique_name") for kind, name in names.items()), "depth", *measures
     )
 
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runledger.operators.cube import queries as cube_queries
 from runledger.plans.cube.sales_cube import (
     GEOGRAPHY,
+    NAMED_CALENDAR,
     PRICE_TIERS,
     REGIONS,
     SEGMENTS,
@@ -69,3 +71,15 @@ def cross_hierarchies(spark: SparkSession, folder: str) -> DataFrame:
 def member_properties(spark: SparkSession, folder: str) -> DataFrame:
     """Every region, nation and customer with its unique names and its order total."""
     return cube_queries.member_properties(order_cube(spark, folder), GEOGRAPHY, ["total_price"])
+
+
+def pivot_cellset(spark: SparkSession, folder: str) -> DataFrame:
+    """Total price by a drilled calendar crossed with regions, in axis order and with each member's unique names."""
+    tuples = cube_queries.pivot(
+        line_item_cube(spark, folder), [(NAMED_CALENDAR, EXPANDED_YEARS), (GEOGRAPHY, ())], ["total_price"]
+    )
+    columns = []
+    for prefix, hierarchy in (("date", NAMED_CALENDAR), ("geo", GEOGRAPHY)):
+        names = cube_queries.unique_names(hierarchy, F.col(cube_queries.depth_column(hierarchy)), tuples.columns)
+        columns += (names[kind].alias(f"{prefix}_{kind}") for kind in ("hierarchy", "member", "parent"))
+    return tuples.select("position", *columns, "total_price")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions.numbers import money, tier
@@ -15,6 +15,8 @@ TIER_BOUNDS = (0, 25_000, 50_000, 75_000, 100_000)
 TIER_LABELS = ("negative", "0-25k", "25-50k", "50-75k", "75-100k", "100k+")
 
 SHIP_CALENDAR = Hierarchy("Ship Date", "Calendar", {"Year": "ship_year", "Quarter": "ship_quarter"})
+# The same with quarter keys like 1998Q1, which are unique without their year.
+NAMED_CALENDAR = Hierarchy("Ship Date", "Calendar", {"Year": "ship_year", "Quarter": "ship_quarter_key"})
 PRICE_TIERS = Hierarchy("Price", "Tier", {"Tier": "price_tier"})
 REGIONS = Hierarchy("Customer", "Region", {"Region": "region_name"})
 SEGMENTS = Hierarchy("Customer", "Segment", {"Segment": "segment"})
@@ -50,8 +52,9 @@ def line_item_cube(spark: SparkSession, folder: str) -> Cube:
             "unit_profit": Attribute(unit_profit, ["part"]),
             "price_tier": Attribute(tier(price, TIER_BOUNDS, TIER_LABELS), costly=True),
             "profit_tier": Attribute(tier(profit, TIER_BOUNDS, TIER_LABELS), ["part"], costly=True),
-            "ship_year": Attribute(F.year("l_shipdate")),
+            "ship_year": Attribute(F.year("l_shipdate"), on_facts=_shipped_in),
             "ship_quarter": Attribute(F.quarter("l_shipdate")),
+            "ship_quarter_key": Attribute(F.concat(F.year("l_shipdate"), F.lit("Q"), F.quarter("l_shipdate"))),
             "product_name": Attribute(F.col("p_name"), ["part"]),
             "priority": Attribute(F.col("o_orderpriority"), ["orders"]),
             **_customer_attributes(),
@@ -82,6 +85,11 @@ def order_cube(spark: SparkSession, folder: str) -> Cube:
     )
 
 
+def _shipped_in(year: int | None) -> Column:
+    start, end = (F.make_date(F.lit(year) + later, F.lit(1), F.lit(1)).cast("timestamp_ntz") for later in (0, 1))
+    return (F.col("l_shipdate") >= start) & (F.col("l_shipdate") < end)
+
+
 def _customer_dimensions(via: str | None) -> dict[str, Dimension]:
     return {
         "customer": Dimension("c_custkey", "o_custkey", via),

@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 
 from runledger.functions.numbers import tier
 from runledger.operators.cube.model import Hierarchy
-from runledger.operators.cube.queries import drill_down, grand_total, level_members, slice_measures
-from runledger.plans.cube.sales_cube import line_item_cube
+from runledger.operators.cube.queries import (
+    cross_hierarchies,
+    drill_down,
+    grand_total,
+    level_members,
+    slice_measures,
+    unique_names,
+)
+from runledger.plans.cube.sales_cube import REGIONS, SHIP_CALENDAR, line_item_cube
 from runledger.plans.statements import statement
-from tests.support import assert_same_rows, database, values
+from tests.support import assert_same_rows, database, deliver, values
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +67,22 @@ def test_only_the_dimensions_in_use_are_read(cube):
 
     assert tables("total_tax") == ["lineitem.parquet"]
     assert tables("total_tax", "total_cost") == ["lineitem.parquet", "part.parquet"]
+
+
+def test_huge_amounts_are_summed_exactly(spark, tmp_path):
+    deliver(tmp_path, "lineitem", [{"l_extendedprice": price, "l_tax": 0.5} for price in (1e17, 0.25, 1e25, -1e17, -1e25)])
+    totals = grand_total(line_item_cube(spark, str(tmp_path)), ["total_price", "total_tax"])
+    assert values(totals, "total_price", "total_tax") == [(0.25, 0.125)]
+
+
+def test_unique_names_suit_drill_downs_and_cross_products(cube):
+    drilled = drill_down(cube, SHIP_CALENDAR, [1998], ["quantity"]).where("ship_quarter = 2")
+    named = drilled.withColumns(unique_names(SHIP_CALENDAR, F.col("depth"), drilled.columns))
+    assert values(named, "member", "parent") == [
+        ("[Ship Date].[Calendar].[Quarter].&[2]", "[Ship Date].[Calendar].[Year].&[1998]")
+    ]
+    crossed = cross_hierarchies(cube, [REGIONS], ["quantity"]).where("region_all OR region_name = 'ASIA'")
+    named = crossed.withColumns(unique_names(REGIONS, (~F.col("region_all")).cast("int"), crossed.columns))
+    assert values(named, "member", "parent") == [
+        ("[Customer].[Region].[All]", None), ("[Customer].[Region].[Region].&[ASIA]", "[Customer].[Region].[All]")
+    ]

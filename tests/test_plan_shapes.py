@@ -11,9 +11,11 @@ from runledger.jobs.workloads import bucket_history
 from runledger.operators.compare.latency import count_latency_changes, session_latency_regression
 from runledger.operators.compare.pairs import single_pair
 from runledger.operators.compare.statuses import status_diff
+from runledger.operators.compare.verdict import regression_verdict
 from runledger.operators.history import join_history
 from runledger.operators.log_records import joined_view, parse_lines
 from runledger.operators.relational import attach
+from runledger.plans.cube.queries import slice_measures
 from runledger.plans.reports.queries import latency_stats
 from runledger.plans.workload.queries import aggregate_candidates, replayable_queries
 from runledger.session import session_settings
@@ -81,7 +83,7 @@ def test_a_filter_does_not_repeat_the_parsing_of_lines(spark, folders):
 def test_other_runs_are_never_opened(spark, tmp_path):
     archive = Archive.open(spark, str(tmp_path))
     archive.import_runs(runs_of(spark, sql_headers=[execution("wanted", 1), execution("other", 2)]))
-    (other,) = (path for path in files_under(tmp_path) if "=other-" in path)
+    (other,) = (path for path in files_under(tmp_path) if "=other-" in path and "sql_logs" not in path)
     with open(other, "wb") as file:
         file.write(b"made unreadable for this test")
     assert values(archive.runs(["wanted"]).sql_headers, "run_id") == ["wanted"]
@@ -118,3 +120,21 @@ def test_forty_billion_matches_of_one_query_are_never_formed(spark, factor, chan
     assert values(status_diff(runs, pair), "pair_count") == [200_000**2]
     assert values(count_latency_changes(runs, pair, "xmla"), "violations") == [changes]
     assert changes or session_latency_regression(headers, pair).isEmpty()
+
+
+def test_verdict_prunes_runs_by_literals_and_reads_result_rows_only_to_compare_them(spark, tmp_path):
+    rows = [execution(run_id, 1, rownumber=1, row_hash="x", duration_ms=1) for run_id in "abc"]
+    archive = Archive.open(spark, str(tmp_path))
+    archive.import_runs(runs_of(spark, sql_headers=rows, sql_details=rows))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(regression_verdict(archive.runs(["a", "b"]), single_pair(spark, "sql", "a", "b"), "sql"))
+    filters = re.findall(r"sql_\w+\.parquet.*PartitionFilters: (.*), PushedFilters", plan)
+    assert filters and all(" IN (" in each and "lambdafunction" not in each for each in filters)
+    # A third scan has already staged the counts.
+    assert plan.count("sql_details.parquet") == 2
+
+
+def test_a_year_reaches_the_fact_scan_as_a_range(spark, folders):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(slice_measures(spark, folders["sf0.01"]))
+    assert "GreaterThanOrEqual(l_shipdate,2001-01-01" in plan and "LessThan(l_shipdate,2002-01-01" in plan
