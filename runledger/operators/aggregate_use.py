@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,14 +67,20 @@ def lost_aggregates(history: History, as_of: datetime, days: int = 30, min_drop:
     for period, within in (("earlier", ~recent), ("recent", recent)):
         figures += [
             F.count_if(within).alias(f"{period}_queries"),
+            F.count_if(within & F.col("any_aggregate")).alias(f"{period}_hits"),
             F.avg(F.when(within, F.col("any_aggregate").cast("int"))).alias(f"{period}_hit_rate"),
             (F.avg(F.when(within, F.col("elapsed_us"))) / MICROS_PER_SECOND).alias(f"{period}_seconds"),
         ]
+    # The two rates over their common denominator, because as doubles 0.35 - 0.1 falls short of 0.25.
+    denominator = wide("earlier_queries") * wide("recent_queries")
+    drop = wide("earlier_hits") * wide("recent_queries") - wide("recent_hits") * wide("earlier_queries")
+    least = Fraction(str(min_drop))
     return (
         join_history(in_two_periods(successful(history), as_of, days))
         .groupBy("cube_name", "query_hash")
         .agg(*figures)
-        .where(F.col("earlier_hit_rate") - F.col("recent_hit_rate") >= min_drop)
+        .where((denominator > 0) & (drop * least.denominator >= denominator * least.numerator))
+        .drop("earlier_hits", "recent_hits")
         .withColumn("extra_seconds", (F.col("recent_seconds") - F.col("earlier_seconds")) * F.col("recent_queries"))
     )
 

@@ -8,12 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from runledger.functions.digests import digest
 from runledger.functions.times import epoch_day
 from runledger.operators.history import LOOKBACK_DAYS, successful, user_queries
 from runledger.operators.ordered import number_rows
 from runledger.operators.percentiles import REPORT_PERCENTILES, percentile_name
 from runledger.schemas import USER_SERVICE
-from runledger.scratch import checkpoint
+from runledger.scratch import checkpoint, stage
 from runledger.sources.history import History
 from runledger.sources.runs import Runs
 
@@ -59,23 +60,27 @@ def approx_distinct_queries(history: History, days: int = LOOKBACK_DAYS) -> Data
 
 
 def approx_frequent_queries(queries: DataFrame, share: float = 0.005) -> DataFrame:
-    """In one pass, every text with at least ``share`` of its language's user queries, and none with under half.
+    """Every text with at least ``share`` of its language's user queries, and none with under half.
 
     Counts err by at most a fifth of ``share``, so a cut at three quarters of it separates the two safely.
+    The sketches hold digests, and a second pass fetches the texts of the winners.
     """
     if not 0 < share <= 1:
         raise ValueError(f"The share must be above 0 and at most 1, got {share}.")
     tracked = math.ceil(_FREQUENT_ITEMS_ERROR / (share / 5))
     listed = math.ceil(2 / share)
-    top = F.call_function("approx_top_k", F.col("query_text"), F.lit(listed), F.lit(tracked))
-    return (
-        queries.where(F.col("service") == USER_SERVICE)
-        .dropna(subset=["query_language", "query_text"])
-        .groupBy("query_language")
+    texts = queries.where(F.col("service") == USER_SERVICE).dropna(subset=["query_language", "query_text"])
+    texts = texts.select("query_language", "query_text", digest("query_text").alias("query_hash"))
+    top = F.call_function("approx_top_k", F.col("query_hash"), F.lit(listed), F.lit(tracked))
+    # Staged, the few winners have a known size, and the texts aren't shuffled to meet them.
+    winners = stage(
+        texts.groupBy("query_language")
         .agg(top.alias("top"), F.count("*").alias("language_total"))
-        .select("query_language", F.inline("top").alias("query_text", "estimated_count"), "language_total")
+        .select("query_language", F.inline("top").alias("query_hash", "estimated_count"), "language_total")
         .where(F.col("estimated_count") >= F.col("language_total") * (share * 3 / 4))
     )
+    named = texts.join(winners, ["query_language", "query_hash"])
+    return named.select("query_language", "query_text", "estimated_count", "language_total").distinct()
 
 
 def approx_result_overlap(details: DataFrame) -> DataFrame:

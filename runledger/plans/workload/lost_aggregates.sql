@@ -16,4 +16,6 @@ SELECT cube_name, sha256(query_text) AS query_hash,
        (recent_seconds - earlier_seconds) * recent_queries AS extra_seconds
 FROM dated
 GROUP BY cube_name, query_text
-HAVING bool_or(recent) AND NOT bool_and(recent) AND earlier_hit_rate - recent_hit_rate >= 0.25
+HAVING bool_or(recent) AND NOT bool_and(recent)
+   AND 4 * (count(*) FILTER (hit AND NOT recent) * recent_queries - count(*) FILTER (hit AND recent) * earlier_queries)
+       >= earlier_queries * recent_queries

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from runledger import filesystem
 from runledger.functions.csv_format import DOUBLE_QUOTE
 from runledger.functions.text import decoded_path
+from runledger.operators.ordered import running_total
 from runledger.schemas import QUERY_FILE_SETTINGS, TABLES
-from runledger.sources.split_table import folder_columns
-from runledger.sources.tables import small_table
+from runledger.sources.split_table import folder_columns, folder_names
+from runledger.sources.tables import appending, small_table
 
 # A file with quoted line breaks cannot be split among tasks, so a large workload is written as many files.
-RECORDS_PER_FILE = 20_000
+BYTES_PER_FILE = 16 * 2**20
 
 _TARGET = ("model", "protocol")
+_FIELDS = ("query_name", "source_query_id", "query_text")
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -46,30 +50,39 @@ def read_query_file(
     return read_query_files(spark, path, settings, pattern="*")
 
 
-def write_query_files(workload: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
-    """Write (name, id, text) records under a header, in one subfolder per model and protocol.
+def write_query_files(
+    workload: DataFrame,
+    folder: str,
+    split_by: Sequence[str] = _TARGET,
+    order_by: Sequence[str] = ("query_text", "source_query_id"),
+    bytes_per_file: int = BYTES_PER_FILE,
+    replacing: Sequence[str] | None = None,
+) -> None:
+    """Write (name, id, text) records under a header, in one subfolder per value of each text column of ``split_by``.
 
-    Read in name order, a subfolder's files are sorted by text and id. An earlier export is replaced.
+    Read in name order, a subfolder's files follow ``order_by``. A file holds about ``bytes_per_file``, or one longer
+    record. An earlier export is replaced: all of it, or only the listed values of the first ``split_by`` column.
     """
-    folders = folder_columns(_TARGET)
-    order = [*folders, "query_text", "source_query_id"]
-    records = workload.withColumns(folders).select(*folders, "query_name", "source_query_id", "query_text")
-    (
-        records.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .write.partitionBy(*folders)
-        .options(partitionOverwriteMode="static", maxRecordsPerFile=records_per_file)
-        .csv(
-            folder,
-            mode="overwrite",
-            header=True,
-            quoteAll=True,
-            escape=DOUBLE_QUOTE,
-            lineSep="\n",
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-        )
-    )
+    spark, folders = workload.sparkSession, folder_columns(split_by)
+    order, size = [*folders, *order_by], F.octet_length(F.concat_ws('","', *_FIELDS)) + len('""\n')
+    records = workload.withColumns(folders).select(*dict.fromkeys([*order, *_FIELDS]))
+    file = F.floor((F.col("_through") - size) / bytes_per_file).cast("int")
+    placed = running_total(records, "_through", size, order)
+    files = 1 + (placed.agg(F.sum(size)).first()[0] or 0) // bytes_per_file
+    in_files = placed.repartitionById(files, file).sortWithinPartitions(*order).select(*folders, *_FIELDS)
+
+    def writer(rows: DataFrame) -> DataFrameWriter:
+        verbatim = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": DOUBLE_QUOTE}
+        layout = {"header": True, "quoteAll": True, "lineSep": "\n", "partitionOverwriteMode": "static"}
+        return rows.write.format("csv").partitionBy(*folders).options(**verbatim, **layout).mode("overwrite")
+
+    if replacing is None:
+        writer(in_files).save(folder)
+        return
+    for name in folder_names(spark, replacing):
+        if filesystem.exists(spark, earlier := f"{folder}/{order[0]}={name}"):
+            writer(in_files.limit(0)).save(earlier)
+    appending(writer(in_files)).save(folder)
 
 
 def read_written_query_files(spark: SparkSession, folder: str, targets: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from runledger.jobs import workloads
-from runledger.operators import query_records, traffic
+from runledger.operators import aggregate_use, query_records, traffic
 from runledger.operators.extraction import ReplayRules, extract_workload
 from runledger.plans.periods import AS_OF
 from runledger.plans.statements import statement
@@ -26,7 +26,7 @@ from runledger.sources.history import (
     stored_history,
 )
 from runledger.sources.tables import model_list, read_table, small_table
-from tests.support import assert_same_rows, at, database, files_under, sha256, table_of, values
+from tests.support import assert_same_rows, at, database, deliver, files_under, sha256, table_of, values
 
 
 def scan_records(content: str, escape: str) -> list[list[str]]:
@@ -93,13 +93,15 @@ def test_folder_of_query_files_is_validated_record_by_record(spark, tmp_path):
 
 
 def test_written_query_files_keep_order_and_every_character(spark, tmp_path):
-    texts = sorted(['"', '""', "\\", "a\rb", "a\r\nb\n", "\x00", "# no comment", " pad ", '"x",' * 100_000, *"abcdefg"])
+    texts = ['"', '""', "\\", "a\rb", "a\r\nb\n", "\x00", "# no comment", " pad ", '"x",' * 100_000]
+    texts = sorted(texts + [letter * 4_000 for letter in "abcdefg"])
     schema = schema_of(model=TEXT, protocol=TEXT, query_name=TEXT, source_query_id=TEXT, query_text=TEXT)
     workload = small_table(spark, [("a/É", "sql", "q", "1", text) for text in texts], schema)
-    query_files.write_query_files(workload, str(tmp_path), records_per_file=3)
+    query_files.write_query_files(workload, str(tmp_path), bytes_per_file=10_000)
     files = query_files.read_written_query_files(spark, str(tmp_path), workload.select("model", "protocol").distinct())
     replay = query_records.in_replay_order(query_records.accepted_queries(query_records.parse_query_files(files)))
-    assert files.count() > 1
+    sizes = sorted(map(len, values(files, "content")))
+    assert len(sizes) > 1 and sizes[-2] < 15_000
     assert values(replay, "position", "query_text") == list(enumerate(texts, start=1))
 
 
@@ -204,3 +206,16 @@ def test_core_set_of_a_workload_that_spans_many_blocks(spark):
     core = values(traffic.core_set(queries), "position", "query_text", "covered_share")
     assert core[0] == (1, "150000", 0.25) and core[-1][2] == 0.8
     assert [row[:2] for row in core[1:]] == [(n + 2, f"{n:06}") for n in range(110_000)]
+
+
+def test_a_hit_rate_that_falls_by_exactly_the_bound_is_reported(spark, tmp_path):
+    day, rows = 86_400, []
+    for text, age_days, hits, queries in (("on", 40, 7, 20), ("on", 1, 1, 10), ("off", 40, 7, 20), ("off", 1, 1, 9)):
+        for number in range(queries):
+            times = {"planning_started": at(-age_days * day), "finished": at(0), "succeeded": True}
+            texts = {"query_text": text, "subquery_text": "FROM as_agg_1" if number < hits else "FROM facts"}
+            rows.append({"query_id": str(len(rows)), "service": "user-query", **times, **texts})
+    for name in HISTORY_TABLES:
+        deliver(tmp_path, name, rows)
+    lost = aggregate_use.lost_aggregates(stored_history(spark, str(tmp_path)), at(0))
+    assert values(lost, "query_hash", "earlier_hit_rate", "recent_hit_rate") == [(sha256("on"), 0.35, 0.1)]
