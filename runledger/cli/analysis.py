@@ -7,24 +7,27 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger.cli import options
-from runledger.jobs import release_gate
+from runledger.jobs import release_gate, suites
 from runledger.jobs.log_loading import register_views
 from runledger.jobs.reports import write_run_reports
 from runledger.operators import log_inspection
+from runledger.operators.compare.pairs import compared_run_ids
 from runledger.operators.log_records import parse_lines
 from runledger.operators.reports.latency import Bands
 from runledger.plans.catalog import ready_made_queries
 from runledger.schemas import PROTOCOLS
 from runledger.sources.archive import Archive
 from runledger.sources.run_logs import read_log_lines
+from runledger.sources.runs import read_runs
 
 CHECKS_FAILED = 3
 
 _LOG_VIEWS = {
     "health": log_inspection.file_health,
-    "runs": log_inspection.list_run_ids,
+    "keys": log_inspection.key_usage,
+    "runs": lambda lines, keys: log_inspection.list_run_ids(lines, keys.get("run_id", "run_id")),
     "errors": log_inspection.error_traces,
-    "messages": log_inspection.truncate_payloads,
+    "messages": lambda lines, _: log_inspection.truncate_payloads(lines),
     "lines": parse_lines,
 }
 
@@ -54,8 +57,19 @@ def register(commands) -> None:
     inspect = options.add_command(commands, "inspect-logs", _inspect_logs)
     inspect.add_argument("view", choices=_LOG_VIEWS)
     inspect.add_argument("logs", nargs="+", help="log files or folders")
+    options.add_log_keys(inspect)
     options.add_output(inspect, required=False)
 
+    differences = options.add_command(commands, "differences", _differences)
+    retest = options.add_command(commands, "retest-workload", _retest_workload)
+    options.add_history(retest)
+    options.add_query_files(retest)
+    for parser in (differences, retest):
+        options.add_archive(parser)
+        options.add_pairs(parser)
+        options.add_threshold(parser)
+        options.add_output(parser)
+
     query = options.add_command(commands, "query", _query)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--data", required=True, metavar="FOLDER", help="a data folder or an archive")
@@ -87,6 +101,21 @@ def _compare(spark: SparkSession, arguments: Namespace) -> int:
     return _print_verdict(release_gate.compare_runs(spark, arguments.archive, *pair, arguments.threshold), 1)
 
 
+def _differences(spark: SparkSession, arguments: Namespace) -> None:
+    """Store the rows behind the failed checks of archived runs, largest first."""
+    pairs = options.pairs(spark, arguments)
+    rows = release_gate.write_differences(arguments.archive, pairs, arguments.output, arguments.threshold)
+    options.present(rows.orderBy("pair_id", "check_name", "position"), "differences")
+
+
+def _retest_workload(spark: SparkSession, arguments: Namespace) -> None:
+    """Write the queries that made comparisons fail as query files."""
+    pairs, files = options.pairs(spark, arguments), options.query_files(spark, arguments)
+    runs, queries = read_runs(spark, arguments.archive, compared_run_ids(pairs)), options.history(spark, arguments).queries
+    retests = suites.write_retests(runs, pairs, queries, files, arguments.output, arguments.threshold)
+    options.present(retests.where("query_text IS NULL"), "queries_without_text")
+
+
 def _gate(spark: SparkSession, arguments: Namespace) -> int:
     """Archive logs and check the pairs of runs in them."""
     lines, pairs = read_log_lines(spark, arguments.logs), options.pairs(spark, arguments)
@@ -102,7 +131,7 @@ def _report(spark: SparkSession, arguments: Namespace) -> None:
 
 def _inspect_logs(spark: SparkSession, arguments: Namespace) -> None:
     """Look into log files without loading them."""
-    rows = _LOG_VIEWS[arguments.view](read_log_lines(spark, arguments.logs))
+    rows = _LOG_VIEWS[arguments.view](read_log_lines(spark, arguments.logs), dict(arguments.key))
     options.present(rows, f"log_{arguments.view}", arguments.output)
 
 

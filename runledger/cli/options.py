@@ -13,6 +13,7 @@ from runledger.operators.compare.latency import THRESHOLD
 from runledger.operators.compare.pairs import pair_table
 from runledger.schemas import TABLES
 from runledger.sources.history import CatalogSource, DatabaseSource, FolderSource, History, HistorySource, read_history
+from runledger.sources.query_files import read_file_settings, read_query_files
 from runledger.sources.tables import read_table, small_table, write_table
 
 # The environment variables that hold the database login, which a command line would show to other users.
@@ -80,6 +81,15 @@ def history(spark: SparkSession, arguments: Namespace) -> History:
     return read_history(spark, history_source(arguments), arguments.namespace)
 
 
+def add_query_files(parser: ArgumentParser) -> None:
+    parser.add_argument("folder", help="a folder of hand-kept .csv query files")
+    parser.add_argument("--file-settings", required=True, metavar="FILE", help="JSON lines, one for each file")
+
+
+def query_files(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    return read_query_files(spark, arguments.folder, read_file_settings(spark, arguments.file_settings))
+
+
 def add_redaction(parser: ArgumentParser) -> None:
     policy = parser.add_mutually_exclusive_group()
     policy.add_argument("--settings", metavar="FOLDER", help="a data folder whose model_settings say what to redact")

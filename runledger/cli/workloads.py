@@ -7,13 +7,13 @@ from argparse import ArgumentParser, Namespace
 from pyspark.sql import SparkSession
 
 from runledger.cli import options
-from runledger.jobs import workloads
+from runledger.jobs import suites, workloads
 from runledger.models import elapsed_time, failure_risk
 from runledger.models.load_forecast import forecast_load
 from runledger.models.workload_clusters import cluster_workload, write_representatives
 from runledger.operators.extraction import EDITIONS, ReplayRules
 from runledger.operators.history import LOOKBACK_DAYS
-from runledger.sources.query_files import read_file_settings, read_query_files
+from runledger.sources.run_logs import read_log_lines
 from runledger.sources.tables import model_list
 
 
@@ -41,10 +41,19 @@ def register(commands) -> None:
     _add_rules(export)
 
     ingest = options.add_command(commands, "ingest-query-files", _ingest_query_files)
-    ingest.add_argument("folder", help="a folder of .csv query files")
-    ingest.add_argument("--file-settings", required=True, metavar="FILE", help="JSON lines, one for each file")
+    options.add_query_files(ingest)
     options.add_output(ingest)
 
+    assemble = history_command("assemble-suite", _assemble_suite)
+    options.add_query_files(assemble)
+    assemble.add_argument("--models", nargs="+", required=True, metavar="MODEL")
+    _add_rules(assemble)
+
+    recover = options.add_command(commands, "workload-from-logs", _workload_from_logs)
+    recover.add_argument("logs", nargs="+", help="log files or folders")
+    options.add_log_keys(recover)
+    options.add_output(recover)
+
     history_command("hash-queries", _hash_queries)
 
     sample = history_command("sample-workload", _sample_workload)
@@ -70,10 +79,13 @@ def _add_rules(parser: ArgumentParser) -> None:
     _add_period(parser)
     parser.add_argument("--edition", choices=EDITIONS, default="standard", help="the server's edition (%(default)s)")
     parser.add_argument("--min-count", type=int, default=1, help="the least num_times to extract (%(default)s)")
+    parser.add_argument("--exclude-prefix", action="append", default=[], help="leave out texts that start like this")
+    parser.add_argument("--where", default="true", metavar="SQL", help="a further condition on the history's columns")
 
 
 def _rules(arguments: Namespace) -> ReplayRules:
-    return ReplayRules(arguments.as_of, EDITIONS[arguments.edition], arguments.days, arguments.min_count)
+    own = {"excluded_prefixes": tuple(arguments.exclude_prefix), "condition": arguments.where}
+    return ReplayRules(arguments.as_of, EDITIONS[arguments.edition], arguments.days, arguments.min_count, **own)
 
 
 def _import_history(spark: SparkSession, arguments: Namespace) -> None:
@@ -105,12 +117,27 @@ def _extract_query_files(spark: SparkSession, arguments: Namespace) -> None:
 
 def _ingest_query_files(spark: SparkSession, arguments: Namespace) -> None:
     """Validate hand-kept query files and store them as a workload."""
-    files = read_query_files(spark, arguments.folder, read_file_settings(spark, arguments.file_settings))
+    files = options.query_files(spark, arguments)
     ingested = workloads.ingest_query_files(files, arguments.output)
     options.present(ingested.workload.groupBy("model", "protocol").count(), "accepted_queries")
     options.present(ingested.rejected, "rejected_records")
 
 
+def _assemble_suite(spark: SparkSession, arguments: Namespace) -> None:
+    """Merge hand-kept query files and mined history into one replay suite per model and protocol."""
+    history, files = options.history(spark, arguments), options.query_files(spark, arguments)
+    models = model_list(spark, arguments.models)
+    suite = suites.write_replay_suite(history, files, models, _rules(arguments), arguments.output)
+    options.present(suite.groupBy("model", "protocol", "origin").count(), "suite_queries")
+
+
+def _workload_from_logs(spark: SparkSession, arguments: Namespace) -> None:
+    """Recover each run's query files from the texts in its logs."""
+    lines = read_log_lines(spark, arguments.logs)
+    queries = suites.write_logged_workloads(lines, arguments.output, dict(arguments.key))
+    options.present(queries.where("query_text IS NULL").orderBy("protocol", "run_id"), "queries_without_text")
+
+
 def _hash_queries(spark: SparkSession, arguments: Namespace) -> None:
     """Build the catalog from query hashes to texts."""
     options.present(workloads.build_query_catalog(options.history(spark, arguments), arguments.output), "query_catalog")

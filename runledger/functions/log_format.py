@@ -74,12 +74,40 @@ def record_values(message: Column, renamed: Mapping[str, str] | None = None) ->
     The array itself is null unless the message has only fields, both identifiers and valid numbers.
     ``renamed`` maps a column to the key under which it is logged, where the two differ.
     """
+    spaced, keys = F.concat(F.lit(" "), message), logged_keys(renamed)
+    return F.coalesce(_plain_record(spaced, keys), _any_record(spaced, keys))
+
+
+def logged_keys(renamed: Mapping[str, str] | None = None) -> dict[str, str]:
+    """The key of each of the ``RECORD_FIELDS``."""
     keys = {name: name for name in RECORD_FIELDS} | dict(renamed or {})
     for name, key in keys.items():
         if name not in RECORD_FIELDS or not re.fullmatch(r"\w+", key, re.ASCII):
             raise ValueError(f"A record has no column {name!r} that could be logged as {key!r}.")
-    spaced = F.concat(F.lit(" "), message)
-    return F.coalesce(_plain_record(spaced, keys), _any_record(spaced, keys))
+    return keys
+
+
+def message_fields(message: Column) -> Column:
+    """Each distinct ``key`` of a message, known or not, with its first ``value`` and whether it is ``repeated``.
+
+    Null unless the message has only fields.
+    """
+
+    def described(tokens: Column) -> Column:
+        def field(key: Column) -> Column:
+            return F.struct(
+                strip_bytes(key, 1, 1).alias("key"),
+                _unquote(F.get(tokens, F.array_position(tokens, key).cast("int"))).alias("value"),
+                (F.size(tokens) - F.size(F.array_remove(tokens, key)) > 1).alias("repeated"),
+            )
+
+        return F.transform(F.array_distinct(F.filter(tokens, lambda token: token.startswith(" "))), field)
+
+    return _with_tokens(F.concat(F.lit(" "), message), described)
+
+
+def is_number(value: Column) -> Column:
+    return value.rlike(rf"\A{_NUMBER}\z")
 
 
 def _plain_record(spaced: Column, keys: Mapping[str, str]) -> Column:
@@ -98,10 +126,7 @@ def _plain_record(spaced: Column, keys: Mapping[str, str]) -> Column:
 
 
 def _any_record(spaced: Column, keys: Mapping[str, str]) -> Column:
-    """Read a record as alternating key and value tokens, taking each key's first value.
-
-    Key tokens keep their leading space. No value starts with one, so no payload is ever taken for a key.
-    """
+    """Read any record, taking each key's first value."""
 
     def first_values(tokens: Column) -> Column:
         wanted = F.lit([f" {key}=" for key in keys.values()])
@@ -111,11 +136,19 @@ def _any_record(spaced: Column, keys: Mapping[str, str]) -> Column:
     def if_valid(values: Column) -> Column:
         fields = [(name, kind, values[index]) for index, (name, kind) in enumerate(RECORD_FIELDS.items())]
         identified = [value != "" for name, _, value in fields if name in _IDENTIFIERS]
-        numeric = [value.isNull() | value.rlike(rf"\A{_NUMBER}\z") for _, kind, value in fields if kind == LONG]
+        numeric = [value.isNull() | is_number(value) for _, kind, value in fields if kind == LONG]
         return F.when(reduce(operator.and_, identified + numeric), values)
 
+    return _with_tokens(spaced, lambda tokens: _using(first_values(tokens), if_valid))
+
+
+def _with_tokens(spaced: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a message's alternating key and value tokens, or null if it has anything but fields.
+
+    Key tokens keep their leading space. No value starts with one, so no payload is ever taken for a key.
+    """
     tokens = F.regexp_extract_all(spaced, F.lit(f"(?s){_KEY}|{_VALUE}"), 0)
-    return F.when(spaced.rlike(rf"(?s)\A(?:{_KEY}{_VALUE})++\z"), _using(_using(tokens, first_values), if_valid))
+    return F.when(spaced.rlike(rf"(?s)\A(?:{_KEY}{_VALUE})++\z"), _using(tokens, body))
 
 
 def _using(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,13 +44,23 @@ EDITIONS = {"standard": STANDARD, "installer": INSTALLER}
 
 @dataclass(frozen=True)
 class ReplayRules:
-    """Which history queries are worth replaying."""
+    """Which history queries are worth replaying.
+
+    A tester may add ``excluded_prefixes`` of texts, and a ``condition`` in Spark SQL on the columns of ``queries``,
+    ``queries_planned`` and ``query_results`` and on ``elapsed_us``. A query for which it is null is left out.
+    """
 
     as_of: datetime
     edition: Edition = STANDARD
     days: int = LOOKBACK_DAYS
     min_count: int = 1
     aggregate_pattern: str = AGGREGATE_PATTERN
+    excluded_prefixes: tuple[str, ...] = ()
+    condition: str = "true"
+
+    def tester_accepts(self) -> Column:
+        tests = (~F.col("query_text").startswith(prefix) for prefix in self.excluded_prefixes)
+        return reduce(operator.and_, tests, F.expr(self.condition))
 
     def known_language(self) -> Column:
         return F.col("query_language").isin(self.edition.sql_language, XMLA)
@@ -68,7 +80,8 @@ def filter_replayable(history: History, models: DataFrame, rules: ReplayRules) -
         queries_planned=rules.recent(),
     )
     plans = narrowed.queries_planned.join(models, F.col("cube_name") == F.col("model"), "left_semi")
-    return join_history(narrowed.with_tables(queries_planned=plans), rules.aggregate_pattern)
+    joined = join_history(narrowed.with_tables(queries_planned=plans), rules.aggregate_pattern)
+    return joined.where(rules.tester_accepts())
 
 
 def summarize_workload(replayable: DataFrame, min_count: int = 1) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.digests import digest
-from runledger.functions.log_format import TRUNCATION_MARKER
+from runledger.functions.log_format import RECORD_FIELDS, TRUNCATION_MARKER, is_number, logged_keys, message_fields
 from runledger.operators.log_records import MALFORMED, OTHER, RECORD, UNFRAMED, parse_lines, split_frames
 from runledger.operators.ordered import block_of, join_in_order, running_max, running_sum
 from runledger.operators.relational import zero_if_null
+from runledger.schemas import LONG
 from runledger.scratch import checkpoint
 
 PAYLOAD_LIMIT = 2_000
@@ -54,7 +57,7 @@ def truncate_payloads(lines: DataFrame, limit: int = PAYLOAD_LIMIT) -> DataFrame
     )
 
 
-def error_traces(lines: DataFrame) -> DataFrame:
+def error_traces(lines: DataFrame, keys: Mapping[str, str] | None = None) -> DataFrame:
     """Each ERROR line with its ``trace``: the non-empty unframed lines up to the next framed one."""
     framed, is_error = F.col("ts").isNotNull(), F.col("level") == "ERROR"
     # Framed lines take part without their text: they only mark where an event begins.
@@ -76,7 +79,7 @@ def error_traces(lines: DataFrame) -> DataFrame:
         .agg(F.sum("lines").alias("trace_lines"), join_in_order("text", ["block"], "\n").alias("trace"))
     )
     return (
-        parse_lines(lines.where(F.col("line").contains(" ERROR ")))
+        parse_lines(lines.where(F.col("line").contains(" ERROR ")), keys)
         .where(is_error)
         .select("log_file", "line_no", "ts", "run_id", "run_key", "error")
         .join(traces, ["log_file", "line_no"], "left")
@@ -84,14 +87,16 @@ def error_traces(lines: DataFrame) -> DataFrame:
     )
 
 
-def file_health(lines: DataFrame, late_after_s: int = LATE_AFTER_SECONDS) -> DataFrame:
+def file_health(
+    lines: DataFrame, keys: Mapping[str, str] | None = None, late_after_s: int = LATE_AFTER_SECONDS
+) -> DataFrame:
     """Per file: its lines by kind, its records that were already logged elsewhere, and its late ones.
 
     A record's lag is how far its time lies behind the latest earlier record of its file and run.
     """
     is_record = F.col("kind") == RECORD
     facts = checkpoint(
-        parse_lines(lines).select(
+        parse_lines(lines, keys).select(
             "log_file",
             "line_no",
             "kind",
@@ -131,3 +136,23 @@ def file_health(lines: DataFrame, late_after_s: int = LATE_AFTER_SECONDS) -> Dat
         .withColumns(zero_if_null("originals", "late"))
         .select(*kinds.columns, (F.col("records") - F.col("originals")).alias("repeated"), "late", "max_lag_s")
     )
+
+
+def key_usage(lines: DataFrame, keys: Mapping[str, str] | None = None) -> DataFrame:
+    """Per file, logger and key as written: the column that it feeds under ``keys``, and how its lines would load."""
+    columns, key, value = {key: name for name, key in logged_keys(keys).items()}, F.col("key"), F.col("value")
+    column_name = F.map_from_arrays(F.lit(list(columns)), F.lit(list(columns.values())))[key]
+    numeric = key.isin([written for written, name in columns.items() if RECORD_FIELDS[name] == LONG])
+    return (
+        parse_lines(lines, keys)
+        .where(F.col("protocol").isNotNull())
+        .select("log_file", "logger", "kind", F.inline(message_fields(F.col("message"))))
+        .groupBy("log_file", "logger", key.alias("log_key"), column_name.alias("column_name"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if(F.col("kind") == RECORD).alias("records"),
+            F.count_if("repeated").alias("repeated_key"),
+            F.count_if(value == "").alias("empty_values"),
+            F.count_if(numeric & ~is_number(value)).alias("bad_numbers"),
+        )
+    )

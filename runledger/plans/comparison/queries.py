@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runledger.jobs import release_gate
+from runledger.jobs import release_gate, suites
 from runledger.models.explanations import explain_regressions
 from runledger.operators import replay_fidelity, stability
 from runledger.operators.compare import counts, latency, results, statuses
@@ -17,7 +17,7 @@ from runledger.scratch import new_folder
 from runledger.sources.history import stored_history
 from runledger.sources.run_logs import stored_log_lines
 from runledger.sources.runs import Runs, read_runs
-from runledger.sources.tables import read_table
+from runledger.sources.tables import read_table, spread
 
 
 def _compared(spark: SparkSession, folder: str) -> tuple[Runs, DataFrame]:
@@ -43,6 +43,22 @@ def logs_to_verdict(spark: SparkSession, folder: str) -> DataFrame:
     return verdict.select("pair_id", "check_name", "protocol", "violations", "passed", "all_passed")
 
 
+def run_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows behind every failed check of each pair, largest first."""
+    return release_gate.write_differences(folder, read_table(spark, folder, "run_pairs"), new_folder(spark, "compare"))
+
+
+def retest_workload(spark: SparkSession, folder: str) -> DataFrame:
+    """The queries that made each pair fail, with their texts, to replay once a fix is in."""
+    queries, files = stored_history(spark, folder).queries, spread(read_table(spark, folder, "query_files"))
+    return suites.write_retests(*_compared(spark, folder), queries, files, new_folder(spark, "retest"))
+
+
+def result_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each query's result from run to run: where it changed and where it came back."""
+    return stability.result_history(read_runs(spark, folder))
+
+
 def failed_queries(spark: SparkSession, folder: str) -> DataFrame:
     """The failed executions of both runs of each pair."""
     return statuses.failed_queries(*_compared(spark, folder))

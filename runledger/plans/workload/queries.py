@@ -6,16 +6,20 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runledger.jobs import workloads
+from runledger.jobs import suites, workloads
 from runledger.operators import aggregate_use, extraction, traffic
 from runledger.operators.extraction import INSTALLER, ReplayRules
 from runledger.operators.history import recent_traffic
 from runledger.plans.periods import AS_OF
 from runledger.scratch import new_folder
 from runledger.sources.history import FolderSource, read_history, stored_history
+from runledger.sources.run_logs import stored_log_lines
 from runledger.sources.tables import model_list, read_table, spread
 
 CUSTOM_XMLA_MODELS = ("retail_orders",)
+SUITE_RULES = ReplayRules(
+    AS_OF, excluded_prefixes=("/* virtual query", " --"), condition="result_size > 0 AND elapsed_us <= 120 * 1000000"
+)
 
 
 def import_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,6 +58,18 @@ def ingest_query_files(spark: SparkSession, folder: str) -> DataFrame:
     return workloads.ingest_query_files(files, new_folder(spark, "ingest")).workload
 
 
+def assemble_replay_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """The hand-kept queries, followed by the mined ones that returned rows within two minutes, each text once."""
+    history, models = stored_history(spark, folder), read_table(spark, folder, "model_settings")
+    files = spread(read_table(spark, folder, "query_files"))
+    return suites.write_replay_suite(history, files, models, SUITE_RULES, new_folder(spark, "suite"))
+
+
+def workload_from_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each logged run's queries in the order in which it first ran them, with the texts that any log holds."""
+    return suites.write_logged_workloads(stored_log_lines(spark, folder), new_folder(spark, "recovered"))
+
+
 def hash_queries(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog from SHA-256 and MD5 query hashes to their texts."""
     return workloads.build_query_catalog(stored_history(spark, folder), new_folder(spark, "catalog"))

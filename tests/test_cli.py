@@ -50,6 +50,7 @@ def log_file(tmp_path) -> str:
         ("redact --archive {data} --settings {data}", "xmla_responses"),
         ("export-logs --archive {data} --unredacted retail_orders --runs 007", "exported_logs"),
         ("report --archive {data} --runs 'rc 2/hotfix' --bands 500 900", "throughput"),
+        ("differences --archive {data} --pair sql 007 'nightly smoke'", "differences"),
         ("query flaky_queries --data {data}", "flaky_queries"),
         ("sql 'SELECT count(*) AS n FROM sql_joined' --archive {data}", "result"),
         ("watch-runs --data {data} --lateness ''", "run_summary"),
@@ -88,6 +89,26 @@ def test_gate_can_be_rerun_and_fails_on_a_run_that_was_never_logged(spark, run,
     assert values(spark.read.parquet(f"{tmp_path}/gate/verdict.parquet"), "passed") == [True] * 7
 
 
+def test_gate_judges_a_rewritten_log_and_not_what_it_archived_before(spark, run, log_file, tmp_path):
+    gate, log = f"gate {log_file} --output {{tmp}}/gate --pair sql base same", tmp_path / "run.log"
+    assert run(gate) == 0
+    base, same = log.read_text().split("testRun=same", 1)
+    log.write_text(base + "testRun=same" + same.replace("SUCCEEDED", "FAILED").replace("row_hash=x", "row_hash=y"))
+    assert run(gate) == CHECKS_FAILED
+    failed = spark.read.parquet(f"{tmp_path}/gate/verdict.parquet").where("NOT passed")
+    assert values(failed, "check_name", "violations") == [("failed", 1), ("results", 2), ("status", 1)]
+
+
+def test_logs_with_other_keys_are_inspected_and_watched_under_their_mapping(spark, run, log_file, tmp_path):
+    for view in ("health", "keys"):
+        assert run(f"inspect-logs {view} {log_file} --output {{tmp}}/_out") == 0
+    assert values(spark.read.parquet(f"{tmp_path}/_out/log_health.parquet"), "records", "malformed") == [(6, 0)]
+    keys = spark.read.parquet(f"{tmp_path}/_out/log_keys.parquet").where("log_key = 'testRun'")
+    assert values(keys, "column_name", "lines", "records") == [("run_id", 6, 6)]
+    assert run("watch-logs {tmp} --key run_id testRun --archive {tmp}/_archive") == 0
+    assert Archive(spark, f"{tmp_path}/_archive").table("sql_logs").read().count() == 5
+
+
 def test_logs_are_inspected_without_an_archive(spark, run, tmp_path):
     (tmp_path / "a.log").write_text(log_line("cut o", level="ERROR") + "\n\tat somewhere")
     assert run("inspect-logs errors {tmp}/a.log --output {tmp}/out") == 0
