@@ -111,7 +111,8 @@ def _differences(spark: SparkSession, arguments: Namespace) -> None:
 def _retest_workload(spark: SparkSession, arguments: Namespace) -> None:
     """Write the queries that made comparisons fail as query files."""
     pairs, files = options.pairs(spark, arguments), options.query_files(spark, arguments)
-    runs, queries = read_runs(spark, arguments.archive, compared_run_ids(pairs)), options.history(spark, arguments).queries
+    runs = read_runs(spark, arguments.archive, compared_run_ids(pairs))
+    queries = options.history(spark, arguments).queries
     retests = suites.write_retests(runs, pairs, queries, files, arguments.output, arguments.threshold)
     options.present(retests.where("query_text IS NULL"), "queries_without_text")
 

@@ -60,7 +60,8 @@ def add_records(archive: Archive, parsed: DataFrame, protocols: Sequence[str] =
 
 def append_records(archive: Archive, parsed: DataFrame, maybe_stored: bool) -> None:
     """Add all records. The archive isn't read unless some are ``maybe_stored`` and must not be added twice."""
-    _store(archive, parsed, _tables_fed(archive, parsed, PROTOCOLS), _add_missing if maybe_stored else SplitTable.append)
+    add = _add_missing if maybe_stored else SplitTable.append
+    _store(archive, parsed, _tables_fed(archive, parsed, PROTOCOLS), add)
 
 
 def overwrite_runs(archive: Archive, parsed: DataFrame) -> DataFrame:

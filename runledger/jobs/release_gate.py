@@ -51,7 +51,7 @@ def list_differences(
 
 
 def write_differences(folder: str, pairs: DataFrame, output: str, threshold: float = THRESHOLD) -> DataFrame:
-    """Store the rows behind the failed checks of archived runs as ``differences``, sorted by pair, check and position."""
+    """Store the rows behind the failed checks of archived runs as ``differences``, by pair, check and position."""
     differences = run_differences(read_runs(pairs.sparkSession, folder, compared_run_ids(pairs)), pairs, threshold)
     return write_table(in_order(differences, ["pair_id", "check_name", "position", "detail"]), output, "differences")
 

@@ -90,10 +90,10 @@ def _buckets(runs: Runs, max_bucket_s: int) -> DataFrame:
     }
     axes = time_axes(seconds, F.col("at"), F.col("at"), _SHORT_RUN_BUCKETS)
     axes = axes.withColumn("bucket_s", F.least("bucket_s", F.lit(max_bucket_s)))
-    into_bucket = (F.col("at") - F.col("first_ms")) % (F.col("bucket_s") * MILLIS_PER_SECOND)
+    bucket_start = F.col("at") - (F.col("at") - F.col("first_ms")) % (F.col("bucket_s") * MILLIS_PER_SECOND)
     return (
         attach(attach(seconds, usual, query), axes, RUN)
-        .groupBy(*RUN, F.col("first_ms").alias("segment"), "bucket_s", (F.col("at") - into_bucket).alias("bucket_start_ms"))
+        .groupBy(*RUN, F.col("first_ms").alias("segment"), "bucket_s", bucket_start.alias("bucket_start_ms"))
         .agg(*(F.sum(term).alias(name) for name, term in sums.items()))
         .withColumns(zero_if_null(*sums))
     )

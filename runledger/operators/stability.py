@@ -60,7 +60,8 @@ def result_history(runs: Runs) -> DataFrame:
     successes = runs.executions(*_QUERY[1:], "status", "rows_returned").where(F.col("status") == SUCCEEDED)
     complete = successes.dropna(subset=list(_QUERY)).join(_whole_results(runs), ["protocol", "run_key"])
     complete = complete.where((F.col("protocol") == XMLA) | (F.col("rows") == F.col("rows_returned")))
-    chosen = greatest_per_key(complete.select(*_QUERY, "run_id", "run_key", "whole", "body"), [*_QUERY, "run_id"], ["run_key"])
+    cell = [*_QUERY, "run_id"]
+    chosen = greatest_per_key(complete.select(*cell, "run_key", "whole", "body"), cell, ["run_key"])
 
     query, number, result = Window.partitionBy(*_QUERY), F.col("run_number"), F.col("result")
     by_body = F.bool_and(F.col("body").isNotNull()).over(query)
@@ -85,9 +86,10 @@ def _whole_results(runs: Runs) -> DataFrame:
     row_hash = F.col("row_hash")
     sums = (F.sum(F.when(row_hash.isNotNull(), wide(F.xxhash64(F.lit(seed), row_hash)))) for seed in (1, 2))
     # A row for each header gives the empty results a group too.
-    details = union_all([runs.sql_details.select("run_key", "rownumber", "row_hash"), runs.sql_headers.select("run_key")])
+    details = union_all([runs.sql_details, runs.sql_headers.select("run_key")])
     sql = (
-        details.distinct()
+        details.select("run_key", "rownumber", "row_hash")
+        .distinct()
         .groupBy("run_key")
         .agg(
             F.count("rownumber").alias("rows"),

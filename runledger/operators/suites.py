@@ -32,7 +32,11 @@ def merge_suite(replayable: DataFrame, kept: DataFrame) -> DataFrame:
     texts = (
         union_all([mined, kept.select("model", "protocol", "query_text", record)])
         .groupBy("model", "protocol", "query_text")
-        .agg(F.min("record").alias("first"), F.max("query_id").alias("query_id"), F.sum("combinations").alias("num_times"))
+        .agg(
+            F.min("record").alias("first"),
+            F.max("query_id").alias("query_id"),
+            F.sum("combinations").alias("num_times"),
+        )
     )
     order = [first["file_name"].asc_nulls_last(), first["position"], "query_text"]
     described = {
@@ -60,11 +64,13 @@ def retest_queries(runs: Runs, pairs: DataFrame, findings: DataFrame, texts: Dat
     queries = stage(executed.join(offenders, ["pair_id", "query_hash"]))
 
     text = F.col("query_text")
-    hashed = texts.where(text != "").select(text, F.explode(F.array(digest(text), legacy_digest(text))).alias("query_hash"))
+    digests = F.array(digest(text), legacy_digest(text))
+    hashed = texts.where(text != "").select(text, F.explode(digests).alias("query_hash"))
     found = hashed.join(queries, "query_hash", "left_semi").groupBy("query_hash").agg(F.min(text).alias("query_text"))
+    queries = queries.join(found, "query_hash", "left")
     has_text, order = text.isNotNull(), [F.desc("violations"), "query_hash"]
     return (
-        sum_in_groups(queries.join(found, "query_hash", "left"), "position", has_text.cast("int"), ["pair_id", "model"], order)
+        sum_in_groups(queries, "position", has_text.cast("int"), ["pair_id", "model"], order)
         .withColumn("position", F.when(has_text, F.col("position")))
         .select("pair_id", "protocol", "model", "query_hash", "position", *_QUERY, "checks", "violations")
     )

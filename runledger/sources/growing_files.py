@@ -33,7 +33,7 @@ def appended_lines(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BY
     """Each complete ``line`` of the folder's files once, with its ``log_file`` and the first byte of its ``split``.
 
     A file that was shortened, or changed in the first or last 64 KiB that were read, is read again from split 0; if it
-    is empty it gives a null line. Hidden and compressed files are left out. ``pyarrow.fs`` must be able to open the folder.
+    is empty it gives a null line. Hidden and compressed files are left out. The folder is opened by ``pyarrow.fs``.
     """
     spark.dataSource.register(_GrowingFiles)
     # Otherwise a run that catches up would stop after replaying an interrupted batch. Spark reads this after the start.

@@ -45,7 +45,8 @@ class IncrementalTable:
             return
         rows = changes.select(*self.schema.names)
         if (span := self._span(batch_id)) > 1:
-            rows = self.merge(self._versions(after=batch_id - span).unionByName(rows.withColumn("batch", F.lit(batch_id))))
+            earlier = self._versions(after=batch_id - span)
+            rows = self.merge(earlier.unionByName(rows.withColumn("batch", F.lit(batch_id))))
         rows.select(*self.schema.names).write.mode("overwrite").parquet(self._folder(batch_id))
         filesystem.touch(self.spark, f"{self._folder(batch_id)}/_COMPLETE")
 

@@ -51,7 +51,7 @@ def follow_log_files(
         files = stage(_advanced(progress.read(), arrived))
         rewritten, example = files.where("rewritten").agg(F.count("*"), F.min("log_file")).first()
         if rewritten:
-            _LOG.warning("%d log files were overwritten or shortened and are read again, such as %s.", rewritten, example)
+            _LOG.warning("%d files were overwritten or shortened and are read again, such as %s.", rewritten, example)
         lines = number_staged(arrived.dropna(), "line_no", by="log_file", block="split").join(files, "log_file").select(
             "log_file",
             (F.col("line_no") + F.col("lines_before")).alias("line_no"),
@@ -118,7 +118,7 @@ def _archive(
 
 
 def _tried_before(archive: Archive, stream: str, batch_id: int) -> bool:
-    """Note that a batch begins, and tell whether it is a replay, or the first, whose files another job may have loaded."""
+    """Note that a batch begins. True for a replay, and for the first batch, which another job may have loaded."""
     marker = f"{archive.root}/_checkpoints/{stream}/begun/{batch_id}"
     tried = filesystem.exists(archive.spark, marker)
     filesystem.touch(archive.spark, marker)

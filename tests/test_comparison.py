@@ -130,10 +130,11 @@ def test_sql_runs_are_compared_without_any_xmla_table(spark, tmp_path):
 
 def test_runs_are_listed_for_pruning_however_many_pairs_there_are(spark):
     candidates = [str(number) for number in range(500)]
-    assert compared_run_ids(pair_table(spark, [("sql", "a", run_id) for run_id in candidates])) == [*sorted(candidates), "a"]
+    pairs = pair_table(spark, [("sql", "a", run_id) for run_id in candidates])
+    assert compared_run_ids(pairs) == [*sorted(candidates), "a"]
 
 
-def test_verdicts_on_an_archive_always_equal_those_on_flat_tables_and_the_sum_of_the_differences(spark, folders, tmp_path):
+def test_verdicts_on_an_archive_always_equal_the_flat_ones_and_the_sums_of_the_findings(spark, folders, tmp_path):
     flat, pairs = read_runs(spark, folders["sf0.01"]), read_table(spark, folders["sf0.01"], "run_pairs")
     archive = Archive.open(spark, str(tmp_path))
     archive.import_runs(flat)
@@ -151,7 +152,8 @@ def test_verdicts_on_an_archive_always_equal_those_on_flat_tables_and_the_sum_of
 def test_results_are_versioned_as_multisets_and_incomplete_ones_are_skipped(spark):
     versions = {"r1": "xy", "r2": "yx", "r3": "xyy", "r4": "", "r5": "x", "r6": "xy"}
     details = [row for run_id, rows in versions.items() for row in result(run_id, 1, (name * 64 for name in rows))]
-    headers = [execution(run_id, 1, rows_returned=2 if run_id == "r5" else len(rows)) for run_id, rows in versions.items()]
+    sizes = {run_id: len(rows) for run_id, rows in versions.items()} | {"r5": 2}
+    headers = [execution(run_id, 1, rows_returned=size) for run_id, size in sizes.items()]
     history = result_history(runs_of(spark, sql_headers=headers, sql_details=details * 2))
     assert values(history, "run_id", "result_version", "change") == [
         ("r1", 1, "first"), ("r2", 1, "same"), ("r3", 2, "new"), ("r4", 3, "new"), ("r6", 1, "reverted")

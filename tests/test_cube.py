@@ -70,7 +70,8 @@ def test_only_the_dimensions_in_use_are_read(cube):
 
 
 def test_huge_amounts_are_summed_exactly(spark, tmp_path):
-    deliver(tmp_path, "lineitem", [{"l_extendedprice": price, "l_tax": 0.5} for price in (1e17, 0.25, 1e25, -1e17, -1e25)])
+    prices = (1e17, 0.25, 1e25, -1e17, -1e25)
+    deliver(tmp_path, "lineitem", [{"l_extendedprice": price, "l_tax": 0.5} for price in prices])
     totals = grand_total(line_item_cube(spark, str(tmp_path)), ["total_price", "total_tax"])
     assert values(totals, "total_price", "total_tax") == [(0.25, 0.125)]
 

@@ -147,16 +147,16 @@ def test_phases_follow_latency_shifts_but_not_the_query_mix(spark):
     ]
 
 
-@pytest.mark.parametrize(("steps", "seconds_per_step", "every_s"), [(10, 100, 5), (10, 333, 1), (70, 400, 20)])
-def test_every_step_of_a_ramp_is_a_phase_and_a_flat_run_is_one(spark, steps, seconds_per_step, every_s):
+@pytest.mark.parametrize(("steps", "step_s", "every_s"), [(10, 100, 5), (10, 333, 1), (70, 400, 20)])
+def test_every_step_of_a_ramp_is_a_phase_and_a_flat_run_is_one(spark, steps, step_s, every_s):
     rows = [
-        execution(run_id, second, start_ms=second * 1_000, duration_ms=int(100 * growth ** (second // seconds_per_step)))
+        execution(run_id, second, start_ms=second * 1_000, duration_ms=int(100 * growth ** (second // step_s)))
         for run_id, growth in (("ramp", 1.6), ("flat", 1))
-        for second in range(0, steps * seconds_per_step, every_s)
+        for second in range(0, steps * step_s, every_s)
     ]
     (_, flat_start), *ramp = values(latency_phases(runs_of(spark, xmla_headers=rows)), "run_id", "start_ms")
     assert flat_start == 0
-    assert ramp == [("ramp", pytest.approx(step * seconds_per_step * 1_000, abs=20_000)) for step in range(steps)]
+    assert ramp == [("ramp", pytest.approx(step * step_s * 1_000, abs=20_000)) for step in range(steps)]
 
 
 def test_a_fit_reports_whether_it_converged(spark, folders, tmp_path, caplog):

@@ -44,15 +44,19 @@ def written_texts(folder: Path) -> dict[str, list[str]]:
 
 
 def test_suite_lists_hand_kept_texts_first_and_obeys_the_testers_rules(spark, tmp_path):
-    shared = {"service": "user-query", "query_language": "sql", "cube_name": "m", "succeeded": True, "planning_started": at(0)}
+    shared = {"service": "user-query", "query_language": "sql", "cube_name": "m", "succeeded": True}
     mined = [("both", 1), ("both", 1), ("a mined", 1), ("skip me", 1), ("no rows", 0), ("unsized", None)]
-    rows = [{"query_id": str(n), "query_text": text, "result_size": size, **shared} for n, (text, size) in enumerate(mined)]
+    rows = [
+        {"query_id": str(number), "query_text": text, "result_size": size, "planning_started": at(0), **shared}
+        for number, (text, size) in enumerate(mined)
+    ]
     for name in HISTORY_TABLES:
         deliver(tmp_path, name, rows)
     contents = {"b.csv": "again,both\nlast,skip not", "a.csv": ",own,kept\nbroken\nfirst,own,both"}
     files = table_of(spark, "query_files", [(name, "m", "sql", False, '"', text) for name, text in contents.items()])
     rules = ReplayRules(at(1), excluded_prefixes=("skip",), condition="result_size > 0")
-    suite = suites.write_replay_suite(stored_history(spark, str(tmp_path)), files, model_list(spark, "m"), rules, str(tmp_path))
+    history = stored_history(spark, str(tmp_path))
+    suite = suites.write_replay_suite(history, files, model_list(spark, ["m"]), rules, str(tmp_path))
     assert values(suite, "position", "query_name", "source_query_id", "origin", "num_times") == [
         (1, sha256("kept"), "own", "file", 0),
         (2, "first", "1", "both", 2),
@@ -93,7 +97,7 @@ def test_a_text_logged_in_one_run_serves_all_and_a_mismatched_one_none(spark, tm
 
 
 def test_keys_are_counted_under_their_mapping_and_never_inside_a_value(spark):
-    messages = ["id=r run_key=k user=1 user=x", "id='' run_key='k user=2 no=3' run_id=r", "id=r run_key=k user=x", "id=r cut"]
+    messages = ["id=r run_key=k user=1 user=x", "id='' run_key='k user=2' run_id=r", "id=r run_key=k user=x", "id=r c"]
     usage = key_usage(lines_of(spark, a=map(log_line, messages)), {"run_id": "id", "session_id": "user"})
     assert values(usage, *usage.columns[2:]) == [
         ("id", "run_id", 3, 1, 0, 1, 0),
@@ -104,7 +108,9 @@ def test_keys_are_counted_under_their_mapping_and_never_inside_a_value(spark):
 
 
 @pytest.mark.parametrize("data", ["sf0.01", "awkward"])
-@pytest.mark.parametrize(("query", "name"), [(assemble_replay_suite, "merged_suite"), (retest_workload, "offending_queries")])
+@pytest.mark.parametrize(
+    ("query", "name"), [(assemble_replay_suite, "merged_suite"), (retest_workload, "offending_queries")]
+)
 def test_query_matches_its_statement_over_the_ingested_files(spark, folders, data, query, name):
     tables = database(folders[data])
     tables.register("ingested_workload", ingest_query_files(spark, folders[data]).toArrow())
