@@ -1,8 +1,8 @@
 """From raw documents to token files in training order.
 
-Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and all but the last return the columns
-that they were given. The first four leave out rows without an id and count rows that share an id once; the last writes
-every row that it gets. An empty table passes through all of them as an empty table.
+Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and all but the last return the
+columns that they were given. The first four leave out rows without an id and count rows that share an id once; the
+last writes every row that it gets. An empty table passes through all of them as an empty table.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of an item of the folder's ``benchmark``, or a shorter item."""
+    """Drop the documents that hold ten consecutive words of an item of ``benchmark``, or all of a shorter one."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 

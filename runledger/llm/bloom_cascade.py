@@ -86,7 +86,8 @@ def _filter_of(keys: DataFrame, count: int, error_rate: float, seed: int) -> Blo
     hashes = max(round(min(bits, MAX_LEVEL_BITS) / count * math.log(2)), 1)
     numbered = keys.select("key", F.explode(F.sequence(F.lit(1), F.lit(hashes))).alias("number"))
     word, bit = _place(F.col("key"), seed, F.col("number"), size)
-    filled = dict(numbered.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))).collect())
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    filled = dict(numbered.groupBy(word).agg(F.bit_or(mask)).collect())
     return BloomFilter(tuple(filled.get(index, 0) for index in range(size)), hashes, seed)
 
 

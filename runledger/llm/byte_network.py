@@ -18,7 +18,7 @@ _WINDOWS_PER_PRODUCT = 32
 
 
 def cut_windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One fixed-length row of symbols per start, padded from its end on. A row overlaps the next by a filter's reach."""
+    """A fixed-length row of symbols per start, padded from its end on. Rows overlap by a filter's reach."""
     length = WINDOW + _SPAN - 1
     padded = np.concatenate([data.astype(np.uint16), np.full(length, _PADDING, np.uint16)])
     windows = sliding_window_view(padded, length)[starts]

@@ -36,7 +36,9 @@ def maximal_conversations(conversations: DataFrame) -> DataFrame:
     """
     turns = _turns(conversations)
     prefixes = _prefix_hashes(store(turns.select("conv_id", "turn", "digest").distinct()))
-    wholes = prefixes.groupBy("conv_id").agg(F.max("number").alias("n_turns"), F.max_by("through", "number").alias("hash"))
+    wholes = prefixes.groupBy("conv_id").agg(
+        F.max("number").alias("n_turns"), F.max_by("through", "number").alias("hash")
+    )
     distinct = wholes.groupBy("hash", "n_turns").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     continued = prefixes.where(F.col("number") > 1).select(F.col("before").alias("hash")).distinct()
     maximal = store(distinct.join(continued, "hash", "left_anti").drop("hash"))
@@ -47,7 +49,7 @@ def maximal_conversations(conversations: DataFrame) -> DataFrame:
 
 @keeps_only_result
 def format_chats(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Render the ``maximal_conversations``: ``conv_id``, ``part``, ``n_turns``, ``n_copies``, ``text``, ``trained_spans``.
+    """Render ``maximal_conversations``: ``conv_id``, ``part``, ``n_turns``, ``n_copies``, ``text``, ``trained_spans``.
 
     A conversation is one row with ``part`` 0. One of more than ``turns_per_part`` turns goes on in further rows, so no
     task gathers an unbounded one. The spans (``start`` and ``end``, in code points of the row's text) hold what the

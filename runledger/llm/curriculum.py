@@ -58,7 +58,8 @@ def plan_curriculum(documents: DataFrame, schedules: DataFrame, budget: Budget =
     """
     # As a struct, a null source joins too.
     key = F.struct("source").alias("key")
-    sized = store(one_per_id(documents.select("doc_id", "source", "text")).select("doc_id", key, word_count().alias("size")))
+    documents = one_per_id(documents.select("doc_id", "source", "text"))
+    sized = store(documents.select("doc_id", key, word_count().alias("size")))
     weights = schedules.groupBy(key).agg(F.max("schedule").alias("schedule"))
     sources = sized.groupBy("key").agg(F.sum("size").alias("source_size")).join(weights, "key", "left")
     sources = _with_targets(store(_integrated(sources)), budget)

@@ -24,7 +24,12 @@ from runledger.sources.tables import table_path
 # Overall weights 5, 2 and 1: heavy sources fade, middling ones peak half-way and light ones come in late.
 SCHEDULES = ((7, 5, 3), (1, 3, 1), (0.25, 0.75, 2.25))
 BUDGET = Budget(share=1.5, max_epochs=2)
-URL_RULES = ((BLOCK, "net", "/"), (ALLOW, "example.net", "/en/"), (BLOCK, "example.com", "/de/"), (ALLOW, "org", "/fr/"))
+URL_RULES = (
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+)
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:

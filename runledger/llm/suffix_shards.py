@@ -1,7 +1,7 @@
 """Dealing the suffixes of a corpus to shards so that those that start with the same ``length`` bytes meet.
 
-A *window* is the first ``length`` bytes of a suffix, and its *anchor* is the least hash of the shorter strings inside it
-(a minimizer; Roberts et al., 2004). Equal windows have equal anchors, and so do most neighbouring windows. They travel
+A *window* is the first ``length`` bytes of a suffix, and its *anchor* is the least hash of the shorter strings in it (a
+minimizer; Roberts et al., 2004). Equal windows have equal anchors, and so do most neighbouring windows. They travel
 together as a *piece* of text, which costs about 7 bytes per suffix instead of a whole window.
 """
 
@@ -113,7 +113,8 @@ class Windows:
             last = bucket[-1]
         stretches = stretch_at[positions]
         firsts = np.full((len(counts), self.per_piece), np.iinfo(np.int64).max)
-        firsts[np.arange(self.per_piece) < counts[:, None]] = _least_by_group(np.repeat(ids, counts), stretches)[stretches]
+        least = _least_by_group(np.repeat(ids, counts), stretches)
+        firsts[np.arange(self.per_piece) < counts[:, None]] = least[stretches]
         return firsts
 
     def _least_hashes(self, data: np.ndarray) -> np.ndarray:

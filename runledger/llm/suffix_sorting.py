@@ -22,6 +22,7 @@ _SHIFT = (_ON_COVER[:, None, :] & _ON_COVER[None, :, :]).argmax(axis=2)
 _SLOT = np.searchsorted(COVER, _RESIDUES)
 # A sort key has this many bits, which leaves room in 64 for the number of its group of ties.
 _KEY_BITS = 40
+_CANDIDATES_PER_SPLITTER = 64
 
 
 class SuffixSorter:
@@ -37,7 +38,7 @@ class SuffixSorter:
         """The suffix array of ``positions`` in consecutive buckets of about ``bucket_size``."""
         random = np.random.default_rng(0)
         count = len(positions) // bucket_size
-        candidates = self._sorted(np.unique(random.choice(positions, 32 * (count + 1))), random) if count else positions[:0]
+        candidates = self._sorted(np.unique(random.choice(positions, _CANDIDATES_PER_SPLITTER * count)), random)
         splitters = candidates[len(candidates) * np.arange(1, count + 1) // (count + 1)]
         buckets = np.empty(len(positions), np.min_scalar_type(count))
         for first in range(0, len(positions), bucket_size):

@@ -38,7 +38,8 @@ def count_texts(documents: DataFrame) -> DataFrame:
                 *_lines(rows["text"]),
                 _per_text(_in_repeated_window(words.indices.to_numpy(), offsets), offsets),
             )
-            yield pa.record_batch({name: rows[name] for name in ("doc_id", "lang", "source")} | dict(zip(COUNTS, counts)))
+            names = {name: rows[name] for name in ("doc_id", "lang", "source")}
+            yield pa.record_batch(names | dict(zip(COUNTS, counts)))
 
     names = F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("source").cast("string")
     schema = "doc_id long, lang string, source string, " + ", ".join(f"{name} long" for name in COUNTS)

@@ -23,7 +23,8 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
     """A few rules, each a ``verdict``, ``host`` and ``path``, as a table."""
     listed = F.array(*(F.struct(*(F.lit(part).cast("string") for part in rule)) for rule in rules))
-    return spark.range(1, numPartitions=1).select(F.inline(listed.cast("array<struct<verdict string, host string, path string>>")))
+    named = listed.cast("array<struct<verdict string, host string, path string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(named))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
@@ -41,7 +42,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         raise ValueError(f"The default must be {ALLOW} or {BLOCK}.")
     url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
-    urls = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("host", ascii_lower(F.col("host")))
+    urls = pages.select("page_id", ascii_lower(host).alias("host"), path.alias("path"))
     keyed = _keyed_rules(rules)
     keys = _keys_asked(keyed)
     listed = build_cascade(keyed, urls.select(F.explode(keys).alias("key")))
@@ -51,9 +52,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         return F.struct(F.length(key), F.length(F.substring_index(key, "/", 1)), key.alias("key"))
 
     rule = F.col("rule")
-    return urls.withColumn("rule", F.array_max(F.transform(F.filter(keys, listed.contains), precedence))["key"]).withColumn(
-        "verdict", F.when(rule.isNull(), default).when(blocked.contains(rule), BLOCK).otherwise(ALLOW)
-    )
+    winner = F.array_max(F.transform(F.filter(keys, listed.contains), precedence))["key"]
+    verdict = F.when(rule.isNull(), default).when(blocked.contains(rule), BLOCK).otherwise(ALLOW)
+    return urls.withColumn("rule", winner).withColumn("verdict", verdict)
 
 
 def _keyed_rules(rules: DataFrame) -> DataFrame:

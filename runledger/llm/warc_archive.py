@@ -39,19 +39,20 @@ def write_archive(records: DataFrame, path: str) -> None:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``record`` exactly as it was stored. A payload that is missing or doesn't match its address fails the job."""
+    """Every ``record`` exactly as it was stored. A missing payload, or one unlike its address, fails the job."""
     address, payload = F.col("address"), F.col("payload")
     headers = spark.read.schema("head binary, tail binary, address binary").parquet(f"{path}/headers")
     payloads = spark.read.schema("address binary, payload binary").parquet(f"{path}/payloads")
     # Verified before the join, a payload is hashed once however many records share it.
-    joined = headers.where(address.isNotNull()).join(payloads.where(strong_digest(payload) == address), "address", "left")
+    verified = payloads.where(strong_digest(payload) == address)
+    joined = headers.where(address.isNotNull()).join(verified, "address", "left")
     damaged = F.raise_error(F.concat(F.lit("Missing or damaged payload "), F.hex(address)))
     whole = joined.select(F.concat("head", F.coalesce(payload, damaged), "tail").alias("record"))
     return whole.union(headers.where(address.isNull()).select(F.concat("head", "tail")))
 
 
 def write_warc_files(records: DataFrame, path: str, compression: str = "gzip", records_per_file: int = 10_000) -> None:
-    """Write well-formed records to the new folder ``path`` as plain WARC files, each compressed as a whole or ``none``."""
+    """Write well-formed records to the new folder ``path`` as WARC files, each compressed as a whole or ``none``."""
     record = F.col("record")
     body = F.substring(record, F.lit(1), F.octet_length(record) - len(BLANK_LINE)).cast("string")
     writer = records.where(record.isNotNull()).select(body).write.option("maxRecordsPerFile", records_per_file)

@@ -24,7 +24,8 @@ def page_records(pages: DataFrame, date: str = "1970-01-01T00:00:00Z", min_revis
     """
     pages = one_per_id(pages.select("page_id", "url", "html"), "page_id", "html").select("page_id", "url", utf8("html"))
     size = F.octet_length("html")
-    digests = store(pages.where(size >= min_revisit_bytes).select("page_id", strong_digest(F.col("html")).alias("digest")))
+    large = pages.where(size >= min_revisit_bytes)
+    digests = store(large.select("page_id", strong_digest(F.col("html")).alias("digest")))
     latest = digests.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("pages"))
     revisits = digests.join(latest.where(F.col("pages") > 1), "digest").where(F.col("page_id") != F.col("original"))
     pages = lookup(pages, store(revisits.select("page_id", "original")), "page_id", "left")
@@ -36,7 +37,7 @@ def page_records(pages: DataFrame, date: str = "1970-01-01T00:00:00Z", min_revis
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": _record_id("page_id"),
         "WARC-Date": F.lit(date),
-        "WARC-Target-URI": F.coalesce(_safe_uri(F.nullif("url", F.lit(""))), F.btrim(_record_id("page_id"), F.lit("<>"))),
+        "WARC-Target-URI": F.coalesce(_safe_uri(F.nullif("url", F.lit(""))), _urn("page_id")),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), _base32(F.col("sha1"))),
         "WARC-Profile": F.when(is_revisit, _REVISIT_PROFILE),
         "WARC-Refers-To": _record_id("original"),
@@ -64,7 +65,8 @@ def split_records(records: DataFrame) -> DataFrame:
 
     cut = F.col("cut")
     is_http = F.left(text, cut).rlike(r"(?i)\r\nContent-Type:[ \t]*application/http")
-    rows = rows.withColumn("cut", header_end(F.lit(0))).withColumn("cut", F.when(is_http, header_end(cut)).otherwise(cut))
+    rows = rows.withColumn("cut", header_end(F.lit(0)))
+    rows = rows.withColumn("cut", F.when(is_http, header_end(cut)).otherwise(cut))
     return rows.select(
         F.substring(record, F.lit(1), cut).alias("head"),
         F.substring(record, cut + 1, F.col("end") - cut).alias("payload"),
@@ -111,8 +113,12 @@ def _header(first_line: str, fields: dict[str, Column]) -> Column:
     return F.concat(F.concat_ws("\r\n", F.lit(first_line), *lines), F.lit(BLANK_LINE)).cast("binary")
 
 
+def _urn(page_id: str) -> Column:
+    return F.concat(F.lit("urn:page:"), F.col(page_id).cast("string"))
+
+
 def _record_id(page_id: str) -> Column:
-    return F.concat(F.lit("<urn:page:"), F.col(page_id).cast("string"), F.lit(">"))
+    return F.concat(F.lit("<"), _urn(page_id), F.lit(">"))
 
 
 def _safe_uri(url: Column) -> Column:

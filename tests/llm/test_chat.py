@@ -33,7 +33,8 @@ def maximal(rows: list[tuple]) -> dict:
 
 def test_supplied_conversations(spark, folders):
     rows = [tuple(row.values()) for row in supplied(folders["sf0.01"], "conversations")]
-    assert by_id(formatted_chats(spark, folders["sf0.01"]), "text", "n_turns", "n_copies", key="conv_id") == maximal(rows)
+    chats = formatted_chats(spark, folders["sf0.01"])
+    assert by_id(chats, "text", "n_turns", "n_copies", key="conv_id") == maximal(rows)
 
 
 def test_snapshots_and_copies_collapse_but_branches_stay(spark):

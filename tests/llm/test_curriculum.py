@@ -55,7 +55,7 @@ def test_odd_rows_meet_their_targets_and_the_mix_follows_the_plan_in_any_layout(
     schedules = rotating_schedules(documents, SCHEDULES)
     plan = plan_curriculum(documents, schedules, BUDGET)
     assert_shared_out(plan, rows)
-    uses = sorted((position, doc_id) for doc_id, positions in by_id(plan, "positions").items() for position in positions)
+    uses = sorted((position, doc_id) for doc_id, own in by_id(plan, "positions").items() for position in own)
     mixed = mix_sources(documents.repartition(7), schedules, BUDGET)
     assert mixed.columns == documents.columns
     assert [row.doc_id for row in mixed.collect()] == [doc_id for _, doc_id in uses]
@@ -68,10 +68,13 @@ def test_positions_invert_the_integral_of_the_schedule(spark):
         "falling": lambda share: 1 - (1 - share) ** 0.5,
         "late": lambda share: (1 + share**0.5) / 2,
     }
-    schedules = schedules_of(spark, flat=[3], rising=[0, 2], falling=[4, 2, 0], late=[None, -1, 1], off=[0, 0], blank=[])
+    schedules = schedules_of(
+        spark, flat=[3], rising=[0, 2], falling=[4, 2, 0], late=[None, -1, 1], off=[0, 0], blank=[]
+    )
     names = [*inverses, "off", "blank", "unlisted"]
     documents = corpus(spark, [(doc_id, "two words", None, names[doc_id // 10]) for doc_id in range(70)])
     found = by_id(plan_curriculum(documents, schedules, Budget(share=9)), "positions")
     for number, name in enumerate(names):
         positions = sorted(position for doc_id in range(10 * number, 10 * number + 10) for position in found[doc_id])
-        assert positions == pytest.approx([inverses[name]((at + 0.5) / 10) for at in range(10 if name in inverses else 0)])
+        expected = [inverses[name]((at + 0.5) / 10) for at in range(10)] if name in inverses else []
+        assert positions == pytest.approx(expected)

@@ -54,7 +54,8 @@ def test_supplied_corpus_matches_a_plain_scan(spark, folders):
 
 def test_odd_rows_match_a_plain_scan_when_nothing_may_be_broadcast(spark):
     item, other = prose(1, 25), prose(2, 12)
-    items = [(2, item), (10, item), (10, "x"), (None, other), (4, None), (5, "?!"), (6, "É é"), (7, "go " * 11), (7, "x")]
+    items = [(2, item), (10, item), (10, "x"), (None, other), (4, None), (5, "?!")]
+    items += [(6, "É é"), (7, "go " * 11), (7, "x")]
     words = item.split()
     texts = [
         *ODD_TEXTS,
@@ -76,7 +77,7 @@ def test_odd_rows_match_a_plain_scan_when_nothing_may_be_broadcast(spark):
 @pytest.mark.parametrize(("slop", "matches"), [(0, [(0, 1, 3)]), (1, [(0, 1, 3), (1, 0, 3), (2, 0, 2)])])
 def test_proximity_admits_inserted_and_swapped_words(spark, slop, matches):
     texts = ["a red fox runs", "red fox never runs", "fox red runs", "red fox now and then runs", "red fox red fox"]
-    phrases = spark.sql("SELECT 'p' AS phrase_id, array('red', 'fox', 'runs') AS terms UNION ALL SELECT 'none', array()")
+    phrases = spark.sql("VALUES ('p', array('red', 'fox', 'runs')), ('none', array()) AS phrases(phrase_id, terms)")
     found = find_phrases(build_index(corpus(spark, enumerate(texts))), phrases, slop)
     assert values(found, "doc_id", "first", "last") == matches
 

@@ -54,7 +54,7 @@ def test_thresholds_follow_the_group_and_small_groups_borrow_them(spark):
 
 
 def test_merged_sketches_give_quantiles_within_their_error(spark):
-    rows = spark.range(1_000).select(F.lit(0).alias("all"), (F.col("id") % 7).alias("part"), F.pow("id", 2).alias("value"))
+    rows = spark.range(1_000).selectExpr("0 AS all", "id % 7 AS part", "pow(id, 2) AS value")
     shares = {"least": 0.001, "median": 0.5, "top": 0.99}
     found = quantiles(merge(sketch(rows, ["all", "part"], F.col("value")), ["all"]), ["all"], shares).first()
     for name, share in shares.items():

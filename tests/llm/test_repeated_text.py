@@ -49,7 +49,10 @@ def test_buckets_are_the_suffix_array(runs, bucket_size):
 
 def test_supplied_corpus_matches_a_set_of_all_windows(spark, folders):
     plain = one_by_one({row["doc_id"]: row["text"] for row in supplied(folders["sf0.01"])}, 50)
-    expected = {key: (size, gone, len(spans), hashlib.sha256(kept).hexdigest()) for key, (size, gone, spans, kept) in plain.items()}
+    expected = {
+        doc_id: (size, removed, len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, (size, removed, spans, kept) in plain.items()
+    }
     assert by_id(repeated_text(spark, folders["sf0.01"]), "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
 
 

@@ -40,8 +40,10 @@ def test_supplied_pages_are_judged_without_a_join_or_python(spark, folders):
 
 
 def test_odd_urls_and_competing_rules(spark):
-    rules = [*URL_RULES, ("allow", "a.org", ""), ("allow", "org", "/f"), ("allow", "b.org", "/x"), ("block", "b.org", "/x")]
-    hosts = ["net", "a.NET", "planet", "x.Example.net", "anexample.net", "a.net:80", "a.net.", "É.org", "a.org", "b.org", ""]
+    rules = [*URL_RULES, ("allow", "a.org", ""), ("allow", "org", "/f")]
+    rules += [("allow", "b.org", "/x"), ("block", "b.org", "/x")]
+    hosts = ["net", "a.NET", "planet", "x.Example.net", "anexample.net", "a.net:80", "a.net.", ""]
+    hosts += ["É.org", "a.org", "b.org"]
     paths = ["", "/", "/en", "/en/1?x", "/EN/", "?/en/", "#/", "/fr/\n", "/fx", "/xy", "/?u=http://a.net/"]
     urls = [None, "", "a.net/", "://.net/", "http://" + "a." * 50_000 + "net/" + "x/" * 50_000]
     urls += [f"https://{host}{path}" for host in hosts for path in paths]

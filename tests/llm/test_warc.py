@@ -67,13 +67,15 @@ def test_odd_pages_give_valid_records_and_copies_revisit_the_last(spark, tmp_pat
         header, block = each.split(b"\r\n\r\n", 1)
         fields = dict(line.split(": ", 1) for line in header.decode().split("\r\n")[1:])
         assert block[int(fields["Content-Length"]) :] == b"\r\n\r\n"
-        assert fields["WARC-Payload-Digest"] == "sha1:" + expected[int(re.sub(r"[^-\d]", "", fields["WARC-Record-ID"]))][1]
+        page_id = int(re.sub(r"[^-\d]", "", fields["WARC-Record-ID"]))
+        assert fields["WARC-Payload-Digest"] == f"sha1:{expected[page_id][1]}"
 
 
 def test_foreign_records_survive_the_archive_and_plain_files_byte_for_byte(spark, tmp_path):
     image = bytes(range(256))
     records = [record(b"HTTP/1.1 200 \xe9\xff\r\nDate: %d\r\n\r\n%s" % (day, image)) for day in (1, 1, 2)]
-    records += [record(image, b"WARC-Type: resource"), record(b""), record(b"HTTP/1.1 cut\r\n"), record(b"a\r\n\r\nb", b"X: y")]
+    records += [record(image, b"WARC-Type: resource"), record(b"a\r\n\r\nb", b"X: y")]
+    records += [record(b""), record(b"HTTP/1.1 cut\r\n")]
     (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
     write_archive(read_warc_files(spark, str(tmp_path / "crawl.warc.gz")), str(tmp_path / "archive"))
     assert sorted(pq.read_table(tmp_path / "archive/payloads")["payload"].to_pylist()) == [b"", image, b"a\r\n\r\nb"]
