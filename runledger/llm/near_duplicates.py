@@ -59,7 +59,7 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
 
     members = store(_shared_buckets(lookup(worded, copies.select("doc_id"), "doc_id", "left_anti")))
     candidates = lookup(documents, store(members.select("doc_id").distinct()), "doc_id", "left_semi")
-    components = _components(members, store(shingle_sets(candidates, similarity.words)), similarity)
+    components = _components(_spokes(members), store(shingle_sets(candidates, similarity.words)), similarity)
 
     rows = lookup(sketched.select("doc_id", "n_shingles"), copies, "doc_id", "left")
     rows = _relabelled(rows.withColumn("component_id", F.coalesce("original", "doc_id")), *components)
@@ -72,28 +72,34 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def _shared_buckets(sketched: DataFrame) -> DataFrame:
-    """The members of buckets that have several, with the bucket's ``centre``.
+    """The members of buckets that have several, each with its number of ``neighbours`` in all of its buckets."""
+    members = sketched.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("members")).where(F.col("members") > 1)
+    neighbours = F.sum(F.col("members") - 1).over(Window.partitionBy("doc_id"))
+    return lookup(members, store(shared), "bucket").withColumn("neighbours", neighbours)
+
 
-    The centre is the smallest set: where a shared passage fills a bucket, it is the one most like all the others.
+def _spokes(members: DataFrame) -> DataFrame:
+    """All members of each bucket but its ``centre``.
+
+    The centre is the member with the most neighbours. Among edited copies that is the text they were made from, which
+    is closer to each of them than they are to one another.
     """
-    members = sketched.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    smallest = F.min(F.struct("n_shingles", "doc_id")).alias("centre")
-    centres = members.groupBy("bucket").agg(smallest, F.count("*").alias("members"))
-    return members.join(centres.where(F.col("members") > 1), "bucket")
+    centres = members.groupBy("bucket").agg(F.min(F.struct(-F.col("neighbours"), "doc_id", "n_shingles")).alias("centre"))
+    return lookup(members, store(centres), "bucket").where(F.col("doc_id") != F.col("centre.doc_id"))
 
 
-def _components(members: DataFrame, sets: DataFrame, similarity: Similarity) -> list[DataFrame]:
+def _components(spokes: DataFrame, sets: DataFrame, similarity: Similarity) -> list[DataFrame]:
     """The groups that the stars make, and then the merges of those groups that the exact search adds."""
-    spokes = members.where(F.col("doc_id") != F.col("centre.doc_id"))
-    centre_size = F.col("centre.n_shingles")
-    stars = spokes.where(similarity.reached(centre_size, centre_size, F.col("n_shingles")))
+    sizes = F.col("n_shingles"), F.col("centre.n_shingles")
+    stars = spokes.where(similarity.reached(F.least(*sizes), *sizes))
     stars = stars.select(F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b")).distinct()
     groups = store(connected_components(store(_confirmed(stars, sets, similarity))))
 
     spokes = spokes.where(F.col("members") > 2).select("bucket", "doc_id", F.col("doc_id").alias("component_id"))
     spokes = _relabelled(spokes, groups)
-    divided = spokes.groupBy("bucket").agg(_several_groups().alias("divided")).where("divided")
-    unsettled = store(spokes.join(divided, "bucket").select("doc_id", "component_id").distinct())
+    divided = store(spokes.groupBy("bucket").agg(_several_groups().alias("divided")).where("divided"))
+    unsettled = store(lookup(spokes, divided, "bucket").select("doc_id", "component_id").distinct())
     pairs = _pairs_across_groups(lookup(sets, unsettled, "doc_id"), similarity)
     links = _confirmed(pairs, sets, similarity).select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
     return [groups, store(connected_components(store(links)))]
