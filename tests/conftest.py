@@ -29,10 +29,11 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory) -> dict[str, str]:
-    """Data folders by name: the supplied ones, one of awkward rows and one of empty tables."""
+    """Data folders by name: the supplied ones (``odd`` is optional), one of awkward rows and one of empty tables."""
     supplied = Path(os.environ["TEST_DATA_DIR"])
     return {
         **{name: str(supplied / name) for name in ("sf0.001", "sf0.01", "sf0.1")},
+        **({"odd": str(supplied / "odd")} if (supplied / "odd").is_dir() else {}),
         "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward")),
         "empty": write_empty_tables(tmp_path_factory.mktemp("empty")),
     }

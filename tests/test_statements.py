@@ -12,7 +12,7 @@ from runledger.session import concurrently
 from tests.support import assert_same_rows, assert_scalable_plan, database
 
 QUERIES = {name: query for name, query in ready_made_queries().items() if name in statement_files()}
-DATA = ["sf0.01", "awkward", "empty"]
+DATA = ["sf0.01", "odd", "awkward", "empty"]
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -26,5 +26,5 @@ def test_query_matches_its_statement(spark, folders, name):
             raise
         return result
 
-    results = concurrently(spark, *(partial(compared, data) for data in DATA))
+    results = concurrently(spark, *(partial(compared, data) for data in DATA if data in folders))
     assert_scalable_plan(results[0])
