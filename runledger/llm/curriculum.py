@@ -51,7 +51,7 @@ def plan_curriculum(documents: DataFrame, schedules: DataFrame, budget: Budget =
 
     Also gives its ``source`` and ``size`` in words, and the source's ``source_size`` and ``target``. Targets follow the
     overall weights but stop at ``max_epochs`` times the source; the excess goes to the others by weight. Documents are
-    taken whole, in a seeded order, so a source misses its target by at most half a document.
+    taken whole, in a seeded order, so a source misses its target by at most half a document, mostly a short one.
 
     Null is a source like any other. A source without a schedule or weight supplies nothing, nor does a document
     without words. Null and negative weights count as 0, and of several schedules for a source the greatest counts.
@@ -59,25 +59,28 @@ def plan_curriculum(documents: DataFrame, schedules: DataFrame, budget: Budget =
     # As a struct, a null source joins too.
     key = F.struct("source").alias("key")
     documents = one_per_id(documents.select("doc_id", "source", "text"))
-    sized = store(documents.select("doc_id", key, word_count().alias("size")))
+    draw = F.xxhash64("doc_id", F.lit(budget.seed)).alias("draw")
+    sized = store(documents.select("doc_id", key, draw, word_count().alias("size")))
     weights = schedules.groupBy(key).agg(F.max("schedule").alias("schedule"))
     sources = sized.groupBy("key").agg(F.sum("size").alias("source_size")).join(weights, "key", "left")
     sources = _with_targets(store(_integrated(sources)), budget)
 
-    size, draw = F.col("size"), F.xxhash64("doc_id", F.lit(budget.seed))
-    block = F.shiftright(draw, 64 - _BLOCK_BITS)
-    queued = running_sum(sized, {"through": size}, by=["key"], order=[draw, "doc_id"], block=block)
-    middles = F.transform(
-        F.sequence(F.lit(0), F.lit(budget.max_epochs - 1)),
-        lambda epoch: epoch * F.col("source_size") + F.col("through") - size / 2,
-    )
-    demanded = F.filter(middles, lambda middle: (middle < F.col("target")) & (size > 0))
-    positions = F.transform(demanded, lambda middle: _position_of(middle / F.col("target")))
-    return (
-        lookup(queued, sources, "key")
-        .select("doc_id", "key.source", "size", "source_size", "target", positions.alias("positions"))
-        .withColumn("taken", size * F.size("positions"))
-    )
+    size, source_size, target = F.col("size"), F.col("source_size"), F.col("target")
+    epochs = F.floor(F.try_divide(target, source_size))
+    queued = store(lookup(_queued(sized, "through", F.lit(0)), sources, "key"))
+    # A last, partial epoch follows the same queue until a document doesn't fit, and then tops up with the shortest.
+    fits = epochs * source_size + F.col("through") <= target
+    queued = _queued(queued, "through_last", F.when(fits, 0).otherwise(size))
+
+    def middle(epoch: Column) -> Column:
+        through = F.when(epoch < epochs, F.col("through")).otherwise(F.col("through_last"))
+        return epoch * source_size + through - size / 2
+
+    middles = F.transform(F.sequence(F.lit(0), F.lit(budget.max_epochs - 1)), middle)
+    demanded = F.filter(middles, lambda words: (words < target) & (size > 0))
+    positions = F.transform(demanded, lambda words: _position_of(words / target)).alias("positions")
+    plan = queued.select("doc_id", "key.source", "size", "source_size", "target", positions)
+    return plan.withColumn("taken", size * F.size("positions"))
 
 
 def mix_sources(documents: DataFrame, schedules: DataFrame, budget: Budget = Budget()) -> DataFrame:
@@ -88,6 +91,12 @@ def mix_sources(documents: DataFrame, schedules: DataFrame, budget: Budget = Bud
     return in_order(uses, ["position", "doc_id"]).select("document.*")
 
 
+def _queued(sized: DataFrame, name: str, priority: Column) -> DataFrame:
+    """Add the words of its source up to and including each document, by ``priority`` and then in the drawn order."""
+    block = F.struct(priority.alias("priority"), F.shiftright("draw", 64 - _BLOCK_BITS).alias("draws"))
+    return running_sum(sized, {name: F.col("size")}, by=["key"], order=["draw", "doc_id"], block=block)
+
+
 def _integrated(sources: DataFrame) -> DataFrame:
     """Add the ``demand`` up to each step of the schedule, in units of one step, and the overall ``weight``."""
     given = F.when(F.size("schedule") > 0, F.col("schedule")).otherwise(F.array(F.lit(0.0)))

@@ -48,7 +48,7 @@ def test_supplied_corpus_meets_its_targets(spark, folders):
 
 
 def test_odd_rows_meet_their_targets_and_the_mix_follows_the_plan_in_any_layout(spark):
-    sources = [None, "Z", "a", "a", "a", "", "😀", "￮"]
+    sources = [None, "Z", "a", "a", "a", "", "😀", "\uffee"]
     texts = [*ODD_TEXTS, *(prose(seed, seed) for seed in range(80)), prose(0, 5_000)]
     rows = [(doc_id, text, sources[doc_id % 8]) for doc_id, text in enumerate(texts)] + [(-1, None, "wordless")]
     documents = corpus(spark, [(doc_id, text, None, source) for doc_id, text, source in [*rows, rows[20]]])
