@@ -18,24 +18,28 @@ from runledger.llm.text_counts import COUNTS, count_texts
 
 @dataclass(frozen=True)
 class Signal:
-    """A ratio of two counts. Its spread counts as at least ``least_spread``, for in clean text it often has none."""
+    """A ratio of two counts. Its spread counts as at least ``least_spread``, for in clean text it often has none.
+
+    ``smoothing`` is added to the whole, so that a single event in a short text doesn't look like a habit.
+    """
 
     name: str
     part: str
     whole: str
     least_spread: float
     low_is_bad: bool = False
+    smoothing: int = 0
 
     @property
     def value(self) -> Column:
-        return F.try_divide(self.part, self.whole)
+        return F.col(self.part) / (F.nullif(self.whole, F.lit(0)) + self.smoothing)
 
 
 SIGNALS = (
     Signal("word_length", "word_chars", "n_words", 0.5, low_is_bad=True),
     Signal("symbols", "n_symbols", "n_words", 0.025),
-    Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.075),
-    Signal("repeated_words", "n_repeat_words", "n_words", 0.06),
+    Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.075, smoothing=4),
+    Signal("repeated_words", "n_repeat_words", "n_words", 0.06, smoothing=32),
 )
 
 
