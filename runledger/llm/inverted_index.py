@@ -1,7 +1,8 @@
 """A positional inverted index of a corpus, with phrase and proximity search. DataFrame functions only.
 
 The index is partitioned by document, as in a search engine: each file holds the postings of one input split, ordered
-by term. Building it needs no shuffle, and the list of a frequent term is spread over all files.
+by term. Building it needs no shuffle, and the list of a frequent term is spread over all files. A term is stored as its
+64-bit hash, so a word stands in for a given other one with a probability of 2 ** -64.
 """
 
 from __future__ import annotations
@@ -13,24 +14,21 @@ from runledger.llm.steps import lookup, store
 from runledger.llm.text import ascii_lower
 
 # A term is a run of ASCII letters and digits and of characters beyond ASCII.
-_TERM = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
-
-
-def _tokens(text: Column) -> Column:
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TERM), 0)
+_TERM = r"[a-z0-9\x{80}-\x{10FFFF}]+"
+# Sorted postings are stored as the gaps between them.
+_DELTA_CODED = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 
 
 def terms_of(text: Column) -> Column:
     """A text's terms in order, with A to Z lower-cased. Null has none."""
-    return _tokens(ascii_lower(text))
+    return F.regexp_extract_all(ascii_lower(F.coalesce(text, F.lit(""))), F.lit(_TERM), 0)
 
 
 def build_index(documents: DataFrame, path: str | None = None) -> DataFrame:
     """Store the postings (``term``, ``doc_id``, ``position`` from 0) of documents with unique ids and return them."""
-    tokens = documents.select("doc_id", F.posexplode(_tokens(F.col("text"))).alias("position", "token"))
-    postings = tokens.select(ascii_lower(F.col("token")).alias("term"), "doc_id", "position")
-    # One numeric key gets a radix sort, which is several times faster than comparing the terms.
-    return store(postings.sortWithinPartitions(F.hash("term")), path)
+    words = documents.select("doc_id", F.posexplode(terms_of(F.col("text"))).alias("position", "word"))
+    postings = words.select(F.xxhash64("word").alias("term"), "doc_id", "position")
+    return store(postings.sortWithinPartitions("term"), path, _DELTA_CODED)
 
 
 def document_lengths(index: DataFrame) -> DataFrame:
@@ -39,7 +37,7 @@ def document_lengths(index: DataFrame) -> DataFrame:
 
 
 def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
-    """Every match of ``phrases`` (a unique ``phrase_id`` and its ``terms``): ``doc_id``, ``first`` and ``last`` position.
+    """Every match of ``phrases`` (unique ``phrase_id``, ``terms``): ``doc_id``, ``first`` and ``last`` position.
 
     Each posting of a phrase's rarest term, less the term's offset, proposes a start. The starts are intersected with
     the list of the second rarest term, and the few that remain with all other lists. With ``slop`` 0 a match is the
@@ -66,12 +64,12 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
 
 
 def _by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Each ``term`` of each phrase with its ``offset`` and its ``rarity`` from 1, by its frequency in the whole index."""
+    """Each ``term`` of each phrase with its ``offset``, and its ``rarity`` from 1 by its frequency in the index."""
     # A stored number is a much smaller join key than an arbitrary id.
     numbered = store(phrases.select("phrase_id", "terms", F.monotonically_increasing_id().alias("phrase")))
     terms = numbered.select(
         "phrase_id", "phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
-    )
+    ).withColumn("term", F.xxhash64("term"))
     frequencies = _lists_of(index, terms).groupBy("term").agg(F.count("*").alias("frequency"))
     rarest_first = Window.partitionBy("phrase").orderBy(F.col("frequency").asc_nulls_first(), "offset")
     ranked = terms.join(frequencies, "term", "left").withColumn("rarity", F.row_number().over(rarest_first))

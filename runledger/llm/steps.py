@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import wraps
 
 from pyspark.sql import DataFrame
@@ -25,12 +25,12 @@ _WRITE_SETTINGS = {
 }
 
 
-def store(rows: DataFrame, path: str | None = None, compression: str = "snappy") -> DataFrame:
+def store(rows: DataFrame, path: str | None = None, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once into a new Parquet table, by default in the shared folder, and return the stored rows."""
     spark = rows.sparkSession
     path = path or new_folder(spark, "corpus")
     with session_settings(spark, _WRITE_SETTINGS):
-        rows.write.parquet(path, compression=compression)
+        rows.write.options(**options or {}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

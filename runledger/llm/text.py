@@ -17,9 +17,8 @@ def utf8(text: str = "text") -> Column:
 
 
 def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z and nothing else. ``lower`` is much faster and does just that to an ASCII text."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+    """Lower-case A to Z and nothing else."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
 def word_count(text: str = "text") -> Column:

@@ -74,7 +74,7 @@ def write_token_files(
     rows = documents.select(*order, F.col("doc_id").cast("long"), utf8()).toDF(*places, "doc_id", "text")
     # The digest settles ties without making the range partitioner sample whole texts.
     ordered = in_order(rows, [*places, "doc_id", F.xxhash64("text")]).select("doc_id", "text")
-    segments = store(ordered.mapInArrow(pack, _SEGMENTS), f"{path}/segments", compression="uncompressed")
+    segments = store(ordered.mapInArrow(pack, _SEGMENTS), f"{path}/segments", {"compression": "uncompressed"})
     per_worker.unpersist()
     shards = segments.groupBy("shard").agg(F.sum("n_tokens").alias("shard_tokens"))
     before = F.sum("shard_tokens").over(Window.orderBy("shard")) - F.col("shard_tokens")
