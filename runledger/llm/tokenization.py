@@ -2,89 +2,120 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
 from array import array
-from itertools import repeat
+from string import ascii_letters, digits, punctuation
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer
 
-from runledger.llm.batches import Texts, offsets_of, ranges
+from runledger.llm.batches import Texts, chain, mix, offsets_of, ranges
 
 # The first bytes in UTF-8 of the white space beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
-_MEMO_ENTRY_BYTES = 150
-_PIECES_PER_CALL = 4096
+# The roles that a byte can have at a cut.
+_GAP, _WORD_START, _WORD_END, _PUNCTUATION = 1, 2, 4, 8
+_PIECES_PER_CALL = 256
+# A memo key is a piece itself, padded with zeros, with its length in the last byte.
+_KEY_BYTES = 24
+_IDS_PER_SLOT = 8
 
 
 class MemoizingTokenizer:
     """Gives exactly the tokenizer's ids, but asks it only once for each distinct word.
 
-    A byte-level tokenizer never merges across the point just before the last white space ahead of a word. Texts are
-    cut there and the ids of each piece are remembered, in about ``memo_bytes`` of memory. Any other kind of tokenizer
-    is given whole texts. Padding and truncation are always off.
+    A byte-level tokenizer never merges across the point just before the last white space ahead of a word, nor from a
+    letter into punctuation. Texts are cut there, and the ids of short pieces are remembered in a hash table of
+    ``slots`` entries (about 60 bytes each) that starts afresh when it is full. Any other kind of tokenizer is given
+    whole texts. Padding and truncation are always off.
     """
 
-    def __init__(self, definition: str, memo_bytes: int = 96 << 20) -> None:
-        self._definition = definition
-        self._memo_bytes = memo_bytes
-        self._opens_word = _word_openers(json.loads(definition))
-        self._tokenizer: Tokenizer | None = None
-        self._forget()
+    def __init__(self, definition: str, slots: int = 1 << 21) -> None:
+        # A task owns one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_padding()
+        self._tokenizer.no_truncation()
+        self._roles = _byte_roles(json.loads(definition))
+        self._slots = slots
+        self._forget(slots)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of each text's share of them."""
-        gap, following = texts.data[1:-1], texts.data[2:]
-        pieces, starts = texts.cut(((gap == 0x20) | (gap == 0x0A)) & self._opens_word.take(following))
+        roles = np.frombuffer(texts.data.tobytes().translate(self._roles) + bytes(2), np.uint8)
+        before, after, following = roles[:-2], roles[1:-1], roles[2:]
+        ahead_of_word = (after & _GAP | following & _WORD_START) == _GAP | _WORD_START
+        behind_word = (before & _WORD_END | after & _PUNCTUATION) == _WORD_END | _PUNCTUATION
+        pieces, starts = texts.cut(ahead_of_word | behind_word)
         pieces = pieces.dictionary_encode()
-        entries = self._entries(pieces.dictionary.to_numpy(zero_copy_only=False))[pieces.indices.to_numpy()]
-        offsets = np.frombuffer(self._offsets, np.int64)
-        firsts = offsets[entries]
-        lengths = offsets[entries + 1] - firsts
-        ids = np.frombuffer(self._ids, np.uint32)[ranges(firsts, lengths)]
+        firsts, lengths = self._places(Texts.of(pieces.dictionary)).take(pieces.indices.to_numpy(), axis=0).T
+        ids = np.frombuffer(self._ids, np.uint32).take(ranges(firsts, lengths))
         return ids, offsets_of(lengths)[np.searchsorted(starts, texts.offsets)]
 
-    def _entries(self, pieces: np.ndarray) -> np.ndarray:
-        """The numbers of distinct pieces in the memo, which learns those it lacks."""
-        if self._bytes > self._memo_bytes:
-            self._forget()
-        entries = np.fromiter(map(self._memo.get, pieces, repeat(-1)), np.int64, len(pieces))
-        unknown = np.flatnonzero(entries < 0)
-        entries[unknown] = len(self._memo) + np.arange(len(unknown))
-        for first in range(0, len(unknown), _PIECES_PER_CALL):
-            self._learn(pieces[unknown[first : first + _PIECES_PER_CALL]])
-        return entries
-
-    def _learn(self, pieces: np.ndarray) -> None:
-        if self._tokenizer is None:
-            # A task owns one core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_padding()
-            self._tokenizer.no_truncation()
-        texts = [piece.decode(errors="replace") for piece in pieces]
-        for piece, encoding in zip(pieces, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            self._memo[piece] = len(self._memo)
-            self._ids.extend(encoding.ids)
-            self._offsets.append(len(self._ids))
-            self._bytes += _MEMO_ENTRY_BYTES + len(piece) + self._ids.itemsize * len(encoding)
-
-    def _forget(self) -> None:
-        self._memo: dict[bytes, int] = {}
-        self._ids, self._offsets, self._bytes = array("I"), array("q", [0]), 0
-
-
-def _word_openers(definition: dict) -> np.ndarray:
-    """For each byte, whether a text may be cut ahead of a space or line feed that the byte follows."""
+    def _places(self, pieces: Texts) -> np.ndarray:
+        """Where the ids of each distinct piece start in the memo and how many they are. Missing ones are learned."""
+        count, size = len(pieces.lengths), len(self._table)
+        if 4 * (self._used + count) > 3 * size or len(self._ids) > _IDS_PER_SLOT * size:
+            self._forget(max(self._slots, 2 * count))
+        slots, places = self._slots_of(self._keys(pieces)), self._table.view(np.int32)[:, -2:]
+        unknown = np.flatnonzero(places[slots, 1] == 0)
+        self._used += len(unknown)
+        data = pieces.data.tobytes()
+        for part in np.split(unknown, range(_PIECES_PER_CALL, len(unknown), _PIECES_PER_CALL)):
+            bounds = zip(pieces.offsets[part].tolist(), pieces.offsets[part + 1].tolist())
+            words = [data[start:end].decode(errors="replace") for start, end in bounds]
+            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            lengths = np.fromiter(map(len, ids), np.int64)
+            places[slots[part]] = np.column_stack([len(self._ids) + offsets_of(lengths)[:-1], lengths])
+            self._ids.extend(itertools.chain.from_iterable(ids))
+        return places[slots]
+
+    def _keys(self, pieces: Texts) -> np.ndarray:
+        """Three words per piece. One that is too long gets a number that was never used, and so is never found."""
+        lengths = np.minimum(pieces.lengths, _KEY_BYTES)
+        padded = np.concatenate([pieces.data, np.zeros(_KEY_BYTES, np.uint8)])
+        keys = sliding_window_view(padded, _KEY_BYTES)[pieces.offsets[:-1]]
+        keys *= np.tri(_KEY_BYTES, dtype=np.uint8).take(lengths - 1, axis=0)
+        keys[:, -1] = lengths
+        too_long = np.flatnonzero(lengths == _KEY_BYTES)
+        keys = keys.view(np.uint64)
+        keys[too_long, 0] = self._used + np.arange(len(too_long))
+        return keys
+
+    def _slots_of(self, keys: np.ndarray) -> np.ndarray:
+        """Find or claim a slot for each key, by linear probing of all keys at once."""
+        hashes = mix(chain(mix(chain(mix(keys[:, 0]), keys[:, 1])), keys[:, 2]))
+        slots, pending = (hashes % len(self._table)).astype(np.int64), np.arange(len(keys))
+        while len(pending):
+            claims = pending[self._table[slots[pending], 2] == 0]
+            self._table[slots[claims], :3] = keys[claims]
+            differences = self._table.take(slots[pending], axis=0)[:, :3] ^ keys.take(pending, axis=0)
+            pending = pending[(differences[:, 0] | differences[:, 1] | differences[:, 2]) != 0]
+            slots[pending] = (slots[pending] + 1) % len(self._table)
+        return slots
+
+    def _forget(self, slots: int) -> None:
+        self._table, self._ids, self._used = np.zeros((slots, 4), np.uint64), array("I"), 0
+
+
+def _byte_roles(definition: dict) -> bytes:
+    """The roles of each byte under a tokenizer: none if its texts can't be cut, and none that cuts an added token."""
     splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens") or []
-    opens = np.zeros(256, bool)
-    opens[0x21:] = (
+    roles = np.zeros(256, np.uint8)
+    if (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not any(token.get("rstrip") or token["content"].split() != [token["content"]] for token in added)
-    )
-    opens[_WIDE_SPACE_LEADS + [token["content"].encode()[0] for token in added]] = False
-    return opens
+        and all(token["content"].split() == [token["content"]] for token in added)
+        and not any(token.get("rstrip") or token.get("single_word") for token in added)
+    ):
+        contents = [token["content"].encode() for token in added]
+        roles[list(b" \n")] |= _GAP
+        roles[list(set(range(0x21, 256)) - {*_WIDE_SPACE_LEADS, *(content[0] for content in contents)})] |= _WORD_START
+        roles[list((ascii_letters + digits).encode())] |= _WORD_END
+        roles[list(set(punctuation.encode()) - set(b"".join(contents)))] |= _PUNCTUATION
+    return roles.tobytes()

@@ -18,14 +18,14 @@ from runledger.llm.token_files import read_documents, read_range, write_token_fi
 from runledger.llm.tokenization import MemoizingTokenizer
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, supplied
 
-FRAGMENTS = [" ", " ", "\n", "\n", "\t", "\r", "\x1f", "\x85", " ", " ", "　", "'s", "'", "a", "The", "é"]
-FRAGMENTS += ["12", ".", "<", "<|endoftext|>", "😀", "\x7f"]
+FRAGMENTS = [" ", " ", "\n", "\n", "\t", "\r", "\x1f", "\x85", "\u00a0", "\u2003", "\u3000", "'s", "'", "a", "The", "é"]
+FRAGMENTS += ["12", ".", "<", "<|endoftext|>", "😀", "\x7f", "\0", "w" * 22]
 
 
 @cache
 def tokenizers_of(name: str) -> tuple[Tokenizer, MemoizingTokenizer]:
     definition = Path(default_tokenizer()).with_name(name).read_text(encoding="utf-8")
-    return Tokenizer.from_str(definition), MemoizingTokenizer(definition, memo_bytes=50_000)
+    return Tokenizer.from_str(definition), MemoizingTokenizer(definition, slots=64)
 
 
 def ids_of(text: str | None, name: str = "byte_bpe_50k.json") -> list[int]:
@@ -80,4 +80,5 @@ def test_odd_and_repeated_rows_round_trip_and_any_range_can_be_read(spark, tmp_p
     assert [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in read] == expected
     stream = [token for _, ids in expected for token in ids]
     for first, end in ((127, 257), (len(stream) - 3_000, len(stream) + 5), (9, 9)):
-        assert [token for row in sorted(read_range(spark, path, first, end).collect()) for token in row.ids] == stream[first:end]
+        parts = sorted(read_range(spark, path, first, end).collect())
+        assert [token for part in parts for token in part.ids] == stream[first:end]
