@@ -56,9 +56,11 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
         position.alias("last"),
         (F.col("length") - 1).alias("unchecked"),
     )
-    pairs = store(_intersect(store(starts), terms.where(rarity == 2), index, slop, 1))
-    candidates = lookup(index, pairs.where(F.col("unchecked") > 0).select("doc_id").distinct(), "doc_id", "left_semi")
-    matches = _intersect(pairs, terms.where(rarity > 2), candidates, slop, F.col("unchecked"))
+    second, rest = terms.where(rarity == 2), terms.where(rarity > 2)
+    starts = store(_intersect(store(starts), second, _lists_of(index, second), slop, 1))
+    candidates = starts.where(F.col("unchecked") > 0).select("doc_id").distinct()
+    lists = lookup(_lists_of(index, rest), candidates, "doc_id", "left_semi")
+    matches = _intersect(starts, rest, lists, slop, F.col("unchecked"))
     names = terms.where(rarity == 1).select("phrase", "phrase_id")
     return lookup(matches, names, "phrase").select("phrase_id", "doc_id", "first", "last")
 
@@ -80,7 +82,7 @@ def _lists_of(index: DataFrame, terms: DataFrame) -> DataFrame:
     return lookup(index, terms.select("term").distinct(), "term", "left_semi")
 
 
-def _intersect(starts: DataFrame, terms: DataFrame, index: DataFrame, slop: int, needed: Column | int) -> DataFrame:
+def _intersect(starts: DataFrame, terms: DataFrame, lists: DataFrame, slop: int, needed: Column | int) -> DataFrame:
     """The starts at which all ``needed`` of their phrase's ``terms`` occur, and those with no term left to check.
 
     The join key holds the position, so neither a frequent term nor a long document makes it hot.
@@ -89,7 +91,7 @@ def _intersect(starts: DataFrame, terms: DataFrame, index: DataFrame, slop: int,
     place = F.col("start") + F.col("offset")
     probes = probes.withColumn("position", F.explode(F.sequence(place - slop, place + slop)) if slop else place)
     found = (
-        probes.join(_lists_of(index, terms), ["doc_id", "position", "term"])
+        probes.join(lists, ["doc_id", "position", "term"])
         .groupBy("phrase", "doc_id", "start", "unchecked")
         .agg(
             F.min(F.least("first", "position")).alias("first"),

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runledger.llm.batches import Texts, binaries, chain, changes, covered, is_space, mix, owners, slices
+from runledger.llm.batches import binaries, chain, changes, covered, is_space, mix, owners, slices
 from runledger.llm.text import WORD, utf8
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")

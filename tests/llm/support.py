@@ -10,11 +10,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runledger.llm.steps import BROADCAST_SETTING
 from runledger.schemas import LONG, TEXT, schema_of
 from runledger.sources.tables import small_table
 
 DOCUMENTS = schema_of(doc_id=LONG, text=TEXT, lang=TEXT, source=TEXT)
 ODD_TEXTS = [None, "", " \t\r\n", "x", "\x00", "É é É", "a\u00a0b\u2003c", "😀 " * 30, "ß" * 700, "a\n\n\nb\r\n"]
+NO_BROADCASTS = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Names that the operators use themselves, or that need quoting.
 CLASHING = ["position", "size", "kept", "key", "score", "document", "chosen", "rule", "host", "number", "digest", "a.b"]
 

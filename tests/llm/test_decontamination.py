@@ -7,11 +7,20 @@ import pytest
 from runledger.llm.decontamination import drop_contaminated, find_contamination
 from runledger.llm.inverted_index import build_index, find_phrases
 from runledger.llm.queries import benchmark_contamination
-from runledger.llm.steps import BROADCAST_SETTING
 from runledger.schemas import LONG, TEXT, schema_of
 from runledger.session import session_settings
 from runledger.sources.tables import small_table
-from tests.llm.support import ODD_TEXTS, ascii_lower, by_id, corpus, prose, supplied, untidy_corpus, with_clashes
+from tests.llm.support import (
+    NO_BROADCASTS,
+    ODD_TEXTS,
+    ascii_lower,
+    by_id,
+    corpus,
+    prose,
+    supplied,
+    untidy_corpus,
+    with_clashes,
+)
 from tests.support import sha256, values
 
 ITEMS = schema_of(item_id=LONG, text=TEXT)
@@ -67,7 +76,7 @@ def test_odd_rows_match_a_plain_scan_when_nothing_may_be_broadcast(spark):
         *[" ".join(words[:12])] * 40,
         "go " * 50,
     ]
-    with session_settings(spark, {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, NO_BROADCASTS):
         found = find_contamination(untidy_corpus(spark, texts), with_clashes(small_table(spark, items, ITEMS)))
     assert by_id(found, "n_words", "n_hit", "item_ids", "contaminated") == scan(dict(enumerate(texts)), items)
     spans = by_id(found, "spans")[len(ODD_TEXTS) + 3]

@@ -5,8 +5,9 @@ import pytest
 import corpus_pipeline
 from runledger.llm.steps import store
 from runledger.schemas import LONG, TEXT, schema_of
+from runledger.session import session_settings
 from runledger.sources.tables import small_table, write_table
-from tests.llm.support import corpus, prose
+from tests.llm.support import NO_BROADCASTS, corpus, prose
 from tests.support import values
 
 ITEM = prose(999, 30)
@@ -29,7 +30,9 @@ def test_each_stage_takes_effect_and_the_token_stream_follows_the_curriculum(spa
     results, docs = {}, documents
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == documents.columns
-        results[name] = docs = store(stage(spark, docs, folder))
+        # With nothing small enough to broadcast, the stages run the plans that a large corpus gets.
+        with session_settings(spark, NO_BROADCASTS):
+            results[name] = docs = store(stage(spark, docs, folder))
     assert values(results["language_id"], "doc_id") == [*range(41), 60, 61, 70]
     assert values(results["near_dedup"], "doc_id") == [*range(41), 70]
     assert values(results["decontamination"], "doc_id") == [*range(41)]
