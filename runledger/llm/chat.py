@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.llm.steps import keeps_only_result, lookup, store
-from runledger.operators.ordered import block_of, running_sum
+from runledger.operators.ordered import running_sum, with_sorted_blocks
 
 _LAST_TURN = 2**63 - 1
-_BLOCK_BITS = 12
 _LANES = ("lane_0", "lane_1")
 
 
@@ -35,7 +34,7 @@ def maximal_conversations(conversations: DataFrame) -> DataFrame:
     without a conversation is left out, a null role is ``unknown`` and a null text is empty.
     """
     turns = _turns(conversations)
-    prefixes = _prefix_hashes(store(turns.select("conv_id", "turn", "digest").distinct()))
+    prefixes = _prefix_hashes(turns.select("conv_id", "turn", "digest").distinct())
     wholes = prefixes.groupBy("conv_id").agg(
         F.max("number").alias("n_turns"), F.max_by("through", "number").alias("hash")
     )
@@ -87,7 +86,8 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     The hash is a sum of 128-bit terms, one for each turn at its place. Sums can be formed in blocks of turns, so a
     long conversation is shared among tasks.
     """
-    in_conversation = {"by": ["conv_id"], "order": ["turn", "digest"], "block": block_of("turn", _BLOCK_BITS)}
+    in_conversation = {"by": ["conv_id"], "order": ["turn", "digest"], "block": F.col("block")}
+    turns = store(with_sorted_blocks(turns, ["conv_id", "turn", "digest"]))
     numbered = store(running_sum(turns, {"number": F.lit(1)}, **in_conversation))
     placed = F.sha2(F.concat("digest", F.col("number").cast("string").cast("binary")), 256)
     terms = {
@@ -96,7 +96,7 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     }
     earlier = (F.col(lane) - term for lane, term in terms.items())
     hashes = {"through": F.concat_ws(":", *_LANES), "before": F.concat_ws(":", *earlier)}
-    return store(running_sum(numbered, terms, **in_conversation).withColumns(hashes).drop(*_LANES))
+    return store(running_sum(numbered, terms, **in_conversation).withColumns(hashes).drop("block", *_LANES))
 
 
 def _trained_spans(turns: Column) -> Column:
