@@ -18,7 +18,7 @@ from runledger.functions.times import MILLIS_PER_SECOND
 from runledger.operators.compare.pairs import single_pair
 from runledger.operators.compare.results import unmatched_row_hashes
 from runledger.operators.fingerprints import fingerprint
-from runledger.operators.ordered import number_staged
+from runledger.operators.ordered import number_staged, staged_blocks
 from runledger.operators.query_records import parse_query_files
 from runledger.operators.redaction import is_redacted
 from runledger.operators.relational import union_all, zero_if_null
@@ -110,10 +110,11 @@ def take_snapshot(
         outcomes.append((position, query.name, query.source_query_id, query.text, start_ms, duration_ms, error))
 
     captured = _read_captured(spark, folder, [position for position, *_, error in outcomes if error is None])
-    sizes = captured.groupBy("position").agg(F.count("*").alias("rows_returned"))
+    blocks = staged_blocks(captured, by="position", block="task")
+    sizes = blocks.groupBy("position").agg(F.sum("size").alias("rows_returned"))
     executions = _executions(small_table(spark, outcomes, _OUTCOME), run_id, model)
     headers = executions.join(sizes, "position", "left").withColumns(zero_if_null("rows_returned"))
-    details = number_staged(captured, "rownumber", by="position", block="task").join(executions, "position")
+    details = number_staged(captured, "rownumber", "position", "task", blocks).join(executions, "position")
     run = small_table(spark, [(run_id,)], schema_of(run_id=TEXT))
     records = {"sql_details": details, "sql_logs": sql_log_of(headers, details)}
     concurrently(spark, *(partial(archive.replace_runs, name, rows, run) for name, rows in records.items()))

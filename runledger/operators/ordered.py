@@ -101,16 +101,21 @@ def number_rows(rows: DataFrame, name: str, order: Order = (), start: int = 1) -
     return _shifted(placed.withColumnRenamed("_id", name), name, shifts)
 
 
-def number_staged(staged: DataFrame, name: str, by: str, block: str) -> DataFrame:
+def staged_blocks(staged: DataFrame, by: str, block: str) -> DataFrame:
+    """The ``size`` of each block of stored rows, and what ``number_staged`` adds to their ``id``."""
+    blocks = staged.groupBy(by, block).agg(F.min("id").alias("first_id"), F.count("*").alias("size"))
+    rows_before = F.sum("size").over(Window.partitionBy(by).orderBy(block)) - F.col("size")
+    # Staged, the one row per block has a known size, by which the planner decides whether to broadcast it.
+    return stage(blocks.select(by, block, "size", (rows_before + 1 - F.col("first_id")).alias("_shift")))
+
+
+def number_staged(staged: DataFrame, name: str, by: str, block: str, blocks: DataFrame | None = None) -> DataFrame:
     """Number each group's rows from 1 without shuffling them, given the ``id`` under which they were stored.
 
     Ids must be consecutive within a block, as those of ``monotonically_increasing_id`` are within a task.
     """
-    blocks = staged.groupBy(by, block).agg(F.min("id").alias("first_id"), F.count("*").alias("size"))
-    rows_before = F.sum("size").over(Window.partitionBy(by).orderBy(block)) - F.col("size")
-    shifts = blocks.select(by, block, (rows_before + 1 - F.col("first_id")).alias("_shift"))
-    # Staged, the one row per block has a known size, by which the planner decides whether to broadcast it.
-    numbered = staged.join(stage(shifts), [by, block]).withColumn(name, F.col("id") + F.col("_shift"))
+    shifts = (staged_blocks(staged, by, block) if blocks is None else blocks).drop("size")
+    numbered = staged.join(shifts, [by, block]).withColumn(name, F.col("id") + F.col("_shift"))
     return numbered.drop(block, "id", "_shift")
 
 

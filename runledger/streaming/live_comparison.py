@@ -1,7 +1,6 @@
 """Comparing a candidate run with its finished baseline while the candidate is still arriving.
 
-Neither job has a watermark, so no row is ever late. Their state covers the candidate runs only, and ends with
-the comparison.
+Neither job has a watermark, so no row is ever late. The only streaming state is one key per alert that was raised.
 """
 
 from __future__ import annotations
@@ -30,8 +29,9 @@ _SALTS = 16
 _ALERT = schema_of(
     pair_id=LONG, run_key=TEXT, ts=INSTANT, model=TEXT, query_hash=TEXT, alert=TEXT, duration_ms=LONG, baseline_ms=LONG
 )
-# Unseen rows are counted under their execution's key, and all other rows of a query under a null one.
-_DRIFT = schema_of(pair_id=LONG, query_hash=TEXT, in_baseline=FLAG, drifted_key=TEXT, rows=LONG)
+# An execution's row numbers as bit masks, 64 to a word. Masks are merged by OR, so a repeated row counts once.
+_DRIFT_KEY = schema_of(pair_id=LONG, query_hash=TEXT, run_key=TEXT, word=LONG, in_baseline=FLAG)
+_DRIFT = schema_of(_DRIFT_KEY, arrived=LONG, unseen=LONG)
 
 
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:
@@ -66,19 +66,18 @@ def start_regression_alerts(
 
 
 def _drift_table(spark: SparkSession, output: str) -> IncrementalTable:
-    def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*_DRIFT.names[:-1]).agg(F.sum("rows").alias("rows"))
+    def unite(masks: DataFrame) -> DataFrame:
+        return masks.groupBy(*_DRIFT_KEY.names).agg(*(F.bit_or(name).alias(name) for name in ("arrived", "unseen")))
 
-    return IncrementalTable(spark, f"{output}/result_drift", _DRIFT, add_up)
+    return IncrementalTable(spark, f"{output}/result_drift", _DRIFT, unite)
 
 
 def read_drift(spark: SparkSession, output: str) -> DataFrame:
     """Per pair and candidate query: its rows so far, those the baseline never returned, and their executions."""
-    drifted = F.col("drifted_key").isNotNull()
     return _drift_table(spark, output).read().groupBy("pair_id", "query_hash").agg(
-        F.sum("rows").alias("rows_seen"),
-        F.sum(F.when(drifted, F.col("rows")).otherwise(0)).alias("unseen_rows"),
-        F.count_if(drifted).alias("executions_hit"),
+        F.sum(F.bit_count("arrived")).alias("rows_seen"),
+        F.sum(F.bit_count("unseen")).alias("unseen_rows"),
+        F.count_distinct(F.when(F.col("unseen") != 0, F.col("run_key"))).alias("executions_hit"),
         F.bool_or("in_baseline").alias("in_baseline"),
     )
 
@@ -100,22 +99,21 @@ def start_result_drift(
         rows = stage(batch, spark).join(pairs, "run_b")
         known_rows = baselines.near(rows)
         known_queries = known_rows.drop("row_hash").distinct()
-        drifted_key = F.when(F.col("seen").isNull(), F.col("run_key")).alias("drifted_key")
-        counts = (
+        word, place = F.shiftright("rownumber", 6), F.pmod("rownumber", F.lit(64)).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+        masks = (
             attach(rows, _met_in(known_rows, rows, "seen"), known_rows.columns, "left")
-            .groupBy("pair_id", "run_a", "query_hash", drifted_key)
-            .agg(F.count("*").alias("rows"))
+            .groupBy("pair_id", "run_a", "query_hash", "run_key", word.alias("word"))
+            .agg(F.bit_or(bit).alias("arrived"), F.bit_or(F.when(F.col("seen"), 0).otherwise(bit)).alias("unseen"))
         )
-        counts = attach(counts, _met_in(known_queries, rows, "in_baseline"), known_queries.columns, "left")
-        table.upsert(counts.fillna({"in_baseline": False}), batch_id)
+        masks = attach(masks, _met_in(known_queries, rows, "in_baseline"), known_queries.columns, "left")
+        table.upsert(masks.fillna({"in_baseline": False}), batch_id)
 
     arriving = (
         table_stream(spark, folder, "sql_details", pace)
         .select(F.col("run_id").alias("run_b"), "run_key", "rownumber", *hashes)
         .dropna()
         .join(pairs, "run_b", "left_semi")
-        .dropDuplicates(["run_key", "rownumber"])
-        .drop("rownumber")
     )
     return start(spark, arriving.writeStream.foreachBatch(count_batch), output, "result_drift", pace)
 
