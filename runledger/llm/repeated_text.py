@@ -25,7 +25,7 @@ from runledger.llm.steps import one_per_id, store
 from runledger.llm.suffix_shards import Windows, bundles
 from runledger.llm.text import utf8
 
-_BUNDLES = "shard long, pieces binary"
+_BUNDLES = "shard int, pieces binary"
 _FINDINGS = f"doc_id long, start long, end long, {_BUNDLES}"
 _RESULT = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
 _SAMPLES_PER_SHARD = 512
@@ -139,7 +139,9 @@ def _judged(shards: DataFrame, plan: _Plan) -> DataFrame:
         passed_on = bundles(finalists, finalists["anchor"] % plan.last_shards)
         return pa.concat_tables([pa.table(removals), pa.table(passed_on)], promote_options="default")
 
-    return shards.groupBy("shard").applyInArrow(judge, _FINDINGS)
+    # Dealt in turn rather than by hash, every task gets the same number of shards.
+    tasks = int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return shards.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(judge, _FINDINGS)
 
 
 def _apply_cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

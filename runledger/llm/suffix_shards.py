@@ -142,7 +142,7 @@ def bundles(pieces: np.ndarray, shards: np.ndarray) -> dict[str, pa.Array]:
     firsts = np.flatnonzero(changes(shards[order]))
     data = pieces.view(np.uint8).reshape(-1, pieces.itemsize).take(order, axis=0).ravel()
     return {
-        "shard": pa.array(shards[order[firsts]].astype(np.int64)),
+        "shard": pa.array(shards[order[firsts]].astype(np.int32)),
         "pieces": binaries(data, pieces.itemsize * np.append(firsts, len(pieces))),
     }
 
