@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from runledger.llm.batches import Texts, owners, ranges, slices
 from runledger.llm.byte_network import WINDOW, ByteNetwork, cut_windows, train
-from runledger.llm.steps import lookup, one_per_id, store, without
+from runledger.llm.steps import lookup, one_per_id, store
 from runledger.llm.text import utf8
 
 UNDETERMINED = "und"
@@ -44,9 +43,7 @@ class LanguageModel:
         return votes
 
 
-def train_language_model(
-    labelled: DataFrame, max_rows: int = 10_000, steps: int = 500, seed: int = 0
-) -> LanguageModel:
+def train_language_model(labelled: DataFrame, max_rows: int = 10_000, steps: int = 500, seed: int = 0) -> LanguageModel:
     """Learn from ``text`` and ``lang``, leaving out rows without a label or without a letter.
 
     The network is fitted on a sample of at most ``max_rows`` distinct texts, shared evenly between the languages, and
@@ -60,7 +57,7 @@ def train_language_model(
     place = (draw / 2.0**64 + 0.5) * F.col("rows")
     sample = (
         lookup(rows, sizes, "lang")
-        .where((place < max_rows) & _has_letter())
+        .where((place < max_rows / max(sizes.count(), 1)) & _has_letter())
         .select(place.alias("place"), "lang", F.substring(utf8(), start, F.lit(_EXCERPT_BYTES)).alias("excerpt"))
         .distinct()
         .orderBy("place", "lang", "excerpt")
@@ -80,22 +77,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     share. A null text, a text without a letter, and any text under a model without languages are ``und`` with score 0.
     """
     documents = one_per_id(documents.select("doc_id", "text"))
-    if not model.languages:
-        return documents.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = pa.array([*model.languages, UNDETERMINED], pa.string())
-        for rows, texts in slices(batches):
-            votes = model.votes(texts)
-            judged = rows["has_letter"].to_numpy(zero_copy_only=False)
-            yield pa.record_batch({
-                "doc_id": rows["doc_id"],
-                "lang_pred": names.take(np.where(judged, votes.argmax(axis=1), len(model.languages))),
-                "score": np.divide(votes.max(axis=1), votes.sum(axis=1), out=np.zeros(len(votes)), where=judged),
-            })
-
-    texts = documents.select(F.col("doc_id").cast("long"), utf8(), _has_letter().alias("has_letter"))
-    return texts.mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return documents.select("doc_id", _prediction(model).alias("found")).select("doc_id", "found.*")
 
 
 def drop_unidentified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
@@ -103,10 +85,25 @@ def drop_unidentified(documents: DataFrame, model: LanguageModel, min_score: flo
 
     A model without languages can't judge, and rejects only texts without a letter.
     """
+    lettered = one_per_id(documents).where(_has_letter())
+    return lettered.where(_prediction(model)["score"] >= min_score) if model.languages else lettered
+
+
+def _prediction(model: LanguageModel) -> Column:
+    """The ``lang_pred`` and ``score`` of the column ``text``."""
     if not model.languages:
-        return one_per_id(documents).where(_has_letter())
-    rejected = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)
-    return without(documents, store(identify_languages(documents, model).where(rejected)))
+        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(text: pa.Array, has_letter: pa.Array) -> pa.Array:
+        votes = np.concatenate([model.votes(texts) for _, texts in slices([pa.record_batch({"text": text})])])
+        judged = has_letter.to_numpy(zero_copy_only=False)
+        best = np.where(judged, votes.argmax(axis=1), len(model.languages))
+        scores = np.divide(votes.max(axis=1), votes.sum(axis=1), out=np.zeros(len(votes)), where=judged)
+        names = pa.array([*model.languages, UNDETERMINED]).take(best)
+        return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "score"])
+
+    return predict(utf8(), _has_letter())
 
 
 def _has_letter() -> Column:
