@@ -53,7 +53,7 @@ def shingle_sets(documents: DataFrame, words: int) -> DataFrame:
 
 
 def hashed_shingles(texts: Texts, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct shingles in ascending order, and their offsets. Fewer words than ``words`` are one shingle."""
+    """Each text's distinct shingles in ascending order, and their offsets. Too few words are one shingle."""
     lowered = Texts(np.frombuffer(texts.data.tobytes().lower(), np.uint8), texts.offsets)
     found, word_offsets = lowered.words()
     vocabulary = found.dictionary.to_numpy(zero_copy_only=False)

@@ -54,7 +54,7 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     sketched = store(sketches(documents, similarity.words, similarity.bands, similarity.band_rows))
     worded = sketched.where(F.col("n_shingles") > 0)
     originals = worded.groupBy("set_digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
-    copies = worded.join(originals.where(F.col("copies") > 1), "set_digest").select("doc_id", "original")
+    copies = lookup(worded, store(originals.where(F.col("copies") > 1)), "set_digest").select("doc_id", "original")
     copies = store(copies.where(F.col("doc_id") != F.col("original")))
 
     members = store(_shared_buckets(lookup(worded, copies.select("doc_id"), "doc_id", "left_anti")))
@@ -85,7 +85,8 @@ def _spokes(members: DataFrame) -> DataFrame:
     The centre is the member with the most neighbours. Among edited copies that is the text they were made from, which
     is closer to each of them than they are to one another.
     """
-    centres = members.groupBy("bucket").agg(F.min(F.struct(-F.col("neighbours"), "doc_id", "n_shingles")).alias("centre"))
+    best = F.min(F.struct(-F.col("neighbours"), "doc_id", "n_shingles"))
+    centres = members.groupBy("bucket").agg(best.alias("centre"))
     return lookup(members, store(centres), "bucket").where(F.col("doc_id") != F.col("centre.doc_id"))
 
 
@@ -117,7 +118,8 @@ def _pairs_across_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
     shingles = shingles.select("doc_id", "component_id", "size", F.explode("shingles").alias("shingle"))
     counted = shingles.groupBy("shingle").agg(F.count("*").alias("frequency"), _several_groups().alias("shared"))
     frequent_first = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "shingle")
-    ranked = shingles.join(counted.where("shared"), "shingle").withColumn("reach", F.row_number().over(frequent_first))
+    shared = lookup(shingles, store(counted.where("shared")), "shingle")
+    ranked = shared.withColumn("reach", F.row_number().over(frequent_first))
     prefixes = store(ranked.where(similarity.reached(reach, reach, size)).drop("frequency", "shared"))
 
     def side(rows: DataFrame, name: str) -> DataFrame:
