@@ -27,7 +27,8 @@ def page_records(pages: DataFrame, date: str = "1970-01-01T00:00:00Z", min_revis
     large = pages.where(size >= min_revisit_bytes)
     digests = store(large.select("page_id", strong_digest(F.col("html")).alias("digest")))
     latest = digests.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("pages"))
-    revisits = digests.join(latest.where(F.col("pages") > 1), "digest").where(F.col("page_id") != F.col("original"))
+    copies = lookup(digests, store(latest.where(F.col("pages") > 1)), "digest")
+    revisits = copies.where(F.col("page_id") != F.col("original"))
     pages = lookup(pages, store(revisits.select("page_id", "original")), "page_id", "left")
 
     is_revisit = F.col("original").isNotNull()
