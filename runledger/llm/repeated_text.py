@@ -114,7 +114,8 @@ def _dealt(texts: DataFrame, plan: _Plan, number: int) -> DataFrame:
                 if len(plan.hot_anchors):
                     entry = np.searchsorted(plan.hot_anchors, anchors).clip(max=len(plan.hot_anchors) - 1)
                     pieces["scattered"] = hot = plan.hot_anchors[entry] == anchors
-                    shards[hot] += mix(mix(pieces["doc_id"][hot]) + pieces["start"][hot]) % plan.spreads[entry[hot]]
+                    # The shard depends on the document alone, so a retried task sends each window the same way.
+                    shards[hot] += mix(pieces["doc_id"][hot]) % plan.spreads[entry[hot]]
                 yield pa.record_batch(bundles(pieces, shards % plan.shards))
 
     return texts.mapInArrow(deal, _BUNDLES)
