@@ -8,9 +8,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Every row counts for this much more than its text, so that a slice of tiny texts has a bounded number of rows.
 _ROW_BYTES = 256
 
@@ -50,6 +52,17 @@ class Texts:
         return pieces.filter(pa.array(is_word)).dictionary_encode(), np.searchsorted(starts[is_word], self.offsets)
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the session send Python a few slices at a time, unless it has a batch size of its own.
+
+    Spark's 64 MB are buffered several times outside the heap, and workers hold on to that memory between jobs.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, 2 * SLICE_BYTES)
+    return rows
+
+
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Consecutive rows with about ``size`` bytes of ``text``. A longer text stays whole and ends its slice."""
     for batch in batches:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.llm.batches import Texts, owners, ranges, slices
+from runledger.llm.batches import Texts, in_small_batches, owners, ranges, slices
 from runledger.llm.byte_network import WINDOW, ByteNetwork, cut_windows, train
 from runledger.llm.steps import lookup, one_per_id, store
 from runledger.llm.text import utf8
@@ -76,7 +76,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     The score is the language's mean probability over the text, so a mixed text scores about its main language's
     share. A null text, a text without a letter, and any text under a model without languages are ``und`` with score 0.
     """
-    documents = one_per_id(documents.select("doc_id", "text"))
+    documents = in_small_batches(one_per_id(documents.select("doc_id", "text")))
     return documents.select("doc_id", _prediction(model).alias("found")).select("doc_id", "found.*")
 
 
@@ -85,7 +85,7 @@ def drop_unidentified(documents: DataFrame, model: LanguageModel, min_score: flo
 
     A model without languages can't judge, and rejects only texts without a letter.
     """
-    lettered = one_per_id(documents).where(_has_letter())
+    lettered = in_small_batches(one_per_id(documents)).where(_has_letter())
     return lettered.where(_prediction(model)["score"] >= min_score) if model.languages else lettered
 
 

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runledger.llm.batches import Texts, chain, changes, lists, mix, offsets_of, owners, ranges, slices
+from runledger.llm.batches import Texts, chain, changes, in_small_batches, lists, mix, offsets_of, owners, ranges, slices
 from runledger.llm.text import utf8
 
 
@@ -97,4 +97,4 @@ def _bin_of(hashes: np.ndarray, bins: int) -> np.ndarray:
 
 
 def _texts(documents: DataFrame) -> DataFrame:
-    return documents.select(F.col("doc_id").cast("long"), utf8())
+    return in_small_batches(documents).select(F.col("doc_id").cast("long"), utf8())

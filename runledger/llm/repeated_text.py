@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runledger.llm.batches import Texts, binaries, changes, lists, mix, offsets_of, owners, slices
+from runledger.llm.batches import Texts, binaries, changes, in_small_batches, lists, mix, offsets_of, owners, slices
 from runledger.llm.steps import one_per_id, store
 from runledger.llm.suffix_shards import Windows, bundles
 from runledger.llm.text import utf8
@@ -65,7 +65,7 @@ def remove_repeats(documents: DataFrame, length: int = 50, layout: Layout = Layo
     documents. Repeats within a document stay, as do shorter texts; null is an empty text.
     """
     texts = one_per_id(documents.select("doc_id", "text")).select(F.col("doc_id").cast("long"), utf8())
-    plan = _plan(texts, Windows(length), layout)
+    plan = _plan(in_small_batches(texts), Windows(length), layout)
     findings = [store(_judged(_dealt(texts, plan, number), plan)) for number in range(layout.passes)]
     if len(plan.hot_anchors):
         finalists = reduce(DataFrame.union, findings).where(F.col("pieces").isNotNull()).select("shard", "pieces")

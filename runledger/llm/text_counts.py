@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runledger.llm.batches import binaries, chain, changes, covered, is_space, mix, owners, slices
+from runledger.llm.batches import binaries, chain, changes, covered, in_small_batches, is_space, mix, owners, slices
 from runledger.llm.text import WORD, utf8
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
@@ -43,7 +43,7 @@ def count_texts(documents: DataFrame) -> DataFrame:
 
     names = F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("source").cast("string")
     schema = "doc_id long, lang string, source string, " + ", ".join(f"{name} long" for name in COUNTS)
-    return documents.select(*names, utf8()).mapInArrow(count, schema)
+    return in_small_batches(documents).select(*names, utf8()).mapInArrow(count, schema)
 
 
 def _per_text(marked: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runledger.llm.batches import binaries, lists, offsets_of, slices
+from runledger.llm.batches import binaries, in_small_batches, lists, offsets_of, slices
 from runledger.llm.frame_of_reference import BLOCK, decode, encode
 from runledger.llm.steps import lookup, store
 from runledger.llm.text import utf8
@@ -73,7 +73,7 @@ def write_token_files(
     places = [f"place_{number}" for number in range(len(order))]
     rows = documents.select(*order, F.col("doc_id").cast("long"), utf8()).toDF(*places, "doc_id", "text")
     # The digest settles ties without making the range partitioner sample whole texts.
-    ordered = in_order(rows, [*places, "doc_id", F.xxhash64("text")]).select("doc_id", "text")
+    ordered = in_order(in_small_batches(rows), [*places, "doc_id", F.xxhash64("text")]).select("doc_id", "text")
     segments = store(ordered.mapInArrow(pack, _SEGMENTS), f"{path}/segments", {"compression": "uncompressed"})
     per_worker.unpersist()
     shards = segments.groupBy("shard").agg(F.sum("n_tokens").alias("shard_tokens"))
