@@ -7,6 +7,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -136,9 +137,8 @@ def _capture(spark: SparkSession, query: NamedQuery, redacted: bool, path: str)
 
 def _query_only(spark: SparkSession, text: str) -> DataFrame:
     """``spark.sql`` runs a command at once, so Spark's parser is first asked what the text is."""
-    plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(text)
     effects = [spark._jvm.java.lang.Class.forName(f"org.apache.spark.sql.catalyst.{name}") for name in _EFFECTS]
-    nodes = [plan]
+    nodes = [_parsed(spark, text)]
     for node in nodes:
         if any(effect.isInstance(node) for effect in effects):
             raise NotAQuery(f"Only queries are evaluated, and this text holds a {node.nodeName()}.")
@@ -146,6 +146,17 @@ def _query_only(spark: SparkSession, text: str) -> DataFrame:
     return spark.sql(text)
 
 
+def _parsed(spark: SparkSession, text: str) -> JavaObject:
+    """A text's plan in the dialect of ``spark``. The parser takes its settings from the thread's active session."""
+    sessions = spark._jvm.org.apache.spark.sql.SparkSession
+    active = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        return spark._jsparkSession.sessionState().sqlParser().parsePlan(text)
+    finally:
+        sessions.setActiveSession(active.get() if active.isDefined() else None)
+
+
 def _read_captured(spark: SparkSession, folder: str, positions: Sequence[int]) -> DataFrame:
     if not positions:
         return small_table(spark, [], _CAPTURED)
