@@ -17,7 +17,18 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runledger.llm.batches import Texts, chain, changes, in_small_batches, lists, mix, offsets_of, owners, ranges, slices
+from runledger.llm.batches import (
+    Texts,
+    chain,
+    changes,
+    in_small_batches,
+    lists,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    slices,
+)
 from runledger.llm.text import utf8
 
 
