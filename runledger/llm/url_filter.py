@@ -38,11 +38,22 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     null URL or one without ``://`` has an empty host and path. Where no rule fits, the verdict is ``default``. Every
     row is judged on its own, also one that repeats or has no id. ``pages`` must not change until the result is read.
     """
+    return _judged(pages, F.col("page_id"), rules, default)
+
+
+def drop_blocked(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+    """The rows of ``pages``, with all their columns, that ``judge_urls`` allows. They need a ``url`` but no id."""
+    judged = _judged(pages, F.struct("*").alias("page"), rules, default)
+    return judged.where(F.col("verdict") == ALLOW).select("page.*")
+
+
+def _judged(pages: DataFrame, carried: Column, rules: DataFrame, default: str) -> DataFrame:
+    """Each page's ``carried`` column with its ``host``, ``path``, ``rule`` and ``verdict``."""
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"The default must be {ALLOW} or {BLOCK}.")
     url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
-    urls = pages.select("page_id", ascii_lower(host).alias("host"), path.alias("path"))
+    urls = pages.select(carried, ascii_lower(host).alias("host"), path.alias("path"))
     keyed = _keyed_rules(rules)
     keys = _keys_asked(keyed)
     listed = build_cascade(keyed, urls.select(F.explode(keys).alias("key")))

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from runledger.llm.bloom_cascade import build_cascade
 from runledger.llm.queries import URL_RULES, url_verdicts
-from runledger.llm.url_filter import judge_urls, rule_table
+from runledger.llm.url_filter import drop_blocked, judge_urls, rule_table
 from runledger.schemas import LONG, TEXT, schema_of
 from runledger.sources.tables import small_table
 from tests.llm.support import ascii_lower, by_id, supplied, with_clashes
-from tests.support import physical_plan, values
+from tests.support import assert_same_rows, physical_plan, values
 
 JUDGED = ("host", "path", "rule", "verdict")
 
@@ -59,6 +59,15 @@ def test_unusable_rules_repeated_rows_and_empty_tables(spark):
     assert judge_urls(pages_of(spark, []), rules).count() == 0
 
 
+def test_allowed_pages_keep_their_own_columns_and_need_no_join(spark):
+    allowed = [(None, "http://a.com/"), (1, None), (2, "http://example.net/en/"), (2, "http://example.net/en/")]
+    pages = pages_of(spark, [*allowed, (2, "http://example.net/fr/"), (3, "http://a.example.com/de/x")])
+    kept = drop_blocked(pages, rule_table(spark, URL_RULES))
+    assert_same_rows(kept, pages_of(spark, allowed))
+    assert not re.search("Join|Exchange|Python", physical_plan(kept))
+    assert values(drop_blocked(pages, rule_table(spark, URL_RULES), default="block"), "page_id") == [2, 2]
+
+
 def test_a_deep_cascade_makes_no_mistake_on_its_universe(spark):
     universe = spark.range(100_000).withColumn("key", F.col("id").cast("string"))
     is_listed = F.col("id") % 20 == 0
