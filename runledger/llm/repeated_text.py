@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -57,12 +57,17 @@ class _Plan:
     spreads: np.ndarray
 
 
-def remove_repeats(documents: DataFrame, length: int = 50, layout: Layout = Layout()) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, length: int = 50, layout: Layout = Layout(), *, whole_characters: bool = False
+) -> DataFrame:
     """Remove every byte under a string of ``length`` bytes that also starts in a document with a smaller id.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, the maximal removed ``spans`` (``start`` and ``end`` in UTF-8 bytes)
     and the ``kept`` bytes, in which a cut may have split a character. Strings are judged on the input and never cross
     documents. Repeats within a document stay, as do shorter texts; null is an empty text.
+
+    With ``whole_characters`` a character stays unless all of its bytes are covered, so ``kept`` is valid UTF-8 that
+    can be cast to a string and trained on.
     """
     texts = one_per_id(documents.select("doc_id", "text")).select(F.col("doc_id").cast("long"), utf8())
     plan = _plan(in_small_batches(texts), Windows(length), layout)
@@ -72,7 +77,7 @@ def remove_repeats(documents: DataFrame, length: int = 50, layout: Layout = Layo
         findings.append(store(_judged(finalists, plan)))
     removals = reduce(DataFrame.union, findings).where(F.col("doc_id").isNotNull())
     cuts = removals.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
-    return texts.join(cuts, "doc_id", "left").mapInArrow(_apply_cuts, _RESULT)
+    return texts.join(cuts, "doc_id", "left").mapInArrow(partial(_apply_cuts, whole_characters), _RESULT)
 
 
 def _plan(texts: DataFrame, windows: Windows, layout: Layout) -> _Plan:
@@ -145,7 +150,7 @@ def _judged(shards: DataFrame, plan: _Plan) -> DataFrame:
     return shards.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(judge, _FINDINGS)
 
 
-def _apply_cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _apply_cuts(whole_characters: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge each document's overlapping cuts into spans and take those out."""
     for rows, texts in slices(batches):
         cuts = rows["cuts"].flatten()
@@ -154,6 +159,9 @@ def _apply_cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts, ends = (np.sort(cuts.field(name).to_numpy() + texts.offsets[owner]) for name in ("start", "end"))
         opens = changes(owner) | (starts > np.roll(ends, 1))
         starts, ends, owner = starts[opens], ends[np.roll(opens, -1)], owner[opens]
+        if whole_characters:
+            starts, ends = _character_edges(texts, starts, 1), _character_edges(texts, ends, -1)
+            starts, ends, owner = np.array([starts, ends, owner])[:, starts < ends]
         span_offsets = np.searchsorted(owner, np.arange(rows.num_rows + 1))
         removed = offsets_of(ends - starts)[span_offsets]
         stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(texts.data))
@@ -166,3 +174,12 @@ def _apply_cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "spans": lists(pa.StructArray.from_arrays(spans, ["start", "end"]), span_offsets),
             "kept": binaries(kept, texts.offsets - removed),
         })
+
+
+def _character_edges(texts: Texts, places: np.ndarray, direction: int) -> np.ndarray:
+    """Move each place that lies within a character to its end (``direction`` 1) or its start (-1)."""
+    within = np.append(texts.data & 0xC0 == 0x80, False)
+    within[texts.offsets] = False
+    while within[places].any():
+        places = places + direction * within[places]
+    return places

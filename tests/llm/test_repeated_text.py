@@ -75,3 +75,14 @@ def test_repeats_are_found_throughout_a_very_long_text(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(corpus(spark, []), layout=Layout(passes=1)).count() == 0
+
+
+def test_cuts_can_be_kept_to_whole_characters(spark):
+    # é and © end in the same byte, é and è begin with the same, and the two faces differ only in their fourth.
+    texts = ["éabcdefghé", "©abcdefghè", "1234😀", "1234😁", "x1234😀y", "éabcdefghé", "x1234😂", None]
+    documents = corpus(spark, enumerate(texts))
+    assert by_id(remove_repeats(documents, length=8), "kept")[1] == b"\xc2\xa8"
+    whole = remove_repeats(documents, length=8, whole_characters=True)
+    found = by_id(whole.selectExpr("*", "string(kept) AS text", "size(spans) AS cuts"), "text", "n_removed", "cuts")
+    untouched = {doc_id: (texts[doc_id] or "", 0, 0) for doc_id in (0, 2, 3, 7)}
+    assert found == untouched | {1: ("©è", 8, 1), 4: ("xy", 8, 1), 5: ("", 12, 1), 6: ("😂", 5, 1)}
