@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import wraps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runledger import filesystem
 from runledger.scratch import new_folder, scratch_scope
 from runledger.session import session_settings
 
@@ -15,6 +17,7 @@ BROADCAST_SETTING = "spark.runledger.llm.broadcastBytes"
 
 _BROADCAST_BYTES = 16 << 20
 _ROW_OVERHEAD_BYTES = 32
+_FINISHED = "_FINISHED"
 _WRITE_SETTINGS = {
     # A hot join key is split over many tasks, whatever the session's defaults.
     "spark.sql.adaptive.enabled": "true",
@@ -34,6 +37,21 @@ def store(rows: DataFrame, path: str | None = None, options: Mapping[str, str] |
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def write_once(spark: SparkSession, folder: str, write: Callable[[str], object]) -> str:
+    """The path of the finished attempt under ``folder``. If there is none, ``write`` is given a new path to fill.
+
+    An interrupted attempt is neither read nor removed. The intermediate tables of a finished one are removed.
+    """
+    for name in filesystem.subfolders(spark, folder):
+        if filesystem.exists(spark, f"{folder}/{name}/{_FINISHED}"):
+            return f"{folder}/{name}"
+    path = f"{folder}/attempt-{uuid.uuid4().hex}"
+    with scratch_scope(spark):
+        write(path)
+    filesystem.touch(spark, f"{path}/{_FINISHED}")
+    return path
+
+
 def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Store what an operator returns and remove the intermediate tables that it made on the way."""
 
