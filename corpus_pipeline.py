@@ -7,6 +7,10 @@ last writes every row that it gets. An empty table passes through all of them as
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +19,10 @@ from runledger.llm.decontamination import drop_contaminated
 from runledger.llm.language_id import drop_unidentified, train_language_model
 from runledger.llm.near_duplicates import drop_near_duplicates
 from runledger.llm.queries import BUDGET, SCHEDULES, default_tokenizer, read_corpus_table, token_checksums
-from runledger.llm.steps import store
+from runledger.llm.steps import store, write_once
 from runledger.llm.token_files import write_token_files
 from runledger.scratch import new_folder
+from runledger.session import build_session
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,12 +50,16 @@ def token_output(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Returns each row's ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``, and the folder of the ``token_files``.
     """
+    path = new_folder(spark, "tokens")
+    _write_in_stored_order(docs, path)
+    return token_checksums(spark, path).withColumn("token_files", F.lit(path))
+
+
+def _write_in_stored_order(docs: DataFrame, path: str) -> None:
     file = F.input_file_name()
     # Part numbers outgrow their five digits, so shorter names come first.
     stored_order = [F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()]
-    path = new_folder(spark, "tokens")
     write_token_files(docs, path, default_tokenizer(), order=stored_order)
-    return token_checksums(spark, path).withColumn("token_files", F.lit(path))
 
 
 STAGES = [
@@ -68,3 +77,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), new_folder(spark, name))
     return docs
+
+
+def build(spark: SparkSession, sf_dir: str, output: str) -> str:
+    """Like ``run``, but keep each stage's result under ``output`` and return the folder of the token files.
+
+    Called again after a stop, it goes on with the first stage that didn't finish. Finished stages are not compared
+    with the input, so changed data needs a new ``output``.
+    """
+
+    def write(stage: Callable[[SparkSession, DataFrame, str], DataFrame], docs: DataFrame, path: str) -> None:
+        store(stage(spark, docs, sf_dir), path)
+
+    docs = read_corpus_table(spark, sf_dir)
+    for name, stage in STAGES[:-1]:
+        docs = spark.read.parquet(write_once(spark, f"{output}/{name}", partial(write, stage, docs)))
+    return write_once(spark, f"{output}/token_output", partial(_write_in_stored_order, docs))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn raw documents into token files in training order and print their folder.")
+    parser.add_argument("--data", required=True, help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="folder for the results; give it again to resume after a stop")
+    options = parser.parse_args(arguments)
+    print(build(build_session("corpus-pipeline"), options.data, options.output))
+
+
+if __name__ == "__main__":
+    main()
