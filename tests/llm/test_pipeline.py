@@ -3,12 +3,13 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
+from runledger.llm.queries import token_checksums
 from runledger.llm.steps import store
 from runledger.schemas import LONG, TEXT, schema_of
 from runledger.session import session_settings
 from runledger.sources.tables import small_table, write_table
 from tests.llm.support import NO_BROADCASTS, corpus, prose
-from tests.support import values
+from tests.support import files_under, values
 
 ITEM = prose(999, 30)
 
@@ -42,6 +43,31 @@ def test_each_stage_takes_effect_and_the_token_stream_follows_the_curriculum(spa
     assert [doc_id for _, doc_id in values(results["token_output"], "start", "doc_id")] == mixed
 
 
+def test_a_stopped_build_resumes_with_the_unfinished_stage(spark, folder, monkeypatch, capsys):
+    def without_first(spark, docs, sf_dir):
+        return docs.where("doc_id > 0")
+
+    def stopped(spark, docs, sf_dir):
+        return docs.where("assert_true(doc_id < 3, 'stopped') IS NULL")
+
+    def reversed_order(spark, docs, sf_dir):
+        return docs.orderBy(docs.doc_id.desc())
+
+    write_table(corpus(spark, [(doc_id, prose(doc_id, 20)) for doc_id in range(5)]), folder, "documents")
+    stages = [("first", without_first), ("second", stopped), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    arguments = ["--data", folder, "--output", f"{folder}/built"]
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main(arguments)
+    finished = files_under(f"{folder}/built/first")
+
+    stages[1] = ("second", reversed_order)
+    corpus_pipeline.main(arguments)
+    tokens = token_checksums(spark, capsys.readouterr().out.strip())
+    assert [doc_id for _, doc_id in values(tokens, "start", "doc_id")] == [4, 3, 2, 1]
+    assert finished and files_under(f"{folder}/built/first") == finished
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, folder):
     write_table(corpus(spark, []), folder, "documents")
     assert corpus_pipeline.run(spark, folder).count() == 0
