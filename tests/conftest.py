@@ -27,6 +27,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def scratch(tmp_path_factory, monkeypatch) -> Path:
+    """An empty folder that receives all that one test stages."""
+    folder = tmp_path_factory.mktemp("scratch")
+    monkeypatch.setattr("runledger.scratch.shared_folder", lambda _: str(folder))
+    return folder
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory) -> dict[str, str]:
     """Data folders by name: the supplied ones (``odd`` is optional), one of awkward rows and one of empty tables."""

@@ -85,9 +85,13 @@ def files_under(folder: Path | str) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
 
 
-def physical_plan(rows: DataFrame) -> str:
+def bytes_under(folder: Path | str) -> int:
+    return sum(Path(path).stat().st_size for path in files_under(folder))
+
+
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
+        rows.explain(mode=mode)
     return printed.getvalue()
 
 

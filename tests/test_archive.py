@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from runledger.jobs import archive_copies, log_loading
 from runledger.jobs.snapshots import NamedQuery, take_snapshot
-from runledger.operators.log_records import archive_rows
+from runledger.operators.log_records import archive_rows, format_run_logs
 from runledger.schemas import RUN_TABLES
 from runledger.sources.archive import Archive
-from runledger.sources.run_logs import read_log_lines
+from runledger.sources.run_logs import read_log_lines, write_log_lines
 from runledger.sources.runs import read_runs
 from runledger.sources.split_table import SplitTable
 from runledger.sources.tables import read_table
 from tests.support import (
     assert_same_rows,
+    at,
     execution,
     files_under,
     lines_of,
@@ -202,6 +203,36 @@ def test_export_appends_or_replaces_and_hides_redacted_values(spark, tmp_path):
         assert text.count("\n") == expected_lines and "confidential" not in text
 
 
+def test_export_keeps_every_digest_and_writes_each_file_in_time_order(spark, tmp_path):
+    digests = [sha256("v"), md5("v"), sha256("v").upper(), "abc", "00", "", "é", "b", "t0"]
+    rows = [
+        execution("r", n, ts=at(-n), rownumber=n * 20_000, row_hash=digests[n % len(digests)]) for n in range(1, 100)
+    ]
+    runs = runs_of(spark, sql_headers=rows * 2, sql_details=[*rows, *rows, rows[0] | {"rownumber": 2**40}])
+    archive_copies.export_run_logs(runs, table_of(spark, "model_settings", []), str(tmp_path))
+    files = [path.read_text().splitlines() for path in tmp_path.rglob("part-*")]
+    assert all(lines == sorted(lines) for lines in files)
+    endings = [line.partition(" rownumber=")[2] for lines in files for line in lines]
+    expected = [f"{row['rownumber']} row_hash='{row['row_hash']}' " for row in rows]
+    assert sorted(endings) == sorted([*[""] * len(rows), *expected, f"{2**40} row_hash='{md5('v')}' "])
+
+
+def test_an_export_is_replaced_whole_or_not_at_all(spark, tmp_path):
+    rows, settings = [execution("r", 1)], table_of(spark, "model_settings", [])
+    runs = runs_of(spark, sql_headers=rows, xmla_headers=rows)
+    archive_copies.export_run_logs(runs, settings, str(tmp_path))
+    earlier = files_under(tmp_path)
+    failing = format_run_logs(runs, settings).withColumn("line", F.raise_error("line").cast("string"))
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        write_log_lines(failing, str(tmp_path / "exported_logs"))
+    assert files_under(tmp_path) == earlier
+
+    for later, expected_lines in ((runs.of_protocol("sql"), 1), (runs_of(spark), 0)):
+        archive_copies.export_run_logs(later, settings, str(tmp_path))
+        text = "".join(path.read_text() for path in tmp_path.rglob("part-*"))
+        assert text.count("\n") == expected_lines and "XmlaLogger" not in text
+
+
 def test_redacted_copy_has_all_columns_and_redacting_twice_changes_nothing(spark, folders, tmp_path):
     runs, settings = read_runs(spark, folders["awkward"]), read_table(spark, folders["awkward"], "model_settings")
     once = archive_copies.redact_results(runs, settings, str(tmp_path / "once"))

@@ -14,7 +14,7 @@ from runledger.operators import log_inspection
 from runledger.operators.log_records import parse_lines
 from runledger.session import session_settings
 from runledger.sources.run_logs import read_log_lines
-from tests.support import lines_of, log_line, sha256, table_of, values
+from tests.support import assert_same_rows, bytes_under, lines_of, log_line, sha256, table_of, values
 
 IDS = "run_id='r' run_key='k'"
 
@@ -40,6 +40,23 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     ]
 
 
+def test_reading_logs_stages_little_more_than_the_bytes_of_their_digests(spark, scratch, tmp_path):
+    lines = [log_line(f"{IDS} rownumber={n} row_hash='{sha256(str(n))}'") for n in range(5_000)]
+    (tmp_path / "a.log").write_text("\n".join(lines))
+    assert values(read_log_lines(spark, [str(tmp_path)]), "line_no", "line") == list(enumerate(lines, start=1))
+    assert bytes_under(scratch) < 50 * len(lines)
+
+
+def test_closed_files_get_the_same_numbers_without_a_copy(spark, scratch, tmp_path):
+    for name in ("a.log", "b.log"):
+        (tmp_path / name).write_bytes(b"".join(sha256(f"{name}{n}").encode() + b"\xff\n" for n in range(2_000)))
+    (tmp_path / "old.log.gz").write_bytes(gzip.compress(b"one\n\ntwo\n"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "0"}):
+        lines = read_log_lines(spark, [str(tmp_path)], closed=True)
+    assert bytes_under(scratch) < 10_000
+    assert_same_rows(lines, read_log_lines(spark, [str(tmp_path)]))
+
+
 def test_each_line_gets_its_kind(spark):
     kinds = {
         log_line(IDS): "record",

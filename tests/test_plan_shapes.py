@@ -13,16 +13,17 @@ from runledger.operators.compare.pairs import single_pair
 from runledger.operators.compare.statuses import status_diff
 from runledger.operators.compare.verdict import regression_verdict
 from runledger.operators.history import join_history
-from runledger.operators.log_records import joined_view, parse_lines
+from runledger.operators.log_records import format_run_logs, joined_view, parse_lines
 from runledger.operators.relational import attach
 from runledger.plans.cube.queries import slice_measures
 from runledger.plans.reports.queries import latency_stats
 from runledger.plans.workload.queries import aggregate_candidates, replayable_queries
+from runledger.schemas import RUN_TABLES
 from runledger.session import session_settings
 from runledger.sources.archive import Archive
 from runledger.sources.history import stored_history
 from runledger.sources.tables import read_table
-from tests.support import assert_same_rows, execution, files_under, physical_plan, runs_of, values
+from tests.support import assert_same_rows, execution, files_under, physical_plan, runs_of, table_of, values
 
 SMALL_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -138,3 +139,12 @@ def test_a_year_reaches_the_fact_scan_as_a_range(spark, folders):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = physical_plan(slice_measures(spark, folders["sf0.01"]))
     assert "GreaterThanOrEqual(l_shipdate,2001-01-01" in plan and "LessThan(l_shipdate,2002-01-01" in plan
+
+
+def test_export_shuffles_each_table_once(spark):
+    rows = [execution("r", 1, rownumber=1, row_text="v", response="v", duration_ms=1)]
+    runs, settings = runs_of(spark, **dict.fromkeys(RUN_TABLES, rows)), table_of(spark, "model_settings", [])
+    with session_settings(spark, SMALL_CLUSTER | {"spark.sql.debug.maxToStringFields": "100"}):
+        plan = physical_plan(format_run_logs(runs, settings), "formatted")
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput .*", plan))
+    assert [shuffled.count(f" {name}#") for name in ("row_text", "response", "duration_ms")] == [1, 1, 2]
