@@ -26,6 +26,7 @@ from tests.support import (
     lines_of,
     log_line,
     md5,
+    physical_plan,
     runs_of,
     sha256,
     table_of,
@@ -217,6 +218,19 @@ def test_export_keeps_every_digest_and_writes_each_file_in_time_order(spark, tmp
     assert sorted(endings) == sorted([*[""] * len(rows), *expected, f"{2**40} row_hash='{md5('v')}' "])
 
 
+def test_export_returns_its_own_lines_from_its_files_without_another_copy(spark, scratch, tmp_path):
+    keys = ["", "k - rownumber=7 ", "O'Hara\\n\r\n", "é", None]
+    rows = [
+        execution("r", n, run_key=key, query_name="' rownumber=8 ", rownumber=-n * 2**60, error=" rownumber=9 ")
+        for n, key in enumerate(keys)
+    ]
+    runs, settings = runs_of(spark, **dict.fromkeys(RUN_TABLES, rows)), table_of(spark, "model_settings", [])
+    for append in (False, True):
+        lines = archive_copies.export_run_logs(runs, settings, str(tmp_path / "copy [1]"), append)
+        assert_same_rows(lines, format_run_logs(runs, settings))
+    assert not files_under(scratch) and "Exchange" not in physical_plan(lines)
+
+
 def test_an_export_is_replaced_whole_or_not_at_all(spark, tmp_path):
     rows, settings = [execution("r", 1)], table_of(spark, "model_settings", [])
     runs = runs_of(spark, sql_headers=rows, xmla_headers=rows)
