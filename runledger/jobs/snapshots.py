@@ -25,10 +25,10 @@ from runledger.operators.redaction import is_redacted
 from runledger.operators.relational import union_all, zero_if_null
 from runledger.schemas import FAILED, INT, LONG, REDACTED, SQL, SUCCEEDED, TEXT, schema_of
 from runledger.scratch import new_folder
-from runledger.session import concurrently
+from runledger.session import concurrently, small_splits
 from runledger.sources.archive import Archive, sql_log_of
 from runledger.sources.split_table import by_folder
-from runledger.sources.tables import small_table, table_path
+from runledger.sources.tables import DIGEST_CODEC, small_table, table_path
 
 TEST_NAME = "regression snapshot"
 
@@ -118,7 +118,8 @@ def take_snapshot(
     details = number_staged(captured, "rownumber", "position", "task", blocks).join(executions, "position")
     run = small_table(spark, [(run_id,)], schema_of(run_id=TEXT))
     records = {"sql_details": details, "sql_logs": sql_log_of(headers, details)}
-    concurrently(spark, *(partial(archive.replace_runs, name, rows, run) for name, rows in records.items()))
+    with small_splits(spark):
+        concurrently(spark, *(partial(archive.replace_runs, name, rows, run) for name, rows in records.items()))
     archive.replace_runs("sql_headers", by_folder(headers, ["run_id"]), run)
     return _summary(archive, run_id)
 
@@ -129,7 +130,8 @@ def _capture(spark: SparkSession, query: NamedQuery, redacted: bool, path: str)
     hidden = {"row_text": F.lit(REDACTED)} if redacted else {}
     try:
         rows = fingerprint(_query_only(spark, query.text) if query.result is None else query.result)
-        rows.withColumns(place | hidden).drop("row").write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+        writer = rows.withColumns(place | hidden).drop("row").write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.parquet(path, compression=DIGEST_CODEC)
     except (PySparkException, Py4JJavaError, NotAQuery) as failure:
         return str(failure).strip() or type(failure).__name__
     return None
@@ -187,7 +189,7 @@ def _executions(outcomes: DataFrame, run_id: str, model: str) -> DataFrame:
 def _summary(archive: Archive, run_id: str) -> DataFrame:
     run = archive.runs([run_id])
     stored = run.sql_details.groupBy("run_key").agg(
-        F.count("*").alias("rows_returned"), F.count_distinct("row_hash").alias("distinct_row_hashes")
+        F.count("*").alias("rows_returned"), F.count_distinct(F.unhex("row_hash")).alias("distinct_row_hashes")
     )
     summary = run.sql_headers.drop("rows_returned").join(stored, "run_key", "left")
     return summary.withColumns(zero_if_null("rows_returned", "distinct_row_hashes")).select(

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from runledger import filesystem
 from runledger.schemas import TEXT, schema_of
-from runledger.sources.tables import appending, read_declared, small_table
+from runledger.sources.tables import DIGEST_CODEC, appending, read_declared, small_table
 
 _READABLE_LENGTH = 48
 
@@ -100,7 +100,7 @@ class SplitTable:
         placed = rows.select(*self.schema.names).withColumns(folders)
         if order_by:
             placed = placed.repartitionByRange(*folders, *order_by).sortWithinPartitions(*folders, *order_by)
-        return placed.write.partitionBy(*folders)
+        return placed.write.partitionBy(*folders).option("compression", DIGEST_CODEC)
 
     def _folders(self, parts: DataFrame) -> list[str]:
         """The existing folders of ``parts``. One name per folder is collected, as in any listing of the table."""

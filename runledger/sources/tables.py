@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 
 from runledger.schemas import TABLES, TEXT, schema_of
 
+# Hex digests are most of a result table. Snappy stores them at full length, zstd at about half.
+DIGEST_CODEC = "zstd"
+
 
 class TableSet:
     """Named tables that are opened on first use, so a job neither lists nor needs those it doesn't read."""

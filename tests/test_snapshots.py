@@ -10,7 +10,7 @@ from runledger.operators.fingerprints import fingerprint
 from runledger.plans.archive.queries import SMOKE_SUITE, hash_result_rows, regression_snapshot
 from runledger.session import session_settings
 from runledger.sources.archive import Archive
-from tests.support import assert_same_rows, database, sha256, table_of, values
+from tests.support import assert_same_rows, bytes_under, database, sha256, table_of, values
 
 
 @pytest.fixture
@@ -90,6 +90,14 @@ def test_late_error_stores_no_rows_and_a_rerun_replaces_the_run(spark, archive):
     assert values(archive.runs().sql_headers, "run_id", "query_name") == [("other", "sorted"), ("r", "late")]
 
 
+def test_each_copy_of_a_result_takes_little_more_than_the_bytes_of_its_hashes(spark, archive, scratch):
+    size = 20_000
+    summary = take_snapshot(archive, [NamedQuery("q", f"SELECT id FROM range({size})")], "r", "m")
+    assert values(summary, "rows_returned", "distinct_row_hashes") == [(size, size)]
+    for copy in (scratch, archive.table("sql_details").path, archive.table("sql_logs").path):
+        assert 32 * size < bytes_under(copy) < 50 * size
+
+
 def test_changed_rows_are_found_from_redacted_snapshots(spark, archive):
     before = spark.sql("VALUES (1, 'a'), (2, NULL), (3, 'c'), (4, NULL) AS t(id, value)")
     after = spark.sql("VALUES (4, NULL), (2, ''), (1, 'a') AS t(id, value)")
