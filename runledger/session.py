@@ -63,11 +63,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
-    """Give each task of a ``with`` block at most ``SMALL_SPLIT_BYTES`` of a scan, for steps that hold their rows."""
-    key = "spark.sql.files.maxPartitionBytes"
-    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
-    configured = int(number) * 1024 ** "bkmgtp".index(unit or "b")
-    return session_settings(spark, {key: str(SMALL_SPLIT_BYTES)} if configured > SMALL_SPLIT_BYTES else {})
+    """Cut scans and merge shuffle partitions to ``SMALL_SPLIT_BYTES`` at most, for steps that hold a task's rows."""
+
+    def configured(key: str) -> int:
+        number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+        return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+    keys = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return session_settings(spark, {key: str(SMALL_SPLIT_BYTES) for key in keys if configured(key) > SMALL_SPLIT_BYTES})
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from runledger import filesystem
 from runledger.schemas import ARCHIVE_TABLES, LINE_ORIGIN, LINE_PLACE, RUN_TABLES, SQL, TEXT, XMLA, schema_of
 from runledger.scratch import checkpoint
-from runledger.session import concurrently
+from runledger.session import concurrently, small_splits
 from runledger.sources.runs import Runs, read_runs
 from runledger.sources.split_table import SplitTable, by_folder
 from runledger.sources.tables import small_table, table_path
@@ -55,14 +55,17 @@ class Archive:
 
     def import_runs(self, runs: Runs, names: Sequence[str] = tuple(RUN_TABLES)) -> None:
         """Copy run tables in. In each table, the runs that it brings replace those of the same id."""
-        concurrently(self.spark, *(partial(self.replace_runs, name, runs.table(name)) for name in names))
+        # A task sorts all its rows by folder before it writes them.
+        with small_splits(self.spark):
+            concurrently(self.spark, *(partial(self.replace_runs, name, runs.table(name)) for name in names))
         if imported := [runs.table(name).select("run_id") for name in names if name in PROTOCOL_TABLES[SQL]]:
             self.rebuild_sql_log(checkpoint(reduce(DataFrame.union, imported).distinct()))
 
     def rebuild_sql_log(self, run_ids: DataFrame) -> None:
         """Make the log table of these runs agree with their stored headers and details."""
         headers, details = (self.table(name).read_parts(run_ids) for name in ("sql_headers", "sql_details"))
-        self.replace_runs("sql_logs", sql_log_of(headers, details), run_ids)
+        with small_splits(self.spark):
+            self.replace_runs("sql_logs", sql_log_of(headers, details), run_ids)
 
     def replace_runs(self, name: str, rows: DataFrame, run_ids: DataFrame | None = None) -> None:
         """Replace the runs that ``rows`` holds, and empty the further ones that ``run_ids`` names."""

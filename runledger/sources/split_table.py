@@ -11,9 +11,12 @@ from pyspark.sql.types import StructType
 
 from runledger import filesystem
 from runledger.schemas import TEXT, schema_of
+from runledger.session import SMALL_SPLIT_BYTES
 from runledger.sources.tables import DIGEST_CODEC, appending, read_declared, small_table
 
 _READABLE_LENGTH = 48
+# A task reads whole row groups, so they are no larger than a small split.
+_FILE_OPTIONS = {"compression": DIGEST_CODEC, "parquet.block.size": SMALL_SPLIT_BYTES}
 
 
 def folder_name(value: Column) -> Column:
@@ -100,7 +103,7 @@ class SplitTable:
         placed = rows.select(*self.schema.names).withColumns(folders)
         if order_by:
             placed = placed.repartitionByRange(*folders, *order_by).sortWithinPartitions(*folders, *order_by)
-        return placed.write.partitionBy(*folders).option("compression", DIGEST_CODEC)
+        return placed.write.partitionBy(*folders).options(**_FILE_OPTIONS)
 
     def _folders(self, parts: DataFrame) -> list[str]:
         """The existing folders of ``parts``. One name per folder is collected, as in any listing of the table."""

@@ -6,13 +6,17 @@ import shutil
 from itertools import groupby
 from operator import itemgetter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from runledger.jobs import archive_copies, log_loading
 from runledger.jobs.snapshots import NamedQuery, take_snapshot
 from runledger.operators.log_records import archive_rows, format_run_logs
-from runledger.schemas import RUN_TABLES
+from runledger.schemas import ARCHIVE_TABLES, RUN_TABLES
+from runledger.session import session_settings
 from runledger.sources.archive import Archive
 from runledger.sources.run_logs import read_log_lines, write_log_lines
 from runledger.sources.runs import read_runs
@@ -178,6 +182,21 @@ def test_upgrade_rewrites_both_tables_and_reports_what_stays_old(spark, archive,
     assert_same_rows(again.runs().sql_details, archive.runs().sql_details)
 
 
+def test_upgrade_gives_a_task_no_more_rows_when_the_archive_grows(spark, archive, tmp_path, monkeypatch):
+    monkeypatch.setattr("runledger.session.SMALL_SPLIT_BYTES", 50_000)
+    rows = [execution("old", 1, rownumber=n, row_hash=md5(str(n)), row_text=str(n)) for n in range(10_000)]
+    details = pa.Table.from_pylist(rows, to_arrow_schema(ARCHIVE_TABLES["sql_details"]))
+    pq.write_table(details, tmp_path / "details.parquet", row_group_size=250)
+    runs = runs_of(spark).with_tables(sql_details=spark.read.parquet(str(tmp_path / "details.parquet")))
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        settings = spark.conf.getAll
+        archive_copies.upgrade_hashes(runs, table_of(spark, "queries", []), archive)
+        assert spark.conf.getAll == settings
+    for name in ("sql_details", "sql_logs"):
+        assert stored(archive, name, "rownumber", "row_hash") == [(n, sha256(str(n))) for n in range(len(rows))]
+        assert max(pq.read_metadata(path).num_rows for path in files_under(archive.table(name).path)) <= 2_000
+
+
 def test_exported_logs_load_back_into_the_same_runs(spark, folders, archive, tmp_path):
     runs = read_runs(spark, folders["awkward"], ["007", "7"])
     settings = read_table(spark, folders["awkward"], "model_settings")

@@ -142,7 +142,7 @@ def test_a_year_reaches_the_fact_scan_as_a_range(spark, folders):
 
 
 def test_export_shuffles_each_table_once(spark):
-    rows = [execution("r", 1, rownumber=1, row_text="v", response="v", duration_ms=1)]
+    rows = [execution("r", n, rownumber=1, row_text="v", response="v", duration_ms=1) for n in (1, 2)]
     runs, settings = runs_of(spark, **dict.fromkeys(RUN_TABLES, rows)), table_of(spark, "model_settings", [])
     with session_settings(spark, SMALL_CLUSTER | {"spark.sql.debug.maxToStringFields": "100"}):
         plan = physical_plan(format_run_logs(runs, settings), "formatted")
